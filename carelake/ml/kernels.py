@@ -1,0 +1,56 @@
+"""Kernel classifiers at scale: a fixed-size feature map after which a linear model stands in for the kernel one.
+
+An exact kernel machine compares all pairs of rows. The Nystroem method (Williams and Seeger, 2001) compares each row
+with a few landmark rows instead, which takes one pass and no shuffle.
+"""
+
+import numpy as np
+from pyspark.ml import Transformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carelake.functions.vectors import from_matrix, to_matrix
+from carelake.runtime import ship_with_tasks
+
+KERNELS = ("linear", "poly", "rbf")
+MAPPED = "mapped_features"
+
+
+def _similarities(kernel: str, rows: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    """The cubic or radial kernel, with the width that suits standardised features: one over their number."""
+    products, width = rows @ landmarks.T, 1 / rows.shape[1]
+    if kernel == "poly":
+        scaled = width * products
+        return scaled * scaled * scaled
+    return np.exp(-width * (np.square(rows).sum(axis=1)[:, None] + np.square(landmarks).sum(axis=1) - 2 * products))
+
+
+class KernelMap(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds the vector `MAPPED`, whose dot products approximate the kernel of the rows' `features`."""
+
+    kernel = Param(Params._dummy(), "kernel", "'poly' or 'rbf'", TypeConverters.toString)
+    landmarks = Param(Params._dummy(), "landmarks", "the rows to compare with", TypeConverters.toListListFloat)
+
+    def __init__(self, kernel: str = "rbf", landmarks: list[list[float]] | None = None):
+        super().__init__()
+        if kernel not in ("poly", "rbf"):
+            raise ValueError(f"There is no feature map for the kernel {kernel!r}")
+        self._set(kernel=kernel, landmarks=landmarks or [])
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        kernel, landmarks = self.getOrDefault(self.kernel), np.array(self.getOrDefault(self.landmarks))
+        strengths, directions = np.linalg.eigh(_similarities(kernel, landmarks, landmarks))
+        kept = strengths > 1e-10 * strengths.max()
+        whitening = (directions[:, kept] / np.sqrt(strengths[kept])) @ directions[:, kept].T
+
+        def map_batch(vectors):
+            return from_matrix(_similarities(kernel, to_matrix(vectors), landmarks) @ whitening)
+
+        mapped = array_to_vector(F.arrow_udf(map_batch, "array<double>")(vector_to_array(F.col("features"))))
+        return dataset.select("*", mapped.alias(MAPPED, metadata={"ml_attr": {"num_attrs": len(landmarks)}}))
+
+
+ship_with_tasks(__name__)
