@@ -88,4 +88,6 @@ def repair_date(typed: ColumnOrName, current_year: int) -> Column:
         return F.when(year.isNotNull(), F.concat_ws("-", repair_year(year, current_year), month_and_day))
 
     year_last = F.regexp_extract(F.regexp_replace(typed, _YEAR_FIRST, "$3/$2/$1"), _YEAR_LAST, 0)
-    return once(F.split(year_last, "/"), from_parts).try_cast("date")
+    repaired = once(F.split(year_last, "/"), from_parts).try_cast("date")
+    # Most dates need no repair, and finding that out is cheap.
+    return F.when(F.year(iso_date(typed)).between(1900, current_year), iso_date(typed)).otherwise(repaired)

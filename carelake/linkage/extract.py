@@ -1,25 +1,20 @@
 """Cleaning the laboratory's extract, in which every value was typed by hand."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.cleaning import clean_name, normalize_key
 from carelake.functions.dates import repair_date
 from carelake.operators.dedupe import keep_first
 from carelake.operators.ordering import running_totals
-from carelake.sources import schemas
-from carelake.sources.csv_files import read_csv
 from carelake.sources.tables import write_table
 
-
-def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The extract from header CSV, with each row's `line_no`. Columns that linkage doesn't use are ignored."""
-    return read_csv(spark, path, schemas.LAB_EXTRACT, line_numbers=True)
+_SAMPLE = ("sample_id", "client_patient_id")
 
 
 def distinct_samples(extract: DataFrame) -> DataFrame:
     """The first line for each sample and client; later ones are the same sample entered again."""
-    return keep_first(extract, ["sample_id", "client_patient_id"], ["line_no"])
+    return keep_first(extract, _SAMPLE, ["line_no"])
 
 
 def repaired_dates(current_year: int) -> list[Column]:
@@ -30,16 +25,18 @@ def repaired_dates(current_year: int) -> list[Column]:
     ]
 
 
-def with_unique_sample_ids(samples: DataFrame) -> DataFrame:
-    """Tell apart the samples that share a `sample_id` by appending _1, _2 and so on, in file order."""
-    counted = running_totals(samples.withColumn("uses", F.lit(1)), ["sample_id"], ["line_no"], ["uses"])
-    suffix = F.when(F.col("total_uses") > 1, F.concat(F.lit("_"), F.col("running_uses").cast("string"))).otherwise("")
-    return counted.withColumn("sample_id", F.concat("sample_id", suffix)).select(*samples.columns)
+def _unique_sample_ids(extract: DataFrame) -> DataFrame:
+    """The `line_no` of each distinct sample, and its `sample_id` with _1, _2 and so on added where ids are shared."""
+    samples = extract.groupBy(*_SAMPLE).agg(F.min("line_no").alias("line_no"))
+    counted = running_totals(samples.select("sample_id", "line_no", F.lit(1).alias("n")), ["sample_id"], ["line_no"], ["n"])
+    suffix = F.when(F.col("total_n") > 1, F.format_string("_%d", "running_n")).otherwise("")
+    return counted.select("line_no", F.concat("sample_id", suffix).alias("sample_id"))
 
 
 def clean_extract(extract: DataFrame, current_year: int) -> DataFrame:
     """One row per sample, with a unique id and with numbers, names and dates in the form they are matched in."""
-    return with_unique_sample_ids(distinct_samples(extract)).select(
+    samples = extract.drop("sample_id").join(_unique_sample_ids(extract), "line_no")
+    return samples.select(
         "line_no",
         "sample_id",
         normalize_key("client_sample_id").alias("request_key"),

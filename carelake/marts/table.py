@@ -47,6 +47,8 @@ class _Manifest:
     schema: dict
     segments: dict[str, int]
     """Row counts by folder name, oldest first."""
+    keys: int
+    """The number of distinct keys in all segments together."""
 
 
 class MartTable:
@@ -89,6 +91,10 @@ class MartTable:
         untouched = oldest.join(stack(newer).select(*self._keys), self._keys, "left_anti")
         return self._newest_rows(newer).unionByName(untouched)
 
+    def count(self) -> int:
+        """The number of current rows, without reading them."""
+        return self._manifest().keys if self.exists() else 0
+
     def latest_time(self, column: str) -> datetime | None:
         """The greatest value ever stored in a time column; None for an absent or empty mart."""
         return stack(self._segment_tables()).select(F.max(column)).first()[0] if self.exists() else None
@@ -107,16 +113,19 @@ class MartTable:
 
     def compact(self) -> None:
         """Rewrite the mart as one segment."""
-        self._add_segment(self.read(), keep={})
+        rows = self.read()
+        if merged := self._write_segment(rows):
+            self._commit(rows.schema, merged)
 
     def unused_folders(self) -> list[str]:
         """Segments that compaction replaced or a stopped run left. They can go once no job reads or writes them."""
-        live = self._manifest().segments if self.exists() else {}
+        live = self._live_segments()
         return [f"{self._segments.path}/{name}" for name in self._segments.names() if name not in live]
 
     def _merge(
         self, rows: DataFrame, order: Sequence[str], compared: Sequence[str], wins: Callable[[Column, Column], Column]
     ) -> LoadReport:
+        self._check_columns(rows)
         offered = self._last_offered(rows, order, compared)
         keyless = F.array_contains(F.array(*map(F.isnull, self._keys)), True)
         new = ~keyless & F.col("_stored").isNull()
@@ -134,10 +143,12 @@ class MartTable:
             rows_where(keyless).alias("set_aside"),
         )
         changes = counted.where(new | changed).select(*rows.columns, F.localtimestamp().alias(self._load_time_column))
-        self._add_segment(changes, keep=self._manifest().segments if self.exists() else {})
-        self._limit_segments()
+        segment = self._write_segment(changes)
         report = LoadReport(**counts.get)
-        log.info("Loaded %s: %s", self.path, report)
+        if segment:
+            self._commit(changes.schema, {**self._live_segments(), **segment}, report.inserted)
+            self._limit_segments()
+        log.info("Loaded %s, which now has %d rows: %s", self.path, self.count(), report)
         return report
 
     def _last_offered(self, rows: DataFrame, order: Sequence[str], compared: Sequence[str]) -> DataFrame:
@@ -148,7 +159,7 @@ class MartTable:
         if not self.exists():
             return keep_last(rows, self._keys, order, _rows=F.count("*")).withColumn("_stored", F.lit(None))
         stored = _numbered(self._segment_tables()).select(*self._keys, F.struct(*compared).alias("_values"), "_segment")
-        if sum(self._manifest().segments.values()) >= self._large_mart_rows:
+        if sum(self._live_segments().values()) >= self._large_mart_rows:
             stored = stored.join(broadcast_if_small(rows.select(*self._keys).distinct()), self._keys, "left_semi")
         both = stack([rows.withColumn("_offered", F.lit(True)), stored])
         last = keep_last(
@@ -163,33 +174,43 @@ class MartTable:
 
     def _limit_segments(self) -> None:
         """Merge the newer segments; include the oldest only once they rival it, so that it is rewritten rarely."""
-        (oldest, oldest_rows), *newer = self._manifest().segments.items()
+        (oldest, oldest_rows), *newer = self._live_segments().items()
         if len(newer) < self._max_segments:
             return
         if 4 * sum(rows for _, rows in newer) >= oldest_rows:
             self.compact()
         else:
-            self._add_segment(self._newest_rows(self._segment_tables()[1:]), keep={oldest: oldest_rows})
+            recent = self._newest_rows(self._segment_tables()[1:])
+            self._commit(recent.schema, {oldest: oldest_rows, **self._write_segment(recent)})
+
+    def _live_segments(self) -> dict[str, int]:
+        manifest = self._manifest()
+        return manifest.segments if manifest else {}
 
     def _segment_tables(self) -> list[DataFrame]:
         manifest = self._manifest()
         reader = self._spark.read.schema(StructType.fromJson(manifest.schema))
         return [reader.parquet(f"{self._segments.path}/{name}") for name in manifest.segments]
 
-    def _add_segment(self, rows: DataFrame, keep: dict[str, int]) -> None:
-        """Write `rows`, and make them the newest segment after those in `keep`. No rows change nothing."""
-        previous = self._manifest()
-        if previous and StructType.fromJson(previous.schema).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"The columns {rows.schema.simpleString()} are not those of the mart at {self.path}")
-        number = previous.number + 1 if previous else 1
+    def _check_columns(self, rows: DataFrame) -> None:
+        if manifest := self._manifest():
+            stored = StructType(StructType.fromJson(manifest.schema).fields[:-1]).simpleString()
+            if rows.schema.simpleString() != stored:
+                raise ValueError(f"The mart at {self.path} holds {stored}, not {rows.schema.simpleString()}")
+
+    def _write_segment(self, rows: DataFrame) -> dict[str, int]:
+        """Write a new folder and return its name and row count. Only a mart's first segment is kept when empty."""
         written = Observation()
-        with self._segments.draft_folder(f"{number:010d}") as segment:
+        with self._segments.draft_folder("segment") as segment:
             rows.observe(written, F.count("*").alias("rows")).write.parquet(segment.path)
-            segment.keep = previous is None or written.get["rows"] > 0
-        if segment.keep:
-            manifest = _Manifest(number, rows.schema.jsonValue(), {**keep, segment.name: written.get["rows"]})
-            self._manifests.create_file(_manifest_name(number), json.dumps(asdict(manifest)))
-            self._seen = manifest
+            segment.keep = written.get["rows"] > 0 or not self.exists()
+        return {segment.name: written.get["rows"]} if segment.keep else {}
+
+    def _commit(self, schema: StructType, segments: dict[str, int], new_keys: int = 0) -> None:
+        number, keys = (self._seen.number, self._seen.keys) if self._seen else (0, 0)
+        manifest = _Manifest(number + 1, schema.jsonValue(), segments, keys + new_keys)
+        self._manifests.create_file(_manifest_name(manifest.number), json.dumps(asdict(manifest)))
+        self._seen = manifest
 
     def _manifest(self) -> _Manifest | None:
         if self._seen is None or self._manifests.contains(_manifest_name(self._seen.number + 1)):

@@ -18,7 +18,7 @@ def visit_table(spark: SparkSession, path: str) -> MartTable:
     return MartTable(spark, path, VISIT_KEY, load_time_column="date_created")
 
 
-def describe_visits(register: DataFrame, clinic: ClinicTables) -> DataFrame:
+def describe_visits(register: DataFrame, investigations: DataFrame, persons: DataFrame) -> DataFrame:
     """Turn register rows, each with a `last_seq`, into mart rows by adding their result, person and age."""
     visits = register.select(
         *VISIT_KEY,
@@ -32,16 +32,16 @@ def describe_visits(register: DataFrame, clinic: ClinicTables) -> DataFrame:
         "hts_id",
         "last_seq",
     )
-    investigations = clinic.investigations.select(
+    results = investigations.select(
         "site_id",
         F.col("person_investigation_id").alias("laboratory_investigation_id"),
         "person_investigation_id",
         F.col("person_id").alias("tested_person"),
         F.col("result").alias("hts_test_result"),
     )
-    persons = clinic.persons.select("site_id", F.col("person_id").alias("tested_person"), "person_id", "birthdate", "sex")
-    visits = lookup(visits, investigations, ["site_id", "laboratory_investigation_id"])
-    return lookup(visits, persons, ["site_id", "tested_person"]).select(
+    people = persons.select("site_id", F.col("person_id").alias("tested_person"), "person_id", "birthdate", "sex")
+    tested = lookup(visits, results, ["site_id", "laboratory_investigation_id"])
+    return lookup(tested, people, ["site_id", "tested_person"]).select(
         *VISIT_KEY,
         "event_date",
         "person_investigation_id",
@@ -64,4 +64,5 @@ def load_visit_snapshot(clinic: ClinicTables, target: str) -> LoadReport:
     """Load the register as it is now into the mart at `target`. Rows without a time or a number are set aside."""
     number = F.when(F.col("test_time").isNotNull(), F.col("hts_number"))
     register = clinic.hts_tests.withColumns({"hts_number": number, "last_seq": F.lit(None).cast("bigint")})
-    return visit_table(register.sparkSession, target).overwrite(describe_visits(register, clinic), VISIT_VERSION)
+    visits = describe_visits(register, clinic.investigations, clinic.persons)
+    return visit_table(register.sparkSession, target).overwrite(visits, VISIT_VERSION)

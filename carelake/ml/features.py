@@ -68,10 +68,14 @@ class FeatureSet:
         """The examples to learn from."""
         return self.as_examples(self.labelled_rows(table))
 
+    def usable(self, table: DataFrame, *keep: Column) -> DataFrame:
+        """All rows that can be scored, as examples without a label."""
+        rows = require_columns(table, [self.id_column, *self.predictors]).where(self.is_usable())
+        return rows.select(F.col(self.id_column).alias("id"), self.values().alias("values"), *keep)
+
     def unlabelled(self, table: DataFrame) -> DataFrame:
         """The usable rows whose outcome is not known yet, as examples."""
-        usable = require_columns(table, self.predictors).where(self.is_usable())
-        return self.as_examples(usable.where(F.col(self.label).isNull())).drop("label")
+        return self.usable(table.where(F.col(self.label).isNull()))
 
 
 @dataclass(frozen=True)

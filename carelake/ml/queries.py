@@ -12,7 +12,7 @@ from carelake.ml.balancing import synthesize_minority
 from carelake.ml.cross_validation import cross_validate
 from carelake.ml.encoding import imputed_with_mode, with_sorted_codes
 from carelake.ml.features import Scaling
-from carelake.ml.learners import BoostedTrees, Logistic
+from carelake.ml.learners import BoostedTrees, Forest, GaussianNaiveBayes, Learner, Logistic, SupportVectors, Tree
 from carelake.ml.model import BACKGROUND_SIZE, RiskModel, draw_background
 from carelake.ml.screenings import CLINICAL_BANDS, DIABETES, MEASURES, UNKNOWN_SMOKING, read_screenings, screening_rules
 from carelake.ml.surrogates import fit_surrogates
@@ -36,11 +36,22 @@ def _by_screening(examples: DataFrame) -> DataFrame:
     return examples.withColumnRenamed("id", DIABETES.id_column)
 
 
+def _scored_by(learner: Learner, spark: SparkSession, data_dir: str) -> DataFrame:
+    split = split_examples(_labelled(spark, data_dir), SEED)
+    return _by_screening(classifiers.fit_and_score(split, DIABETES, learner, SEED))
+
+
 def _logistic_model(screenings: DataFrame) -> RiskModel:
     """The logistic model of all labelled screenings, which the explanation queries explain."""
     return RiskModel.fit("logistic", Logistic(), TrainingSet.of(DIABETES.labelled(screenings), DIABETES), SEED)
 
 
+def _shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    screenings = read_screenings(spark, data_dir)
+    model = replace(_logistic_model(screenings), background=draw_background(DIABETES.labelled(screenings), SEED))
+    return explanations.explain_shapley(model, DIABETES.unlabelled(screenings), SEED)
+
+
 def _measure_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.threshold_counts(_with_label(read_screenings(spark, data_dir)), {name: F.col(name) for name in MEASURES})
 
@@ -105,8 +116,17 @@ def weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled screening's score from gradient-boosted trees."""
-    split = split_examples(_labelled(spark, data_dir), SEED)
-    return _by_screening(classifiers.fit_and_score(split, DIABETES, BoostedTrees(), SEED))
+    return _scored_by(BoostedTrees(), spark, data_dir)
+
+
+def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled screening's score from a single entropy tree of depth 10."""
+    return _scored_by(Tree("entropy", 10), spark, data_dir)
+
+
+def kernel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled screening's calibrated score from a radial-kernel support-vector classifier."""
+    return _scored_by(SupportVectors(), spark, data_dir)
 
 
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +174,12 @@ def feature_drop_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.benchmark_feature_drops(read_screenings(spark, data_dir), DIABETES, drops, SEED).drop("fit_seconds")
 
 
+def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the held-out probabilities of a forest, a logistic model and naive Bayes follow each other."""
+    learners = {"forest": Forest(depth=3), "logistic": Logistic(), "naive_bayes": GaussianNaiveBayes()}
+    return comparison.correlate_models(read_screenings(spark, data_dir), DIABETES, SEED, learners)
+
+
 def diabetes_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every screening's stored prediction and risk bands, from a model that was saved and loaded again."""
     screenings = read_screenings(spark, data_dir)
@@ -195,13 +221,16 @@ def linear_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapley_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's Shapley value for each new screening's predicted probability."""
-    screenings = read_screenings(spark, data_dir)
-    model = replace(_logistic_model(screenings), background=draw_background(DIABETES.labelled(screenings), SEED))
-    explained = explanations.explain_shapley(model, DIABETES.unlabelled(screenings), SEED)
+    explained = _shapley_values(spark, data_dir)
     per_feature = explained.select("id", F.inline(explanations.by_feature(DIABETES.names)), "base_value", "probability")
     return _by_screening(per_feature.drop("feature_value"))
 
 
+def contribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feature's Shapley value varies with the feature's own value, over the new screenings."""
+    return explanations.contribution_by_value(DIABETES.names, _shapley_values(spark, data_dir))
+
+
 def local_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten strongest weights of a local linear model around each new screening."""
     screenings = read_screenings(spark, data_dir)

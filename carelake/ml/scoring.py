@@ -10,7 +10,6 @@ from carelake.ml.features import FeatureSet
 from carelake.ml.model import RiskModel, predicted_class
 from carelake.ml.risk_factors import Band, summary_fields, top_factors
 from carelake.operators.reshape import stack
-from carelake.operators.validation import require_columns
 from carelake.runtime import materialize
 
 
@@ -33,9 +32,9 @@ def _explained(model: RiskModel, examples: DataFrame, seed: int) -> DataFrame:
 def prediction_records(model: RiskModel, table: DataFrame, seed: int, bands: Sequence[Band] = ()) -> DataFrame:
     """One nested record per row. A row with a missing or non-finite predictor has no `result` and no `top_factors`."""
     features = model.features
-    require_columns(table, [features.id_column, *features.predictors])
-    identity = [F.col(features.id_column).alias("id"), F.struct(*features.predictors).alias("inputs")]
-    usable = table.where(features.is_usable()).select(*identity, features.values().alias("values"))
+    inputs = F.struct(*features.predictors).alias("inputs")
+    usable = features.usable(table, inputs)
+    unusable = table.where(~features.is_usable()).select(F.col(features.id_column).alias("id"), inputs)
 
     probability = F.col("probability")
     result = F.struct(
@@ -47,7 +46,7 @@ def prediction_records(model: RiskModel, table: DataFrame, seed: int, bands: Seq
     factors = top_factors(by_feature(features.names), bands=bands)
     scored = _explained(model, usable, seed).select("id", "inputs", result.alias("result"), factors.alias("top_factors"))
     details = F.struct(F.lit(model.name).alias("name"), F.lit(model.scaling.count).alias("training_rows"))
-    return stack([scored, table.where(~features.is_usable()).select(*identity)]).withColumn("model", details)
+    return stack([scored, unusable]).withColumn("model", details)
 
 
 def score_table(table: DataFrame, model_folder: str, records_folder: str, seed: int, bands: Sequence[Band] = ()) -> None:

@@ -1,6 +1,7 @@
 """Choosing each family's best settings by cross-validated accuracy."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -14,7 +15,7 @@ from carelake.ml.cross_validation import Folds, accuracy, mean_of_folds
 from carelake.ml.features import FeatureSet
 from carelake.ml.kernels import KERNELS
 from carelake.ml.learners import MAX_DEPTH, Forest, Learner, SupportVectors, Tree
-from carelake.ml.model import RiskModel
+from carelake.ml.model import RiskModel, draw_background
 from carelake.ml.training import TrainingSet, is_training_row, split_examples, with_vectors
 from carelake.operators.joins import broadcast_if_small, lookup
 from carelake.runtime import run_concurrently, scratch_folder, ship_with_tasks
@@ -103,11 +104,11 @@ def search_grid(
     training_rows = split.where(is_training_row())
     accuracies = _cross_validate_grid(Folds(training_rows, features, seed), grid)
     best = {family: min(grid[family], key=lambda setting: (-accuracies[family, setting], setting)) for family in grid}
-    training = TrainingSet.of(training_rows, features)
+    training, background = TrainingSet.of(training_rows, features), draw_background(training_rows, seed)
 
     def refit(family: str) -> float:
         model = RiskModel.fit(f"{family} {best[family]}", grid[family][best[family]], training, seed)
-        model.save(spark, f"{folder}/{family}")
+        replace(model, background=background).save(spark, f"{folder}/{family}")
         return model.score(split.where(~is_training_row())).agg(accuracy("probability")).first()[0]
 
     tested = run_concurrently(spark, {(family, best[family]): partial(refit, family) for family in grid})

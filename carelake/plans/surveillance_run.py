@@ -6,6 +6,7 @@ number, so the next attempt writes over whatever it left.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, partial
@@ -127,44 +128,49 @@ class SurveillanceRun:
             status.alias("status"), F.max("visit_time").alias("last_activity"), known.alias("known")
         )
         sites = sites.where(F.col("site_id").isNotNull() & F.col("known")).drop("known")
-        return materialize(with_place(sites, self._inputs.facilities))
+        return broadcast_if_small(with_place(sites, self._inputs.facilities))
 
-    def _site_tables(self) -> dict[str, DataFrame]:
+    def _clinic_outputs(self) -> dict[str, Callable[[], DataFrame]]:
         clinic = self._inputs.clinic
         return {
-            "infant_to_mother": families.infants_with_mothers(clinic),
-            "mother_to_infant": families.mothers_with_infants(clinic),
-            "negative_tests": diagnoses.negative_results(clinic),
-            "lab_requests": people.laboratory_requests(clinic),
-            "positive_profile": self._profiles,
-            "demographics": people.person_details(clinic.persons),
-            "art_enrolments": events.enrolments(clinic.art_records),
-            "art_visit_events": events.treatment_visits(clinic.visits),
-            "art_status_events": events.regimen_changes(clinic.art_records),
-            "who_stage_events": events.clinical_stages(clinic.art_records),
-            "transfer_events": events.transfers(clinic.art_records),
-            "lab_test_events": events.laboratory_tests(clinic.investigations),
-            "notification_events": events.notifications(clinic.persons),
-            "tb_treatment_events": events.tb_treatments(clinic.persons),
-            "tb_screening_events": events.tb_screenings(clinic.visits),
-            LINKED: viral_load_events(self._links),
-            "linkage_stats": site_linkage_rates(self._links, self._profiles),
+            "infant_to_mother": lambda: families.infants_with_mothers(clinic),
+            "mother_to_infant": lambda: families.mothers_with_infants(clinic),
+            "negative_tests": lambda: diagnoses.negative_results(clinic),
+            "lab_requests": lambda: people.laboratory_requests(clinic),
+            "positive_profile": lambda: self._profiles,
+            "demographics": lambda: people.person_details(clinic.persons),
+            "art_enrolments": lambda: events.enrolments(clinic.art_records),
+            "art_visit_events": lambda: events.treatment_visits(clinic.visits),
+            "art_status_events": lambda: events.regimen_changes(clinic.art_records),
+            "who_stage_events": lambda: events.clinical_stages(clinic.art_records),
+            "transfer_events": lambda: events.transfers(clinic.art_records),
+            "lab_test_events": lambda: events.laboratory_tests(clinic.investigations),
+            "notification_events": lambda: events.notifications(clinic.persons),
+            "tb_treatment_events": lambda: events.tb_treatments(clinic.persons),
+            "tb_screening_events": lambda: events.tb_screenings(clinic.visits),
         }
 
     def _write_outputs(self, sites: DataFrame, wave: int) -> dict[str, DataFrame]:
+        """Write every table's rows for the completed ones among `sites`, and return the clinic tables as stored."""
         completed = F.col("status") == COMPLETED
         places = sites.where(completed).select("site_id", *PLACE_COLUMNS)
 
-        def write(name: str, rows: DataFrame) -> DataFrame:
+        def write(name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+            rows = derive()
             placed = rows.join(places, "site_id").select(*rows.columns, *PLACE_COLUMNS)
             path = f"{table_path(self._output, name)}/wave={wave}"
             placed.write.parquet(path, mode="overwrite")
             return self._spark.read.schema(placed.schema).parquet(path)
 
-        # A sample linked to a site that is not extracted stays with the unmatched ones, so that none is lost.
-        unmatched = as_extract(self._links.join(self._sites.where(completed), "site_id", "left_anti"))
-        writes = {name: partial(write, name, rows) for name, rows in self._site_tables().items()}
-        return run_concurrently(self._spark, {**writes, UNMATCHED: partial(write_table, unmatched, self._output, UNMATCHED)})
+        def write_linkage() -> DataFrame:
+            write(LINKED, lambda: viral_load_events(self._links))
+            write("linkage_stats", lambda: site_linkage_rates(self._links, self._profiles))
+            # A sample linked to a site that is not extracted stays with the unmatched ones, so that none is lost.
+            unmatched = self._links.join(self._sites.where(completed), "site_id", "left_anti")
+            return write_table(as_extract(unmatched), self._output, UNMATCHED)
+
+        writes = {name: partial(write, name, derive) for name, derive in self._clinic_outputs().items()}
+        return run_concurrently(self._spark, {UNMATCHED: write_linkage, **writes})
 
     def _log(self, sites: DataFrame, wave: int, written: dict[str, DataFrame]) -> None:
         entries = sites

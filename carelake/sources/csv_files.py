@@ -50,7 +50,7 @@ def export_csv(rows: DataFrame, output: str, name: str) -> DataFrame:
 
 
 def _column_name(header: str) -> str:
-    return re.sub(r"\W+", "_", header.strip().lower())
+    return re.sub(r"\W+", "_", header.lower()).strip("_")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, line_numbers: bool = False) -> DataFrame:

@@ -63,12 +63,17 @@ class ClinicTables:
     """
 
     def __init__(self, load: Callable[[str], DataFrame]):
+        self._load = load
         self.table = cache(load)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "ClinicTables":
         return cls(partial(read_table, spark, data_dir))
 
+    def reopened(self) -> "ClinicTables":
+        """The same tables as they are now. An opened table keeps the list of files that it had then."""
+        return ClinicTables(self._load)
+
     @property
     def persons(self) -> DataFrame:
         """One row per registration of a person."""

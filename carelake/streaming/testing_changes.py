@@ -9,6 +9,7 @@ from carelake.marts.change_messages import APPLICABLE, MALFORMED, decode_changes
 from carelake.marts.table import LoadReport
 from carelake.marts.testing_visits import VISIT_KEY, VISIT_VERSION, describe_visits, load_visit_snapshot, visit_table
 from carelake.operators.dedupe import keep_last
+from carelake.operators.joins import broadcast_if_small
 from carelake.runtime import cached
 from carelake.sources import schemas
 from carelake.sources.tables import ClinicTables
@@ -17,6 +18,15 @@ from carelake.streaming.feed import Feed
 log = logging.getLogger(__name__)
 
 
+def _changed_visits(changes: DataFrame, clinic: ClinicTables) -> DataFrame:
+    """The mart rows for a batch. The clinic tables are first narrowed to the batch, so they are scanned but not shuffled."""
+    named = changes.select(F.col("laboratory_investigation_id").alias("person_investigation_id")).distinct()
+    results = clinic.investigations.select("person_investigation_id", "site_id", "person_id", "result")
+    investigations = broadcast_if_small(results.join(named, "person_investigation_id", "left_semi"))
+    persons = clinic.persons.join(investigations.select("person_id").distinct(), "person_id", "left_semi")
+    return describe_visits(keep_last(changes, VISIT_KEY, ["last_seq", "test_time", "hts_id"]), investigations, persons)
+
+
 def stream_testing_changes(spark: SparkSession, feed: Feed, clinic: ClinicTables, target: str) -> LoadReport:
     """Load the register's snapshot if the mart at `target` is new, then apply change messages to it.
 
@@ -32,8 +42,7 @@ def stream_testing_changes(spark: SparkSession, feed: Feed, clinic: ClinicTables
             outcomes = dict(batch.groupBy("outcome").count().collect())
             log.info("Change messages in this batch: %s", outcomes)
             changes = batch.where(F.col("outcome") == APPLICABLE).withColumnRenamed("seq", "last_seq")
-            latest = keep_last(changes, VISIT_KEY, ["last_seq", "test_time", "hts_id"])
-            merged = table.upsert(describe_visits(latest, clinic), VISIT_VERSION)
+            merged = table.upsert(_changed_visits(changes, clinic.reopened()), VISIT_VERSION)
         return merged + LoadReport(set_aside=outcomes.get(MALFORMED, 0))
 
     messages = feed.read(spark, schemas.CHANGE_FEED)

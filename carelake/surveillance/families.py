@@ -7,6 +7,7 @@ from carelake.functions.cleaning import equals_ignoring_case, recode
 from carelake.functions.lists import first_entry
 from carelake.operators.dedupe import keep_first
 from carelake.operators.joins import expand, lookup
+from carelake.runtime import materialize
 from carelake.sources.tables import ClinicTables
 from carelake.surveillance.diagnoses import PERSON, register_rows_of
 
@@ -61,7 +62,8 @@ def infants_with_mothers(clinic: ClinicTables) -> DataFrame:
     """
     infants = _positive_infants(clinic).join(_recorded_parents(clinic.persons), list(_BABY), "left")
     routes = infants.unpivot([*_BABY, "baby_test_date"], ["birth", "relation"], "route", "mother_id")
-    routes = routes.where((F.col("route") == "birth") | F.col("mother_id").isNotNull())
+    # Few rows are left of three large scans, and each `expand` below reads them twice.
+    routes = materialize(routes.where((F.col("route") == "birth") | F.col("mother_id").isNotNull()))
     mother = ["site_id", F.col("person_id").alias("mother_id")]
     tests = _hiv_tests(clinic).select(
         *mother,

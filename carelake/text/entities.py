@@ -6,7 +6,7 @@ name's mentions, including those without a cue (after Collins and Singer, 1999).
 the corpus doesn't usually write the word in lower case (after Mikheev, 1999).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.cleaning import first_label
@@ -42,13 +42,13 @@ _DATE = "|".join(
         f"(?<![-./]){_YEAR}(?![-./][0-9])",
     ]
 )
-_WORD_END = r"(?![\p{L}\p{N}])"
+_WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _CAPITALISED = rf"(?!(?:{_DATE}|{_TITLES}){_WORD_END})\p{{Lu}}(?:\p{{L}}|['’-]\p{{Lu}})++{_WORD_END}"
 _NAME = rf"{_CAPITALISED}(?: (?:(?:of|van|von) )?{_CAPITALISED})*+"
 
-# A candidate with its context: what comes before it (a word, or else nothing at a sentence's start), an optional
-# title, the date or name itself, and a verb of speech after it.
-_BEFORE = rf"(?<![\p{{L}}\p{{N}}])(?=[\p{{Lu}}0-9])(?:(?<=\b({_PLACE_PREPOSITIONS}) )|(?<=([\p{{L}}\p{{N}},;)]) )|)"
+# A candidate with its context: the space that parts it from a place preposition or from another word (neither, at a
+# sentence's start), the date or the name with its title, and a verb of speech after it.
+_BEFORE = rf"(?= ?[\p{{Lu}}0-9])(?:(?<=\b(?:{_PLACE_PREPOSITIONS}))( )|(?<=[\p{{L}}\p{{N}},;)])( )|{_WORD_START})"
 _CANDIDATE = rf"{_BEFORE}(?:({_DATE}){_WORD_END}|(?:({_TITLES})\.? )?({_NAME})(?= ({_SPEECH_VERBS})\b|))"
 _FIELDS = ("preposition", "word_before", "date", "title", "name", "verb")
 _START, _BETWEEN, _END = "\x02", "\x1f", "\x03"
@@ -58,8 +58,7 @@ _STRONG_CUE, _WEAK_CUE = 3, 1
 
 
 def _candidates(documents: DataFrame) -> DataFrame:
-    """One row per candidate with the `_FIELDS` of its match. One pass marks them in the text, since look-arounds
-    are not part of a match."""
+    """One row per candidate with the `_FIELDS` of its match, which one pass over the text marks all at once."""
     fields = _BETWEEN.join(f"${number}" for number in range(1, len(_FIELDS) + 1))
     marked = F.regexp_replace(F.replace("text", F.lit(_START), F.lit(" ")), _CANDIDATE, _START + fields + _END)
     matches = F.regexp_extract_all(marked, F.lit(f"{_START}([^{_END}]*)"), 1)

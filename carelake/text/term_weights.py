@@ -30,7 +30,8 @@ def term_counts(documents: DataFrame) -> DataFrame:
 
 def document_frequencies(documents: DataFrame) -> DataFrame:
     """Per `term`, the number of documents that hold it, as `df`."""
-    return term_counts(documents).groupBy("term").agg(F.count("*").alias("df"))
+    held = documents.select(F.explode(F.array_distinct(terms("text"))).alias("term"))
+    return held.groupBy("term").agg(F.count("*").alias("df"))
 
 
 def vocabulary(documents: DataFrame) -> DataFrame:

@@ -7,13 +7,19 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def arrow_rows(table: str, *rows: dict) -> pa.Table:
+    """Rows in the schema of a source table. Whatever a row doesn't name is null."""
+    return pa.Table.from_pylist(list(rows), pq.read_schema(f"{data_folder('sf0.001')}/{table}.parquet"))
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with every table of the folder as a view."""
     with duckdb.connect() as connection:
@@ -29,10 +35,9 @@ def _in_order(table: pa.Table) -> pa.Table:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """The same columns, types and rows, in any row order. Doubles may differ by rounding."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types)), (
-        f"{actual.schema} is not {expected.schema}"
-    )
+    """The same columns, types and rows, in any row order. Doubles may differ in their last digits."""
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
     actual, expected = _in_order(actual), _in_order(expected)
     for name, ours, theirs in zip(actual.schema.names, actual.columns, expected.columns):
@@ -41,19 +46,31 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-8, atol=1e-11, err_msg=name)
         elif not ours.equals(theirs):
             at = next(at for at, (one, other) in enumerate(zip(ours, theirs)) if one != other)
-            raise AssertionError(f"{name}: {actual.slice(at, 1).to_pylist()} is not {expected.slice(at, 1).to_pylist()}")
-
+            ours_there, theirs_there = (table.slice(at, 1).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"{name}: {ours_there} is not {theirs_there}")
 
-def table_of(spark: SparkSession, schema, *rows: dict) -> DataFrame:
-    """Rows given as dictionaries. Whatever a row doesn't name is null."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), spark.createDataFrame([], schema).limit(0).toArrow().schema), schema)
 
-
-def rows_of(table: DataFrame, *columns: str) -> Counter:
-    """The rows, or some of their columns, as a multiset of tuples."""
-    return Counter(map(tuple, table.select(*(columns or table.columns)).collect()))
+def rows_of(table: DataFrame, columns: str = "*") -> Counter:
+    """The space-separated columns as a multiset of tuples."""
+    return Counter(map(tuple, table.select(*columns.split()).collect()))
 
 
 def assert_rows(table: DataFrame, columns: str, *expected: tuple) -> None:
     """The space-separated columns hold exactly the expected rows, in any order."""
-    assert rows_of(table, *columns.split()) == Counter(expected)
+    assert rows_of(table, columns) == Counter(expected)
+
+
+def files_below(folder: Path) -> dict[Path, int]:
+    """Every file with its modification time, for showing that nothing was touched."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def text_of(folder: Path) -> str:
+    """The part files of a Spark output folder, joined in order."""
+    return "".join(path.read_text() for path in sorted(folder.glob("part-*")))
+
+
+def final_plan(table: DataFrame) -> str:
+    """Run the query, and return its physical plan as adaptive execution left it."""
+    table.collect()
+    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
