@@ -52,7 +52,9 @@ def load_lab_statistics(
     _load(spark, laboratory.lab_statistics(test_code, start), source, target)
 
 
-def load_facility_orders(spark: SparkSession, source: str, target: str, facility: str, start: datetime = BEGINNING) -> None:
+def load_facility_orders(
+    spark: SparkSession, source: str, target: str, facility: str, start: datetime = BEGINNING
+) -> None:
     """Bring one facility's mart of orders up to date."""
     _load(spark, laboratory.facility_orders(facility, start), source, target)
 

@@ -38,7 +38,8 @@ def build_parser() -> argparse.ArgumentParser:
         _session, *options = inspect.signature(command).parameters.values()
         for option in options:
             presence = {"required": True} if option.default is option.empty else {"default": option.default}
-            subparser.add_argument(f"--{option.name.replace('_', '-')}", **presence, **_option_settings(option.annotation))
+            flag = f"--{option.name.replace('_', '-')}"
+            subparser.add_argument(flag, **presence, **_option_settings(option.annotation))
     return parser
 
 

@@ -1,4 +1,4 @@
-"""The parameters that the ready-made queries run with. The jobs behind them take their own, and never read the clock."""
+"""The parameters that the ready-made queries run with. The jobs behind them take their own."""
 
 from datetime import date, datetime
 

@@ -31,6 +31,11 @@ def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def logistic(log_odds: Column) -> Column:
+    """The probability with these log odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def row_sum(values: Iterable[ColumnOrName]) -> Column:
     """The sum of several columns within a row."""
     return reduce(add, map(as_column, values))

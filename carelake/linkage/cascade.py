@@ -47,7 +47,9 @@ def _questions(tiers: Sequence[Tier]) -> Column:
 def _answers(number: int, tier: Tier) -> DataFrame:
     """At most one row per question that the tier can answer."""
     holders = tier.holders.withColumn("tier", F.lit(number))
-    at_site = holders.withColumns({"anywhere": F.lit(False), "asked_site": F.col("site_id"), "candidate_sites": F.lit(1)})
+    at_site = holders.withColumns(
+        {"anywhere": F.lit(False), "asked_site": F.col("site_id"), "candidate_sites": F.lit(1)}
+    )
     if not tier.any_site:
         return at_site
     lowest_site = keep_first(holders, ["match_key"], ["site_id"], candidate_sites=F.count("*"))
@@ -72,7 +74,8 @@ def match_samples(samples: DataFrame, tiers: Sequence[Tier]) -> DataFrame:
 def link_extract(extract: DataFrame, clinic: ClinicTables, current_year: int) -> DataFrame:
     """Every distinct sample with its `sample_date`, and its `tier`, `site_id` and `person_id` if it was linked."""
     samples = distinct_samples(extract)
-    matches = match_samples(samples, standard_tiers(clinic, current_year)).select("line_no", "tier", "site_id", "person_id")
+    tiers = standard_tiers(clinic, current_year)
+    matches = match_samples(samples, tiers).select("line_no", "tier", "site_id", "person_id")
     return samples.join(matches, "line_no", "left").withColumn("sample_date", repair_date("date_sampled", current_year))
 
 

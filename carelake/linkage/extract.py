@@ -28,7 +28,8 @@ def repaired_dates(current_year: int) -> list[Column]:
 def _unique_sample_ids(extract: DataFrame) -> DataFrame:
     """The `line_no` of each distinct sample, and its `sample_id` with _1, _2 and so on added where ids are shared."""
     samples = extract.groupBy(*_SAMPLE).agg(F.min("line_no").alias("line_no"))
-    counted = running_totals(samples.select("sample_id", "line_no", F.lit(1).alias("n")), ["sample_id"], ["line_no"], ["n"])
+    uses = samples.select("sample_id", "line_no", F.lit(1).alias("n"))
+    counted = running_totals(uses, ["sample_id"], ["line_no"], ["n"])
     suffix = F.when(F.col("total_n") > 1, F.format_string("_%d", "running_n")).otherwise("")
     return counted.select("line_no", F.concat("sample_id", suffix).alias("sample_id"))
 

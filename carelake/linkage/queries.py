@@ -20,7 +20,9 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ClinicTables
     return read_table(spark, data_dir, "lab_results"), ClinicTables.in_folder(spark, data_dir)
 
 
-def _linked_by(spark: SparkSession, data_dir: str, tier: Callable[[ClinicTables], tiers.Tier], detail: str) -> DataFrame:
+def _linked_by(
+    spark: SparkSession, data_dir: str, tier: Callable[[ClinicTables], tiers.Tier], detail: str
+) -> DataFrame:
     extract, clinic = _inputs(spark, data_dir)
     return match_samples(distinct_samples(extract), [tier(clinic)]).select("line_no", "site_id", "person_id", detail)
 

@@ -47,7 +47,7 @@ def viral_load_histories(diagnoses: DataFrame, investigations: DataFrame, links:
     at_clinic = investigations.where(F.col("test") == VIRAL_LOAD).select(
         *PERSON, F.col("test_date").alias("day"), "result", "person_investigation_id"
     )
-    linked = links.where(F.col("tier").isNotNull()).select(*PERSON, F.col("sample_date").alias("day"), "result", "line_no")
+    linked = links.dropna(subset="tier").select(*PERSON, F.col("sample_date").alias("day"), "result", "line_no")
     # Clinic events have no line number, and null sorts first.
     ranked_result = F.when(F.col("result").isNotNull(), F.struct("day", "line_no", "person_investigation_id", "result"))
     days = (

@@ -39,7 +39,8 @@ def request_tier(clinic: ClinicTables) -> Tier:
     """
     key = normalize_key("request.laboratory_request_number").alias("match_key")
     requests = clinic.investigations.where(F.col("request.laboratory_request_number").isNotNull())
-    unique = sole_holders(requests.select(key, *PERSON, "person_investigation_id"), _KEY_AT_SITE, "person_investigation_id")
+    keyed = requests.select(key, *PERSON, "person_investigation_id")
+    unique = sole_holders(keyed, _KEY_AT_SITE, "person_investigation_id")
     enrolled_twice = clinic.art_records.groupBy(*PERSON).count().where(F.col("count") > 1)
     holders = lookup(unique.where(F.col("person_id").isNotNull()), enrolled_twice, PERSON, "left_anti")
     return Tier(normalize_key("client_sample_id"), holders, any_site=False)

@@ -27,8 +27,8 @@ def fit_weighted_forest(split: DataFrame, features: FeatureSet, seed: int) -> Da
 
 def coefficient_table(spark: SparkSession, model: RiskModel) -> DataFrame:
     """A logistic model's coefficient and odds ratio per standardised feature, and for its intercept."""
-    (fitted,) = model.members
-    terms = [*zip(model.features.names, fitted.coefficients.toArray()), ("intercept", fitted.intercept)]
+    coefficients, intercept = model.linear_terms()
+    terms = [*zip(model.features.names, coefficients), ("intercept", intercept)]
     table = small_table(spark, terms, "term string, coefficient double")
     return table.withColumn("odds_ratio", F.exp("coefficient"))
 
@@ -38,7 +38,8 @@ def classify_by_neighbours(labelled: DataFrame, new: DataFrame, features: Featur
     training = TrainingSet.of(labelled, features)
     voted = NeighbourVote(training.rows, k).transform(with_vectors(new, training.scaling))
     prediction = (2 * F.col("positive_votes") > F.size("neighbours")).cast("int")
-    return voted.select("id", F.col("neighbours.id").alias("neighbour_ids"), "positive_votes", prediction.alias("prediction"))
+    neighbour_ids = F.col("neighbours.id").alias("neighbour_ids")
+    return voted.select("id", neighbour_ids, "positive_votes", prediction.alias("prediction"))
 
 
 def naive_bayes_log_odds(labelled: DataFrame, new: DataFrame) -> DataFrame:
@@ -50,6 +51,7 @@ def naive_bayes_log_odds(labelled: DataFrame, new: DataFrame) -> DataFrame:
         return small_table(new.sparkSession, [], "id bigint, log_odds double, prediction int")
     vector = array_to_vector(F.col("values"))
     model = NaiveBayes(modelType="gaussian").fit(labelled.withColumn("features", vector))
-    likelihoods = model.transform(new.withColumn("features", vector)).select("id", vector_to_array("rawPrediction").alias("logs"))
+    scored = model.transform(new.withColumn("features", vector))
+    likelihoods = scored.select("id", vector_to_array("rawPrediction").alias("logs"))
     log_odds = F.col("logs")[1] - F.col("logs")[0]
     return likelihoods.select("id", log_odds.alias("log_odds"), (log_odds > 0).cast("int").alias("prediction"))

@@ -14,10 +14,11 @@ def with_sorted_codes(rows: DataFrame, codes: Mapping[str, str]) -> DataFrame:
     """Add, for each (new name: text column), the value's position from 0 among the column's sorted distinct values."""
     distinct = long_form(rows, list(codes.values()), "column", "string").dropna().distinct()
     numbered = running_totals(distinct.withColumn("one", F.lit(1)), ["column"], ["value"], ["one"])
-    dictionary = broadcast_if_small(numbered.select("column", "value", (F.col("running_one") - 1).cast("int").alias("code")))
+    code = (F.col("running_one") - 1).cast("int")
+    dictionary = broadcast_if_small(numbered.select("column", "value", code.alias("code")))
     coded = rows
     for name, column in codes.items():
-        entries = dictionary.where(F.col("column") == column).select(F.col("value").alias(column), F.col("code").alias(name))
+        entries = dictionary.where(F.col("column") == column).select("value", "code").toDF(column, name)
         coded = lookup(coded, entries, [column])
     return coded.select(*rows.columns, *codes)
 

@@ -7,7 +7,6 @@ import json
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,19 +25,20 @@ def spread_out(examples: DataFrame) -> DataFrame:
     return examples.select("id", "values").repartition(task_count(examples.sparkSession), "id")
 
 
-def is_linear(model: RiskModel) -> bool:
-    return len(model.members) == 1 and isinstance(model.members[0], LogisticRegressionModel)
-
-
 def explain_linear(model: RiskModel, examples: DataFrame) -> DataFrame:
     """Exact contributions to a logistic model's `log_odds`: each coefficient times the feature's z-score."""
-    if not is_linear(model):
-        raise ValueError(f"The model {model.name!r} is not a single logistic model")
-    (fitted,) = model.members
-    coefficients = constant(fitted.coefficients.toArray().tolist(), "array<double>")
+    coefficients = constant(model.linear_terms()[0], "array<double>")
     contributions = F.zip_with(model.scaling.z_scores(), coefficients, lambda z_score, weight: z_score * weight)
-    log_odds = F.aggregate("contributions", F.lit(fitted.intercept), lambda total, part: total + part)
-    return examples.withColumn("contributions", contributions).withColumn("log_odds", log_odds)
+    return examples.withColumns({"contributions": contributions, "log_odds": model.log_odds()})
+
+
+def _walks(starts: Sequence[Sequence[float]], seed: int) -> Column:
+    """A walk from each `start`. Its `turns` say at which step, from 1, each feature changes."""
+    random, width, turns = np.random.default_rng(seed), len(starts[0]), []
+    for number in range(len(starts)):
+        turns.append(width + 1 - turns[-1] if number % 2 else random.permutation(width) + 1)
+    walks = [{"start": start, "turns": order.tolist()} for start, order in zip(starts, turns)]
+    return constant(walks, "array<struct<start array<double>, turns array<int>>>")
 
 
 def explain_shapley(model: RiskModel, examples: DataFrame, seed: int, walks_per_row: int = 1) -> DataFrame:
@@ -52,22 +52,17 @@ def explain_shapley(model: RiskModel, examples: DataFrame, seed: int, walks_per_
     if not model.background:
         raise ValueError(f"The model {model.name!r} has no background sample")
     width, starts = len(model.features.names), list(model.background) * walks_per_row
-    random, turns = np.random.default_rng(seed), []
-    for number in range(len(starts)):
-        turns.append(width + 1 - turns[-1] if number % 2 else random.permutation(width) + 1)
-    walks = [{"start": start, "turns": turn.tolist()} for start, turn in zip(starts, turns)]
-
     step, features = F.col("step"), range(width)
     steps = (
         spread_out(examples)
-        .select("id", F.col("values").alias("own"), F.inline(constant(walks, "array<struct<start array<double>, turns array<int>>>")))
+        .select("id", "values", F.inline(_walks(starts, seed)))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(width))))
     )
-    mixed = F.array(*(F.when(F.col("turns")[at] <= step, F.col("own")[at]).otherwise(F.col("start")[at]) for at in features))
+    mixed = F.array(*(F.expr(f"if(turns[{at}] <= step, `values`[{at}], start[{at}])") for at in features))
     scored = model.score(steps.select("id", mixed.alias("values"), "turns", "step"), "score")
 
     def mean_score(signs: Column) -> Column:
-        return F.sum(signs * F.col("score")) / len(walks)
+        return F.sum(signs * F.col("score")) / len(starts)
 
     def credit(at: int) -> Column:
         return mean_score(F.when(step == F.col("turns")[at], 1).when(step == F.col("turns")[at] - 1, -1))

@@ -102,5 +102,13 @@ class Scaling:
 
     def z_scores(self) -> Column:
         """An example's `values` as an array of z-scores."""
-        terms = (f"(`values`[{at}] - {mean!r}D) / {self.deviations[at]!r}D" for at, mean in enumerate(self.means))
-        return F.expr(f"array({', '.join(terms)})")
+        return F.expr(f"array({', '.join(self._z_score_texts())})")
+
+    def weighted_sum(self, weights: Sequence[float]) -> Column:
+        """The sum of an example's z-scores times the weights."""
+        terms = (f"{z_score} * {weight!r}D" for z_score, weight in zip(self._z_score_texts(), weights, strict=True))
+        return F.expr(" + ".join(terms))
+
+    def _z_score_texts(self) -> list[str]:
+        """As SQL, which reaches the JVM in one call where Column operators need several per feature."""
+        return [f"(`values`[{at}] - {mean!r}D) / {self.deviations[at]!r}D" for at, mean in enumerate(self.means)]

@@ -6,18 +6,15 @@ Learners are plain values, so a grid of candidates is just a dictionary of them.
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml import classification as mllib
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml import Transformer
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.ml.kernels import MAPPED, KernelMap
+from carelake.ml import mllib
 from carelake.ml.training import TrainingSet
 from carelake.operators.neighbours import nearest_neighbours
-from carelake.operators.sampling import sample_rows
-from carelake.runtime import cached
 
 # The deepest tree that MLlib grows.
 MAX_DEPTH = 30
@@ -34,14 +31,6 @@ class Learner(Protocol):
     def fit(self, training: TrainingSet, seed: int) -> Transformer: ...
 
 
-def _fit(estimator: Estimator, rows: DataFrame) -> Transformer:
-    """Fit, and drop the training summary. It holds the session, which cannot be sent to a task once it has observed metrics."""
-    model = estimator.fit(rows)
-    if getattr(model, "hasSummary", False):
-        model._java_obj.setSummary(rows.sparkSession.sparkContext._jvm.scala.Option.empty())
-    return model
-
-
 def _tree_settings(depth: int, seed: int) -> dict:
     return {
         "maxDepth": depth,
@@ -63,7 +52,7 @@ class Logistic:
         # MLlib averages the loss, so the penalty is divided by the number of rows.
         penalty = 1 / (self.cost * training.size)
         settings = {"maxIter": self.max_iterations, "tol": self.tolerance, "standardization": False}
-        return _fit(mllib.LogisticRegression(family="binomial", regParam=penalty, **settings), training.rows)
+        return mllib.fit(LogisticRegression(family="binomial", regParam=penalty, **settings), training.rows)
 
 
 @dataclass(frozen=True)
@@ -72,7 +61,8 @@ class Tree:
     depth: int = MAX_DEPTH
 
     def fit(self, training: TrainingSet, seed: int) -> Transformer:
-        return _fit(mllib.DecisionTreeClassifier(impurity=self.impurity, **_tree_settings(self.depth, seed)), training.rows)
+        tree = DecisionTreeClassifier(impurity=self.impurity, **_tree_settings(self.depth, seed))
+        return mllib.fit(tree, training.rows)
 
 
 @dataclass(frozen=True)
@@ -83,7 +73,7 @@ class Forest:
 
     def fit(self, training: TrainingSet, seed: int) -> Transformer:
         forest = mllib.RandomForestClassifier(numTrees=self.trees, **_tree_settings(self.depth, seed))
-        return _fit(forest.setWeightCol(self.weight_column) if self.weight_column else forest, training.rows)
+        return mllib.fit(forest.setWeightCol(self.weight_column) if self.weight_column else forest, training.rows)
 
 
 @dataclass(frozen=True)
@@ -96,43 +86,14 @@ class BoostedTrees:
 
     def fit(self, training: TrainingSet, seed: int) -> Transformer:
         settings = _tree_settings(self.depth, seed)
-        return _fit(mllib.GBTClassifier(maxIter=self.stages, stepSize=self.learning_rate, **settings), training.rows)
+        booster = mllib.GBTClassifier(maxIter=self.stages, stepSize=self.learning_rate, **settings)
+        return mllib.fit(booster, training.rows)
 
 
 @dataclass(frozen=True)
 class GaussianNaiveBayes:
     def fit(self, training: TrainingSet, seed: int) -> Transformer:
-        return _fit(mllib.NaiveBayes(modelType="gaussian"), training.rows)
-
-
-@dataclass(frozen=True)
-class SupportVectors:
-    """A support-vector classifier whose margin a logistic model turns into a probability (Platt, 1999)."""
-
-    kernel: str = "rbf"
-    cost: float = 1.0
-    landmarks: int = 100
-    max_iterations: int = 50
-
-    def fit(self, training: TrainingSet, seed: int) -> Transformer:
-        stages, inputs = [], "features"
-        if self.kernel != "linear":
-            landmarks = sample_rows(training.rows, self.landmarks, "id", seed).select(vector_to_array("features"))
-            stages, inputs = [KernelMap(self.kernel, [row[0] for row in landmarks.collect()])], MAPPED
-        separator = mllib.LinearSVC(
-            featuresCol=inputs,
-            rawPredictionCol="margins",
-            predictionCol="side",
-            regParam=1 / (self.cost * training.size),
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=1e-4,
-        )
-        margin = VectorSlicer(inputCol="margins", outputCol="margin", indices=[1])
-        calibration = mllib.LogisticRegression(featuresCol="margin", family="binomial", regParam=1 / training.size, tol=1e-4)
-        with cached(PipelineModel(stages).transform(training.rows).select("label", inputs)) as rows:
-            to_margin = [_fit(separator, rows), margin]
-            return PipelineModel([*stages, *to_margin, _fit(calibration, PipelineModel(to_margin).transform(rows))])
+        return mllib.fit(NaiveBayes(modelType="gaussian"), training.rows)
 
 
 @dataclass(frozen=True)
@@ -152,7 +113,8 @@ class NeighbourVote(Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         vector = vector_to_array("features").alias("vector")
-        found = nearest_neighbours(self._training_rows.select("id", "label", vector), dataset.select("id", vector), self._k)
+        points = self._training_rows.select("id", "label", vector)
+        found = nearest_neighbours(points, dataset.select("id", vector), self._k)
         votes = dataset.join(found, "id").withColumn("positive_votes", F.size(F.array_remove("neighbours.label", 0)))
         share = F.col("positive_votes") / F.size("neighbours")
         return votes.withColumn("probability", array_to_vector(F.array(1 - share, share)))

@@ -1,17 +1,18 @@
 """A fitted model together with everything needed to use it again."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import ColumnOrName, as_column
-from carelake.functions.numbers import row_sum
+from carelake.functions.numbers import logistic, row_sum
 from carelake.ml.features import FeatureSet, Scaling
 from carelake.ml.learners import Learner
 from carelake.ml.training import TrainingSet, with_vectors
@@ -53,12 +54,32 @@ class RiskModel:
     def soft_vote(cls, name: str, models: Sequence["RiskModel"]) -> "RiskModel":
         """The mean of single classifiers that were fitted to the same training set."""
         first = models[0]
-        if any((model.features, model.scaling, len(model.members)) != (first.features, first.scaling, 1) for model in models):
+        alike = all(model.features == first.features and model.scaling == first.scaling for model in models)
+        if not alike or any(len(model.members) != 1 for model in models):
             raise ValueError("A soft vote takes single classifiers with the same features and scaling")
         return cls(name, first.features, first.scaling, [model.members[0] for model in models])
 
+    @property
+    def is_linear(self) -> bool:
+        """Whether this is a single logistic model."""
+        return len(self.members) == 1 and isinstance(self.members[0], LogisticRegressionModel)
+
+    def linear_terms(self) -> tuple[list[float], float]:
+        """A single logistic model's coefficients, on the standardised scale, and its intercept."""
+        if not self.is_linear:
+            raise ValueError(f"The model {self.name!r} is not a single logistic model")
+        return self.members[0].coefficients.toArray().tolist(), self.members[0].intercept
+
+    def log_odds(self) -> Column:
+        """A single logistic model's score for an example."""
+        coefficients, intercept = self.linear_terms()
+        return self.scaling.weighted_sum(coefficients) + intercept
+
     def score(self, examples: DataFrame, output: str = "probability") -> DataFrame:
         """Add each example's probability of class 1."""
+        if self.is_linear:
+            # Plain arithmetic stays in generated code, where MLlib would box every row into a vector and back.
+            return examples.withColumn(output, logistic(self.log_odds()))
         # Whatever the examples carry is packed away, so that it cannot clash with the members' own columns.
         rows = with_vectors(examples.select(F.struct("*").alias("_example"), "id", "values"), self.scaling)
         votes = [f"_vote_{number}" for number in range(len(self.members))]
@@ -83,7 +104,8 @@ class RiskModel:
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
         saved = json.loads(Folder(spark, folder).read_file(_DESCRIPTION))
         members = PipelineModel.load(f"{folder}/members").stages
-        return cls(saved["name"], FeatureSet(**saved["features"]), Scaling(**saved["scaling"]), members, saved["background"])
+        features, scaling = FeatureSet(**saved["features"]), Scaling(**saved["scaling"])
+        return cls(saved["name"], features, scaling, members, saved["background"])
 
 
 def fit_all(learners: Mapping[str, Learner], training: TrainingSet, seed: int) -> dict[str, RiskModel]:
@@ -99,11 +121,11 @@ def score_all(models: Mapping[str, RiskModel], examples: DataFrame) -> DataFrame
     return examples
 
 
-def probabilities(names: Sequence[str] | Mapping[str, object]) -> dict[str, Column]:
+def probabilities(names: Iterable[str]) -> dict[str, Column]:
     """The columns that `score_all` added, by model."""
     return {name: F.col(f"`p_{name}`") for name in names}
 
 
-def predictions(names: Sequence[str] | Mapping[str, object]) -> dict[str, Column]:
+def predictions(names: Iterable[str]) -> dict[str, Column]:
     """The classes that the columns of `score_all` predict, by model."""
     return {name: predicted_class(probability) for name, probability in probabilities(names).items()}

@@ -12,9 +12,10 @@ from carelake.ml.balancing import synthesize_minority
 from carelake.ml.cross_validation import cross_validate
 from carelake.ml.encoding import imputed_with_mode, with_sorted_codes
 from carelake.ml.features import Scaling
-from carelake.ml.learners import BoostedTrees, Forest, GaussianNaiveBayes, Learner, Logistic, SupportVectors, Tree
+from carelake.ml.learners import BoostedTrees, Forest, GaussianNaiveBayes, Learner, Logistic, Tree
 from carelake.ml.model import BACKGROUND_SIZE, RiskModel, draw_background
 from carelake.ml.screenings import CLINICAL_BANDS, DIABETES, MEASURES, UNKNOWN_SMOKING, read_screenings, screening_rules
+from carelake.ml.support_vectors import SupportVectors
 from carelake.ml.surrogates import fit_surrogates
 from carelake.ml.training import TrainingSet, lay_out, split_examples
 from carelake.ml.tuning import search_grid
@@ -53,7 +54,8 @@ def _shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _measure_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curves.threshold_counts(_with_label(read_screenings(spark, data_dir)), {name: F.col(name) for name in MEASURES})
+    screenings = _with_label(read_screenings(spark, data_dir))
+    return curves.threshold_counts(screenings, {name: F.col(name) for name in MEASURES})
 
 
 def encode_screenings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,10 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every screening's measures as z-scores, by the means and deviations of the labelled screenings."""
     screenings = read_screenings(spark, data_dir)
     scaling = Scaling.fit(DIABETES.labelled_rows(screenings).select(F.array(*MEASURES).alias("values")))
-    z_scores = [scaling.z_score(finite_or_null(name), at).alias(_Z_SCORE_NAMES[name]) for at, name in enumerate(MEASURES)]
+    z_scores = [
+        scaling.z_score(finite_or_null(name), position).alias(_Z_SCORE_NAMES[name])
+        for position, name in enumerate(MEASURES)
+    ]
     return screenings.select(DIABETES.id_column, *z_scores)
 
 
@@ -111,7 +116,8 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled screening's score from a forest trained with balanced class weights."""
-    return _by_screening(classifiers.fit_weighted_forest(split_examples(_labelled(spark, data_dir), SEED), DIABETES, SEED))
+    split = split_examples(_labelled(spark, data_dir), SEED)
+    return _by_screening(classifiers.fit_weighted_forest(split, DIABETES, SEED))
 
 
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +145,8 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new screening's log odds of diabetes under Gaussian naive Bayes."""
     screenings = read_screenings(spark, data_dir)
-    return _by_screening(classifiers.naive_bayes_log_odds(DIABETES.labelled(screenings), DIABETES.unlabelled(screenings)))
+    labelled, new = DIABETES.labelled(screenings), DIABETES.unlabelled(screenings)
+    return _by_screening(classifiers.naive_bayes_log_odds(labelled, new))
 
 
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +162,8 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def diabetes_ensemble_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled screening's scores from a forest, a logistic model, a kernel classifier and their soft vote."""
     folder = scratch_folder(spark, "ensemble")
-    return _by_screening(ensembles.train_voting_ensemble(read_screenings(spark, data_dir), DIABETES, SEED, folder).scores)
+    result = ensembles.train_voting_ensemble(read_screenings(spark, data_dir), DIABETES, SEED, folder)
+    return _by_screening(result.scores)
 
 
 def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +179,8 @@ def balanced_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drop_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five classifiers on a 70/30 split, with all features and without age and body-mass index."""
     drops = {"all": (), "reduced": ("age", "bmi")}
-    return comparison.benchmark_feature_drops(read_screenings(spark, data_dir), DIABETES, drops, SEED).drop("fit_seconds")
+    report = comparison.benchmark_feature_drops(read_screenings(spark, data_dir), DIABETES, drops, SEED)
+    return report.drop("fit_seconds")
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

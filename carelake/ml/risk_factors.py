@@ -38,7 +38,8 @@ def bands_from_table(rules: DataFrame) -> list[Band]:
 
 def strongest(factors: Column, count: int) -> Column:
     """The `count` factors with the largest absolute contribution, ties by feature name."""
-    return F.slice(sorted_entries(factors, lambda factor: [-F.abs(factor["contribution"]), factor["feature"]]), 1, count)
+    by_size = sorted_entries(factors, lambda factor: [-F.abs(factor["contribution"]), factor["feature"]])
+    return F.slice(by_size, 1, count)
 
 
 def display_name(feature: Column, categories: Sequence[str] = ()) -> Column:
@@ -55,7 +56,8 @@ def _value_text(value: Column) -> Column:
 def _from_band(factor: Column, bands: Sequence[Band], field: str) -> Column:
     def reaches(band: Band) -> Column:
         value = factor["feature_value"]
-        return (factor["feature"] == band.feature) & (value >= band.lower if band.lower_included else value > band.lower)
+        high_enough = value >= band.lower if band.lower_included else value > band.lower
+        return (factor["feature"] == band.feature) & high_enough
 
     highest_first = sorted(bands, key=lambda band: (-band.lower, band.lower_included))
     rules = [(reaches(band), getattr(band, field)) for band in highest_first]
@@ -81,8 +83,8 @@ def top_factors(factors: Column, count: int = 5, bands: Sequence[Band] = ()) ->
 
         return F.transform(kept, described)
 
-    notable = F.filter(strongest(factors, count), lambda factor: F.abs(factor["contribution"]) > _NEGLIGIBLE_CONTRIBUTION)
-    return once(notable, describe)
+    notable = F.filter(factors, lambda factor: F.abs(factor["contribution"]) > _NEGLIGIBLE_CONTRIBUTION)
+    return once(strongest(notable, count), describe)
 
 
 def summary_fields(described: str, categories: Sequence[str] = ()) -> list[Column]:

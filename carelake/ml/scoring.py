@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.ml.explanations import by_feature, explain_linear, explain_shapley, is_linear
+from carelake.ml.explanations import by_feature, explain_linear, explain_shapley
 from carelake.ml.features import FeatureSet
 from carelake.ml.model import RiskModel, predicted_class
 from carelake.ml.risk_factors import Band, summary_fields, top_factors
@@ -26,7 +26,9 @@ def action_level(probability: Column) -> Column:
 
 def _explained(model: RiskModel, examples: DataFrame, seed: int) -> DataFrame:
     """Examples with `probability` and `contributions`: exact for a logistic model, else Shapley estimates."""
-    return model.score(explain_linear(model, examples)) if is_linear(model) else explain_shapley(model, examples, seed)
+    if model.is_linear:
+        return model.score(explain_linear(model, examples))
+    return explain_shapley(model, examples, seed)
 
 
 def prediction_records(model: RiskModel, table: DataFrame, seed: int, bands: Sequence[Band] = ()) -> DataFrame:
@@ -44,12 +46,15 @@ def prediction_records(model: RiskModel, table: DataFrame, seed: int, bands: Seq
         action_level(probability).alias("action_level"),
     )
     factors = top_factors(by_feature(features.names), bands=bands)
-    scored = _explained(model, usable, seed).select("id", "inputs", result.alias("result"), factors.alias("top_factors"))
+    explained = _explained(model, usable, seed)
+    scored = explained.select("id", "inputs", result.alias("result"), factors.alias("top_factors"))
     details = F.struct(F.lit(model.name).alias("name"), F.lit(model.scaling.count).alias("training_rows"))
     return stack([scored, unusable]).withColumn("model", details)
 
 
-def score_table(table: DataFrame, model_folder: str, records_folder: str, seed: int, bands: Sequence[Band] = ()) -> None:
+def score_table(
+    table: DataFrame, model_folder: str, records_folder: str, seed: int, bands: Sequence[Band] = ()
+) -> None:
     """Load a saved model and append the table's `prediction_records` to a folder of JSON lines. Nothing is refitted."""
     model = RiskModel.load(table.sparkSession, model_folder)
     prediction_records(model, table, seed, bands).write.json(records_folder, mode="append")

@@ -52,5 +52,6 @@ def rank_by_importance(training: TrainingSet, seed: int) -> DataFrame:
         zip(training.features.names, forest, sizes / (sizes.sum() or 1)),
         "feature string, forest_importance double, logistic_importance double",
     )
-    averaged = importances.withColumn("mean_importance", (F.col("forest_importance") + F.col("logistic_importance")) / 2)
+    mean = (F.col("forest_importance") + F.col("logistic_importance")) / 2
+    averaged = importances.withColumn("mean_importance", mean)
     return averaged.withColumn("feature_rank", rank_in_report(F.desc("mean_importance"), "feature"))

@@ -40,8 +40,10 @@ def fit_surrogates(model: RiskModel, examples: DataFrame, seed: int, copies: int
     solver = np.linalg.inv((offsets.T * closeness) @ offsets + _RIDGE_PENALTY * np.eye(width))
     probes = [{"offset": offset, "closeness": near} for offset, near in zip(offsets.tolist(), closeness.tolist())]
 
-    copied = spread_out(examples).select("*", F.inline(constant(probes, "array<struct<offset array<double>, closeness double>>")))
-    moved = F.array(*(F.col("values")[at] + F.col("offset")[at] * unit for at, unit in enumerate(model.scaling.deviations)))
+    noise = constant(probes, "array<struct<offset array<double>, closeness double>>")
+    copied = spread_out(examples).select("*", F.inline(noise))
+    units = enumerate(model.scaling.deviations)
+    moved = F.array(*(F.col("values")[at] + F.col("offset")[at] * unit for at, unit in units))
     scored = model.score(copied.withColumn("values", moved), "score")
     weighted = F.col("closeness") * F.col("score")
     sums = scored.groupBy("id").agg(

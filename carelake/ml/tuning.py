@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from carelake.functions.vectors import from_matrix
 from carelake.ml.cross_validation import Folds, accuracy, mean_of_folds
 from carelake.ml.features import FeatureSet
-from carelake.ml.kernels import KERNELS
-from carelake.ml.learners import MAX_DEPTH, Forest, Learner, SupportVectors, Tree
+from carelake.ml.learners import MAX_DEPTH, Forest, Learner, Tree
 from carelake.ml.model import RiskModel, draw_background
+from carelake.ml.support_vectors import KERNELS, SupportVectors
 from carelake.ml.training import TrainingSet, is_training_row, split_examples, with_vectors
 from carelake.operators.joins import broadcast_if_small, lookup
 from carelake.runtime import run_concurrently, scratch_folder, ship_with_tasks
@@ -70,7 +70,8 @@ def nested_forest_accuracies(
         .applyInArrow(lambda tree: _leaf_votes(tree, depths), "tree int, leaf int, votes array<double>")
     )
     placed = grown.setLeafCol("leaves").transform(with_vectors(held_out, training.scaling))
-    reached = placed.select("id", "label", F.posexplode(vector_to_array("leaves").cast("array<int>")).alias("tree", "leaf"))
+    leaf_per_tree = F.posexplode(vector_to_array("leaves").cast("array<int>"))
+    reached = placed.select("id", "label", leaf_per_tree.alias("tree", "leaf"))
     means = [
         F.avg(F.when(F.col("tree") < forest.trees, F.col("votes")[depths.index(forest.depth)]))
         for forest in candidates.values()
@@ -82,8 +83,8 @@ def nested_forest_accuracies(
 
 
 def _cross_validate_grid(folds: Folds, grid: Grid) -> dict[tuple[str, str], float]:
-    learners = {(family, setting): learner for family, settings in grid.items() for setting, learner in settings.items()}
-    forests = {key: learner for key, learner in learners.items() if isinstance(learner, Forest) and not learner.weight_column}
+    learners = {(family, setting): learner for family in grid for setting, learner in grid[family].items()}
+    forests = {key: one for key, one in learners.items() if isinstance(one, Forest) and not one.weight_column}
     trials = {"forests": partial(nested_forest_accuracies, forests, folds.seed)} if forests else {}
     trials |= {key: folds.accuracy_trial(learner) for key, learner in learners.items() if key not in forests}
     results = folds.run(trials)
@@ -113,7 +114,8 @@ def search_grid(
 
     tested = run_concurrently(spark, {(family, best[family]): partial(refit, family) for family in grid})
     rows = [(*key, score, key in tested, tested.get(key)) for key, score in accuracies.items()]
-    return small_table(spark, rows, "family string, setting string, cv_accuracy double, best boolean, test_accuracy double")
+    schema = "family string, setting string, cv_accuracy double, best boolean, test_accuracy double"
+    return small_table(spark, rows, schema)
 
 
 ship_with_tasks(__name__)

@@ -49,7 +49,8 @@ class OrderScope:
 
 def facility_roster(facilities: DataFrame) -> DataFrame:
     """Every registered `facility_id` with its `facility_name`, which is the id itself where none is known."""
-    return registry_entries(facilities).select("facility_id", F.coalesce("facility", "facility_id").alias("facility_name"))
+    name = F.coalesce("facility", "facility_id")
+    return registry_entries(facilities).select("facility_id", name.alias("facility_name"))
 
 
 def request_activity(orders: DataFrame, roster: DataFrame, scope: OrderScope, day: date, since: date) -> DataFrame:
@@ -103,7 +104,9 @@ def publish_status_counts(counts: DataFrame, output: str) -> DataFrame:
     return stored
 
 
-def list_orders(orders: DataFrame, roster: DataFrame, scope: OrderScope, end: date, start: date | None = None) -> DataFrame:
+def list_orders(
+    orders: DataFrame, roster: DataFrame, scope: OrderScope, end: date, start: date | None = None
+) -> DataFrame:
     """The distinct order rows of roster facilities. A request is listed once for each status it has had."""
     listed = scope.between(orders, start, end).select(*LISTED_COLUMNS).distinct()
     return listed.join(roster, listed["encounter_facility_id"] == roster["facility_id"], "left_semi")
@@ -122,7 +125,8 @@ def daily_check_text(check: DataFrame, day: date) -> DataFrame:
     """`daily_check` as the ordered lines of a report: first the facilities that sent orders, then the silent ones."""
     headings = [(True, f"Facilities with orders on {day}:"), (False, f"Facilities without orders on {day}:")]
     count = F.when(F.col("has_orders"), F.format_string("(%d)", "order_rows"))
-    entries = check.select("has_orders", "facility_id", F.concat_ws(" ", F.lit(" "), "facility_id", count).alias("line"))
+    entry = F.concat(F.lit("  "), F.concat_ws(" ", "facility_id", count))
+    entries = check.select("has_orders", "facility_id", entry.alias("line"))
     lines = entries.unionByName(small_table(check.sparkSession, headings, "has_orders boolean, line string"), True)
     return lines.orderBy(F.desc("has_orders"), F.asc_nulls_first("facility_id")).select("line")
 

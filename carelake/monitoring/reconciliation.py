@@ -52,7 +52,9 @@ def orders_without_request(requests: DataFrame, orders: DataFrame) -> DataFrame:
 def summarize_gaps(requests: DataFrame, orders: DataFrame, day: date) -> DataFrame:
     """Per facility and side: how many requests or orders it has, how many lack a match, and how many are of `day`."""
     clinic = requests.select(
-        F.col("site_id").alias("facility_id"), _NUMBER, F.col("date_sample_taken").eqNullSafe(day).alias("request_on_day")
+        F.col("site_id").alias("facility_id"),
+        _NUMBER,
+        F.col("date_sample_taken").eqNullSafe(day).alias("request_on_day"),
     )
     warehouse = orders.where(F.col("long_request_number").isNotNull()).select(
         F.col("encounter_facility_id").alias("facility_id"),

@@ -3,7 +3,8 @@
 from carelake.marts.sql import LATEST_ORDER
 from carelake.sources.sql import REGISTRY, USABLE_TASK_ID, leading_date
 
-LISTED = "lab_request_number, task_authored_on, encounter_facility, encounter_facility_id, task_status, date_sample_taken"
+LISTED = """lab_request_number, task_authored_on, encounter_facility, encounter_facility_id, task_status,
+            date_sample_taken"""
 
 WATCHED_ORDERS = f"""(
     SELECT DISTINCT {LISTED}, {leading_date("task_authored_on")} AS order_day FROM lab_orders

@@ -31,7 +31,7 @@ def month_end_flags(submissions: DataFrame, months: Mapping[str, int] = THIRD_QU
 def run_compliance_report(
     submissions: DataFrame, facilities: DataFrame, output: str, months: Mapping[str, int] = THIRD_QUARTER
 ) -> DataFrame:
-    """Write two CSV tables to `output`: all sites' flags, and the registered sites' with their place, which it returns."""
+    """Write all sites' flags to `output` as CSV, and then the registered sites' with their place. Returns those."""
     flags = export_csv(month_end_flags(submissions, months), output, "month_end_flags")
     registered = flags.join(registry_entries(facilities).withColumnRenamed("facility_id", "site_id"), "site_id")
     return export_csv(registered, output, "submission_compliance")

@@ -19,7 +19,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     aggregate on the same keys, before or after, rules that out. Joining on the keys' hash as well gives the join a
     partitioning of its own, and lets its sort compare integers instead of text.
     """
-    unlike = [key for key in keys if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString()]
+    our_types, their_types = dict(rows.dtypes), dict(table.dtypes)
+    unlike = [key for key in keys if our_types[key] != their_types[key]]
     if unlike:
         raise TypeError(f"Join keys differ in type between the two sides: {', '.join(unlike)}")
     key_hash = F.xxhash64(*keys)

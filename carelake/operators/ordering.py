@@ -23,7 +23,8 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     sliced = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)})
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn(name, F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK))
     )
     sizes = dict(sliced.groupBy("_slice").count().collect())
     offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)

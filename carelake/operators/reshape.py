@@ -14,7 +14,9 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def long_form(rows: DataFrame, columns: Sequence[str], name: str, value_type: str, keep: Sequence[str] = ()) -> DataFrame:
+def long_form(
+    rows: DataFrame, columns: Sequence[str], name: str, value_type: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per input row and column: the `keep` columns, the column's name in `name`, and its `value`."""
     cells = [F.struct(F.lit(column).alias(name), F.col(column).cast(value_type).alias("value")) for column in columns]
     return rows.select(*keep, F.inline(F.array(*cells)))

@@ -16,9 +16,9 @@ def pairwise_trends(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Each pair uses the rows where both of its values are finite. One pass gathers the moments of every unordered
     pair, and both directions are derived from them. Figures that a constant column leaves undefined are null.
     """
-    pairs = list(combinations_with_replacement(columns, 2))
+    pairs = [(number, a, b) for number, (a, b) in enumerate(combinations_with_replacement(columns, 2))]
     finite = rows.select(*(finite_or_null(name).alias(name) for name in columns))
-    cells = [F.struct(F.lit(number).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b")) for number, (a, b) in enumerate(pairs)]
+    cells = [F.struct(F.lit(pair).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b")) for pair, a, b in pairs]
 
     def spread(side: str) -> Column:
         return F.when(F.min(side) < F.max(side), F.var_pop(side)).alias(f"variance_{side}")
@@ -38,7 +38,8 @@ def pairwise_trends(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def trend(x: str, y: str) -> Column:
         slope = F.when(itself, F.col("variance_a")).otherwise(F.col("covariance")) / F.col(f"variance_{x}")
-        correlation = F.when(itself, slope).otherwise(F.col("covariance") / (F.sqrt("variance_a") * F.sqrt("variance_b")))
+        deviations = F.sqrt("variance_a") * F.sqrt("variance_b")
+        correlation = F.when(itself, slope).otherwise(F.col("covariance") / deviations)
         return F.struct(
             F.col(f"name_{x}").alias("x_column"),
             F.col(f"name_{y}").alias("y_column"),
@@ -48,6 +49,6 @@ def pairwise_trends(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             (F.col(f"mean_{y}") - slope * F.col(f"mean_{x}")).alias("intercept"),
         )
 
-    names = small_table(rows.sparkSession, [(number, *pair) for number, pair in enumerate(pairs)], "pair int, name_a string, name_b string")
+    names = small_table(rows.sparkSession, pairs, "pair int, name_a string, name_b string")
     directions = F.when(itself, F.array(trend("a", "b"))).otherwise(F.array(trend("a", "b"), trend("b", "a")))
     return names.join(moments, "pair", "left").select(F.inline(directions))

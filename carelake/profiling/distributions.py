@@ -45,7 +45,8 @@ def estimate_quartiles(rows: DataFrame, measures: Sequence[str], by: str, accura
     """Quartiles per measure and group from mergeable sketches, each within n / `accuracy` positions of exact."""
     sketched = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
     quartiles = [sketched[position].alias(name) for position, name in enumerate(QUARTILES)]
-    return finite_values(rows, measures, "measure", [by]).groupBy("measure", by).agg(F.count("*").alias("n"), *quartiles)
+    values = finite_values(rows, measures, "measure", [by])
+    return values.groupBy("measure", by).agg(F.count("*").alias("n"), *quartiles)
 
 
 def box_plot(rows: DataFrame, measures: Sequence[str], by: str) -> DataFrame:
@@ -71,7 +72,9 @@ def equal_width_bins(rows: DataFrame, measures: Sequence[str], bins: int = 10) -
     """Per measure, the counts in `bins` equal bins over its range, empty ones included. The last bin is closed."""
     values = finite_values(rows, measures, "measure")
     padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    ranges = values.groupBy("measure").agg((F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high"))
+    ranges = values.groupBy("measure").agg(
+        (F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high")
+    )
     low, width = F.col("low"), F.col("high") - F.col("low")
     bin_number = F.least(F.floor(F.try_divide(bins * (F.col("value") - low), width)), F.lit(bins - 1)).cast("int")
     counts = values.join(F.broadcast(ranges), "measure").groupBy("measure", bin_number.alias("bin")).count()
@@ -120,5 +123,6 @@ def kernel_density(rows: DataFrame, measures: Sequence[str], points: int = 200)
     return (
         grids.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .join(kernels, ["measure", "point"], "left")
-        .select("measure", "point", x.alias("x"), F.when(density >= _NEGLIGIBLE_DENSITY, density).otherwise(0.0).alias("density"))
+        .withColumn("density", F.when(density >= _NEGLIGIBLE_DENSITY, density).otherwise(0.0))
+        .select("measure", "point", x.alias("x"), "density")
     )

@@ -43,7 +43,7 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str, column
 
 
 def export_csv(rows: DataFrame, output: str, name: str) -> DataFrame:
-    """Write a job's result as `<name>.csv` into the folder `output`, replacing its earlier result. Returns it as stored."""
+    """Write a job's result as `<name>.csv` into `output`, replacing its earlier result. Returns it as stored."""
     path = f"{output}/{name}.csv"
     write_csv(rows, path, mode="overwrite")
     return read_export(rows.sparkSession, path, rows.schema)

@@ -25,4 +25,5 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     listed = small_table(spark, ([address] for address in listing.inputFiles()), "address string")
     sized = listing.select(F.col("_metadata.file_path").alias("address"), "length")
     path = F.url_decode(F.replace(F.regexp_replace("address", "^file:/+", "/"), F.lit("+"), F.lit("%2B")))
-    return stack([listed, sized]).groupBy(path.alias("file_path")).agg(F.max(F.zeroifnull("length")).alias("size_bytes"))
+    files = stack([listed, sized]).groupBy(path.alias("file_path"))
+    return files.agg(F.max(F.zeroifnull("length")).alias("size_bytes"))

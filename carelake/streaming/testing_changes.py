@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def _changed_visits(changes: DataFrame, clinic: ClinicTables) -> DataFrame:
-    """The mart rows for a batch. The clinic tables are first narrowed to the batch, so they are scanned but not shuffled."""
+    """A batch's mart rows. The clinic tables are narrowed to the batch first, so they are scanned, not shuffled."""
     named = changes.select(F.col("laboratory_investigation_id").alias("person_investigation_id")).distinct()
     results = clinic.investigations.select("person_investigation_id", "site_id", "person_id", "result")
     investigations = broadcast_if_small(results.join(named, "person_investigation_id", "left_semi"))

@@ -50,5 +50,6 @@ def laboratory_requests(clinic: ClinicTables) -> DataFrame:
 def last_activity(visits: DataFrame, as_of: datetime) -> DataFrame:
     """Per site, the time and the typed `facility_id` of its newest visit that is not after `as_of`."""
     past = visits.where(F.col("visit_time") <= local_time(as_of))
-    newest = keep_last(past.select("site_id", "visit_time", "facility_id", "patient_id"), ["site_id"], ["visit_time", "patient_id"])
+    narrow = past.select("site_id", "visit_time", "facility_id", "patient_id")
+    newest = keep_last(narrow, ["site_id"], ["visit_time", "patient_id"])
     return newest.select("site_id", F.col("visit_time").alias("last_activity"), "facility_id")

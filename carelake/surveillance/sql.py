@@ -30,7 +30,8 @@ def _entries(table: str, column: str) -> str:
 
 def _picked_entry(table: str, key: str, column: str, order: str) -> str:
     return f"""(
-        SELECT {key}, e FROM {_entries(table, column)} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1
+        SELECT {key}, e FROM {_entries(table, column)}
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1
     )"""
 
 
@@ -199,7 +200,10 @@ ART_STATUS_EVENTS = _events(
 )
 
 WHO_STAGE_EVENTS = _events(
-    _entries("art_records", "who_stages"), "e.stage_date", "art_id, e.stage, e.follow_up_status", "art_id DESC, nth DESC"
+    _entries("art_records", "who_stages"),
+    "e.stage_date",
+    "art_id, e.stage, e.follow_up_status",
+    "art_id DESC, nth DESC",
 )
 
 TRANSFER_EVENTS = _events(

@@ -14,7 +14,7 @@ from carelake.operators.joins import broadcast_if_small, lookup
 from carelake.operators.reshape import stack
 from carelake.runtime import materialize
 from carelake.text.gazetteer import normalized_entries
-from carelake.text.tokens import words_and_numbers
+from carelake.text.tokens import occurrences, words_and_numbers
 
 PERSON, ORGANISATION, PLACE, DATE, OTHER_NAME = "PERSON", "ORG", "GPE", "DATE", "MISC"
 
@@ -93,10 +93,11 @@ def _cue() -> Column:
 
 def _ordinary_words(documents: DataFrame) -> DataFrame:
     """The words, in lower case, that occur capitalised but at least as often do not."""
-    spellings = documents.select(F.explode(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0)).alias("spelling"))
-    counted = spellings.groupBy("spelling").count().withColumn("first_word", F.lower("spelling"))
-    lower_case = F.sum(F.when(F.col("spelling") == F.col("first_word"), F.col("count")))
-    shares = counted.groupBy("first_word").agg((lower_case / F.sum("count")).alias("lower_share"))
+    spellings = occurrences(documents, F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0), "spelling")
+    lower_case = F.sum(F.when(F.col("spelling") == F.lower("spelling"), F.col("occurrences")))
+    shares = spellings.groupBy(F.lower("spelling").alias("first_word")).agg(
+        (lower_case / F.sum("occurrences")).alias("lower_share")
+    )
     return shares.where((F.col("lower_share") >= 0.5) & (F.col("lower_share") < 1)).select("first_word")
 
 
@@ -107,13 +108,14 @@ def _name_mentions(candidates: DataFrame, documents: DataFrame) -> DataFrame:
     opens_sentence = ~(_has("preposition") | _has("word_before") | _has("title"))
     misleading = F.col("ordinary").isNotNull() & (opens_sentence | ~(_has("title") | F.col("name").contains(" ")))
     trimmed = F.when(misleading, F.regexp_replace("name", r"^\S+ ?(?:\p{Ll}+ )?", "")).otherwise(F.col("name"))
-    mentions = lookup(named, ordinary, ["first_word"]).withColumns({"name": trimmed, "inside": misleading | ~opens_sentence})
+    judged = lookup(named, ordinary, ["first_word"])
+    mentions = judged.withColumns({"name": trimmed, "inside": misleading | ~opens_sentence})
     entity = F.array_join(words_and_numbers("name"), " ").alias("entity")
     return mentions.where(_has("name")).select("doc_id", "position", "name", entity, "inside", _cue().alias("cue"))
 
 
 def _learned_labels(mentions: DataFrame, gazetteer: DataFrame | None) -> DataFrame:
-    """Each `entity`'s label: the gazetteer's, else its cues' strongest, else `OTHER_NAME` if it is seen mid-sentence."""
+    """Each `entity`'s label: the gazetteer's, else its cues' strongest, else `OTHER_NAME` if seen mid-sentence."""
     votes = mentions.where(F.col("inside") | F.col("cue").isNotNull()).select(
         "entity", F.coalesce("cue.label", F.lit(OTHER_NAME)).alias("label"), "cue.weight"
     )

@@ -11,7 +11,9 @@ _REGISTRY_LABELS = {"facility": "ORG", "district": "GPE", "province": "GPE"}
 
 def registry_gazetteer(facilities: DataFrame) -> DataFrame:
     """The registry's facilities as organisations and its districts and provinces as places: `name` and `label`."""
-    names = [F.struct(F.col(column).alias("name"), F.lit(label).alias("label")) for column, label in _REGISTRY_LABELS.items()]
+    names = [
+        F.struct(F.col(column).alias("name"), F.lit(label).alias("label")) for column, label in _REGISTRY_LABELS.items()
+    ]
     return facilities.select(F.inline(F.array(*names)))
 
 
@@ -36,7 +38,8 @@ def find_mentions(texts: DataFrame, key: str, text: str, gazetteer: DataFrame) -
     tokenized = texts.where(F.col(text).isNotNull()).select(key, words_and_numbers(text).alias("tokens"))
     positions = tokenized.select("*", F.posexplode_outer("tokens").alias("position", "token"))
     token_no = F.col("position") + 1
-    starts = positions.select(key, token_no.alias("token_no"), "token", F.slice("tokens", token_no, longest).alias("ahead"))
+    ahead = F.slice("tokens", token_no, longest)
+    starts = positions.select(key, token_no.alias("token_no"), "token", ahead.alias("ahead"))
     phrases = lookup(starts, openings, ["token"], "inner").select(
         key, "token_no", "length", F.slice("ahead", 1, F.col("length")).alias("phrase")
     )

@@ -46,7 +46,8 @@ def opening_words(text: ColumnOrName, limit: int | None) -> Column:
 def page_openings(pages: DataFrame, word_limit: int | None) -> DataFrame:
     """Per page, the first `word_limit` words of its paragraphs, single-spaced, and their number."""
     opening = paragraph_texts(pages).withColumn("words", opening_words("text", word_limit))
-    return opening.select("page_id", F.array_join("words", " ").alias("paragraph_text"), F.size("words").alias("n_words"))
+    excerpt = F.array_join("words", " ").alias("paragraph_text")
+    return opening.select("page_id", excerpt, F.size("words").alias("n_words"))
 
 
 ship_with_tasks(__name__)

@@ -12,7 +12,7 @@ from carelake.sources.tables import write_table
 from carelake.sources.text_files import write_text_lines
 from carelake.text.pages import opening_words
 from carelake.text.porter import stem
-from carelake.text.tokens import STOP_WORDS, without, words
+from carelake.text.tokens import STOP_WORDS, occurrences, without, words
 
 
 def _stem_words(tokens: pa.Array) -> pa.Array:
@@ -29,7 +29,7 @@ def _stem_texts(texts: pa.Array) -> pa.Array:
 
 def word_stems(documents: DataFrame) -> DataFrame:
     """One row per distinct word: its stem, its occurrences, and the occurrences of all words with that stem."""
-    counted = documents.select(F.explode(words("text")).alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
+    counted = occurrences(documents, words("text"), "word")
     stemmed = counted.select("word", F.arrow_udf(_stem_words, "string")("word").alias("stem"), "occurrences")
     # The words of one stem differ only by the algorithm's fixed set of suffixes, so the window is always small.
     return stemmed.withColumn("stem_occurrences", F.sum("occurrences").over(Window.partitionBy("stem")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carelake.functions.columns import once
 from carelake.operators.joins import broadcast_if_small, lookup
 from carelake.operators.ordering import number_rows
-from carelake.text.tokens import terms
+from carelake.text.tokens import occurrences, terms
 
 
 def _run_lengths(ordered: Column) -> Column:
@@ -36,14 +36,15 @@ def document_frequencies(documents: DataFrame) -> DataFrame:
 
 def vocabulary(documents: DataFrame) -> DataFrame:
     """Every distinct `term`, with its `occurrences` and its `term_index` from 0 in code-point order."""
-    counted = documents.select(F.explode(terms("text")).alias("term")).groupBy("term").agg(F.count("*").alias("occurrences"))
+    counted = occurrences(documents, terms("text"), "term")
     return number_rows(counted, ["term"], "term_index")
 
 
 def indexed_counts(documents: DataFrame, known_terms: DataFrame) -> DataFrame:
     """`term_counts` with each term's index in a `vocabulary`. Terms that the vocabulary lacks are left out."""
     indexes = broadcast_if_small(known_terms.select("term", "term_index"))
-    return lookup(term_counts(documents), indexes, ["term"], "inner").select("doc_id", "term", "term_index", "term_count")
+    indexed = lookup(term_counts(documents), indexes, ["term"], "inner")
+    return indexed.select("doc_id", "term", "term_index", "term_count")
 
 
 def tf_idf_weights(documents: DataFrame) -> DataFrame:

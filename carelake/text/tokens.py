@@ -36,6 +36,11 @@ def without(tokens: ColumnOrName, stop_words: Collection[str]) -> Column:
     return F.filter(tokens, lambda token: ~token.isin(sorted(word.lower() for word in stop_words)))
 
 
+def occurrences(documents: DataFrame, tokens: Column, name: str) -> DataFrame:
+    """One row per distinct token of the corpus, in the column `name`, with its number of `occurrences`."""
+    return documents.select(F.explode(tokens).alias(name)).groupBy(name).agg(F.count("*").alias("occurrences"))
+
+
 def content_words(documents: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
     """Per document: its number of words, and the number and text of those that are not stop words."""
     tokenized = documents.withColumn("tokens", words("text")).withColumn("kept", without("tokens", stop_words))

@@ -60,7 +60,8 @@ def test_sql_files_run_as_a_chain(spark, call, tmp_path):
     (tmp_path / "chosen.sql").write_text("SELECT * FROM facilities WHERE line_no <= :lines")
     (tmp_path / "counted.sql").write_text("SELECT count(*) AS n FROM chosen")
     files = [tmp_path / "chosen.sql", tmp_path / "counted.sql"]
-    call("run-sql", data=data_folder("sf0.001"), tables="facilities", files=files, parameters="lines=3", output=tmp_path)
+    data = data_folder("sf0.001")
+    call("run-sql", data=data, tables="facilities", files=files, parameters="lines=3", output=tmp_path)
     assert_rows(read_table(spark, str(tmp_path), "counted"), "n", (3,))
 
 

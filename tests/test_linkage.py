@@ -63,7 +63,8 @@ def test_the_own_facility_wins_then_the_lowest_site_and_a_shared_number_rules_ou
     holders = [("p", "A"), ("q", "A"), ("r", "B"), ("s", "C")]
     tier = art_number_tier(clinic(art_records=[_enrolment("7", person, site) for person, site in holders]))
     samples = extract(*({"client_patient_id": "7", "facility_id": facility} for facility in ("A", "C", None)))
-    assert_rows(match_samples(samples, [tier]), "line_no person_id candidate_sites", (1, "r", 2), (2, "s", 2), (3, "r", 2))
+    expected = [(1, "r", 2), (2, "s", 2), (3, "r", 2)]
+    assert_rows(match_samples(samples, [tier]), "line_no person_id candidate_sites", *expected)
 
 
 def test_reused_sample_ids_are_told_apart_in_file_order(extract, many_partitions):

@@ -53,7 +53,7 @@ def test_a_source_without_required_columns_stops_the_job_before_it_writes(table,
 
 
 def test_quarantine_and_accepted_rows_together_are_the_input(spark, table, tmp_path):
-    cases = [("t", DAY_ONE), (" ", DAY_ONE), ("NaN", DAY_ONE), ("t", None), (None, None), ("", DAY_ONE), ("nan", DAY_ONE)]
+    cases = [(task, DAY_ONE) for task in ("t", " ", "NaN", "", "nan")] + [("t", None), (None, None)]
     rows = [{"row_id": n, "task_id": task, "last_updated": time} for n, (task, time) in enumerate(cases)]
     assert quarantine_orders(table("lab_orders", *rows), str(tmp_path)) == {"empty_key": 3, "no_update_time": 1}
     assert_rows(read_table(spark, str(tmp_path), "accepted"), "row_id", (0,), (1,), (2,))
@@ -114,7 +114,8 @@ def test_nothing_pending_is_one_row_of_zeros(table):
 
 def test_a_day_of_failures_does_not_move_the_mark(table):
     cases = [("nan", DAY_ONE), ("t", DAY_TWO), ("t", DAY_TWO)]
-    audit = audit_daily_loads(table("lab_orders", *({"task_id": task, "last_updated": at} for task, at in cases)), START)
+    orders = table("lab_orders", *({"task_id": task, "last_updated": time} for task, time in cases))
+    audit = audit_daily_loads(orders, START)
     assert_rows(audit, "*", (DAY_ONE.date(), START, 0, 0, 1, 0), (DAY_TWO.date(), START, 1, 1, 0, 1))
 
 

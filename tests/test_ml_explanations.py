@@ -60,7 +60,8 @@ def test_shapley_values_are_close_to_exact_and_add_up(run, screenings):
     np.testing.assert_allclose(final["age"], model.probability(screenings.new), atol=1e-3)
     np.testing.assert_allclose(base["age"] + contributions.sum(axis=1), final["age"], atol=1e-9)
     assert np.unique(base) == pytest.approx([model.probability(background).mean()], abs=1e-3)
-    exact = np.array([_exact_shapley_values(model.probability, row, background) for row in screenings.new.to_numpy()[:4]])
+    checked = screenings.new.to_numpy()[:4]
+    exact = np.array([_exact_shapley_values(model.probability, row, background) for row in checked])
     assert np.abs(contributions[DIABETES.names].to_numpy()[:4] - exact).sum() <= 0.15 * np.abs(exact).sum()
 
 
@@ -78,7 +79,8 @@ def test_surrogates_equal_a_weighted_ridge_fit_to_the_copies(run, screenings):
     design = np.c_[offsets, np.ones(len(offsets))]
     for screening_id, row in screenings.new.head(20).iterrows():
         scores, found = model.probability(row.to_numpy() + offsets * model.deviations), surrogates.loc[screening_id]
-        solution = np.linalg.solve((design.T * closeness) @ design + np.diag([1] * 15 + [0]), design.T * closeness @ scores)
+        weighted = design.T * closeness
+        solution = np.linalg.solve(weighted @ design + np.diag([1] * 15 + [0]), weighted @ scores)
         weights = dict(zip(DIABETES.names, solution))
         np.testing.assert_allclose(found["weight"], [weights[name] for name in found["feature"]], atol=1e-3)
         np.testing.assert_allclose(found["weight"].abs(), np.sort(np.abs(solution[:15]))[:-11:-1], atol=1e-3)
@@ -139,7 +141,7 @@ def test_any_saved_model_is_scored_and_explained_and_records_accumulate(spark, s
     for half in ("screening_id <= 250", "screening_id > 250"):
         scoring.score_table(source.where(half).drop("diabetes"), model, records, 1)
     stored = scoring.read_records(spark, records, DIABETES)
-    assert stored.select("id", "inputs.bmi", "inputs.gender").exceptAll(source["screening_id", "bmi", "gender"]).isEmpty()
+    assert stored["id", "inputs.bmi", "inputs.gender"].exceptAll(source["screening_id", "bmi", "gender"]).isEmpty()
     assert stored.where("model.name = 'stump'").count() == 500
     used = DIABETES.names[stump.members[0].featureImportances.indices[0]]
     assert_rows(stored.select(F.explode("top_factors.feature")).distinct(), "*", (used,))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from carelake.ml import comparison, queries, tuning
 from carelake.ml.cross_validation import accuracy
 from carelake.ml.ensembles import BEST_MODEL, train_stacked_ensemble, train_voting_ensemble
-from carelake.ml.kernels import MAPPED, KernelMap
-from carelake.ml.learners import BoostedTrees, Forest, GaussianNaiveBayes, Logistic, SupportVectors, Tree
+from carelake.ml.learners import BoostedTrees, Forest, GaussianNaiveBayes, Logistic, Tree
 from carelake.ml.model import RiskModel, fit_all
 from carelake.ml.screenings import DIABETES, read_screenings
+from carelake.ml.support_vectors import KERNELS, SupportVectors, separate
 from carelake.ml.training import TrainingSet, is_training_row, split_examples
 from tests.by_hand import NewtonLogistic, roc_area
 
@@ -50,7 +50,8 @@ def test_each_fold_is_scored_by_a_model_of_the_other_folds(run, screenings):
     assert scores.groupby(["label", "fold"]).size().groupby("label").agg(np.ptp).max() <= 2
     for _, fold in scores.groupby("fold"):
         model = NewtonLogistic(screenings.labelled.drop(fold.index), screenings.labels.drop(fold.index))
-        np.testing.assert_allclose(fold["probability"], model.probability(screenings.labelled.loc[fold.index]), atol=1e-3)
+        expected = model.probability(screenings.labelled.loc[fold.index])
+        np.testing.assert_allclose(fold["probability"], expected, atol=1e-3)
         np.testing.assert_allclose(fold["fold_accuracy"], (fold["prediction"] == fold["label"]).mean())
     np.testing.assert_allclose(scores["mean_accuracy"], scores.groupby("fold")["fold_accuracy"].first().mean())
 
@@ -97,13 +98,20 @@ def test_models_agree_with_themselves_and_largely_with_each_other(run):
     assert (np.diag(agreement) == 1).all() and (agreement == agreement.T).all() and agreement.min() > 0
 
 
-@pytest.mark.parametrize("kernel", ["rbf", "poly"])
-def test_the_feature_map_reproduces_the_kernel_on_its_landmarks(training, kernel):
-    rows = training.rows.orderBy("id").limit(20)
-    points = np.array([row[0] for row in rows.select(vector_to_array("features")).collect()])
-    mapped = np.array([row[MAPPED] for row in KernelMap(kernel, points.tolist()).transform(rows).collect()])
-    radial, cubic = np.exp(-np.square(points[:, None] - points).sum(axis=2) / 15), (points @ points.T / 15) ** 3
-    np.testing.assert_allclose(mapped @ mapped.T, radial if kernel == "rbf" else cubic, atol=1e-6)
+@pytest.mark.parametrize("kernel", KERNELS)
+def test_the_margin_is_a_stationary_point_of_the_penalised_squared_hinge_loss(training, kernel):
+    rows = training.rows.select("id", "label", vector_to_array("features").alias("vector"))
+    local = rows.orderBy("id").toPandas()
+    points, signs = np.stack(local["vector"]), 2 * local["label"].to_numpy() - 1
+    landmarks = points[[0, *range(30)]]
+    products, distances = points @ landmarks.T, np.square(points[:, None] - landmarks).sum(axis=2)
+    similar = {"linear": products, "poly": (products / 15) ** 3, "rbf": np.exp(-distances / 15)}[kernel]
+
+    def gradient(weights: np.ndarray, intercept: float) -> float:
+        pull = signs * np.maximum(1 - signs * (similar @ weights + intercept), 0)
+        return np.linalg.norm([*(similar[[0, *range(30)]] @ weights - similar.T @ pull), pull.sum()])
+
+    assert gradient(*separate(rows, kernel, landmarks, cost=0.5)) < 1e-3 * gradient(np.zeros(31), 0)
 
 
 def test_the_voting_ensemble_saves_its_best_model(spark, source, screenings, tmp_path):
@@ -124,7 +132,7 @@ def test_the_voting_ensemble_saves_its_best_model(spark, source, screenings, tmp
 
 
 def test_a_soft_vote_scores_the_same_after_saving(spark, split, training, tmp_path):
-    members = fit_all({"forest": Forest(3, 3), "svm": SupportVectors("poly", max_iterations=5)}, training, 1)
+    members = fit_all({"forest": Forest(3, 3), "svm": SupportVectors("poly")}, training, 1)
     vote = RiskModel.soft_vote("vote", list(members.values()))
     vote.save(spark, str(tmp_path))
     loaded = RiskModel.load(spark, str(tmp_path))
@@ -145,7 +153,8 @@ def test_balanced_models_are_ranked_on_untouched_held_out_rows(source, screening
     ranking = comparison.rank_on_balanced_rows(source, DIABETES, 42, QUICK_LEARNERS).toPandas().set_index("model")
     singles = ranking.drop("vote").sort_values("model_rank")
     assert list(singles["model_rank"]) == [1, 2, 3] and singles["accuracy"].is_monotonic_decreasing
-    assert singles["cv_accuracy"].between(0.5, 1).all() and ranking.loc["vote", ["cv_accuracy", "model_rank"]].isna().all()
+    assert singles["cv_accuracy"].between(0.5, 1).all()
+    assert ranking.loc["vote", ["cv_accuracy", "model_rank"]].isna().all()
     np.testing.assert_allclose(ranking["tp"] + ranking["fn"], screenings.labels.sum() / 5, atol=1)
 
 
@@ -153,7 +162,8 @@ def test_feature_sets_are_compared_on_the_same_rows(source, screenings):
     drops = {"all": (), "no_blood_tests": ("hba1c_level", "blood_glucose_level")}
     report = comparison.benchmark_feature_drops(source, DIABETES, drops, 42, QUICK_LEARNERS).toPandas()
     areas = report.pivot(index="model", columns="feature_set", values="roc_area")
-    assert areas.shape == (3, 2) and (areas["all"] > areas["no_blood_tests"]).all() and (report["fit_seconds"] > 0).all()
+    assert areas.shape == (3, 2) and (areas["all"] > areas["no_blood_tests"]).all()
+    assert (report["fit_seconds"] > 0).all()
     np.testing.assert_allclose(report["test_rows"], 0.3 * len(screenings.labels), atol=1)
     np.testing.assert_allclose(report["accuracy"], 1 - report["misclassified"] / report["test_rows"])
 
@@ -162,7 +172,8 @@ def test_forests_read_off_a_larger_one_score_as_those_trees_would(split, trainin
     held_out = split.where(~is_training_row())
 
     def measured(*members) -> float:
-        return RiskModel("", DIABETES, training.scaling, members).score(held_out).agg(accuracy("probability")).first()[0]
+        scored = RiskModel("trees", DIABETES, training.scaling, members).score(held_out)
+        return scored.agg(accuracy("probability")).first()[0]
 
     trees = Forest(5, 12).fit(training, 7).trees
     fewer = tuning.nested_forest_accuracies({"three": Forest(3, 12), "five": Forest(5, 12)}, 7, training, held_out)

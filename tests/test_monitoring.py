@@ -24,7 +24,8 @@ def watched(table):
 
     today = [order("1", "2025-09-16T00:30:00+02:00", status) for status in ("requested", "requested", None)]
     orders = table("lab_orders", *today, order("2", "2025-09-08T23:00:00+02:00", "completed"), order("3", "soon", None))
-    registry = table("facilities", {"line_no": 1, "facility_id": " A", "facility": "Busy"}, {"line_no": 2, "facility_id": "B"})
+    lines = [{"line_no": 1, "facility_id": " A", "facility": "Busy"}, {"line_no": 2, "facility_id": "B"}]
+    registry = table("facilities", *lines)
     return orders, reports.facility_roster(registry), OrderScope()
 
 

@@ -94,7 +94,7 @@ def test_running_totals_equal_a_window(hot_rows, many_partitions):
 
 
 def test_quantiles_equal_numpy(hot_rows, many_partitions):
-    rows = hot_rows.select(F.least(F.col("id") % 3, F.col("id")).alias("group"), (F.sqrt("x") * F.col("key")).alias("v"))
+    rows = hot_rows.select((F.col("id") % 3).alias("group"), (F.sqrt("x") * F.col("key")).alias("v"))
     fractions = {"least": 0.0, "low": 0.37, "median": 0.5, "greatest": 1.0}
     cumulative = cumulative_counts(value_counts(rows, ["group"], "v"), ["group"])
     local = rows.dropna().toPandas()
@@ -104,7 +104,7 @@ def test_quantiles_equal_numpy(hot_rows, many_partitions):
 
 
 def test_splits_keep_each_stratum_s_share_whatever_the_layout(spark):
-    rows = spark.range(5003).select("id", F.when(F.col("id") < 3, 2).otherwise((F.col("id") % 9 == 0).cast("int")).alias("c"))
+    rows = spark.range(5003).selectExpr("id", "CASE WHEN id < 3 THEN 2 WHEN id % 9 = 0 THEN 1 ELSE 0 END AS c")
     split = rows_of(with_split(rows, 0.2, "id", 42, ["c"]))
     sizes, held_out = Counter(c for _, c, _ in split), Counter(c for _, c, part in split if part == "test")
     assert all(abs(held_out[c] - 0.2 * size) <= 1 for c, size in sizes.items())

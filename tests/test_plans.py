@@ -46,7 +46,8 @@ def test_a_run_that_stops_and_fails_resumes_to_the_same_ledger_and_outputs(spark
         "linkage_stats": linkage_sql.LINKAGE_STATS,
     }
     for name, statement in statements.items():
-        assert_same_table(resumed.read_output(name).toArrow(), run_sql(data_dir, f"FROM ({statement}) WHERE {completed}"))
+        expected = run_sql(data_dir, f"FROM ({statement}) WHERE {completed}")
+        assert_same_table(resumed.read_output(name).toArrow(), expected)
     delivered = rows_of(resumed.read_output(LINKED), "line_no") + rows_of(resumed.read_output(UNMATCHED), "line_no")
     samples = run_sql(data_dir, linkage_sql.LINK_LAB_RESULTS)["line_no"].to_pylist()
     assert sorted(line for (line,) in delivered.elements()) == sorted(samples)

@@ -45,7 +45,8 @@ def test_constant_columns_have_no_correlation(awkward):
 
 def test_value_profiles_break_ties_low_and_survive_empty_input(spark):
     rows = small_table(spark, [("b", None), ("a", None), (None, None)], "tied string, void string")
-    assert_rows(categories.profile_values(rows, rows.columns), "*", ("tied", 1, 2, 2, "a", 1), ("void", 3, 0, 0, None, 0))
+    expected = [("tied", 1, 2, 2, "a", 1), ("void", 3, 0, 0, None, 0)]
+    assert_rows(categories.profile_values(rows, rows.columns), "*", *expected)
     assert_rows(categories.profile_values(rows.limit(0), ["tied"]), "*", ("tied", 0, 0, 0, None, 0))
 
 

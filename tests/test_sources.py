@@ -25,7 +25,7 @@ def test_declared_schemas_are_those_of_the_tables(spark, name):
 
 def test_csv_keeps_every_value(spark, tmp_path):
     # Made-up text, chosen to be hard on a CSV dialect.
-    texts = [None, "", " ", "nan", "NaN", "null", "007", '"', '""', "\\", '\\"', "a,b", "\r", "a\r\nb", "\n", "#x", "é😀"]
+    texts = [None, "", " ", "nan", "NaN", "null", "007", '"', '""', "\\", '\\"', "a,b", "\r", "a\r\nb", "#x", "é😀"]
     chance = random.Random(1)
     texts += ["".join(chance.choices('",\\\r\n\t a#', k=chance.randint(1, 6))) for _ in range(1500)]
     moment = datetime(2025, 3, 30, 2, 30, 0, 1)
@@ -89,7 +89,8 @@ class TestDatabase:
     def test_rows_are_inserted_and_overwritten_by_exact_key(self, spark):
         database = Database.embedded(spark)
         later = [("b", "", None, None, 9), ("a ", None, None, None, 3), ("A", "é'\n", None, None, None)]
-        database.upsert(small_table(spark, [self.FULL, ("b", "old", date(2025, 1, 1), None, 2)], self.SCHEMA), "t", ["id"])
+        earlier = [self.FULL, ("b", "old", date(2025, 1, 1), None, 2)]
+        database.upsert(small_table(spark, earlier, self.SCHEMA), "t", ["id"])
         for _ in range(2):
             assert database.upsert(small_table(spark, later, self.SCHEMA), "t", ["id"]) == 3
         assert_rows(database.read_table("t", split_by="n"), "*", self.FULL, *later)

@@ -84,10 +84,15 @@ def test_a_polling_job_keeps_running_until_it_is_stopped(spark, feed, target, la
 def test_a_stop_between_two_marts_is_repaired_on_restart(spark, feed, target, land, monkeypatch):
     marts = {name: mart for name, mart in programmes.keyed_marts().items() if name in ("sti", "neonatal")}
     times = {"event_date": datetime(2025, 1, 1), "last_updated": datetime(2025, 1, 2)}
-    land("programme_reports", *({"row_id": 1, "programme": name, "encounter_id": "e", **times} for name in [*marts, "anc"]))
+    reports = [{"row_id": 1, "programme": name, "encounter_id": "e", **times} for name in [*marts, "anc"]]
+    land("programme_reports", *reports)
     upsert = MartTable.upsert
+
+    def upsert_all_but_sti(self, *arguments):
+        return 1 / 0 if self.path.endswith("sti") else upsert(self, *arguments)
+
     with monkeypatch.context() as patch, pytest.raises(Exception, match="division by zero"):
-        patch.setattr(MartTable, "upsert", lambda self, *rest: 1 / 0 if self.path.endswith("sti") else upsert(self, *rest))
+        patch.setattr(MartTable, "upsert", upsert_all_but_sti)
         stream_programme_marts(spark, feed, marts, target)
     assert stream_programme_marts(spark, feed, marts, target) == LoadReport(inserted=1, unchanged=1)
     expected = [(name, *times.values()) for name in marts]
@@ -100,7 +105,8 @@ def test_changes_replace_snapshot_rows_and_the_snapshot_loads_once(spark, clinic
         return {"seq": seq, "site_id": "A", "payload": payload}
 
     def tables(*numbers: str):
-        register = [{"hts_id": n, "hts_number": n, "test_time": datetime(2025, 1, 1), "purpose": "old"} for n in numbers]
+        old = {"test_time": datetime(2025, 1, 1), "purpose": "old"}
+        register = [{"hts_id": number, "hts_number": number, **old} for number in numbers]
         tests = [{"person_investigation_id": "i", "person_id": "p", "result": "NEGATIVE"}]
         return clinic(hts_tests=register, investigations=tests, persons=[{"person_id": "p", "sex": "MALE"}])
 

@@ -32,7 +32,11 @@ def test_an_undated_pick_hands_over_to_the_next_register(clinic):
         ],
         art_records=[{"art_id": who, "person_id": who, "date_of_hiv_test": DAY} for who in ("tested", "retested")],
     )
-    expected = [("undated", "cbs", datetime(2024, 6, 1)), ("tested", "hts", NOON), ("retested", "ART", datetime(2024, 1, 1))]
+    expected = [
+        ("undated", "cbs", datetime(2024, 6, 1)),
+        ("tested", "hts", NOON),
+        ("retested", "ART", datetime(2024, 1, 1)),
+    ]
     assert_rows(diagnoses.first_diagnoses(tables), "person_id source event_date", *expected)
 
 
@@ -49,7 +53,7 @@ def test_a_profile_orders_kits_by_time_and_takes_the_first_answer(clinic):
 
 
 def test_investigations_add_negatives_only_for_people_not_found_elsewhere(clinic):
-    tests = [_test(number, who, "NEG") for number, who in [("1", "p"), ("2", "p"), ("3", "q"), ("4", None), ("5", None)]]
+    tests = [_test(str(number), who, "NEG") for number, who in enumerate(["p", "p", "q", None, None], 1)]
     negatives = diagnoses.negative_results(clinic(investigations=tests, hts_tests=[_registered("1"), _registered("4")]))
     assert_rows(negatives, "source source_id", ("hts", "1"), ("hts", "4"), *(("Investigation", n) for n in "345"))
 
@@ -66,7 +70,8 @@ def test_the_greatest_record_then_the_last_entry_stands_for_a_day(table):
     def record(art_id: str, *stages: str | None) -> dict:
         return {"art_id": art_id, "site_id": "A", "who_stages": [{"stage": stage} for stage in stages]}
 
-    stages = events.clinical_stages(table("art_records", record("a", "1", "2", "3"), record("b", "4", None), record("c")))
+    records = table("art_records", record("a", "1", "2", "3"), record("b", "4", None), record("c"))
+    stages = events.clinical_stages(records)
     assert_rows(stages, "event_date art_id stage", (None, "b", None))
 
 
@@ -97,7 +102,8 @@ def test_infancy_ends_after_730_days(clinic):
 
 
 def test_a_mother_always_has_both_birth_routes(clinic):
-    mother = {"person_id": "m", "still_births": [{"sex": "MALE", "birth_time": NOON}], "live_births": [{"baby_id": "?"}]}
+    births = {"still_births": [{"sex": "MALE", "birth_time": NOON}], "live_births": [{"baby_id": "?"}]}
+    mother = {"person_id": "m", **births}
     tables = clinic(persons=[mother], investigations=[_test("1", "m")], hts_tests=[_registered("1", lactating=1)])
     expected = [("live_birth", None, None, ""), ("still_birth", None, DAY, "Still Birth")]
     assert_rows(families.mothers_with_infants(tables), "route baby_id baby_birthdate delivery_status", *expected)
