@@ -24,36 +24,33 @@ log = logging.getLogger(__name__)
 
 LINKED, UNMATCHED = "linked_viral_loads", "unmatched_samples"
 
-# A question is (tier, match_key, anywhere, asked_site): who holds this key at this site, or else at any site?
+# A sample asks who holds its key in a tier: at its own facility, or else anywhere.
 _QUESTION = ("tier", "match_key", "anywhere", "asked_site")
 
 
-def _questions(tiers: Sequence[Tier]) -> Column:
-    """Per tier, a sample's key and the places to look for it."""
-    at_own_site = F.struct(F.lit(False).alias("anywhere"), F.col("facility_id").alias("asked_site"))
+def _places(tier: Tier, site: str) -> Column:
+    """The places under which a key of this tier is asked for, or can be found."""
+    at_site = F.struct(F.lit(False).alias("anywhere"), F.col(site).alias("asked_site"))
     anywhere = F.struct(F.lit(True).alias("anywhere"), F.lit("").alias("asked_site"))
-    return F.array(
-        *(
-            F.struct(
-                F.lit(number).alias("tier"),
-                tier.sample_key.alias("match_key"),
-                (F.array(at_own_site, anywhere) if tier.any_site else F.array(at_own_site)).alias("places"),
-            )
-            for number, tier in enumerate(tiers, 1)
-        )
-    )
+    return F.array(at_site, anywhere) if tier.any_site else F.array(at_site)
+
+
+def _questions(samples: DataFrame, tiers: Sequence[Tier]) -> DataFrame:
+    def asked(number: int, tier: Tier) -> Column:
+        places = _places(tier, "facility_id")
+        return F.struct(F.lit(number).alias("tier"), tier.sample_key.alias("match_key"), places.alias("places"))
+
+    keys = samples.select("line_no", F.inline(F.array(*(asked(number, tier) for number, tier in enumerate(tiers, 1)))))
+    return keys.select("line_no", "tier", "match_key", F.inline("places"))
 
 
-def _answers(number: int, tier: Tier) -> DataFrame:
-    """At most one row per question that the tier can answer."""
-    holders = tier.holders.withColumn("tier", F.lit(number))
-    at_site = holders.withColumns(
-        {"anywhere": F.lit(False), "asked_site": F.col("site_id"), "candidate_sites": F.lit(1)}
+def _answers(tiers: Sequence[Tier]) -> DataFrame:
+    """One row per question that has an answer: the holder at the lowest site, and the number of sites with one."""
+    holders = stack(
+        tier.holders.select("*", F.lit(number).alias("tier"), F.inline(_places(tier, "site_id")))
+        for number, tier in enumerate(tiers, 1)
     )
-    if not tier.any_site:
-        return at_site
-    lowest_site = keep_first(holders, ["match_key"], ["site_id"], candidate_sites=F.count("*"))
-    return at_site.unionByName(lowest_site.withColumns({"anywhere": F.lit(True), "asked_site": F.lit("")}))
+    return keep_first(holders, _QUESTION, ["site_id"], sites=F.count("*"))
 
 
 def match_samples(samples: DataFrame, tiers: Sequence[Tier]) -> DataFrame:
@@ -62,13 +59,10 @@ def match_samples(samples: DataFrame, tiers: Sequence[Tier]) -> DataFrame:
     The lowest tier wins. Within it the sample's own facility wins, then the lowest site. `candidate_sites` is the
     number of sites at which that tier found someone.
     """
-    keys = samples.select("line_no", F.inline(_questions(tiers)))
-    questions = keys.select("line_no", "tier", "match_key", F.inline("places"))
-    answers = stack(_answers(number, tier) for number, tier in enumerate(tiers, 1))
-    answered = lookup(questions, answers, _QUESTION, "inner").drop("match_key", "asked_site")
-    widest_count = F.min_by("candidate_sites", F.struct("tier", ~F.col("anywhere")))
-    best = keep_first(answered, ["line_no"], ["tier", "anywhere"], sites=widest_count)
-    return best.drop("anywhere", "candidate_sites").withColumnRenamed("sites", "candidate_sites")
+    answered = lookup(_questions(samples, tiers), _answers(tiers), _QUESTION, "inner").drop("match_key", "asked_site")
+    widest_count = F.min_by("sites", F.struct("tier", ~F.col("anywhere")))
+    best = keep_first(answered, ["line_no"], ["tier", "anywhere"], candidate_sites=widest_count)
+    return best.drop("anywhere", "sites")
 
 
 def link_extract(extract: DataFrame, clinic: ClinicTables, current_year: int) -> DataFrame:

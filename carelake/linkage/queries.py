@@ -66,6 +66,11 @@ def linkage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_place(rates, read_table(spark, data_dir, "facilities"))
 
 
+def repeated_sample_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sample ids that the laboratory's extract repeats, and whether the repeats agree."""
+    return reports.audit_sample_ids(read_table(spark, data_dir, "lab_results"))
+
+
 def art_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ART numbers are repeated, shared between people, or known to the laboratory."""
     extract, clinic = _inputs(spark, data_dir)

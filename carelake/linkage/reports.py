@@ -1,6 +1,6 @@
 """What linkage can reach, what it reached, and what that adds to the clinics' own records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.cleaning import normalize_key
@@ -12,6 +12,22 @@ from carelake.surveillance.events import VIRAL_LOAD
 _TIER_NAMES = {1: "request", 2: "art_number", 3: "demographics"}
 
 
+def audit_sample_ids(extract: DataFrame) -> DataFrame:
+    """The sample ids that stand on several lines, and whether those lines agree on the client and on the result."""
+
+    def agree_on(column: str) -> Column:
+        # Inside a struct, null is a value like any other.
+        return F.min(F.struct(column)) == F.max(F.struct(column))
+
+    uses = extract.groupBy("sample_id").agg(
+        F.count("*").alias("lines"),
+        F.min("line_no").alias("first_line"),
+        agree_on("client_patient_id").alias("same_client"),
+        agree_on("result").alias("same_result"),
+    )
+    return uses.where(F.col("sample_id").isNotNull() & (F.col("lines") > 1))
+
+
 def audit_art_numbers(art_records: DataFrame, extract: DataFrame) -> DataFrame:
     """Per site and normalised ART number: who holds it, how many sites know it, and whether the extract does."""
     at_sites = (

@@ -109,6 +109,12 @@ LINKAGE_STATS = with_place(f"""
     )
 """)
 
+REPEATED_SAMPLE_IDS = """
+    SELECT sample_id, count(*) AS lines, min(line_no) AS first_line,
+           count(DISTINCT [client_patient_id]) = 1 AS same_client, count(DISTINCT [result]) = 1 AS same_result
+    FROM lab_results WHERE sample_id IS NOT NULL GROUP BY sample_id HAVING count(*) > 1
+"""
+
 ART_NUMBER_AUDIT = f"""
     SELECT *, people = 1 AS unambiguous, count(*) OVER (PARTITION BY art_key) AS sites,
            EXISTS (FROM lab_results WHERE {_key("client_patient_id")} = art_key) AS in_extract

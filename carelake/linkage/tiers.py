@@ -17,8 +17,6 @@ from carelake.operators.joins import lookup
 from carelake.sources.tables import ClinicTables
 from carelake.surveillance.diagnoses import PERSON
 
-_KEY_AT_SITE = ("match_key", "site_id")
-
 
 @dataclass(frozen=True)
 class Tier:
@@ -32,15 +30,24 @@ class Tier:
     """Whether sites other than the sample's own facility are searched too."""
 
 
+def _unambiguous_keys(records: DataFrame, key: Column, holder: str = "person_id") -> DataFrame:
+    """The records' keys that have a single `holder` at their site.
+
+    A missing key becomes '', which no sample asks for. Were it null, Spark would push a null check from the join down
+    to the scan, and so clean every key twice.
+    """
+    keyed = records.select(F.coalesce(key, F.lit("")).alias("match_key"), *dict.fromkeys([*PERSON, holder]))
+    return sole_holders(keyed, ["match_key", "site_id"], holder)
+
+
 def request_tier(clinic: ClinicTables) -> Tier:
     """By a request number that occurs once in the request list of the sample's own facility.
 
     That list repeats a request for each of its person's treatment records, so people enrolled twice don't link here.
     """
-    key = normalize_key("request.laboratory_request_number").alias("match_key")
-    requests = clinic.investigations.where(F.col("request.laboratory_request_number").isNotNull())
-    keyed = requests.select(key, *PERSON, "person_investigation_id")
-    unique = sole_holders(keyed, _KEY_AT_SITE, "person_investigation_id")
+    number = F.col("request.laboratory_request_number")
+    requests = clinic.investigations.where(number.isNotNull())
+    unique = _unambiguous_keys(requests, normalize_key(number), "person_investigation_id")
     enrolled_twice = clinic.art_records.groupBy(*PERSON).count().where(F.col("count") > 1)
     holders = lookup(unique.where(F.col("person_id").isNotNull()), enrolled_twice, PERSON, "left_anti")
     return Tier(normalize_key("client_sample_id"), holders, any_site=False)
@@ -48,8 +55,8 @@ def request_tier(clinic: ClinicTables) -> Tier:
 
 def art_number_tier(clinic: ClinicTables) -> Tier:
     """By an ART number that one person holds at a site. People take their number along, so all sites are searched."""
-    numbers = clinic.art_records.select(normalize_key("art_number").alias("match_key"), *PERSON)
-    return Tier(normalize_key("client_patient_id"), sole_holders(numbers, _KEY_AT_SITE, "person_id"), any_site=True)
+    holders = _unambiguous_keys(clinic.art_records, normalize_key("art_number"))
+    return Tier(normalize_key("client_patient_id"), holders, any_site=True)
 
 
 def demographics_tier(clinic: ClinicTables, current_year: int) -> Tier:
@@ -61,8 +68,7 @@ def demographics_tier(clinic: ClinicTables, current_year: int) -> Tier:
         born = repair_date(birthdate, current_year).cast("string")
         return F.concat(clean_name(first_name), space, clean_name(last_name), space, born, space, F.lower("sex"))
 
-    key = identity("firstname", "lastname", F.col("birthdate").cast("string")).alias("match_key")
-    holders = sole_holders(clinic.persons.select(key, *PERSON), _KEY_AT_SITE, "person_id")
+    holders = _unambiguous_keys(clinic.persons, identity("firstname", "lastname", F.col("birthdate").cast("string")))
     return Tier(identity("first_name", "third_surname", "dob"), holders, any_site=True)
 
 

@@ -10,7 +10,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, astuple, dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +95,10 @@ class MartTable:
         """The number of current rows, without reading them."""
         return self._manifest().keys if self.exists() else 0
 
+    def loaded_on(self, day: date) -> DataFrame:
+        """The current rows that were inserted or last changed on a day."""
+        return self.read().where(F.col(self._load_time_column).cast("date") == day)
+
     def latest_time(self, column: str) -> datetime | None:
         """The greatest value ever stored in a time column; None for an absent or empty mart."""
         return stack(self._segment_tables()).select(F.max(column)).first()[0] if self.exists() else None

@@ -88,9 +88,11 @@ class Scaling:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "Scaling":
-        deviation = F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).otherwise(1.0)
+        varies = F.min("value") < F.max("value")
+        mean = F.when(varies, F.avg("value")).otherwise(F.min("value"))
+        deviation = F.when(varies, F.stddev_pop("value")).otherwise(1.0)
         cells = examples.select(F.posexplode("values").alias("feature", "value"))
-        per_feature = sorted(cells.groupBy("feature").agg(F.count("*"), F.avg("value"), deviation).collect())
+        per_feature = sorted(cells.groupBy("feature").agg(F.count("*"), mean, deviation).collect())
         if not per_feature:
             return cls(0, (), ())
         _, counts, means, deviations = zip(*per_feature)

@@ -5,7 +5,7 @@ The two sides match on the request number exactly, at any facility. A null or em
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from carelake.operators.joins import lookup
@@ -62,16 +62,19 @@ def summarize_gaps(requests: DataFrame, orders: DataFrame, day: date) -> DataFra
         F.col("date_sample_taken").startswith(str(day)).eqNullSafe(True).alias("order_on_day"),
     )
     # Each side's day flag is null exactly on the other side's rows.
-    numbers = stack([clinic, warehouse]).groupBy("facility_id", _NUMBER).agg(
+    both_sides = stack([clinic, warehouse])
+    numbers = both_sides.groupBy(_NUMBER, "facility_id").agg(
         F.count("request_on_day").alias("requests"),
         F.count_if("request_on_day").alias("requests_on_day"),
         F.bool_or("order_on_day").alias("order_on_day"),
     )
     is_order = F.col("order_on_day").isNotNull()
-    sides = numbers.groupBy(_NUMBER).agg((F.bool_or(is_order) & (F.sum("requests") > 0)).alias("on_both_sides"))
+    # However often a number is used, one row per facility is left of it, which is no more than the report has.
+    everywhere = Window.partitionBy(_NUMBER)
+    on_both_sides = F.bool_or(is_order).over(everywhere) & (F.sum("requests").over(everywhere) > 0)
     unmatched = ~(F.col("on_both_sides") & (F.col(_NUMBER) != "")).eqNullSafe(True)
     return (
-        lookup(numbers, sides, [_NUMBER])
+        numbers.withColumn("on_both_sides", on_both_sides)
         .where(F.col("facility_id").isNotNull())
         .groupBy("facility_id")
         .agg(

@@ -57,11 +57,13 @@ def read_csv(spark: SparkSession, path: str, schema: str, line_numbers: bool = F
     """Read CSV files that come from elsewhere and share one header.
 
     Columns are found by header name, whatever their order, case or spacing: 'Sample ID ' is `sample_id`. Columns
-    outside `schema` are ignored and missing ones are an error. `line_numbers` adds `line_no`, which counts the rows
-    from 1 through the files in name order.
+    outside `schema` are ignored and missing ones are an error. `line_numbers` adds `line_no`: the files' own if
+    they have one, else a count from 1 through the files in name order.
     """
-    declared = StructType.fromDDL(schema)
     headers = [_column_name(header) for header in _reader(spark).csv(path).columns]
+    if line_numbers and "line_no" in headers:
+        schema, line_numbers = f"line_no bigint, {schema}", False
+    declared = StructType.fromDDL(schema)
     missing = [name for name in declared.names if name not in headers]
     if missing:
         raise MissingColumnsError(missing)

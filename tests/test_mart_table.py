@@ -1,4 +1,5 @@
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ def test_the_greatest_version_wins_whole_and_every_row_is_accounted_for(mart, ro
     assert second == LoadReport(inserted=1, updated=1, unchanged=2)
     assert_rows(mart().read().dropna(subset="dm_date_created"), COLUMNS, ("a", 3, "y"), ("b", 5, "new"), ("c", 1, None))
     assert mart().count() == 3
+    last_load = mart().latest_time("dm_date_created").date()
+    assert not mart().loaded_on(last_load).isEmpty() and mart().loaded_on(date(2000, 1, 1)).isEmpty()
 
 
 def test_a_first_load_of_nothing_creates_the_typed_table(mart, rows):

@@ -178,7 +178,7 @@ def test_forests_read_off_a_larger_one_score_as_those_trees_would(split, trainin
     trees = Forest(5, 12).fit(training, 7).trees
     fewer = tuning.nested_forest_accuracies({"three": Forest(3, 12), "five": Forest(5, 12)}, 7, training, held_out)
     assert fewer == pytest.approx({"three": measured(*trees[:3]), "five": measured(*trees)})
-    # A forest of one tree draws no samples, so it can be grown to each depth for comparison.
+    # A lone tree considers every feature at every node, so it can be grown to each depth for comparison.
     lone = {depth: Forest(1, depth) for depth in (1, 3, 7)}
     shallower = tuning.nested_forest_accuracies(lone, 7, training, held_out)
     assert shallower == pytest.approx({depth: measured(forest.fit(training, 7)) for depth, forest in lone.items()})

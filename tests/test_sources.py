@@ -40,14 +40,19 @@ def test_csv_keeps_every_value(spark, tmp_path):
 
 
 def test_foreign_csv_is_read_by_header_name(spark, tmp_path):
-    (tmp_path / "b.csv").write_text('﻿ Site ID ,Extra,Taken \r\nC,x,2025-01-03\r\n')
-    (tmp_path / "a.csv").write_text('﻿ Site ID ,Extra,Taken \r\n007,"x\r\ny",2025-01-02\r\nB,x,soon\r\n')
+    (tmp_path / "b.csv").write_text('\ufeff Site ID ,Extra,Taken \r\nC,x,2025-01-03\r\n')
+    (tmp_path / "a.csv").write_text('\ufeff Site ID ,Extra,Taken \r\n007,"x\r\ny",2025-01-02\r\nB,x,soon\r\n')
     rows = read_csv(spark, str(tmp_path), "taken date, site_id string", line_numbers=True)
     assert_rows(rows, "*", (1, date(2025, 1, 2), "007"), (2, None, "B"), (3, date(2025, 1, 3), "C"))
     with pytest.raises(MissingColumnsError, match="result"):
         read_csv(spark, str(tmp_path), "site_id string, result string")
 
 
+def test_a_file_s_own_line_numbers_are_kept(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("code,line_no\nA,7\nB,3\n")
+    assert_rows(read_csv(spark, str(tmp_path), "code string", line_numbers=True), "*", (7, "A"), (3, "B"))
+
+
 def test_places_come_from_the_first_line_of_a_trimmed_code(spark, table):
     registry = table(
         "facilities",
