@@ -37,7 +37,7 @@ def tune_models(spark: SparkSession, screenings: str, models: str, seed: int = S
 
 def score(spark: SparkSession, screenings: str, model: str, records: str, seed: int = SEED) -> None:
     """Score screenings with a saved model, and append the predictions to a folder of JSON records."""
-    score_table(spark.read.parquet(screenings), model, records, seed)
+    score_table(spark.read.parquet(screenings), model, records, seed, CLINICAL_BANDS)
 
 
 def explain(spark: SparkSession, screenings: str, model: str, output: str, seed: int = SEED) -> None:

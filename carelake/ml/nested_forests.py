@@ -1,0 +1,71 @@
+"""Measuring many forests by fitting one.
+
+A forest's first trees are a smaller forest, and a tree's upper levels are a shallower tree. So only the largest and
+deepest forest is grown, and every candidate is read off the leaves that the held-out rows fall into.
+"""
+
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carelake.functions.vectors import from_matrix
+from carelake.ml.cross_validation import accuracy
+from carelake.ml.learners import Forest
+from carelake.ml.training import TrainingSet, with_vectors
+from carelake.operators.joins import broadcast_if_small, lookup
+from carelake.runtime import Key, scratch_folder, ship_with_tasks
+
+
+def _tree_votes(nodes: pa.Table, depths: Sequence[int]) -> pa.Table:
+    """For each leaf of one tree, the vote that its rows would get had the tree stopped at each of the depths."""
+    nodes = nodes.sort_by("id")
+    left, right, own_vote = (nodes[name].to_numpy() for name in ("leftChild", "rightChild", "vote"))
+    votes = np.tile(own_vote[:, None], len(depths))
+    # Walking down from the root, a node below a depth limit inherits its parent's vote for that limit.
+    level, depth = np.array([0]), 0
+    while len(parents := level[left[level] >= 0]):
+        level, depth = np.concatenate([left[parents], right[parents]]), depth + 1
+        votes[level] = np.where(depth > np.array(depths), votes[np.tile(parents, 2)], votes[level])
+    # MLlib numbers leaves in the order of their node ids.
+    votes = votes[left < 0]
+    leaves = np.arange(len(votes), dtype=np.int32)
+    return pa.table({"tree": nodes["tree"][: len(votes)], "leaf": leaves, "votes": from_matrix(votes)})
+
+
+def _leaf_votes(spark: SparkSession, forest: RandomForestClassificationModel, depths: Sequence[int]) -> DataFrame:
+    """One row per `tree` and `leaf` with its `votes` by depth, from the table of nodes that MLlib saves."""
+    saved = scratch_folder(spark, "forest")
+    forest.save(saved)
+    nodes = spark.read.parquet(f"{saved}/data").select(F.col("treeID").alias("tree"), "nodeData.*")
+    class_counts = F.col("impurityStats")
+    vote = 1 - class_counts[0] / F.aggregate(class_counts, F.lit(0.0), lambda total, count: total + count)
+    trees = nodes.select("tree", "id", "leftChild", "rightChild", vote.alias("vote")).groupBy("tree")
+    return trees.applyInArrow(lambda tree: _tree_votes(tree, depths), "tree int, leaf int, votes array<double>")
+
+
+def nested_forest_accuracies(
+    candidates: Mapping[Key, Forest], seed: int, training: TrainingSet, held_out: DataFrame
+) -> dict[Key, float | None]:
+    """Each candidate's accuracy on the held-out examples; None if there are none."""
+    depths = sorted({forest.depth for forest in candidates.values()})
+    grown = Forest(max(forest.trees for forest in candidates.values()), depths[-1]).fit(training, seed)
+    leaves = broadcast_if_small(_leaf_votes(held_out.sparkSession, grown, depths))
+
+    placed = grown.setLeafCol("leaves").transform(with_vectors(held_out, training.scaling))
+    leaf_per_tree = F.posexplode(vector_to_array("leaves").cast("array<int>")).alias("tree", "leaf")
+    voted = lookup(placed.select("id", "label", leaf_per_tree), leaves, ["tree", "leaf"], "inner")
+    mean_votes = [
+        F.avg(F.when(F.col("tree") < forest.trees, F.col("votes")[depths.index(forest.depth)]))
+        for forest in candidates.values()
+    ]
+    scored = voted.groupBy("id", "label").agg(F.array(*mean_votes).alias("scores"))
+    accuracies = (accuracy(F.col("scores")[position]) for position in range(len(candidates)))
+    return dict(zip(candidates, scored.agg(*accuracies).first()))
+
+
+ship_with_tasks(__name__)

@@ -1,26 +1,22 @@
 """Choosing each family's best settings by cross-validated accuracy."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from carelake.functions.vectors import from_matrix
 from carelake.ml.cross_validation import Folds, accuracy, mean_of_folds
 from carelake.ml.features import FeatureSet
 from carelake.ml.learners import MAX_DEPTH, Forest, Learner, Tree
 from carelake.ml.model import RiskModel, draw_background
+from carelake.ml.nested_forests import nested_forest_accuracies
 from carelake.ml.support_vectors import KERNELS, SupportVectors
-from carelake.ml.training import TrainingSet, is_training_row, split_examples, with_vectors
-from carelake.operators.joins import broadcast_if_small, lookup
-from carelake.runtime import run_concurrently, scratch_folder, ship_with_tasks
+from carelake.ml.training import TrainingSet, is_training_row, split_examples
+from carelake.runtime import run_concurrently
 from carelake.sources.tables import small_table
 
+# Learners by family and setting.
 Grid = Mapping[str, Mapping[str, Learner]]
 
 _DEPTHS = {"10": 10, "20": 20, "none": MAX_DEPTH}
@@ -32,57 +28,8 @@ STANDARD_GRID: Grid = {
 }
 
 
-def _leaf_votes(nodes: pa.Table, depths: Sequence[int]) -> pa.Table:
-    """For each leaf of one tree, the tree's vote for the rows in that leaf if it had stopped at each of the depths."""
-    nodes = nodes.sort_by("id")
-    left, right, own_vote = (nodes[name].to_numpy() for name in ("leftChild", "rightChild", "vote"))
-    votes = np.tile(own_vote[:, None], len(depths))
-    level, depth = np.array([0]), 0
-    while len(parents := level[left[level] >= 0]):
-        level, parents = np.concatenate([left[parents], right[parents]]), np.tile(parents, 2)
-        votes[level] = np.where(depth >= np.array(depths), votes[parents], votes[level])
-        depth += 1
-    votes = votes[left < 0]
-    leaves = np.arange(len(votes), dtype=np.int32)
-    return pa.table({"tree": nodes["tree"][: len(votes)], "leaf": leaves, "votes": from_matrix(votes)})
-
-
-def nested_forest_accuracies(
-    candidates: Mapping[str, Forest], seed: int, training: TrainingSet, held_out: DataFrame
-) -> dict[str, float | None]:
-    """The held-out accuracy of many forests from fitting one.
-
-    A forest's first trees are a smaller forest, and a tree's upper levels are a shallower tree. So only the largest
-    and deepest forest is grown, and every candidate is read off the leaves that the held-out rows fall into.
-    """
-    spark = held_out.sparkSession
-    depths = sorted({forest.depth for forest in candidates.values()})
-    grown = Forest(max(forest.trees for forest in candidates.values()), depths[-1]).fit(training, seed)
-    saved = scratch_folder(spark, "forest")
-    grown.save(saved)
-
-    counts = F.col("impurityStats")
-    vote = 1 - counts[0] / F.aggregate(counts, F.lit(0.0), lambda total, count: total + count)
-    nodes = spark.read.parquet(f"{saved}/data").select(F.col("treeID").alias("tree"), "nodeData.*")
-    leaves = (
-        nodes.select("tree", "id", "leftChild", "rightChild", vote.alias("vote"))
-        .groupBy("tree")
-        .applyInArrow(lambda tree: _leaf_votes(tree, depths), "tree int, leaf int, votes array<double>")
-    )
-    placed = grown.setLeafCol("leaves").transform(with_vectors(held_out, training.scaling))
-    leaf_per_tree = F.posexplode(vector_to_array("leaves").cast("array<int>"))
-    reached = placed.select("id", "label", leaf_per_tree.alias("tree", "leaf"))
-    means = [
-        F.avg(F.when(F.col("tree") < forest.trees, F.col("votes")[depths.index(forest.depth)]))
-        for forest in candidates.values()
-    ]
-    voted = lookup(reached, broadcast_if_small(leaves), ["tree", "leaf"], "inner")
-    scored = voted.groupBy("id", "label").agg(F.array(*means).alias("scores"))
-    measured = scored.agg(*(accuracy(F.col("scores")[position]) for position in range(len(means)))).first()
-    return dict(zip(candidates, measured))
-
-
 def _cross_validate_grid(folds: Folds, grid: Grid) -> dict[tuple[str, str], float]:
+    """The mean fold accuracy by (family, setting). All unweighted forests share one fit per fold."""
     learners = {(family, setting): learner for family in grid for setting, learner in grid[family].items()}
     forests = {key: one for key, one in learners.items() if isinstance(one, Forest) and not one.weight_column}
     trials = {"forests": partial(nested_forest_accuracies, forests, folds.seed)} if forests else {}
@@ -116,6 +63,3 @@ def search_grid(
     rows = [(*key, score, key in tested, tested.get(key)) for key, score in accuracies.items()]
     schema = "family string, setting string, cv_accuracy double, best boolean, test_accuracy double"
     return small_table(spark, rows, schema)
-
-
-ship_with_tasks(__name__)

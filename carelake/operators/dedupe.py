@@ -1,14 +1,14 @@
-"""Choosing one row per key.
+"""Choosing rows per key.
 
-Every choice here is an aggregate rather than a window. Each task reduces its own rows first, so a key that holds
-a third of the table costs one shuffled row per task. Null keys equal each other. Orders ascend with nulls first
-(see `nulls_last`) and should end in a unique column, so that the choice is repeatable.
+Each task reduces its own rows first, so a key that holds a third of the table costs one shuffled row per task. Null
+keys equal each other. Orders ascend with nulls first (see `nulls_last`) and should end in a unique column, so that
+the choice is repeatable.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import ColumnOrName
@@ -48,6 +48,12 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
     return _keep(F.max_by, rows, keys, order, aggregates)
 
 
+def keep_first_few(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """Each key's first `count` rows in `order`. Spark applies a limit of up to 1,000 before the shuffle as well."""
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+
+
 @dataclass(frozen=True)
 class Source:
     """Candidate rows for `first_available`, and the order that picks one of them per key."""

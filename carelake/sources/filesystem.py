@@ -3,16 +3,25 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
+@dataclass
+class DraftFolder:
+    """A subfolder handed out by `Folder.draft_folder`."""
+
+    name: str
+    path: str
+    keep: bool = False
+
+
 class Folder:
     """A path on a Hadoop-compatible file system (local, HDFS or an object store)."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._spark = spark
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._location = self._hadoop_path(self.path)
         self._system = self._location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -48,20 +57,12 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
     @contextmanager
-    def draft_folder(self, prefix: str) -> Iterator["DraftFolder"]:
+    def draft_folder(self, prefix: str) -> Iterator[DraftFolder]:
         """A new, uniquely named subfolder to write into. It is removed afterwards unless it was marked to be kept."""
-        draft = DraftFolder(self.path, f"{prefix}-{uuid.uuid4().hex}")
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        draft = DraftFolder(name, f"{self.path}/{name}")
         try:
             yield draft
         finally:
             if not draft.keep:
-                self._system.delete(self._entry(draft.name), True)
-
-
-class DraftFolder:
-    """A subfolder handed out by `Folder.draft_folder`."""
-
-    def __init__(self, parent: str, name: str):
-        self.name = name
-        self.path = f"{parent}/{name}"
-        self.keep = False
+                self._system.delete(self._entry(name), True)

@@ -9,6 +9,7 @@ from carelake.ml.cross_validation import accuracy
 from carelake.ml.ensembles import BEST_MODEL, train_stacked_ensemble, train_voting_ensemble
 from carelake.ml.learners import BoostedTrees, Forest, GaussianNaiveBayes, Logistic, Tree
 from carelake.ml.model import RiskModel, fit_all
+from carelake.ml.nested_forests import nested_forest_accuracies
 from carelake.ml.screenings import DIABETES, read_screenings
 from carelake.ml.support_vectors import KERNELS, SupportVectors, separate
 from carelake.ml.training import TrainingSet, is_training_row, split_examples
@@ -176,11 +177,11 @@ def test_forests_read_off_a_larger_one_score_as_those_trees_would(split, trainin
         return scored.agg(accuracy("probability")).first()[0]
 
     trees = Forest(5, 12).fit(training, 7).trees
-    fewer = tuning.nested_forest_accuracies({"three": Forest(3, 12), "five": Forest(5, 12)}, 7, training, held_out)
+    fewer = nested_forest_accuracies({"three": Forest(3, 12), "five": Forest(5, 12)}, 7, training, held_out)
     assert fewer == pytest.approx({"three": measured(*trees[:3]), "five": measured(*trees)})
     # A lone tree considers every feature at every node, so it can be grown to each depth for comparison.
     lone = {depth: Forest(1, depth) for depth in (1, 3, 7)}
-    shallower = tuning.nested_forest_accuracies(lone, 7, training, held_out)
+    shallower = nested_forest_accuracies(lone, 7, training, held_out)
     assert shallower == pytest.approx({depth: measured(forest.fit(training, 7)) for depth, forest in lone.items()})
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from carelake.functions.lists import nulls_last
-from carelake.operators.dedupe import keep_first, keep_last, sole_holders
+from carelake.operators.dedupe import keep_first, keep_first_few, keep_last, sole_holders
 from carelake.operators.joins import broadcast_if_small, expand, lookup
 from carelake.operators.ordering import number_rows, running_totals
 from carelake.operators.quantiles import cumulative_counts, exact_quantiles, value_counts
@@ -50,6 +50,12 @@ def test_a_hot_key_is_reduced_before_the_shuffle(hot_rows):
     assert plan.index("Exchange") < plan.index("partial_max_by") and "Window" not in plan
 
 
+def test_a_hot_key_is_cut_to_its_first_few_before_the_shuffle(hot_rows):
+    few = keep_first_few(hot_rows.withColumn("key", F.array(F.col("key") / 2)), ["key"], ["id"], 2)
+    assert "Partial" in final_plan(few).split("Exchange")[1]
+    assert_rows(few.where("key[0] = 0"), "id", (0,), (3,))
+
+
 def test_a_key_with_two_holders_has_no_sole_holder(spark):
     values = [("twice", "p"), ("twice", "p"), ("twice", None), ("shared", "p"), ("shared", "q"), ("nobody", None)]
     assert_rows(sole_holders(small_table(spark, values, "key string, who string"), ["key"], "who"), "*", ("twice", "p"))
