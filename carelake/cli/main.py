@@ -28,6 +28,7 @@ def _option_settings(annotation: Any) -> dict[str, Any]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per command function, with an option for each parameter after the session."""
     parser = argparse.ArgumentParser(prog="carelake", description="Health-programme analytics on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
@@ -44,6 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -119,7 +119,10 @@ def clean_extract(spark: SparkSession, extract: str, as_of: date, output: str) -
 
 
 def link_results(spark: SparkSession, extract: str, clinic: str, as_of: date, output: str) -> None:
-    """Link the laboratory's extract, or an earlier run's unmatched samples, to the patients in the clinic tables."""
+    """Link the laboratory's extract, or an earlier run's unmatched samples, to the patients in the clinic tables.
+
+    A run replaces the results in its output folder, so give a retry of unmatched samples a folder of its own.
+    """
     result = run_linkage(_read_extract(spark, extract), ClinicTables.in_folder(spark, clinic), as_of.year, output)
     print(f"Samples left after each tier: {result.left_after_tier}")
 

@@ -95,6 +95,8 @@ def as_extract(links: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LinkageResult:
+    """What `run_linkage` found."""
+
     links: DataFrame
     """All samples, as `link_extract` gives them."""
     left_after_tier: dict[int, int]

@@ -16,6 +16,7 @@ _SKETCH_BITS = 14
 
 
 def updated_after(orders: DataFrame, mark: datetime) -> DataFrame:
+    """The rows that a load starting after `mark` would read."""
     return orders.where(F.col("last_updated") > local_time(mark))
 
 

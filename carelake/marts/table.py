@@ -78,6 +78,7 @@ class MartTable:
         self.path = path
 
     def exists(self) -> bool:
+        """Whether any load has finished."""
         return self._manifest() is not None
 
     def read(self) -> DataFrame:

@@ -15,6 +15,7 @@ VISIT_VERSION = ("last_seq", "event_date", "hts_id")
 
 
 def visit_table(spark: SparkSession, path: str) -> MartTable:
+    """The visit mart as stored at `path`."""
     return MartTable(spark, path, VISIT_KEY, load_time_column="date_created")
 
 

@@ -34,6 +34,7 @@ class FeatureSet:
         return [*self.numbers, *(f"{column}_{value}" for column, values in self.categories.items() for value in values)]
 
     def without(self, *predictors: str) -> "FeatureSet":
+        """The same features less those of the named predictors."""
         numbers = [name for name in self.numbers if name not in predictors]
         categories = {name: values for name, values in self.categories.items() if name not in predictors}
         return replace(self, numbers=numbers, categories=categories)
@@ -61,6 +62,7 @@ class FeatureSet:
         return require_columns(table, self.predictors).where(self.is_usable() & F.col(self.label).isin(0, 1))
 
     def as_examples(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """The rows' `id`, `label` and `values`, and any columns to `keep`."""
         identity = [F.col(self.id_column).alias("id"), F.col(self.label).cast("int").alias("label")]
         return rows.select(*identity, self.values().alias("values"), *keep)
 
@@ -88,6 +90,7 @@ class Scaling:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "Scaling":
+        """Learn the scaling from examples, in one pass."""
         varies = F.min("value") < F.max("value")
         mean = F.when(varies, F.avg("value")).otherwise(F.min("value"))
         deviation = F.when(varies, F.stddev_pop("value")).otherwise(1.0)

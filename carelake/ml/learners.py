@@ -28,6 +28,8 @@ _WALKING_DEPTH = 10
 
 
 class Learner(Protocol):
+    """Anything that can be fitted repeatably to a training set."""
+
     def fit(self, training: TrainingSet, seed: int) -> Transformer: ...
 
 
@@ -57,6 +59,8 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Tree:
+    """One decision tree, split by 'gini' or 'entropy'."""
+
     impurity: str = "gini"
     depth: int = MAX_DEPTH
 
@@ -67,6 +71,8 @@ class Tree:
 
 @dataclass(frozen=True)
 class Forest:
+    """A random forest, whose rows may be weighted by a column of the training set."""
+
     trees: int = 100
     depth: int = 10
     weight_column: str | None = None
@@ -92,12 +98,16 @@ class BoostedTrees:
 
 @dataclass(frozen=True)
 class GaussianNaiveBayes:
+    """Takes the features to be independent and normal within each class."""
+
     def fit(self, training: TrainingSet, seed: int) -> Transformer:
         return mllib.fit(NaiveBayes(modelType="gaussian"), training.rows)
 
 
 @dataclass(frozen=True)
 class NearestNeighbours:
+    """The vote of the `k` nearest training rows."""
+
     k: int = 5
 
     def fit(self, training: TrainingSet, seed: int) -> Transformer:

@@ -28,10 +28,14 @@ class _BoostedModel(classification.GBTClassificationModel):
 
 
 class RandomForestClassifier(classification.RandomForestClassifier):
+    """MLlib's forest, with its trees wrapped on demand."""
+
     def _create_model(self, java_model):
         return _ForestModel(java_model)
 
 
 class GBTClassifier(classification.GBTClassifier):
+    """MLlib's boosted trees, wrapped on demand."""
+
     def _create_model(self, java_model):
         return _BoostedModel(java_model)

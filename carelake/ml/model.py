@@ -25,6 +25,7 @@ _DESCRIPTION = "model.json"
 
 
 def predicted_class(probability: ColumnOrName) -> Column:
+    """1 where the probability exceeds one half, else 0."""
     return (as_column(probability) > 0.5).cast("int")
 
 
@@ -48,6 +49,7 @@ class RiskModel:
 
     @classmethod
     def fit(cls, name: str, learner: Learner, training: TrainingSet, seed: int) -> "RiskModel":
+        """Fit a single classifier."""
         return cls(name, training.features, training.scaling, [learner.fit(training, seed)])
 
     @classmethod
@@ -102,6 +104,7 @@ class RiskModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
+        """Read a model that `save` wrote."""
         saved = json.loads(Folder(spark, folder).read_file(_DESCRIPTION))
         members = PipelineModel.load(f"{folder}/members").stages
         features, scaling = FeatureSet(**saved["features"]), Scaling(**saved["scaling"])

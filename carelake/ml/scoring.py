@@ -1,6 +1,7 @@
 """Scoring a table with a saved model, and keeping a record of every prediction with its inputs and reasons."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from carelake.ml.risk_factors import Band, summary_fields, top_factors
 from carelake.operators.reshape import stack
 from carelake.runtime import materialize
 
+# Every background row costs a walk of model calls per scored row. Naming the top factors needs only a part of the
+# background, which is in random order; `explain_shapley` itself uses all of it.
+_RANKING_BACKGROUND = 20
+
 
 def risk_level(probability: Column) -> Column:
     """Three bands for telling a patient."""
@@ -28,7 +33,7 @@ def _explained(model: RiskModel, examples: DataFrame, seed: int) -> DataFrame:
     """Examples with `probability` and `contributions`: exact for a logistic model, else Shapley estimates."""
     if model.is_linear:
         return model.score(explain_linear(model, examples))
-    return explain_shapley(model, examples, seed)
+    return explain_shapley(replace(model, background=model.background[:_RANKING_BACKGROUND]), examples, seed)
 
 
 def prediction_records(model: RiskModel, table: DataFrame, seed: int, bands: Sequence[Band] = ()) -> DataFrame:

@@ -39,6 +39,7 @@ def fold_examples(examples: DataFrame, seed: int) -> DataFrame:
 
 
 def is_training_row() -> Column:
+    """Whether a row of `split_examples` may be learned from."""
     return F.col("split") == "train"
 
 
@@ -58,6 +59,7 @@ class TrainingSet:
 
     @classmethod
     def of(cls, examples: DataFrame, features: FeatureSet) -> "TrainingSet":
+        """Learn the scaling of labelled examples and apply it to them."""
         scaling = Scaling.fit(examples)
         if scaling.count == 0:
             raise ValueError("There are no labelled rows to learn from")

@@ -35,6 +35,8 @@ _COUNTED_TABLES = {"people": "demographics", "positives": "positive_profile"}
 
 @dataclass(frozen=True)
 class SurveillanceInputs:
+    """The clinic tables, the laboratory's extract, the facility registry and the log of site dumps."""
+
     clinic: ClinicTables
     lab_extract: DataFrame
     facilities: DataFrame

@@ -10,6 +10,7 @@ from carelake.streaming.feed import Feed
 
 
 def daily_counts_table(spark: SparkSession, path: str) -> MartTable:
+    """The counts as stored at `path`."""
     return MartTable(spark, path, ["facility_id", "order_day"])
 
 

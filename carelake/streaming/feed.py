@@ -22,6 +22,7 @@ class Feed:
     poll_seconds: float | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The folder as a stream, oldest files first."""
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
     def consume(
