@@ -47,7 +47,7 @@ def _conflicts(values: pa.ChunkedArray) -> tuple[list[int], np.ndarray]:
 def _pack_shard(capacity: int, shard: pa.Table) -> pa.Table:
     """Pack pieces longest first, starting with any source or cluster that by itself needs a third of the bins.
 
-    Left to the end, its short pieces would open a bin each. A bin is named after the position of the piece that opened it.
+    Left to the end, its short pieces would open a bin each. A bin is named after the position of its first piece.
     """
     sizes, positions = shard["n_tokens"].to_numpy(), shard["position"].to_numpy()
     (sources, source_sizes), (clusters, cluster_sizes) = _conflicts(shard["source"]), _conflicts(shard["cluster"])
