@@ -6,11 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from carelake.ml.cross_validation import Folds, accuracy, mean_of_folds
+from carelake.ml.cross_validation import Folds, accuracy
 from carelake.ml.features import FeatureSet
 from carelake.ml.learners import MAX_DEPTH, Forest, Learner, Tree
 from carelake.ml.model import RiskModel, draw_background
-from carelake.ml.nested_forests import nested_forest_accuracies
 from carelake.ml.support_vectors import KERNELS, SupportVectors
 from carelake.ml.training import TrainingSet, is_training_row, split_examples
 from carelake.runtime import run_concurrently
@@ -28,17 +27,6 @@ STANDARD_GRID: Grid = {
 }
 
 
-def _cross_validate_grid(folds: Folds, grid: Grid) -> dict[tuple[str, str], float]:
-    """The mean fold accuracy by (family, setting). All unweighted forests share one fit per fold."""
-    learners = {(family, setting): learner for family in grid for setting, learner in grid[family].items()}
-    forests = {key: one for key, one in learners.items() if isinstance(one, Forest) and not one.weight_column}
-    trials = {"forests": partial(nested_forest_accuracies, forests, folds.seed)} if forests else {}
-    trials |= {key: folds.accuracy_trial(learner) for key, learner in learners.items() if key not in forests}
-    results = folds.run(trials)
-    results |= {key: [fold[key] for fold in results["forests"]] for key in forests}
-    return {key: mean_of_folds(results[key]) for key in learners}
-
-
 def search_grid(
     table: DataFrame, features: FeatureSet, seed: int, folder: str, grid: Grid = STANDARD_GRID, test_share: float = 0.3
 ) -> DataFrame:
@@ -50,7 +38,8 @@ def search_grid(
     spark = table.sparkSession
     split = split_examples(features.labelled(table), seed, test_share)
     training_rows = split.where(is_training_row())
-    accuracies = _cross_validate_grid(Folds(training_rows, features, seed), grid)
+    candidates = {(family, setting): learner for family in grid for setting, learner in grid[family].items()}
+    accuracies = Folds(training_rows, features, seed).mean_accuracies(candidates)
     best = {family: min(grid[family], key=lambda setting: (-accuracies[family, setting], setting)) for family in grid}
     training, background = TrainingSet.of(training_rows, features), draw_background(training_rows, seed)
 
