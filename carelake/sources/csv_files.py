@@ -4,12 +4,13 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from carelake.operators.ordering import number_rows
 from carelake.operators.validation import MissingColumnsError
+from carelake.sources.filesystem import Folder
 
 # RFC 4180 quoting. Null is an empty field and '' is a quoted empty field.
 _DIALECT = {
@@ -30,10 +31,10 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     rows.write.options(**_DIALECT, **_TIME_FORMATS, lineSep="\n").csv(path, mode=mode)
 
 
-def _reader(spark: SparkSession):
+def _reader(spark: SparkSession, line_breaks: bool = True) -> DataFrameReader:
     # Spark reads any field that equals `nullValue` as null, and by default that is ''. With a value that no file
     # holds, only unquoted empty fields are null.
-    return spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    return spark.read.options(**_DIALECT, multiLine=line_breaks, nullValue=uuid.uuid4().hex)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str, columns: Sequence[str] = ()) -> DataFrame:
@@ -53,26 +54,35 @@ def _column_name(header: str) -> str:
     return re.sub(r"\W+", "_", header.lower()).strip("_")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, line_numbers: bool = False) -> DataFrame:
-    """Read CSV files that come from elsewhere and share one header.
+def read_csv(
+    spark: SparkSession, path: str, schema: str, line_numbers: bool = False, line_breaks: bool = True
+) -> DataFrame:
+    """Read CSV files that come from elsewhere and share one header. Reading a file with another header is an error.
 
     Columns are found by header name, whatever their order, case or spacing: 'Sample ID ' is `sample_id`. Columns
     outside `schema` are ignored and missing ones are an error. `line_numbers` adds `line_no`: the files' own if
     they have one, else a count from 1 through the files in name order.
+
+    A file whose quoted values may hold `line_breaks` can only be read from its start, by one task. Say that there are
+    none to have large files read by many.
     """
-    headers = [_column_name(header) for header in _reader(spark).csv(path).columns]
+    first_file = _reader(spark, line_breaks).csv(path)
+    written, headers = first_file.columns, list(map(_column_name, first_file.columns))
     if line_numbers and "line_no" in headers:
         schema, line_numbers = f"line_no bigint, {schema}", False
     declared = StructType.fromDDL(schema)
     missing = [name for name in declared.names if name not in headers]
     if missing:
         raise MissingColumnsError(missing)
-    positions = {headers.index(field.name): field for field in declared}
-    layout = [positions.get(number, StructField(f"_extra_{number}", StringType())) for number in range(len(headers))]
-    rows = _reader(spark).csv(path, schema=StructType(layout))
+    types = {headers.index(field.name): field.dataType for field in declared}
+    layout = StructType([StructField(name, types.get(number, StringType())) for number, name in enumerate(written)])
+    # Spark renames blank and repeated headers, and would then take a single file's header for another.
+    rows = _reader(spark, line_breaks).csv(path, schema=layout, enforceSchema=Folder(spark, path).is_file())
+    quoted = [f"`{name.replace('`', '``')}`" for name in written]
+    columns = [F.col(quoted[headers.index(name)]).alias(name) for name in declared.names]
     if not line_numbers:
-        return rows.select(*declared.names)
-    # Files with quoted line breaks are never split, so within a file these ids follow the order of the lines.
-    place = F.struct("_metadata.file_path", F.monotonically_increasing_id())
-    numbered = number_rows(rows.select(*declared.names, place.alias("_place")), ["_place"], "line_no")
+        return rows.select(*columns)
+    # Within a block of a file, these ids follow the order of the lines.
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    numbered = number_rows(rows.select(*columns, place.alias("_place")), ["_place"], "line_no")
     return numbered.select((F.col("line_no") + 1).alias("line_no"), *declared.names)

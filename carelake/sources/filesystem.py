@@ -29,9 +29,17 @@ class Folder:
     def _entry(self, name: str):
         return self._hadoop_path(self._location, name)
 
+    def address(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self._system.makeQualified(self._location).toString()
+
     def contains(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 
+    def is_file(self) -> bool:
+        """Whether the path is in fact a single file."""
+        return self._system.isFile(self._location)
+
     def names(self) -> list[str]:
         """The names of the folder's direct entries, sorted; none if it doesn't exist."""
         if not self._system.exists(self._location):

@@ -1,8 +1,6 @@
 """Site databases exchanged as folders: `<root>/site_id=<site>/table=<name>/*.parquet`."""
 
-import re
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +8,8 @@ from pyspark.sql.types import StructType
 
 from carelake.operators.reshape import stack
 from carelake.runtime import task_count
-from carelake.sources.tables import small_table
 
-# The folder name that Spark gives to an empty partition value.
-_BLANK_SITE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_LISTING = "path string, modificationTime timestamp, length long, content binary, site_id string, table string"
 
 
 def write_site_folders(tables: Mapping[str, DataFrame], root: str) -> None:
@@ -25,7 +21,7 @@ def write_site_folders(tables: Mapping[str, DataFrame], root: str) -> None:
 
 
 class SiteFolders:
-    """All sites' folders, listed once and read as stacked tables with declared schemas.
+    """All sites' folders, read as stacked tables with declared schemas.
 
     Tables that share a column name must agree on its type. A site that lacks a table adds no rows to it.
     """
@@ -34,6 +30,7 @@ class SiteFolders:
         self._schemas = {name: StructType.fromDDL(schema) for name, schema in schemas.items()}
         fields = {field.name: field for schema in self._schemas.values() for field in schema}
         layout = StructType(list(fields.values())).add("site_id", "string").add("table", "string")
+        self._root = root
         self._files = spark.read.schema(layout).parquet(root)
 
     def table(self, name: str) -> DataFrame:
@@ -43,8 +40,7 @@ class SiteFolders:
 
     def sites_with(self, name: str) -> DataFrame:
         """The `site_id` of each folder that holds the table, even without rows."""
-        pattern = re.compile(rf"/site_id=([^/]*)/table={re.escape(name)}/[^/]*$")
-        # File addresses are percent-encoded on top of the encoding of the folder names themselves.
-        folders = {match[1] for path in self._files.inputFiles() if (match := pattern.search(unquote(path)))}
-        sites = [["" if folder == _BLANK_SITE_FOLDER else unquote(folder)] for folder in folders]
-        return small_table(self._files.sparkSession, sites, "site_id string")
+        # This source gives a row per file without opening it.
+        listing = self._files.sparkSession.read.format("binaryFile").schema(_LISTING)
+        files = listing.load(self._root).where(F.col("table") == name)
+        return files.select(F.coalesce("site_id", F.lit("")).alias("site_id")).distinct()

@@ -6,12 +6,16 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carelake.runtime import run_concurrently
 from carelake.sources.filesystem import Folder
 
+# Up to this many sites are named in a scan's filter. More are joined to it.
+_MAX_NAMED_SITES = 1000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in the data folder."""
@@ -32,6 +36,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | N
     return rows
 
 
+def read_source(spark: SparkSession, source: str) -> DataFrame:
+    """Parquet at a path, which holds a slash or ends in .parquet, or else the catalog's table or view of that name."""
+    return spark.read.parquet(source) if "/" in source or source.endswith(".parquet") else spark.table(source)
+
+
 def write_table(rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a job's result table into the folder `output`, replacing its earlier result. Returns it as stored."""
     path = table_path(output, name)
@@ -74,6 +83,15 @@ class ClinicTables:
         """The same tables as they are now. An opened table keeps the list of files that it had then."""
         return ClinicTables(self._load)
 
+    def at_sites(self, sites: DataFrame) -> "ClinicTables":
+        """Only the rows whose `site_id` occurs in `sites`. Scans can then skip the other sites' files."""
+        ids = sites.select("site_id").distinct()
+        named = [site for (site,) in ids.head(_MAX_NAMED_SITES + 1)]
+        if len(named) > _MAX_NAMED_SITES:
+            return ClinicTables(lambda name: self.table(name).join(ids, "site_id", "left_semi"))
+        is_named = F.col("site_id").isin(named)
+        return ClinicTables(lambda name: self.table(name).where(is_named))
+
     @property
     def persons(self) -> DataFrame:
         """One row per registration of a person."""

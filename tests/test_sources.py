@@ -1,6 +1,7 @@
 import math
 import random
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
@@ -48,6 +49,23 @@ def test_foreign_csv_is_read_by_header_name(spark, tmp_path):
         read_csv(spark, str(tmp_path), "site_id string, result string")
 
 
+def test_files_with_another_header_are_refused(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "other.csv").write_text("b,a\n2,1\n")
+    for line_breaks in (True, False):
+        with pytest.raises(Exception, match="CSV header does not conform"):
+            read_csv(spark, str(tmp_path), "a int, b int", line_breaks=line_breaks).collect()
+
+
+def test_a_file_without_line_breaks_is_read_by_many_tasks_in_order(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    path = tmp_path / "long.csv"
+    path.write_text(",No. of tests,x,x\n" + "".join(f"0,{number},a,b\n" for number in range(1, 1001)))
+    read = partial(read_csv, spark, str(path), "no_of_tests int", line_breaks=False)
+    assert read().rdd.getNumPartitions() > 4
+    assert_rows(read(line_numbers=True), "*", *((number, number) for number in range(1, 1001)))
+
+
 def test_a_file_s_own_line_numbers_are_kept(spark, tmp_path):
     (tmp_path / "a.csv").write_text("code,line_no\nA,7\nB,3\n")
     assert_rows(read_csv(spark, str(tmp_path), "code string", line_numbers=True), "*", (7, "A"), (3, "B"))
@@ -114,6 +132,12 @@ class TestDatabase:
         assert len(appends) == 2
         assert_rows(database.read_table("t"), "*", self.FULL)
 
+    def test_only_a_missing_table_is_taken_for_one(self, spark):
+        database = Database.embedded(spark)
+        assert not database._exists("absent")
+        with pytest.raises(Exception, match="Syntax error"):
+            database._exists("not a name")
+
     def test_credentials_are_not_shown(self, spark):
         # The address and password are made up for the test.
         database = Database(spark, "jdbc:example://host/db?password=made-up", {"password": "made-up"})
