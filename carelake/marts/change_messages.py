@@ -11,7 +11,7 @@ from carelake.functions.dates import iso_date, iso_date_time
 APPLICABLE, OTHER_TABLE, MALFORMED = "applicable", "other_table", "malformed"
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_END_MARK = "end of payload"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def encode_change(table: str, columns: Sequence[str]) -> Column:
@@ -27,7 +27,7 @@ def publish_changes(rows: DataFrame, table: str, key: str, folder: str, seq: int
 
 
 def _field(data: Column, field: StructField) -> Column:
-    text = F.try_variant_get(data, f"$.{field.name}", "string")
+    text = data[field.name].try_cast("string")
     if isinstance(field.dataType, TimestampNTZType):
         return iso_date_time(text)
     if isinstance(field.dataType, DateType):
@@ -35,26 +35,36 @@ def _field(data: Column, field: StructField) -> Column:
     return text.try_cast(field.dataType)
 
 
-def _is_text(value: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(value, path, "variant")).eqNullSafe("STRING")
+def _is_text(value: Column) -> Column:
+    return F.schema_of_variant(value).eqNullSafe("STRING")
+
+
+def _is_one_json_value(text: Column) -> Column:
+    """The parser stops at the end of the first value, but inside a list it has to read on to a second one.
+
+    That one is the text's own hash, which the text cannot supply itself.
+    """
+    mark = F.sha2(text, 256)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(', "'), mark, F.lit('"]')), "array<string>", _STRICT_JSON)
+    return F.get(listed, 1) == mark
 
 
 def decode_changes(messages: DataFrame, table: str, schema: str, key: str) -> DataFrame:
     """Replace each message's `payload` by the new row's columns and an `outcome`.
 
     A message is `APPLICABLE` if it is well-formed JSON, names `table` exactly and has a text `key` in its data. It is
-    `OTHER_TABLE` if it names another table, and otherwise `MALFORMED`. Absent and unreadable fields are null.
+    `OTHER_TABLE` if it names another table, and otherwise `MALFORMED`. Absent and unreadable fields are null, and
+    of a repeated field the last counts.
     """
-    # The parser stops at the end of the first value. Inside a list it has to read on, and so notices trailing junk.
-    listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f', "{_END_MARK}"]')))
-    parsed = messages.withColumn("_list", listed)
-    parsed = parsed.withColumn("_data", F.try_variant_get("_list", "$[0].data", "variant"))
-    well_formed = F.try_variant_get("_list", "$[1]", "string").eqNullSafe(_END_MARK)
+    row = StructType.fromDDL(schema)
+    envelope = f"`table` variant, data struct<{', '.join(f'`{name}` variant' for name in row.names)}>"
+    payload, message = F.col("payload"), F.col("_message")
+    parsed = messages.withColumn("_message", F.when(_is_one_json_value(payload), F.from_json(payload, envelope)))
     outcome = (
-        F.when(~(well_formed & _is_text(F.col("_list"), "$[0].table")), MALFORMED)
-        .when(F.try_variant_get("_list", "$[0].table", "string") != table, OTHER_TABLE)
-        .when(_is_text(F.col("_data"), f"$.{key}"), APPLICABLE)
+        F.when(~_is_text(message["table"]), MALFORMED)
+        .when(message["table"].cast("string") != table, OTHER_TABLE)
+        .when(_is_text(message["data"][key]), APPLICABLE)
         .otherwise(MALFORMED)
     )
-    fields = [_field(F.col("_data"), field).alias(field.name) for field in StructType.fromDDL(schema)]
+    fields = [_field(message["data"], field).alias(field.name) for field in row]
     return parsed.select(*(name for name in messages.columns if name != "payload"), *fields, outcome.alias("outcome"))

@@ -20,4 +20,4 @@ def history_mart(shape: Callable[[DataFrame], DataFrame], cursor: str, start: da
         content = [field for field in rows.schema if field.name != "row_id"]
         return rows.select(row_hash(content).alias("record_hash"), "*")
 
-    return Mart(with_hash, "record_hash", cursor, start)
+    return Mart(with_hash, "record_hash", cursor, start, cursor_in_key=True)

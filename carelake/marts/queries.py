@@ -1,6 +1,9 @@
 """Ready-made mart queries over a data folder. Each loads into a new scratch folder and returns what was stored."""
 
 import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +15,12 @@ from carelake.marts.delivery import deliver_mart
 from carelake.marts.load_planning import audit_daily_loads, estimate_monthly_volumes, paginate, size_pending
 from carelake.marts.loading import Mart, load_mart
 from carelake.marts.quarantine import REJECTED, quarantine_orders
+from carelake.marts.refresh import PROGRAMME_OF_MART, refresh_marts, warehouse_marts
 from carelake.marts.testing_visits import load_visit_snapshot, visit_table
 from carelake.runtime import scratch_folder
+from carelake.sources.filesystem import Folder
 from carelake.sources.jdbc import Database
-from carelake.sources.tables import ClinicTables, read_table
+from carelake.sources.tables import ClinicTables, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +35,25 @@ def _viral_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lab_orders").where(F.col("test_code") == laboratory.VIRAL_LOAD_TEST_CODE)
 
 
+@contextmanager
+def _in_catalog(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """Register the folder's tables as `<prefix>_orders` and `<prefix>_reports`, and a view `<prefix>_<programme>` each.
+
+    Gives the prefix. The entries go again afterwards; the tables are external, so that touches no file.
+    """
+    prefix = f"warehouse_{uuid.uuid4().hex}"
+    with ExitStack() as entries:
+        for name, table in (("orders", "lab_orders"), ("reports", "programme_reports")):
+            address = Folder(spark, table_path(data_dir, table)).address()
+            spark.catalog.createTable(f"{prefix}_{name}", address, "parquet")
+            entries.callback(spark.sql, f"DROP TABLE {prefix}_{name}")
+        for programme in PROGRAMME_OF_MART.values():
+            view = f"{prefix}_{programme}"
+            spark.sql(f"CREATE VIEW {view} AS SELECT * FROM {prefix}_reports WHERE programme = '{programme}'")
+            entries.callback(spark.sql, f"DROP VIEW {view}")
+        yield prefix
+
+
 def lab_statistics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each viral-load order updated since go-live."""
     return _loaded(laboratory.lab_statistics(start=GO_LIVE), spark, data_dir, "lab_orders")
@@ -134,3 +158,11 @@ def mart_database_delivery(spark: SparkSession, data_dir: str, database: Databas
     deliver_mart(programmes.sti(), reports, database, "sti_mart", columns, until=GO_LIVE)
     deliver_mart(programmes.sti(), reports, database, "sti_mart", columns, after=GO_LIVE)
     return database.read_table("sti_mart", split_by="date_of_birth")
+
+
+def warehouse_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a first refresh of all nine warehouse-fed marts did, reading its sources from the catalog by name."""
+    marts = warehouse_marts(GO_LIVE, PILOT_FACILITY, PILOT_START)
+    with _in_catalog(spark, data_dir) as prefix:
+        sources = {name: f"{prefix}_{PROGRAMME_OF_MART.get(name, 'orders')}" for name in marts}
+        return refresh_marts(spark, marts, sources, scratch_folder(spark, "marts")).drop("error")

@@ -4,18 +4,22 @@ Parquet files cannot be updated, and rewriting a large mart for every small load
 So each load writes only its changed rows, as a new segment folder, and a key's row is the one in its newest segment.
 A load counts once it has added a manifest that lists the segments. Until then readers see the mart as it was, so a
 run can stop at any point. One job at a time may write to a mart.
+
+A large segment is laid out in buckets, each a range of its keys' hashes in sorted order. A small load opens only the
+buckets of its own keys, and within those only the pages that may hold them.
 """
 
 import json
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, astuple, dataclass
-from datetime import date, datetime
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, astuple, dataclass, field
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carelake.functions.dates import local_time
 from carelake.operators.dedupe import keep_last
 from carelake.operators.joins import broadcast_if_small
 from carelake.operators.reshape import stack
@@ -23,6 +27,10 @@ from carelake.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
 
+_HASH_BITS = 40
+# A load with more keys than this is joined to the stored keys, instead of naming its own in their scan.
+_MAX_NAMED_KEYS = 10_000
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -49,13 +57,26 @@ class _Manifest:
     """Row counts by folder name, oldest first."""
     keys: int
     """The number of distinct keys in all segments together."""
+    buckets: dict[str, int] = field(default_factory=dict)
+    """The number of buckets of each segment that has several."""
+    latest: dict[str, str | None] = field(default_factory=dict)
+    """The greatest value ever stored in each time column."""
+
+
+@dataclass(frozen=True)
+class _Segment:
+    name: str
+    rows: int
+    buckets: int
+    latest: dict[str, str | None]
 
 
 class MartTable:
     """The mart stored at `path`, which is created by its first load.
 
     Beyond `max_segments` the segments are merged, to keep reads cheap. Once the mart has `large_mart_rows` rows, a
-    load first narrows it down to the incoming keys, so that a small load does not shuffle all of it.
+    load first narrows it down to the incoming keys, so that a small load neither reads nor shuffles all of it.
+    `time_in_key` names a time column that the key fixes to the second; it narrows loads of any size.
     """
 
     def __init__(
@@ -65,13 +86,17 @@ class MartTable:
         keys: Sequence[str],
         load_time_column: str = "dm_date_created",
         max_segments: int = 16,
-        large_mart_rows: int = 20_000_000,
+        large_mart_rows: int = 2_000_000,
+        bucket_rows: int = 1_000_000,
+        time_in_key: str | None = None,
     ):
         self._spark = spark
         self._keys = list(keys)
         self._load_time_column = load_time_column
         self._max_segments = max_segments
         self._large_mart_rows = large_mart_rows
+        self._bucket_rows = bucket_rows
+        self._time_in_key = time_in_key
         self._segments = Folder(spark, f"{path}/segments")
         self._manifests = Folder(spark, f"{path}/manifests")
         self._seen: _Manifest | None = None
@@ -102,7 +127,10 @@ class MartTable:
 
     def latest_time(self, column: str) -> datetime | None:
         """The greatest value ever stored in a time column; None for an absent or empty mart."""
-        return stack(self._segment_tables()).select(F.max(column)).first()[0] if self.exists() else None
+        manifest = self._manifest()
+        if manifest and column in manifest.latest:
+            return manifest.latest[column] and datetime.fromisoformat(manifest.latest[column])
+        return manifest and stack(self._segment_tables()).select(F.max(column)).first()[0]
 
     def upsert(self, rows: DataFrame, version: Sequence[str]) -> LoadReport:
         """Store each key's row with the greatest `version`, unless the stored row's version is at least as great.
@@ -119,8 +147,8 @@ class MartTable:
     def compact(self) -> None:
         """Rewrite the mart as one segment."""
         rows = self.read()
-        if merged := self._write_segment(rows):
-            self._commit(rows.schema, merged)
+        if merged := self._write_segment(rows, self.count()):
+            self._commit(rows.schema, {}, merged)
 
     def unused_folders(self) -> list[str]:
         """Segments that compaction replaced or a stopped run left. They can go once no job reads or writes them."""
@@ -151,7 +179,7 @@ class MartTable:
         segment = self._write_segment(changes)
         report = LoadReport(**counts.get)
         if segment:
-            self._commit(changes.schema, {**self._live_segments(), **segment}, report.inserted)
+            self._commit(changes.schema, self._live_segments(), segment, report.inserted)
             self._limit_segments()
         log.info("Loaded %s, which now has %d rows: %s", self.path, self.count(), report)
         return report
@@ -163,15 +191,29 @@ class MartTable:
         """
         if not self.exists():
             return keep_last(rows, self._keys, order, _rows=F.count("*")).withColumn("_stored", F.lit(None))
-        stored = _numbered(self._segment_tables()).select(*self._keys, F.struct(*compared).alias("_values"), "_segment")
-        if sum(self._live_segments().values()) >= self._large_mart_rows:
-            stored = stored.join(broadcast_if_small(rows.select(*self._keys).distinct()), self._keys, "left_semi")
+        stored = self._stored_for(rows).select(*self._keys, F.struct(*compared).alias("_values"), "_segment")
         both = stack([rows.withColumn("_offered", F.lit(True)), stored])
         last = keep_last(
             both, self._keys, ["_offered", *order], _rows=F.count("_offered"), _stored=F.max_by("_values", "_segment")
         )
         return last.where(F.col("_offered"))
 
+    def _stored_for(self, rows: DataFrame) -> DataFrame:
+        """Stored rows with their `_segment` number, among them all that have a key of `rows`."""
+        if sum(self._live_segments().values()) < self._large_mart_rows:
+            return _numbered(self._segment_tables())
+        hashes = [value for (value,) in rows.select(self._key_hash()).distinct().head(_MAX_NAMED_KEYS + 1)]
+        stored = _numbered(self._segment_tables(hashes if len(hashes) <= _MAX_NAMED_KEYS else None))
+        if self._time_in_key:
+            time, second = F.col(self._time_in_key), timedelta(seconds=1)
+            first, last = rows.select(F.min(time), F.max(time)).first()
+            in_span = time.between(local_time(first - second), local_time(last + second)) if first else F.lit(False)
+            stored = stored.where(in_span | time.isNull())
+        return stored.join(broadcast_if_small(rows.select(*self._keys).distinct()), self._keys, "left_semi")
+
+    def _key_hash(self) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(*self._keys), 64 - _HASH_BITS)
+
     def _newest_rows(self, segments: Sequence[DataFrame]) -> DataFrame:
         if len(segments) == 1:
             return segments[0]
@@ -186,16 +228,30 @@ class MartTable:
             self.compact()
         else:
             recent = self._newest_rows(self._segment_tables()[1:])
-            self._commit(recent.schema, {oldest: oldest_rows, **self._write_segment(recent)})
+            merged = self._write_segment(recent, sum(rows for _, rows in newer))
+            self._commit(recent.schema, {oldest: oldest_rows}, merged)
 
     def _live_segments(self) -> dict[str, int]:
         manifest = self._manifest()
         return manifest.segments if manifest else {}
 
-    def _segment_tables(self) -> list[DataFrame]:
+    def _segment_tables(self, key_hashes: Sequence[int] | None = None) -> list[DataFrame]:
+        """The live segments, oldest first. With `key_hashes`, those in buckets are narrowed to these."""
         manifest = self._manifest()
-        reader = self._spark.read.schema(StructType.fromJson(manifest.schema))
-        return [reader.parquet(f"{self._segments.path}/{name}") for name in manifest.segments]
+        schema = StructType.fromJson(manifest.schema)
+        with_layout = StructType([*schema, *StructType.fromDDL("key_hash long, key_bucket long")])
+
+        def read(name: str) -> DataFrame:
+            path = f"{self._segments.path}/{name}"
+            if name not in manifest.buckets:
+                return self._spark.read.schema(schema).parquet(path)
+            rows = self._spark.read.schema(with_layout).parquet(path)
+            if key_hashes is not None:
+                buckets = {value * manifest.buckets[name] >> _HASH_BITS for value in key_hashes}
+                rows = rows.where(_is_among("key_bucket", buckets) & _is_among("key_hash", key_hashes))
+            return rows.drop("key_hash", "key_bucket")
+
+        return list(map(read, manifest.segments))
 
     def _check_columns(self, rows: DataFrame) -> None:
         if manifest := self._manifest():
@@ -203,17 +259,44 @@ class MartTable:
             if rows.schema.simpleString() != stored:
                 raise ValueError(f"The mart at {self.path} holds {stored}, not {rows.schema.simpleString()}")
 
-    def _write_segment(self, rows: DataFrame) -> dict[str, int]:
-        """Write a new folder and return its name and row count. Only a mart's first segment is kept when empty."""
+    def _write_segment(self, rows: DataFrame, known_rows: int = 0) -> _Segment | None:
+        """Write a new folder. Only a mart's first segment is kept when empty.
+
+        How many rows a load changes is known only once they are written. If they fill several buckets, they are then
+        laid out anew.
+        """
+        buckets = max(1, -(-known_rows // self._bucket_rows))
+        times = [F.max(name).cast("string").alias(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"]
         written = Observation()
+        observed = rows.observe(written, F.count("*").alias("_rows"), *times)
         with self._segments.draft_folder("segment") as segment:
-            rows.observe(written, F.count("*").alias("rows")).write.parquet(segment.path)
-            segment.keep = written.get["rows"] > 0 or not self.exists()
-        return {segment.name: written.get["rows"]} if segment.keep else {}
-
-    def _commit(self, schema: StructType, segments: dict[str, int], new_keys: int = 0) -> None:
-        number, keys = (self._seen.number, self._seen.keys) if self._seen else (0, 0)
-        manifest = _Manifest(number + 1, schema.jsonValue(), segments, keys + new_keys)
+            if buckets == 1:
+                observed.write.parquet(segment.path)
+            else:
+                bucket = F.shiftright(self._key_hash() * buckets, _HASH_BITS)
+                placed = observed.withColumns({"key_hash": self._key_hash(), "key_bucket": bucket})
+                in_order = placed.repartition("key_bucket").sortWithinPartitions("key_bucket", "key_hash")
+                in_order.write.partitionBy("key_bucket").parquet(segment.path)
+            latest = dict(written.get)
+            count = latest.pop("_rows")
+            if count > buckets * self._bucket_rows:
+                return self._write_segment(self._spark.read.schema(rows.schema).parquet(segment.path), count)
+            segment.keep = count > 0 or not self.exists()
+        return _Segment(segment.name, count, buckets, latest) if segment.keep else None
+
+    def _commit(self, schema: StructType, kept: dict[str, int], added: _Segment, new_keys: int = 0) -> None:
+        """Make the mart consist of the `kept` segments and then the `added` one."""
+        before = self._seen or _Manifest(0, {}, {}, 0, latest=dict.fromkeys(added.latest))
+        segments = kept | {added.name: added.rows}
+        buckets = before.buckets | {added.name: added.buckets}
+        manifest = _Manifest(
+            before.number + 1,
+            schema.jsonValue(),
+            segments,
+            before.keys + new_keys,
+            {name: count for name, count in buckets.items() if name in segments and count > 1},
+            {name: max(filter(None, [time, added.latest[name]]), default=None) for name, time in before.latest.items()},
+        )
         self._manifests.create_file(_manifest_name(manifest.number), json.dumps(asdict(manifest)))
         self._seen = manifest
 
@@ -224,6 +307,11 @@ class MartTable:
         return self._seen
 
 
+def _is_among(column: str, numbers: Collection[int]) -> Column:
+    """As SQL, which reaches the JVM in one call however many numbers there are."""
+    return F.expr(f"{column} IN ({', '.join(f'{number}L' for number in numbers)})") if numbers else F.lit(False)
+
+
 def _numbered(segments: Sequence[DataFrame]) -> DataFrame:
     return stack(table.withColumn("_segment", F.lit(number)) for number, table in enumerate(segments))
 

@@ -42,7 +42,7 @@ def stream_testing_changes(spark: SparkSession, feed: Feed, clinic: ClinicTables
             outcomes = dict(batch.groupBy("outcome").count().collect())
             log.info("Change messages in this batch: %s", outcomes)
             changes = batch.where(F.col("outcome") == APPLICABLE).withColumnRenamed("seq", "last_seq")
-            merged = table.upsert(_changed_visits(changes, clinic.reopened()), VISIT_VERSION)
+            merged = table.upsert(_changed_visits(changes, clinic.reopened().at_sites(changes)), VISIT_VERSION)
         return merged + LoadReport(set_aside=outcomes.get(MALFORMED, 0))
 
     messages = feed.read(spark, schemas.CHANGE_FEED)

@@ -1,5 +1,5 @@
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,3 +88,38 @@ def test_many_loads_with_compaction_equal_one(mart, rows):
         assert_rows(reader.read(), COLUMNS, *expected.values())
         assert reader.count() == len(expected)
     assert len({path.rsplit("/", 1)[0] for path in reader.read().inputFiles()}) == 1
+
+
+def test_a_small_load_opens_only_the_buckets_of_its_keys(spark, mart, rows, tmp_path):
+    table = mart(large_mart_rows=100, bucket_rows=50, max_segments=2)
+    table.upsert(rows(*((f"k{number}", 1, "old") for number in range(400))), ["version"])
+    files = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    own = table.read().where("key = 'k7'").select(F.input_file_name()).first()[0]
+    assert len(files) == 8
+    # Deliberately damaged, so that opening any other file would fail the load.
+    for path in files:
+        if not own.endswith(str(path)):
+            path.write_bytes(b"not Parquet")
+    assert table.upsert(rows(("k7", 0, "late")), ["version"]) == LoadReport(unchanged=1)
+    assert table.upsert(rows(("k7", 2, "new")), ["version"]) == LoadReport(updated=1)
+    for path, content in files.items():
+        path.write_bytes(content)
+    again = table.upsert(rows(*((f"k{number}", 2, "new") for number in range(500))), ["version"])
+    assert again == LoadReport(inserted=100, updated=399, unchanged=1)
+    assert_rows(mart().read(), COLUMNS, *((f"k{number}", 2, "new") for number in range(500)))
+
+
+def test_the_mark_comes_from_the_manifest_and_a_time_in_the_key_narrows_loads(spark, mart, tmp_path):
+    early, late = datetime(2025, 1, 1, 8), datetime(2025, 1, 1, 8, 0, 5, 500_000)
+    table = mart(large_mart_rows=1, time_in_key="at")
+
+    def load(*values) -> LoadReport:
+        return table.upsert(small_table(spark, values, "key string, at timestamp_ntz"), ["at"])
+
+    assert table.latest_time("at") is None and load(("late", late), ("never", None)) == LoadReport(inserted=2)
+    assert load(("early", early), ("never", None)) == LoadReport(inserted=1, unchanged=1)
+    assert load(("late", late)) == LoadReport(unchanged=1) and load() == LoadReport()
+    # Deliberately damaged, so that scanning for the mark would fail.
+    for path in tmp_path.rglob("*.parquet"):
+        path.write_bytes(b"not Parquet")
+    assert mart().latest_time("at") == late

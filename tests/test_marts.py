@@ -11,6 +11,7 @@ from carelake.marts.change_messages import APPLICABLE, MALFORMED, OTHER_TABLE, d
 from carelake.marts.load_planning import audit_daily_loads, page_after, paginate, size_pending
 from carelake.marts.loading import load_mart
 from carelake.marts.quarantine import quarantine_orders
+from carelake.marts.refresh import refresh_marts
 from carelake.marts.table import LoadReport
 from carelake.marts.testing_visits import load_visit_snapshot, visit_table
 from carelake.operators.validation import MissingColumnsError
@@ -95,6 +96,8 @@ def test_only_well_formed_messages_for_the_table_apply(spark):
     broken = [good[:-1], good + "}", f"{good},{good}", f"[{good}]", good.replace('"', "'"), "", "null", None]
     broken += ['{"table": "hts", "data": {"hts_number": 5}}', '{"table": "hts", "data": "x"}']
     broken += ['{"data": {"table": "hts", "hts_number": "1"}}']
+    broken += [f'{good}, "end of payload"] junk', good.replace("[1]", "NaN"), good.replace("[1]", '"\\q"')]
+    outcomes[good.replace('"x": [1]', '"x": 1, "x": {"y": 1, "y": 2}')] = APPLICABLE
     outcomes |= dict.fromkeys(broken, MALFORMED)
     messages = small_table(spark, [(payload, payload) for payload in outcomes], "sent string, payload string")
     decoded = decode_changes(messages, "hts", schemas.HTS_CHANGE, "hts_number")
@@ -128,3 +131,26 @@ def test_estimated_volumes_are_close_to_the_exact_ones(spark, rough_dir):
         assert row["total_records"] == truth["total_records"]
         for name in ("people", "encounters", "facilities"):
             assert row[name] == pytest.approx(truth[name], rel=0.05, abs=3)
+
+
+def test_a_refresh_reads_views_by_name_resumes_and_outlives_a_failing_mart(spark, table, tmp_path):
+    reports = [{"encounter_id": "e", "event_date": DAY_ONE}, {"encounter_id": "e", "event_date": DAY_TWO}]
+    reports += [{"event_date": DAY_TWO}, {"encounter_id": "undated"}]
+    table("programme_reports", *({"programme": "sti", **row} for row in reports)).createOrReplaceTempView("reports")
+    marts = {"sti": programmes.sti(), "malaria": programmes.malaria(), "lost": programmes.sti()}
+    sources = {"lost": "no_such_view", "sti": "reports", "malaria": "reports"}
+
+    def refresh():
+        return refresh_marts(spark, marts, sources, str(tmp_path)).withColumn("error", F.isnotnull("error"))
+
+    others = [("malaria", 0, 0, 0, 0, None, False), ("lost", None, None, None, None, None, True)]
+    assert_rows(refresh(), "*", ("sti", 3, 1, 1, 1, DAY_TWO, False), *others)
+    before = files_below(tmp_path)
+    assert_rows(refresh(), "*", ("sti", 0, 0, 0, 0, DAY_TWO, False), *others)
+    assert files_below(tmp_path) == before and spark.catalog.dropTempView("reports")
+
+
+def test_all_nine_marts_are_refreshed_from_the_catalog(spark, rough_dir):
+    report = queries.warehouse_mart_refresh(spark, rough_dir).collect()
+    assert len(report) == 9 and not spark.catalog.listTables(pattern="warehouse_*")
+    assert all(row.inserted == len(run_sql(rough_dir, getattr(sql, row.mart.upper()))) for row in report)
