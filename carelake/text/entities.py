@@ -2,33 +2,52 @@
 
 Candidates are dates and runs of capitalised words. A few mentions of a name carry a cue, such as a title before it
 or 'Hospital' inside it. Cues are counted per name over the whole corpus, and the strongest label goes to all of the
-name's mentions, including those without a cue (after Collins and Singer, 1999). Capitals alone make a name only if
-the corpus doesn't usually write the word in lower case (after Mikheev, 1999).
+name's mentions, including those without a cue (after Collins and Singer, 1999). One weak cue alone decides nothing.
+Capitals alone make a name only if the corpus doesn't usually write the word in lower case (after Mikheev, 1999). A
+surname or a short form takes the label of the full name in the same document.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carelake.functions.cleaning import first_label
 from carelake.operators.joins import broadcast_if_small, lookup
 from carelake.operators.reshape import stack
 from carelake.runtime import materialize
+from carelake.sources.tables import small_table
 from carelake.text.gazetteer import normalized_entries
 from carelake.text.tokens import occurrences, words_and_numbers
 
 PERSON, ORGANISATION, PLACE, DATE, OTHER_NAME = "PERSON", "ORG", "GPE", "DATE", "MISC"
 
+# English words that open sentences and never names, however seldom a small corpus has them in lower case.
+_FUNCTION_WORDS = (
+    "About|Across|After|Although|An|And|As|At|Because|Before|But|By|During|For|From|He|Her|His|However|If|In|It|Its"
+    "|Near|Of|On|Our|Outside|She|Since|That|The|Their|There|These|They|This|Those|To|Until|We|When|While|Who|With"
+)
+
 # Cue words, as regular-expression alternatives.
 _TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Sister|Nurse|President|Minister|Herr|Frau|Mme|Monsieur|Madame|Sr|Sra"
+_ROLES = "analyst|chairman|councillor|director|doctor|judge|manager|mayor|midwife|nurse|pharmacist|senator|treasurer"
 _SPEECH_VERBS = "said|says|told|wrote|asked|explained"
-_PLACE_PREPOSITIONS = "in|near|across|outside|throughout"
-_PLACE_WORDS = "City|County|District|Province|Region|Republic|Kingdom|States|Island|Islands|Valley|Town|Village"
+_PLACE_PREPOSITIONS = "in|from|to|reached"
+_PLACE_PHRASES = (
+    "near|across|around|outside|throughout|rural|(?:capital|city|mayor|province|town|village) of"
+    "|(?:born|based|lives?|lived|arrived) in|(?:drove|flew|moved|returned|travelled|went) (?:from|to)"
+    "|(?:border|railway|road) between"
+)
+_PLACE_OPENERS = "North|South|East|West|Upper|Lower|New|Port|Lake|Mount|San|Los"
+_PLACE_WORDS = "City|County|District|Province|Region|Republic|Kingdom|States|Islands?|Valley|Falls|Bay|Town|Village"
+_EMPLOYER_PHRASES = "(?:spokes(?:man|woman|person)|works?|worked) for|(?:staff|works?|worked) at"
 _ORGANISATION_WORDS = (
     "Hospital|Clinic|Centre|Center|Laboratory|Ministry|Department|University|College|Institute|School|Foundation"
-    "|Association|Organisation|Organization|Agency|Council|Committee|Bank|Company|Corporation|Corp|Inc|Ltd|GmbH"
+    "|Association|Organisation|Organization|Agency|Council|Committee|Board|Fund|Trust|Union|Nations|Bank|Company"
+    "|Corporation|Corp|Inc|Ltd|GmbH|Group|Partners|Services|Supplies|Diagnostics|Herald|Times|News"
 )
 _MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 _WEEKDAYS = "Monday|Tuesday|Wednesday|Thursday|Friday|Saturday|Sunday"
+# Words after which a number is a year: always, or unless a plural follows it.
+_YEAR_CUES, _WEAK_YEAR_CUES = "since|until|during|before|after|dated|year", "in|of|from|to|by"
 
 _YEAR = "(?:1[5-9]|20)[0-9]{2}"
 _DAY = "(?:[12][0-9]|3[01]|0?[1-9])"
@@ -39,54 +58,88 @@ _DATE = "|".join(
         f"{_DAY}(?:st|nd|rd|th)? (?:{_MONTHS})(?: {_YEAR})?",
         f"(?:{_MONTHS}) (?:{_YEAR}|{_DAY}(?:st|nd|rd|th)?(?:, {_YEAR})?)",
         _WEEKDAYS,
-        f"(?<![-./]){_YEAR}(?![-./][0-9])",
     ]
 )
+_BARE_MONTH = rf"(?:{_MONTHS})(?! \p{{Lu}})"
+_BARE_YEAR = f"(?<![-./]){_YEAR}(?![-./][0-9])"
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_CAPITALISED = rf"(?!(?:{_DATE}|{_TITLES}){_WORD_END})\p{{Lu}}(?:\p{{L}}|['’-]\p{{Lu}})++{_WORD_END}"
-_NAME = rf"{_CAPITALISED}(?: (?:(?:of|van|von) )?{_CAPITALISED})*+"
+_TITLE = rf"(?:{_TITLES}|(?i:{_ROLES}))"
+_INSIDE_WORD = r"\p{L}|['’-]\p{Lu}|['’](?=\p{L}{3})"
+_NO_NAME = f"{_DATE}|{_TITLE}|{_FUNCTION_WORDS}"
+_CAPITALISED = rf"(?!(?:{_NO_NAME}){_WORD_END})\p{{Lu}}(?:{_INSIDE_WORD})++(?!-\p{{Ll}}){_WORD_END}"
+_JOINER = rf"(?:(?<=(?:{_ORGANISATION_WORDS}|Republic|States) )(?:of|for)|van|von|&|\p{{Lu}}\.)"
+_POSSESSIVE = f"(?<=s)['’](?= (?:{_ORGANISATION_WORDS}))"
+_NAME = rf"{_CAPITALISED}(?:(?:{_POSSESSIVE})? (?:{_JOINER} )?{_CAPITALISED})*+"
+
+# A candidate is a date, a number that may be a year, or a name with its title. A word or dash after it is noted too.
+_CANDIDATE = (
+    rf"(?=[\p{{Lu}}0-9]){_WORD_START}(?:({_DATE}|{_BARE_MONTH}){_WORD_END}|({_BARE_YEAR}){_WORD_END}"
+    rf"|(?:({_TITLE})\.? )?({_NAME}))(?= (\p{{Ll}}++|[–—])|)"
+)
+_FIELDS = ("date", "year", "title", "name", "after")
+_BETWEEN, _END = "\x1f", "\x03"
+_CONTEXT_CHARACTERS = 24
+
+# How much one mention's cue weighs in its name's vote, and how much a label needs.
+_STRONG_CUE, _FAIR_CUE, _WEAK_CUE = 4, 2, 1
+_DECISIVE = 2
+
+
+def _has(field: str) -> Column:
+    return F.col(field) != ""
 
-# A candidate with its context: the space that parts it from a place preposition or from another word (neither, at a
-# sentence's start), the date or the name with its title, and a verb of speech after it.
-_BEFORE = rf"(?= ?[\p{{Lu}}0-9])(?:(?<=\b(?:{_PLACE_PREPOSITIONS}))( )|(?<=[\p{{L}}\p{{N}},;)])( )|{_WORD_START})"
-_CANDIDATE = rf"{_BEFORE}(?:({_DATE}){_WORD_END}|(?:({_TITLES})\.? )?({_NAME})(?= ({_SPEECH_VERBS})\b|))"
-_FIELDS = ("preposition", "word_before", "date", "title", "name", "verb")
-_START, _BETWEEN, _END = "\x02", "\x1f", "\x03"
 
-# How much one mention's cue weighs in its name's vote.
-_STRONG_CUE, _WEAK_CUE = 3, 1
+def _follows(phrases: str) -> Column:
+    return F.col("before").rlike(rf"(?i)\b(?:{phrases}) \z")
+
+
+def _is_inside_sentence() -> Column:
+    return F.col("before").rlike(r"(?:[\p{L}\p{N},;)]|\A) \z")
 
 
 def _candidates(documents: DataFrame) -> DataFrame:
-    """One row per candidate with the `_FIELDS` of its match, which one pass over the text marks all at once."""
-    fields = _BETWEEN.join(f"${number}" for number in range(1, len(_FIELDS) + 1))
-    marked = F.regexp_replace(F.replace("text", F.lit(_START), F.lit(" ")), _CANDIDATE, _START + fields + _END)
-    matches = F.regexp_extract_all(marked, F.lit(f"{_START}([^{_END}]*)"), 1)
-    exploded = documents.select("doc_id", F.posexplode(matches).alias("position", "match"))
-    parts = F.split("match", _BETWEEN)
-    return exploded.select("doc_id", "position", *(parts[number].alias(name) for number, name in enumerate(_FIELDS)))
+    """One row per candidate with the text `before` it and the `_FIELDS` of its match, all marked in one pass."""
+    fields = "".join(f"{_BETWEEN}${number}" for number in range(1, len(_FIELDS) + 1))
+    marked = F.regexp_replace(F.regexp_replace("text", f"[{_BETWEEN}{_END}]", " "), _CANDIDATE, fields + _END)
+    pieces = documents.select("doc_id", F.posexplode(F.split(marked, _END)).alias("position", "piece"))
+    matches = pieces.where(F.col("piece").contains(_BETWEEN)).withColumn("parts", F.split("piece", _BETWEEN))
+    parts = F.col("parts")
+    before = F.right(parts[0], F.lit(_CONTEXT_CHARACTERS)).alias("before")
+    return matches.select("doc_id", "position", before, *(parts[at].alias(name) for at, name in enumerate(_FIELDS, 1)))
 
 
-def _has(field: str) -> Column:
-    return F.col(field) != ""
+def _dates(candidates: DataFrame) -> DataFrame:
+    counts_something = F.col("after").rlike("[^aisu]s$|^(?:people|children|women|men)$")
+    is_year = _has("year") & (_follows(_YEAR_CUES) | _follows(_WEAK_YEAR_CUES) & ~counts_something)
+    is_verb = F.col("date").isin("March", "May") & ~_is_inside_sentence() & ~F.col("after").isin("is", "was")
+    dates = candidates.where(_has("date") & ~is_verb | is_year)
+    return dates.select("doc_id", "position", F.concat("date", "year").alias("name"), F.lit(DATE).alias("label"))
 
 
 def _cue() -> Column:
     """The label that a mention's own wording and context suggest, with its weight; null if there is none."""
+    name, several_words = F.col("name"), F.col("name").contains(" ")
+    # As in "the District Hospital in ...": the text since the last candidate is just the preposition.
+    locates_a_name = (F.col("before") == " in ") & (F.col("position") > 0)
+    locates_a_plural = F.col("before").rlike(r"\p{L}{2}[^aisu\P{L}]s (?:in|from) \z")
+    is_dateline = (F.col("before") == "") & F.col("after").isin("–", "—") & (name == F.upper(name))
 
     def vote(label: str, weight: int) -> Column:
         return F.struct(F.lit(label).alias("label"), F.lit(weight).alias("weight"))
 
-    def phrase_with(cue_words: str) -> Column:
-        return F.col("name").contains(" ") & F.col("name").rlike(rf"\b(?:{cue_words})\b")
-
     return first_label(
         [
-            (_has("title"), vote(PERSON, _STRONG_CUE)),
-            (phrase_with(_ORGANISATION_WORDS), vote(ORGANISATION, _STRONG_CUE)),
-            (phrase_with(_PLACE_WORDS), vote(PLACE, _STRONG_CUE)),
-            (_has("verb"), vote(PERSON, _WEAK_CUE)),
-            (_has("preposition"), vote(PLACE, _WEAK_CUE)),
+            (_has("title") | _follows(_ROLES), vote(PERSON, _STRONG_CUE)),
+            (several_words & name.rlike(rf"\b(?:{_ORGANISATION_WORDS})\b"), vote(ORGANISATION, _STRONG_CUE)),
+            (name.rlike(f"^(?:{_PLACE_OPENERS}) | (?:{_PLACE_WORDS})$|^Republic of "), vote(PLACE, _STRONG_CUE)),
+            (_follows(_PLACE_PHRASES), vote(PLACE, _FAIR_CUE)),
+            (_follows(_EMPLOYER_PHRASES), vote(ORGANISATION, _FAIR_CUE)),
+            (several_words & ~_follows("the|an?|in|at"), vote(PERSON, _FAIR_CUE)),
+            (locates_a_name | locates_a_plural | is_dateline, vote(PLACE, _FAIR_CUE)),
+            (_follows(_PLACE_PREPOSITIONS), vote(PLACE, _WEAK_CUE)),
+            (F.col("before") == " at ", vote(ORGANISATION, _FAIR_CUE)),
+            (_follows("at"), vote(ORGANISATION, _WEAK_CUE)),
+            (F.col("after").rlike(f"^(?:{_SPEECH_VERBS})$"), vote(OTHER_NAME, 0)),
         ]
     )
 
@@ -105,35 +158,74 @@ def _name_mentions(candidates: DataFrame, documents: DataFrame) -> DataFrame:
     """The name candidates without an ordinary word that only its sentence's start capitalised."""
     named = candidates.where(_has("name")).withColumn("first_word", F.lower(F.substring_index("name", " ", 1)))
     ordinary = broadcast_if_small(_ordinary_words(documents)).withColumn("ordinary", F.lit(True))
-    opens_sentence = ~(_has("preposition") | _has("word_before") | _has("title"))
+    opens_sentence = ~(_has("title") | _is_inside_sentence())
     misleading = F.col("ordinary").isNotNull() & (opens_sentence | ~(_has("title") | F.col("name").contains(" ")))
-    trimmed = F.when(misleading, F.regexp_replace("name", r"^\S+ ?(?:\p{Ll}+ )?", "")).otherwise(F.col("name"))
-    judged = lookup(named, ordinary, ["first_word"])
-    mentions = judged.withColumns({"name": trimmed, "inside": misleading | ~opens_sentence})
+    trimmed = {
+        "name": F.when(misleading, F.regexp_replace("name", r"^\S+ ?(?:\p{Ll}+ )?", "")).otherwise(F.col("name")),
+        "before": F.when(misleading, F.concat("first_word", F.lit(" "))).otherwise(F.col("before")),
+        "inside": misleading | ~opens_sentence,
+    }
+    mentions = lookup(named, ordinary, ["first_word"]).withColumns(trimmed)
     entity = F.array_join(words_and_numbers("name"), " ").alias("entity")
-    return mentions.where(_has("name")).select("doc_id", "position", "name", entity, "inside", _cue().alias("cue"))
+    context = ["inside", F.col("before").isin(", ", " and ").alias("continues_list"), _cue().alias("cue")]
+    return mentions.where(_has("name")).select("doc_id", "position", "name", entity, *context)
+
+
+def _countries_and_languages(spark: SparkSession) -> DataFrame:
+    """The English names of the ISO countries and languages, which the JVM knows, as a gazetteer."""
+    locale = spark.sparkContext._jvm.java.util.Locale
+    english = locale.ENGLISH
+    countries = [(locale("", code).getDisplayCountry(english), PLACE) for code in locale.getISOCountries()]
+    languages = [(locale(code).getDisplayLanguage(english), OTHER_NAME) for code in locale.getISOLanguages()]
+    return small_table(spark, (dict(languages) | dict(countries)).items(), "name string, label string")
 
 
 def _learned_labels(mentions: DataFrame, gazetteer: DataFrame | None) -> DataFrame:
-    """Each `entity`'s label: the gazetteer's, else its cues' strongest, else `OTHER_NAME` if seen mid-sentence."""
-    votes = mentions.where(F.col("inside") | F.col("cue").isNotNull()).select(
-        "entity", F.coalesce("cue.label", F.lit(OTHER_NAME)).alias("label"), "cue.weight"
-    )
-    if gazetteer is not None:
-        votes = stack([votes, normalized_entries(gazetteer).withColumn("weight", F.lit(float("inf")))])
-    totals = votes.groupBy("entity", "label").agg(F.sum("weight").alias("weight"))
-    return totals.groupBy("entity").agg(F.max(F.struct("weight", "label"))["label"].alias("label"))
+    """Each `entity`'s label: a gazetteer's, else its cues' if decisive, else `OTHER_NAME` if it seems a name at all."""
+    evident = mentions.where(F.col("inside") | F.col("cue").isNotNull())
+    totals = evident.groupBy("entity", "cue.label").agg(F.sum("cue.weight").alias("weight"))
+    votes = [totals.withColumn("label", F.when(F.col("weight") >= _DECISIVE, F.col("label")).otherwise(OTHER_NAME))]
+    for authority, names in enumerate([_countries_and_languages(mentions.sparkSession), gazetteer]):
+        if names is not None:
+            votes.append(normalized_entries(names).withColumn("authority", F.lit(authority)))
+    return stack(votes).groupBy("entity").agg(F.max(F.struct("authority", "weight", "label"))["label"].alias("label"))
+
+
+def _with_short_forms(names: DataFrame) -> DataFrame:
+    """Give a person's last word and an organisation's first the label of that full name in the same document."""
+    words = F.split("entity", " ")
+    short = F.when(F.col("label") == PERSON, F.element_at(words, -1)).when(F.col("label") == ORGANISATION, words[0])
+    full_names = names.where(F.col("name").contains(" ") & short.isNotNull())
+    short_forms = full_names.groupBy("doc_id", short.alias("entity")).agg(F.max("label").alias("full_label"))
+    # A town stays a town beside the hospital that is named after it.
+    is_place = F.col("cue.label").eqNullSafe(PLACE) & F.col("label").eqNullSafe(PLACE)
+    label = F.when(is_place & F.col("full_label").eqNullSafe(ORGANISATION), PLACE)
+    joined = lookup(names, short_forms, ["doc_id", "entity"])
+    return joined.withColumn("label", F.coalesce(label, "full_label", "label"))
+
+
+def _with_listed_places(found: DataFrame) -> DataFrame:
+    """Take names of unknown kind for places if they are listed together with one. A window is one document."""
+    number = F.count_if(~F.col("continues_list").eqNullSafe(True)).over(_in_reading_order())
+    has_place = F.bool_or(F.col("label") == PLACE).over(Window.partitionBy("doc_id", "list_no"))
+    label = F.when((F.col("label") == OTHER_NAME) & has_place, PLACE).otherwise(F.col("label"))
+    return found.withColumn("list_no", number).withColumn("label", label)
+
+
+def _in_reading_order() -> WindowSpec:
+    return Window.partitionBy("doc_id").orderBy("position")
 
 
 def tag_entities(documents: DataFrame, gazetteer: DataFrame | None = None) -> DataFrame:
     """One row per mention: `doc_id`, `mention_no` in reading order, the `entity` as written, and its `label`.
 
-    A `gazetteer` of `name` and `label` is optional. Its labels overrule the learned ones.
+    Names of another or an unknown kind are `OTHER_NAME`. A `gazetteer` of `name` and `label` is optional. Its labels
+    overrule the learned ones.
     """
     candidates = materialize(_candidates(documents))
-    mentions = _name_mentions(candidates, documents)
-    names = lookup(mentions, _learned_labels(mentions, gazetteer), ["entity"], "inner")
-    dates = candidates.where(_has("date")).withColumns({"name": F.col("date"), "label": F.lit(DATE)})
-    mention_no = F.row_number().over(Window.partitionBy("doc_id").orderBy("position"))
-    found = stack(rows.select("doc_id", "position", "name", "label") for rows in (names, dates))
+    mentions = materialize(_name_mentions(candidates, documents))
+    labels = broadcast_if_small(_learned_labels(mentions, gazetteer))
+    names = _with_short_forms(lookup(mentions, labels, ["entity"])).where(F.col("label").isNotNull())
+    mention_no = F.row_number().over(_in_reading_order())
+    found = _with_listed_places(stack([names, _dates(candidates)]))
     return found.select("doc_id", mention_no.alias("mention_no"), F.col("name").alias("entity"), "label")

@@ -1,38 +1,46 @@
 """Getting the running text out of stored web pages, which are rarely well-formed."""
 
-import html
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import ColumnOrName
 from carelake.runtime import ship_with_tasks
-
-# Repeats are possessive throughout: nothing is tried twice, and a long page cannot overflow the stack.
-_NAME_END = r"(?=[\s/>])"
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
-_TAG = rf"<[/!?]?[a-zA-Z]{_TAG_REST}"
-_HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1{_NAME_END}[^>]*+>|\z))"
-_PARAGRAPH_END = rf"(?:/?p|/article|/div|/section|/body|/html){_NAME_END}"
-_PARAGRAPH = rf"(?i)<p{_NAME_END}{_TAG_REST}((?:[^<]++|<(?!{_PARAGRAPH_END}))*+)"
+from carelake.text.markup import (
+    ATTRIBUTES,
+    COMMENT,
+    DECLARATION,
+    NAME_END,
+    TAG_NAME,
+    decode_references,
+    raw_text_element,
+    tag,
+)
+
+# Every pass consumes whole tags, so that nothing inside a quoted attribute is taken for markup.
+_TAG = f"{tag(f'/?{TAG_NAME}')}|{DECLARATION}"
+_HIDDEN_OR_TAG = f"{COMMENT}|{raw_text_element('script')}|{raw_text_element('style')}|({_TAG})"
+_PARAGRAPH_END = f"<(?i:/?p|/article|/div|/section|/body|/html){NAME_END}"
+_PARAGRAPH_OR_TAG = f"{tag('p')}((?:[^<]++|(?!{_PARAGRAPH_END})(?:{_TAG}|<))*+)|{_TAG}"
+# A tag that is never closed is taken for text, all of it at once.
+_TAG_OR_REST = f"</?{TAG_NAME}{ATTRIBUTES}>|<[!?/][^>]*+>|(<[!?/a-zA-Z](?s:.*+))"
 
 
 def _unescape(texts: pa.Array) -> pa.Array:
-    return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
+    return pa.array([text and decode_references(text) for text in texts.to_pylist()], pa.string())
 
 
 def paragraph_texts(pages: DataFrame) -> DataFrame:
     """Per page, the `text` of its paragraphs, joined by spaces.
 
     Comments, scripts and styles go first. A paragraph that is never closed ends at the next paragraph or at the end
-    of its block. Other tags vanish, and character entities are decoded once.
+    of its block. Other tags vanish, and character entities are decoded once. Time is linear in the page's length.
     """
-    visible = F.regexp_replace(F.coalesce("html", F.lit("")), _HIDDEN, "")
-    paragraphs = F.regexp_extract_all(visible, F.lit(_PARAGRAPH), 1)
-    untagged = F.transform(paragraphs, lambda paragraph: F.regexp_replace(paragraph, _TAG, ""))
+    visible = F.regexp_replace(F.coalesce("html", F.lit("")), f"(?=<)(?:{_HIDDEN_OR_TAG})", "$1")
+    paragraphs = F.array_remove(F.regexp_extract_all(visible, F.lit(_PARAGRAPH_OR_TAG), 1), "")
+    untagged = F.transform(paragraphs, lambda paragraph: F.regexp_replace(paragraph, f"(?=<)(?:{_TAG_OR_REST})", "$1"))
     escaped = pages.select("page_id", F.array_join(untagged, " ").alias("text"))
-    # Only texts that can hold an entity travel to Python, which knows all of HTML's.
+    # Only texts that can hold an entity leave the JVM, for a decoder that knows all of HTML's.
     decoded = F.arrow_udf(_unescape, "string")(F.when(F.col("text").contains("&"), F.col("text")))
     return escaped.withColumn("text", F.coalesce(decoded, "text"))
 

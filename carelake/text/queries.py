@@ -17,6 +17,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", spread_by="doc_id")
 
 
+def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "articles", spread_by="article_id")
+
+
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pages", spread_by="page_id")
 
@@ -78,3 +82,14 @@ def place_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def named_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people, organisations, places, dates and other names in each document."""
     return tag_entities(_documents(spark, data_dir))
+
+
+def article_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people, organisations, places, dates and other names in each news article."""
+    articles = _articles(spark, data_dir).withColumnRenamed("article_id", "doc_id")
+    return tag_entities(articles).withColumnRenamed("doc_id", "article_id")
+
+
+def word_stem_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's words in order, with sentence and stem. Compounds and contractions count; plain numbers don't."""
+    return stemming.running_stems(_articles(spark, data_dir), "article_id")

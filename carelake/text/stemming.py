@@ -1,4 +1,4 @@
-"""Stemming a corpus. Spark tokenises and counts; Python sees only distinct words."""
+"""Stemming a corpus. Spark tokenises and counts; the stemmer sees only distinct words."""
 
 from collections.abc import Collection
 
@@ -12,18 +12,23 @@ from carelake.sources.tables import write_table
 from carelake.sources.text_files import write_text_lines
 from carelake.text.pages import opening_words
 from carelake.text.porter import stem
-from carelake.text.tokens import STOP_WORDS, occurrences, without, words
+from carelake.text.tokens import STOP_WORDS, occurrences, running_words, without, words
 
 
 def _stem_words(tokens: pa.Array) -> pa.Array:
     return pa.array(map(stem, tokens.to_pylist()), pa.string())
 
 
+def _stem_repeated_words(tokens: pa.Array) -> pa.Array:
+    """Stem each distinct token of the batch only once."""
+    distinct = tokens.dictionary_encode()
+    return _stem_words(distinct.dictionary).take(distinct.indices)
+
+
 def _stem_texts(texts: pa.Array) -> pa.Array:
-    """Stem space-separated tokens, each distinct one in the batch only once."""
+    """Stem space-separated tokens."""
     tokens = pc.split_pattern(texts, " ")
-    distinct = tokens.flatten().dictionary_encode()
-    stems = _stem_words(distinct.dictionary).take(distinct.indices)
+    stems = _stem_repeated_words(tokens.flatten())
     return pc.binary_join(pa.ListArray.from_arrays(tokens.offsets, stems), " ")
 
 
@@ -35,6 +40,11 @@ def word_stems(documents: DataFrame) -> DataFrame:
     return stemmed.withColumn("stem_occurrences", F.sum("occurrences").over(Window.partitionBy("stem")))
 
 
+def running_stems(texts: DataFrame, key: str) -> DataFrame:
+    """`running_words` with each word's `stem`. Nothing is shuffled."""
+    return running_words(texts, key).withColumn("stem", F.arrow_udf(_stem_repeated_words, "string")("word"))
+
+
 def stemmed_texts(texts: DataFrame, key: str, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
     """Per `text`: the number of its words that are not stop words, and their stems in order. Nothing is shuffled."""
     kept = texts.withColumn("tokens", without(words("text"), stop_words))

@@ -1,11 +1,12 @@
 """Bags of words and TF-IDF as long (document, term) tables, so the vocabulary can be of any size."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import once
 from carelake.operators.joins import broadcast_if_small, lookup
 from carelake.operators.ordering import number_rows
+from carelake.runtime import materialize
 from carelake.text.tokens import occurrences, terms
 
 
@@ -28,12 +29,6 @@ def term_counts(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.inline(once(F.sort_array(terms("text")), _run_lengths)))
 
 
-def document_frequencies(documents: DataFrame) -> DataFrame:
-    """Per `term`, the number of documents that hold it, as `df`."""
-    held = documents.select(F.explode(F.array_distinct(terms("text"))).alias("term"))
-    return held.groupBy("term").agg(F.count("*").alias("df"))
-
-
 def vocabulary(documents: DataFrame) -> DataFrame:
     """Every distinct `term`, with its `occurrences` and its `term_index` from 0 in code-point order."""
     counted = occurrences(documents, terms("text"), "term")
@@ -48,10 +43,25 @@ def indexed_counts(documents: DataFrame, known_terms: DataFrame) -> DataFrame:
 
 
 def tf_idf_weights(documents: DataFrame) -> DataFrame:
-    """Per document and term: tf * (ln((1 + N) / (1 + df)) + 1), scaled so that a document's squares sum to 1."""
-    frequencies = broadcast_if_small(document_frequencies(documents))
-    counted = lookup(term_counts(documents).withColumnRenamed("term_count", "tf"), frequencies, ["term"], "inner")
-    scored = counted.withColumn("score", F.col("tf") * (F.log((1 + documents.count()) / (1 + F.col("df"))) + 1))
-    # The window is one document, which was a single row to begin with.
-    norm = F.sqrt(F.sum(F.col("score") * F.col("score")).over(Window.partitionBy("doc_id")))
-    return scored.select("doc_id", "term", "tf", "df", (F.col("score") / norm).alias("weight"))
+    """Per document and term: tf * (ln((1 + N) / (1 + df)) + 1), scaled so that a document's squares sum to 1.
+
+    Texts are tokenised once, into a bag per document. A task sums a document's squares where its bag lies, and the
+    norm is joined to the bag, not to each of its terms.
+    """
+
+    def packed(runs: Column) -> Column:
+        counts = runs["term_count"].cast("array<int>")
+        return F.struct(F.array_join(runs["term"], " ").alias("terms"), counts.alias("tf"))
+
+    bag = once(once(F.sort_array(terms("text")), _run_lengths), packed)
+    bags = materialize(documents.select("doc_id", bag.alias("bag")))
+    entries = F.when(F.col("bag.terms") != "", F.arrays_zip(F.split("bag.terms", " ").alias("term"), "bag.tf"))
+    frequencies = broadcast_if_small(bags.select(F.inline(entries)).groupBy("term").agg(F.count("*").alias("df")))
+    score = F.col("tf") * (F.log((1 + bags.count()) / (1 + F.col("df"))) + 1)
+
+    def by_term(rows: DataFrame) -> DataFrame:
+        return lookup(rows.select("*", F.inline(entries)).drop("bag"), frequencies, ["term"], "inner")
+
+    norms = by_term(bags).groupBy("doc_id").agg(F.sqrt(F.sum(score * score)).alias("norm"))
+    weighted = by_term(bags.join(broadcast_if_small(norms), "doc_id")).withColumn("weight", score / F.col("norm"))
+    return weighted.select("doc_id", "term", F.col("tf").cast("bigint"), "df", "weight")

@@ -31,6 +31,18 @@ def terms(text: ColumnOrName) -> Column:
     return _lower_case_runs(text, r"[\p{L}\p{N}_]{2,}")
 
 
+def whole_words(text: ColumnOrName) -> Column:
+    """Everything but punctuation and plain numbers, in lower case.
+
+    A word goes on across a single hyphen, apostrophe, point or slash, and across a comma or colon between digits. A
+    final contraction is a word of its own: "can't re-test 12 CD4 kits (3.5%)" gives ca, n't, re-test, cd4, kits, 3.5.
+    """
+    word = r"(?:\p{Nd}[,:](?=\p{Nd})|[\p{L}\p{Nd}](?:[-'./](?=[\p{L}\p{Nd}]))?+)++"
+    spaced = F.array_join(_lower_case_runs(F.replace(text, F.lit("’"), F.lit("'")), word), " ")
+    parted = F.regexp_replace(spaced, r"(?<=[^ ])(?:n't|'(?:s|re|ve|ll|d|m))(?![^ ])", " $0")
+    return F.regexp_extract_all(parted, F.lit(r"(?<![^ ])\p{Nd}*+[^ ]++"), 0)
+
+
 def without(tokens: ColumnOrName, stop_words: Collection[str]) -> Column:
     """The tokens that are not stop words, in order and with repeats."""
     return F.filter(tokens, lambda token: ~token.isin(sorted(word.lower() for word in stop_words)))
@@ -52,9 +64,23 @@ def content_words(documents: DataFrame, stop_words: Collection[str] = STOP_WORDS
     )
 
 
+def _sentence_list(text: ColumnOrName) -> Column:
+    return F.split(F.btrim(text, F.lit(_ASCII_WHITE_SPACE)), r"\s(?<=[.!?]\s)\s*")
+
+
+def running_words(texts: DataFrame, key: str) -> DataFrame:
+    """One row for each of a text's `whole_words`, with its `word_no` and `sentence_no`, both counted from 1."""
+
+    def numbered(sentence: Column, position: Column) -> Column:
+        sentence_no = (position + 1).alias("sentence_no")
+        return F.transform(whole_words(sentence), lambda word: F.struct(sentence_no, word.alias("word")))
+
+    listed = texts.select(key, F.posexplode(F.flatten(F.transform(_sentence_list("text"), numbered))))
+    return listed.select(key, (F.col("pos") + 1).alias("word_no"), "col.*")
+
+
 def sentences(documents: DataFrame) -> DataFrame:
     """One numbered row per sentence. A sentence ends at '.', '!' or '?' followed by white space."""
-    pieces = F.split(F.btrim("text", F.lit(_ASCII_WHITE_SPACE)), r"\s(?<=[.!?]\s)\s*")
-    exploded = documents.select("doc_id", F.posexplode(pieces).alias("position", "sentence"))
+    exploded = documents.select("doc_id", F.posexplode(_sentence_list("text")).alias("position", "sentence"))
     numbered = exploded.select("doc_id", (F.col("position") + 1).alias("sentence_no"), "sentence")
     return numbered.where(F.col("sentence") != "")

@@ -1,6 +1,7 @@
 """The pages, sentences and names written out here are made up for the tests."""
 
 import re
+import time
 from collections import Counter
 from html.parser import HTMLParser
 
@@ -9,16 +10,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from carelake.sources.tables import small_table
+from carelake.sources.tables import read_table, small_table
 from carelake.text import queries
 from carelake.text.entities import tag_entities
 from carelake.text.gazetteer import find_mentions
 from carelake.text.lemmas import run_lemmatization
 from carelake.text.pages import page_openings
 from carelake.text.porter import stem
+from carelake.text.stemming import running_stems
 from carelake.text.term_weights import tf_idf_weights
 from carelake.text.tokens import STOP_WORDS, content_words, sentences
-from tests.support import assert_rows, text_of
+from tests.support import assert_rows, data_folder, rows_of, text_of
 
 # Words from Porter's paper, each with the stem that the whole algorithm gives.
 PORTER_EXAMPLES = """
@@ -47,7 +49,7 @@ def _words(text: str | None) -> list[str]:
 
 
 class _ParagraphWords(HTMLParser):
-    """The words of a page's paragraphs according to Python's own HTML parser."""
+    """The words of a page's paragraphs according to the standard library's HTML parser."""
 
     def __init__(self, html: str | None):
         super().__init__()
@@ -171,3 +173,77 @@ def test_a_cue_in_one_document_labels_a_name_in_all(spark, documents):
     tagged = tag_entities(texts, small_table(spark, [("HALVO", "ORG")], "name string, label string"))
     mentions = [(doc, n, *mention) for doc, found in enumerate(expected) for n, mention in enumerate(found, 1)]
     assert_rows(tagged, "*", *mentions)
+
+
+def test_markup_inside_attributes_is_no_markup(spark):
+    cases = {
+        '<p>a <a title="</div>">b</a> c</p>': "a b c",
+        '<img alt="<p>ghost"><p>real</p>': "real",
+        '<p>a <a title="<!--">b</a> c</p><p>d</p>': "a b c d",
+        "<p>a <a title='<script>'>b</a> 1 < 2": "a b 1 < 2",
+    }
+    pages = small_table(spark, enumerate(cases), "page_id bigint, html string")
+    assert_rows(page_openings(pages, None), "page_id paragraph_text", *enumerate(cases.values()))
+
+
+def test_large_pages_of_unclosed_markup_take_linear_time(spark):
+    units = {"x<y ": 250_000, "<p ": 0, "<!--": 0, "<a b='": 166_667, "<b>x ": 200_000}
+    htmls = ("<p>" + unit * (1_000_000 // len(unit)) for unit in units)
+    started = time.perf_counter()
+    openings = page_openings(small_table(spark, enumerate(htmls), "page_id bigint, html string"), None)
+    assert_rows(openings, "page_id n_words", *enumerate(units.values()))
+    assert time.perf_counter() - started < 60
+
+
+def test_one_weak_cue_labels_nothing_and_a_full_name_may_open_a_sentence(documents):
+    texts = documents(
+        "Tavi Orlen met Mira Senn at Zorvex. They flew to Quelt and then to Kenya.",
+        "It was written in English, kept in Excel and sent in March. Halvo said 2000 units were sold in 2019.",
+    )
+    first = [("Tavi Orlen", "PERSON"), ("Mira Senn", "PERSON"), ("Zorvex", "ORG"), ("Quelt", "GPE"), ("Kenya", "GPE")]
+    second = [("English", "MISC"), ("Excel", "MISC"), ("March", "DATE"), ("Halvo", "MISC"), ("2019", "DATE")]
+    assert_rows(tag_entities(texts), "entity label", *first, *second)
+
+
+def test_entities_reach_nine_tenths_precision_and_recall_on_marked_articles(spark, tmp_path):
+    articles = read_table(spark, data_folder("sf0.01"), "articles").withColumnRenamed("article_id", "doc_id")
+    articles.drop("marks").write.parquet(str(tmp_path / "documents.parquet"))
+    marked = {row.doc_id: row for row in articles.dropna().collect()}
+    truth = Counter(
+        (number, row.text[start - 1 : start - 1 + length], label)
+        for number, row in marked.items()
+        for start, length, label in set(filter(None, row.marks))
+        if start and length
+    )
+    tagged = rows_of(queries.named_entities(spark, str(tmp_path)), "doc_id entity label")
+    assert tagged == rows_of(queries.article_entities(spark, data_folder("sf0.01")), "article_id entity label")
+    for label in ("PERSON", "ORG", "GPE", "DATE"):
+        found, wanted, right = (
+            sum(count for (number, _, kind), count in mentions.items() if kind == label and number in marked)
+            for mentions in (tagged, truth, tagged & truth)
+        )
+        assert wanted >= 50 and right >= 0.9 * found and right >= 0.9 * wanted, (label, found, wanted, right)
+
+
+def test_running_words_keep_compounds_and_part_contractions(documents):
+    texts = documents("We can’t re-test 12 CD4 kits (3.5%). 7! It's 1,200 at 7:30,a--b n't he'd've", None, "?")
+    words = "we ca n't re-test cd4 kits 3.5".split(), [], "it 's 1,200 at 7:30 a b n't he'd 've".split()
+    listed = [(sentence, word) for sentence, held in enumerate(words, 1) for word in held]
+    expected = [(0, at, sentence, word, word.replace("kits", "kit")) for at, (sentence, word) in enumerate(listed, 1)]
+    assert_rows(running_stems(texts, "doc_id"), "*", *expected)
+
+
+def test_the_word_listing_equals_one_made_by_hand(spark):
+    def listing(text: str) -> list[tuple]:
+        runs = r"[^\W_]+(?:(?:[-'./]|(?<=\d)[,:](?=\d))[^\W_]+)*"
+        return [
+            (number, word, stem(word))
+            for number, sentence in enumerate(re.split(r"(?a)(?<=[.!?])\s+", text.lower().replace("’", "'")), 1)
+            for run in re.findall(runs, sentence)
+            for word in re.fullmatch(r"(.+?)(n't|'s|'re|'ve|'ll|'d|'m)?", run).groups()
+            if word and not word.isdecimal()
+        ]
+
+    articles = pq.read_table(f"{data_folder('sf0.001')}/articles.parquet").to_pylist()
+    rows = [(one["article_id"], at, *word) for one in articles for at, word in enumerate(listing(one["text"] or ""), 1)]
+    assert_rows(queries.word_stem_listing(spark, data_folder("sf0.001")), "*", *rows)
