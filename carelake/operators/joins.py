@@ -32,8 +32,10 @@ def expand(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> Data
     """One row per parent and child; a parent without children keeps one row with nulls.
 
     This is a left join in which the right side may be hot. Spark cannot split the right side of a left join, so
-    the matches come from an inner join, which it can split on either side.
+    the matches come from an inner join, which it can split on either side. The parents are computed once, and only
+    the children's keys are read a second time.
     """
+    parents = materialize(parents)
     matched = lookup(parents, children, keys, "inner")
     childless = lookup(parents, children.select(*keys).distinct(), keys, "left_anti")
     return matched.unionByName(childless, allowMissingColumns=True)

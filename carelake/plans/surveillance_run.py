@@ -66,6 +66,8 @@ class SurveillanceRun:
 
     def run_wave(self, max_sites: int | None = None) -> int:
         """Extract the next pending sites and return their number. On an error they are logged as failed."""
+        if max_sites is not None and max_sites < 1:
+            raise ValueError("A wave must take at least one site")
         pending, wave = self._sites, 1
         if self._ledger.exists():
             settled = self.ledger().where(F.col("status") != FAILED)
@@ -132,8 +134,9 @@ class SurveillanceRun:
         sites = sites.where(F.col("site_id").isNotNull() & F.col("known")).drop("known")
         return broadcast_if_small(with_place(sites, self._inputs.facilities))
 
-    def _clinic_outputs(self) -> dict[str, Callable[[], DataFrame]]:
-        clinic = self._inputs.clinic
+    def _clinic_outputs(self, sites: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+        """No reference leads from one site to another, so a wave derives its tables from its own sites' rows."""
+        clinic = self._inputs.clinic.at_sites(sites)
         return {
             "infant_to_mother": lambda: families.infants_with_mothers(clinic),
             "mother_to_infant": lambda: families.mothers_with_infants(clinic),
@@ -171,7 +174,7 @@ class SurveillanceRun:
             unmatched = self._links.join(self._sites.where(completed), "site_id", "left_anti")
             return write_table(as_extract(unmatched), self._output, UNMATCHED)
 
-        writes = {name: partial(write, name, derive) for name, derive in self._clinic_outputs().items()}
+        writes = {name: partial(write, name, derive) for name, derive in self._clinic_outputs(places).items()}
         return run_concurrently(self._spark, {UNMATCHED: write_linkage, **writes})
 
     def _log(self, sites: DataFrame, wave: int, written: dict[str, DataFrame]) -> None:

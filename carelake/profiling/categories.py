@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from carelake.operators.quantiles import value_counts
 from carelake.operators.reshape import long_form
-from carelake.operators.validation import collect_at_most
+from carelake.runtime import materialize
 
 # A largest class more than this many times the smallest counts as imbalanced.
 IMBALANCE_LIMIT = 1.5
@@ -73,22 +73,23 @@ def class_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def cross_tabulate(rows: DataFrame, outcome: str, category: str, max_categories: int = 10_000) -> DataFrame:
+def cross_tabulate(rows: DataFrame, outcome: str, category: str) -> DataFrame:
     """Counts of `outcome` (as text) by `category`, as shares of each outcome and of the total.
 
-    Empty combinations are kept with zeros, and the outcome `MARGIN` covers all rows. Like a pivot, this is meant
-    for categories: a column with more than `max_categories` values is refused.
+    Empty combinations are kept with zeros, and the outcome `MARGIN` covers all rows. There may be any number of
+    categories; the outcomes, which every category is listed with, are meant to be few.
     """
     complete = rows.where(F.col(outcome).isNotNull() & F.col(category).isNotNull())
     counts = complete.groupBy(F.col(outcome).cast("string").alias("outcome"), category).agg(F.count("*").alias("n"))
+    counts = materialize(counts)
     margin = counts.groupBy(category).agg(F.sum("n").alias("n"))
-    sizes = dict(collect_at_most(margin, max_categories, f"values of {category}"))
     cells = counts.unionByName(margin.withColumn("outcome", F.lit(MARGIN)))
-    categories = F.lit(list(sizes)).cast(f"array<{rows.schema[category].dataType.simpleString()}>")
-    grid = cells.groupBy("outcome").agg(F.sum("n").alias("outcome_n")).withColumn(category, F.explode(categories))
+    outcomes = cells.groupBy("outcome").agg(F.sum("n").alias("outcome_n")).agg(F.collect_list(F.struct("*")))
+    total = F.array_max("outcomes.outcome_n").alias("total")
+    grid = margin.withColumn("outcomes", outcomes.scalar()).select(category, total, F.inline("outcomes"))
     return (
         grid.join(cells, ["outcome", category], "left")
         .fillna({"n": 0})
-        .withColumns({"row_share": F.col("n") / F.col("outcome_n"), "total_share": F.col("n") / sum(sizes.values())})
-        .drop("outcome_n")
+        .withColumns({"row_share": F.col("n") / F.col("outcome_n"), "total_share": F.col("n") / F.col("total")})
+        .drop("outcome_n", "total")
     )

@@ -11,6 +11,7 @@ from carelake.functions.lists import sorted_entries
 from carelake.operators.dedupe import Source, first_available
 from carelake.operators.joins import lookup
 from carelake.operators.reshape import stack
+from carelake.runtime import materialize
 from carelake.sources.tables import ClinicTables
 from carelake.surveillance.risk_answers import RISK_QUESTIONS, first_response
 
@@ -80,10 +81,11 @@ def negative_results(clinic: ClinicTables) -> DataFrame:
         return rows.select(F.col(source_id).alias("source_id"), *_event(source, time))
 
     investigations = clinic.investigations.where((F.col("test") == "HIV") & F.col("result").isin(*NEGATIVE_RESULTS))
+    investigations = materialize(investigations.select("person_investigation_id", *PERSON, "test_date"))
     screenings = clinic.visits.where(F.col("hts_screening.result").isin(*NEGATIVE_RESULTS))
     registered = events(register_rows_of(clinic.hts_tests, investigations), "hts", "hts_id", "test_time")
     screened = events(screenings, "HTS Screening", "patient_id", "hts_screening.date_last_tested")
-    recorded = stack([registered, screened])
+    recorded = materialize(stack([registered, screened]))
     investigated = events(investigations, "Investigation", "person_investigation_id", "test_date")
     others = lookup(investigated, recorded.select(*PERSON).distinct(), PERSON, "left_anti")
     return stack([recorded, others]).select("source", "source_id", *PERSON, "event_date")

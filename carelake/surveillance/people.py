@@ -31,6 +31,7 @@ def person_details(persons: DataFrame) -> DataFrame:
 def laboratory_requests(clinic: ClinicTables) -> DataFrame:
     """Each request sent to a laboratory, with its person, once for each of that person's treatment records."""
     requests = clinic.investigations.where(F.col("request").isNotNull())
+    requests = requests.select("person_investigation_id", *PERSON, "request", "result")
     enrolled = expand(requests, clinic.art_records.select(*PERSON, "art_id", "art_number"), PERSON)
     return lookup(enrolled, clinic.persons.select(*PERSON, *_IDENTITY), PERSON).select(
         "person_investigation_id",

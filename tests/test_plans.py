@@ -1,3 +1,6 @@
+import re
+from collections import Counter
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -7,9 +10,11 @@ from carelake.linkage.cascade import LINKED, UNMATCHED
 from carelake.plans import sql
 from carelake.plans.sql_chain import run_sql_chain
 from carelake.plans.surveillance_run import SurveillanceInputs, SurveillanceRun
-from carelake.surveillance import events
+from carelake.sources.tables import ClinicTables, read_table, small_table
+from carelake.surveillance import diagnoses, events, families, tuberculosis
 from carelake.surveillance import sql as surveillance_sql
-from tests.support import assert_rows, assert_same_table, data_folder, files_below, rows_of, run_sql
+from carelake.text.term_weights import tf_idf_weights
+from tests.support import assert_rows, assert_same_table, data_folder, files_below, final_plan, rows_of, run_sql
 
 
 def test_parameters_are_bound_as_values_and_views_do_not_outlive_the_chain(spark):
@@ -29,6 +34,8 @@ def test_a_chain_leaves_the_session_s_own_views_alone(spark):
 def test_a_run_that_stops_and_fails_resumes_to_the_same_ledger_and_outputs(spark, tmp_path, monkeypatch):
     data_dir = data_folder("sf0.001")
     run = SurveillanceRun(SurveillanceInputs.in_folder(spark, data_dir), str(tmp_path), AS_OF)
+    with pytest.raises(ValueError, match="at least one site"):
+        run.run(sites_per_wave=0)
     assert run.run_wave(max_sites=40) == 40
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(events, "transfers", lambda _: 1 / 0)
@@ -55,3 +62,43 @@ def test_a_run_that_stops_and_fails_resumes_to_the_same_ledger_and_outputs(spark
     before = files_below(tmp_path)
     resumed.run()
     assert files_below(tmp_path) == before
+
+
+@pytest.fixture
+def plans_of(spark, configure, monkeypatch):
+    """The physical plans of a job and of everything that it checkpoints, with automatic broadcasts off."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    frame, plans = type(spark.range(0)), []
+
+    def checkpoint(rows, original=frame.checkpoint):
+        plans.append(final_plan(rows))
+        return original(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", checkpoint)
+    return lambda result: "\n".join([*plans, final_plan(result)])
+
+
+def _scans(plans: str) -> Counter:
+    return Counter(re.findall(r"FileScan parquet .*?/(\w+)\.parquet", plans))
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (diagnoses.negative_results, {"investigations": 1, "hts_tests": 1, "visits": 1}),
+        (tuberculosis.screening_cohort, {"art_records": 1, "persons": 1, "visits": 2}),
+        (families.infants_with_mothers, {"art_records": 2, "persons": 2, "investigations": 3}),
+    ],
+)
+def test_derived_tables_are_computed_once(spark, plans_of, job, scans):
+    assert _scans(plans_of(job(ClinicTables.in_folder(spark, data_folder("sf0.001"))))) == scans
+
+
+def test_term_weights_read_texts_once_and_sort_nothing(spark, plans_of):
+    plans = plans_of(tf_idf_weights(read_table(spark, data_folder("sf0.001"), "documents")))
+    assert _scans(plans) == {"documents": 1} and not re.search(r"Sort \[|Window", plans)
+
+
+def test_the_sites_of_a_wave_reach_the_scans(spark):
+    clinic = ClinicTables.in_folder(spark, data_folder("sf0.001"))
+    assert "In(site_id" in final_plan(clinic.at_sites(small_table(spark, [["A"], ["B"]], "site_id string")).visits)
