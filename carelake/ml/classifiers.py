@@ -1,5 +1,7 @@
 """Jobs that fit a single classifier and apply it."""
 
+from dataclasses import replace
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carelake.ml.balancing import balanced_weight, class_sizes
 from carelake.ml.features import FeatureSet
-from carelake.ml.learners import Forest, Learner, NeighbourVote
+from carelake.ml.learners import SHALLOW_FOREST, Learner, NeighbourVote
 from carelake.ml.model import RiskModel, predicted_class
 from carelake.ml.training import TrainingSet, is_training_row, with_vectors
 from carelake.sources.tables import small_table
@@ -22,7 +24,7 @@ def fit_and_score(split: DataFrame, features: FeatureSet, learner: Learner, seed
 def fit_weighted_forest(split: DataFrame, features: FeatureSet, seed: int) -> DataFrame:
     """`fit_and_score` for a shallow forest in which both classes weigh the same, with each row's `class_weight`."""
     weighted = split.withColumn("class_weight", balanced_weight(split.where(is_training_row())))
-    return fit_and_score(weighted, features, Forest(depth=3, weight_column="class_weight"), seed)
+    return fit_and_score(weighted, features, replace(SHALLOW_FOREST, weight_column="class_weight"), seed)
 
 
 def coefficient_table(spark: SparkSession, model: RiskModel) -> DataFrame:
@@ -34,7 +36,13 @@ def coefficient_table(spark: SparkSession, model: RiskModel) -> DataFrame:
 
 
 def classify_by_neighbours(labelled: DataFrame, new: DataFrame, features: FeatureSet, k: int = 5) -> DataFrame:
-    """Each new example's `k` nearest labelled ones over standardised features, and their majority."""
+    """Each new example's `k` nearest labelled ones over standardised features, and their majority.
+
+    Where no example is labelled, each new one has no neighbours and the prediction 0.
+    """
+    if labelled.isEmpty():
+        nobody = F.slice(F.array("id"), 1, 0).alias("neighbour_ids")
+        return new.select("id", nobody, F.lit(0).alias("positive_votes"), F.lit(0).alias("prediction"))
     training = TrainingSet.of(labelled, features)
     voted = NeighbourVote(training.rows, k).transform(with_vectors(new, training.scaling))
     prediction = (2 * F.col("positive_votes") > F.size("neighbours")).cast("int")

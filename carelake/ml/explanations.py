@@ -33,12 +33,20 @@ def explain_linear(model: RiskModel, examples: DataFrame) -> DataFrame:
 
 
 def _walks(starts: Sequence[Sequence[float]], seed: int) -> Column:
-    """A walk from each `start`. Its `turns` say at which step, from 1, each feature changes."""
+    """A walk from each start: every feature's `start_<n>` value, and the step `turn_<n>`, from 1, at which it changes.
+
+    Its `route` lists the features in that order, after -1 for the start and before their number for the end.
+    """
     random, width, turns = np.random.default_rng(seed), len(starts[0]), []
     for number in range(len(starts)):
         turns.append(width + 1 - turns[-1] if number % 2 else random.permutation(width) + 1)
-    walks = [{"start": start, "turns": order.tolist()} for start, order in zip(starts, turns)]
-    return constant(walks, "array<struct<start array<double>, turns array<int>>>")
+    fields = {f"{name}_{at}": kind for name, kind in (("start", "double"), ("turn", "int")) for at in range(width)}
+    fields["route"] = "array<int>"
+    walks = [
+        dict(zip(fields, [*start, *order.tolist(), [-1, *np.argsort(order).tolist(), width]], strict=True))
+        for start, order in zip(starts, turns)
+    ]
+    return constant(walks, f"array<struct<{', '.join(f'{name} {kind}' for name, kind in fields.items())}>>")
 
 
 def explain_shapley(model: RiskModel, examples: DataFrame, seed: int, walks_per_row: int = 1) -> DataFrame:
@@ -55,24 +63,25 @@ def explain_shapley(model: RiskModel, examples: DataFrame, seed: int, walks_per_
     step, features = F.col("step"), range(width)
     steps = (
         spread_out(examples)
-        .select("id", "values", F.inline(_walks(starts, seed)))
+        .selectExpr("id", *(f"`values`[{at}] AS own_{at}" for at in features))
+        .select("*", F.inline(_walks(starts, seed)))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(width))))
     )
-    mixed = F.array(*(F.expr(f"if(turns[{at}] <= step, `values`[{at}], start[{at}])") for at in features))
-    scored = model.score(steps.select("id", mixed.alias("values"), "turns", "step"), "score")
-
-    def mean_score(signs: Column) -> Column:
-        return F.sum(signs * F.col("score")) / len(starts)
-
-    def credit(at: int) -> Column:
-        return mean_score(F.when(step == F.col("turns")[at], 1).when(step == F.col("turns")[at] - 1, -1))
-
-    explained = scored.groupBy("id").agg(
-        F.array(*map(credit, features)).alias("contributions"),
-        mean_score(F.when(step == 0, 1)).alias("base_value"),
-        F.max(F.when(step == width, F.col("score"))).alias("probability"),
+    mixed = F.array(*(F.expr(f"if(turn_{at} <= step, own_{at}, start_{at})") for at in features))
+    changes = [F.get("route", step).alias("changed"), F.get("route", step + 1).alias("next")]
+    scored = model.score(steps.select("id", mixed.alias("values"), *changes), "score")
+
+    # A score counts for the feature that has just changed and against the next. With plain columns and a single
+    # sum, the loop's generated code is small enough for the JVM to compile. Whole numbers let equal scores cancel.
+    unit = 2.0 ** (61 - len(starts).bit_length())
+    sums = scored.groupBy("id", "changed", "next").agg(F.sum((F.col("score") * unit).cast("long")).alias("sum"))
+    credits = sums.selectExpr("id", "stack(2, changed, sum, next, -sum) AS (feature, credit)")
+    means = credits.groupBy("id", "feature").agg((F.sum("credit") / (unit * len(starts))).alias("mean"))
+    in_order = F.sort_array(F.collect_list(F.struct("feature", "mean")))["mean"]
+    explained = means.groupBy("id").agg(
+        F.slice(in_order, 2, width).alias("contributions"), in_order[0].alias("base_value")
     )
-    return examples.join(explained, "id")
+    return model.score(examples.join(explained, "id"))
 
 
 def by_feature(names: Sequence[str], weights: str = "contributions") -> Column:

@@ -5,9 +5,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from carelake.functions.numbers import is_finite
-from carelake.operators.validation import require_columns
+from carelake.operators.reshape import long_form
+from carelake.operators.validation import collect_at_most, require_columns
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,31 @@ class FeatureSet:
     numbers: Sequence[str]
     categories: Mapping[str, Sequence[str]]
 
+    @classmethod
+    def discover(
+        cls,
+        table: DataFrame,
+        id_column: str,
+        label: str,
+        predictors: Sequence[str],
+        drop_first: bool = True,
+        max_values: int = 1000,
+    ) -> "FeatureSet":
+        """The features of any table. Text predictors are categories, with the values that the labelled rows hold.
+
+        `drop_first` leaves out each category's lowest value, which the others imply. More than `max_values` values in
+        all are refused.
+        """
+        schema = require_columns(table, [id_column, label, *predictors]).schema
+        texts = [name for name in predictors if isinstance(schema[name].dataType, StringType)]
+        features = cls(id_column, label, [name for name in predictors if name not in texts], dict.fromkeys(texts, ()))
+        if not texts:
+            return features
+        held = long_form(features.labelled_rows(table), texts, "predictor", "string").distinct()
+        found = sorted(collect_at_most(held, max_values, "values of text predictors"))
+        values = {name: [value for predictor, value in found if predictor == name][drop_first:] for name in texts}
+        return replace(features, categories=values)
+
     @property
     def predictors(self) -> list[str]:
         """The input columns."""

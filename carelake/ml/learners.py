@@ -19,10 +19,6 @@ from carelake.operators.neighbours import nearest_neighbours
 # The deepest tree that MLlib grows.
 MAX_DEPTH = 30
 
-# A fitted tree is held in one process, so its size must not grow with the data: no leaf may hold less than this
-# share of the rows. Up to 50,000 rows that allows a leaf per row.
-_MIN_LEAF_SHARE = 2e-5
-
 # Beyond this depth it is cheaper to remember each row's node than to walk it down the tree for every level.
 _WALKING_DEPTH = 10
 
@@ -34,12 +30,7 @@ class Learner(Protocol):
 
 
 def _tree_settings(depth: int, seed: int) -> dict:
-    return {
-        "maxDepth": depth,
-        "minWeightFractionPerNode": _MIN_LEAF_SHARE,
-        "cacheNodeIds": depth > _WALKING_DEPTH,
-        "seed": seed,
-    }
+    return {"maxDepth": depth, "cacheNodeIds": depth > _WALKING_DEPTH, "seed": seed}
 
 
 @dataclass(frozen=True)
@@ -59,27 +50,38 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Tree:
-    """One decision tree, split by 'gini' or 'entropy'."""
+    """One decision tree, split by 'gini' or 'entropy'. `max_rows` bounds the labelled rows as for `Forest`."""
 
     impurity: str = "gini"
     depth: int = MAX_DEPTH
+    max_rows: int | None = 10_000_000
 
     def fit(self, training: TrainingSet, seed: int) -> Transformer:
         tree = DecisionTreeClassifier(impurity=self.impurity, **_tree_settings(self.depth, seed))
-        return mllib.fit(tree, training.rows)
+        return mllib.fit(tree, training.sample(self.max_rows, seed))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest, whose rows may be weighted by a column of the training set."""
+    """A random forest, whose rows may be weighted by a column of the training set.
+
+    Deep trees grow with the rows that they learn from, and a fitted forest is held in one process. It is therefore
+    fitted on a random sample of about `max_rows` labelled rows if there are more; None takes them all.
+    """
 
     trees: int = 100
-    depth: int = 10
+    depth: int = MAX_DEPTH
     weight_column: str | None = None
+    max_rows: int | None = 100_000
 
     def fit(self, training: TrainingSet, seed: int) -> Transformer:
         forest = mllib.RandomForestClassifier(numTrees=self.trees, **_tree_settings(self.depth, seed))
-        return mllib.fit(forest.setWeightCol(self.weight_column) if self.weight_column else forest, training.rows)
+        weighted = forest.setWeightCol(self.weight_column) if self.weight_column else forest
+        return mllib.fit(weighted, training.sample(self.max_rows, seed))
+
+
+# Its depth bounds its size, so it learns from every row.
+SHALLOW_FOREST = Forest(depth=3, max_rows=None)
 
 
 @dataclass(frozen=True)

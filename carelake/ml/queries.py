@@ -1,5 +1,6 @@
 """Ready-made modelling queries over the diabetes screenings in a data folder. Models go to a new scratch folder."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,21 @@ from carelake.ml.balancing import synthesize_minority
 from carelake.ml.cross_validation import cross_validate
 from carelake.ml.encoding import imputed_with_mode, with_sorted_codes
 from carelake.ml.features import Scaling
-from carelake.ml.learners import BoostedTrees, Forest, GaussianNaiveBayes, Learner, Logistic, Tree
+from carelake.ml.follow_up import plan_follow_up
+from carelake.ml.learners import SHALLOW_FOREST, BoostedTrees, GaussianNaiveBayes, Learner, Logistic, Tree
 from carelake.ml.model import BACKGROUND_SIZE, RiskModel, draw_background
 from carelake.ml.screenings import CLINICAL_BANDS, DIABETES, MEASURES, UNKNOWN_SMOKING, read_screenings, screening_rules
 from carelake.ml.support_vectors import SupportVectors
 from carelake.ml.surrogates import fit_surrogates
+from carelake.ml.table_classifiers import train_classifiers
 from carelake.ml.training import TrainingSet, lay_out, split_examples
 from carelake.ml.tuning import search_grid
 from carelake.operators.sampling import sample_rows, with_split
 from carelake.runtime import scratch_folder
+from carelake.sources.tables import ClinicTables
+from carelake.surveillance.tuberculosis import TREATMENT_PREDICTORS, treatment_histories
+
+log = logging.getLogger(__name__)
 
 _Z_SCORE_NAMES = {"age": "age_z", "bmi": "bmi_z", "hba1c_level": "hba1c_z", "blood_glucose_level": "glucose_z"}
 
@@ -185,7 +192,7 @@ def feature_drop_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the held-out probabilities of a forest, a logistic model and naive Bayes follow each other."""
-    learners = {"forest": Forest(depth=3), "logistic": Logistic(), "naive_bayes": GaussianNaiveBayes()}
+    learners = {"forest": SHALLOW_FOREST, "logistic": Logistic(), "naive_bayes": GaussianNaiveBayes()}
     return comparison.correlate_models(read_screenings(spark, data_dir), DIABETES, SEED, learners)
 
 
@@ -259,3 +266,19 @@ def risk_factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     model, folder = _logistic_model(screenings), scratch_folder(spark, "risk-summaries")
     factors = scoring.summarize_risk(model, DIABETES.unlabelled(screenings), CLINICAL_BANDS, folder, SEED)
     return _by_screening(factors.drop("advice"))
+
+
+def risk_action_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per follow-up action: the new screenings that need it, and the labelled ones and known cases in its band."""
+    screenings, folder = read_screenings(spark, data_dir), scratch_folder(spark, "follow-up")
+    _logistic_model(screenings).save(spark, f"{folder}/model")
+    return plan_follow_up(screenings, f"{folder}/model", folder)
+
+
+def table_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered person's probability of TB treatment under five classifiers."""
+    people = treatment_histories(ClinicTables.in_folder(spark, data_dir))
+    result = train_classifiers(people, "person_id", "treated", TREATMENT_PREDICTORS, SEED)
+    log.info("Classifiers on the held-out rows: %s", result.report.collect())
+    models = ("logistic", "forest", "boosted", "tree", "naive_bayes")
+    return result.scores.select("person_id", "label", "indicators", "split", *(f"p_{name}" for name in models))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.ml.features import FeatureSet
-from carelake.ml.learners import Forest, Logistic
+from carelake.ml.learners import SHALLOW_FOREST, Logistic
 from carelake.ml.model import fit_all
 from carelake.ml.training import TrainingSet
 from carelake.operators.ordering import rank_in_report
@@ -44,7 +44,7 @@ def rank_by_anova(examples: DataFrame, features: FeatureSet, keep: int) -> DataF
 
 def rank_by_importance(training: TrainingSet, seed: int) -> DataFrame:
     """Per feature, its share of a shallow forest's impurity decrease and of a logistic model's coefficients."""
-    models = fit_all({"forest": Forest(depth=3), "logistic": Logistic()}, training, seed)
+    models = fit_all({"forest": SHALLOW_FOREST, "logistic": Logistic()}, training, seed)
     forest = models["forest"].members[0].featureImportances.toArray()
     sizes = abs(models["logistic"].members[0].coefficients.toArray())
     importances = small_table(

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.hashing import uniform_draw
 from carelake.ml.features import FeatureSet, Scaling
 from carelake.operators.sampling import with_folds, with_split
 from carelake.runtime import materialize
@@ -15,16 +16,17 @@ FOLDS = 5
 
 # Learners make hundreds of passes, so a partition should be worth a task's overhead yet fit in an executor's cache.
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 20_000, 500_000
+# Partitions stay at their least size until there are this many.
+_AMPLE_PARTITIONS = 64
 
 
 def lay_out(examples: DataFrame, id_column: str = "id") -> DataFrame:
     """Checkpoint examples in partitions fixed by their ids.
 
-    MLlib seeds its sampling per partition, so this is what makes a fit repeatable whatever the input's file layout.
+    MLlib seeds its sampling per partition, so this is what makes a fit repeatable on any file layout and cluster.
     """
     count = examples.count()
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    partitions = max(2, min(count // _MIN_PARTITION_ROWS, cores), math.ceil(count / _MAX_PARTITION_ROWS))
+    partitions = max(2, min(count // _MIN_PARTITION_ROWS, _AMPLE_PARTITIONS), math.ceil(count / _MAX_PARTITION_ROWS))
     return materialize(examples.repartition(partitions, id_column).sortWithinPartitions(id_column))
 
 
@@ -68,3 +70,9 @@ class TrainingSet:
     @property
     def size(self) -> int:
         return self.scaling.count
+
+    def sample(self, max_rows: int | None, seed: int) -> DataFrame:
+        """All rows, or a repeatable random sample of about `max_rows` if there are more."""
+        if max_rows is None or self.size <= max_rows:
+            return self.rows
+        return self.rows.where(uniform_draw(seed, "fit", "id") < max_rows / self.size)

@@ -1,4 +1,5 @@
 import json
+import re
 from dataclasses import replace
 from itertools import product
 from math import comb
@@ -8,16 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.ml import queries, scoring
-from carelake.ml.explanations import by_feature
-from carelake.ml.learners import Tree
+from carelake.ml.explanations import by_feature, explain_shapley
+from carelake.ml.follow_up import ACTIONS, FOLLOW_UPS, plan_follow_up
+from carelake.ml.learners import Forest, Tree
 from carelake.ml.model import RiskModel, draw_background
 from carelake.ml.risk_factors import bands_from_table, top_factors
 from carelake.ml.screenings import CLINICAL_BANDS, DIABETES, read_screenings
 from carelake.ml.surrogates import perturbations
 from carelake.ml.training import TrainingSet
 from carelake.operators.validation import MissingColumnsError
-from carelake.sources.tables import small_table
-from tests.support import assert_rows, text_of
+from carelake.sources.tables import read_table, small_table
+from tests.support import assert_rows, rows_of, text_of
 
 PER_FEATURE = ("screening_id", "feature")
 
@@ -155,3 +157,36 @@ def test_summaries_take_their_advice_from_the_caller_s_rules(spark, source, stum
     summaries = [json.loads(line) for line in text_of(tmp_path).splitlines()]
     assert raised and raised == {summary["screening_id"] for summary in summaries if summary["concerns"]}
     assert {action["advice"] for summary in summaries for action in summary["actions"]} == {"Look into it"}
+
+
+def test_a_forest_s_recorded_factors_are_those_of_its_whole_background(source):
+    examples, few = DIABETES.labelled(source), source.where("screening_id <= 30")
+    forest = RiskModel.fit("forest", Forest(5, 4), TrainingSet.of(examples, DIABETES), 1)
+    forest = replace(forest, background=draw_background(examples, 1))
+    recorded = scoring.prediction_records(forest, few, 1).select("id", F.inline("top_factors"))
+    explained = explain_shapley(forest, DIABETES.usable(few), 1)
+    assert rows_of(recorded) == rows_of(explained.select("id", F.inline(top_factors(by_feature(DIABETES.names)))))
+
+
+def test_the_shapley_loop_is_small_enough_for_the_jvm_to_compile(spark, screenings, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    queries.shapley_contributions(spark, screenings.folder).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_the_workload_counts_every_screening_under_the_action_of_its_band(run, screenings):
+    def levels(rows) -> np.ndarray:
+        return np.array(list(ACTIONS))[np.searchsorted([0.3, 0.5, 0.7], screenings.logistic.probability(rows))]
+
+    workload = run(queries.risk_action_workload, "action_level")
+    new, labelled = levels(screenings.new), levels(screenings.labelled)
+    for level, action in ACTIONS.items():
+        counts = [sum(new == level), sum(labelled == level), screenings.labels[labelled == level].sum()]
+        assert workload.loc[level].tolist() == [action, *counts]
+
+
+def test_any_saved_model_plans_follow_ups_and_unused_actions_are_listed(spark, source, stump, tmp_path):
+    stump.save(spark, str(tmp_path / "model"))
+    workload = plan_follow_up(source, str(tmp_path / "model"), str(tmp_path)).collect()
+    written = rows_of(read_table(spark, tmp_path, FOLLOW_UPS), "action_level action")
+    assert len(workload) == 4 and all(written[row.action_level, row.action] == row.new_rows for row in workload)

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -5,15 +7,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from carelake.ml import comparison, queries, tuning
-from carelake.ml.cross_validation import accuracy
+from carelake.ml.classifiers import classify_by_neighbours
 from carelake.ml.ensembles import BEST_MODEL, train_stacked_ensemble, train_voting_ensemble
-from carelake.ml.learners import BoostedTrees, Forest, GaussianNaiveBayes, Logistic, Tree
+from carelake.ml.features import FeatureSet
+from carelake.ml.learners import MAX_DEPTH, BoostedTrees, Forest, GaussianNaiveBayes, Logistic, Tree
 from carelake.ml.model import RiskModel, fit_all
-from carelake.ml.nested_forests import nested_forest_accuracies
 from carelake.ml.screenings import DIABETES, read_screenings
 from carelake.ml.support_vectors import KERNELS, SupportVectors, separate
-from carelake.ml.training import TrainingSet, is_training_row, split_examples
+from carelake.ml.table_classifiers import train_classifiers
+from carelake.ml.training import TrainingSet, is_training_row, lay_out, split_examples
+from carelake.sources.tables import small_table
 from tests.by_hand import NewtonLogistic, roc_area
+from tests.support import assert_rows, rows_of, run_sql
 
 QUICK_LEARNERS = {"boosted": BoostedTrees(stages=3), "logistic": Logistic(), "naive_bayes": GaussianNaiveBayes()}
 
@@ -169,20 +174,67 @@ def test_feature_sets_are_compared_on_the_same_rows(source, screenings):
     np.testing.assert_allclose(report["accuracy"], 1 - report["misclassified"] / report["test_rows"])
 
 
-def test_forests_read_off_a_larger_one_score_as_those_trees_would(split, training):
-    held_out = split.where(~is_training_row())
+def test_every_candidate_forest_is_fitted_on_every_fold(source, tmp_path, monkeypatch):
+    fitted, fit = [], Forest.fit
+    monkeypatch.setattr(Forest, "fit", lambda forest, *given: fitted.append(forest) or fit(forest, *given))
+    tuning.search_grid(source, DIABETES, 42, str(tmp_path), {"forest": {"leaf": Forest(2, 0), "deep": Forest(5, 4)}})
+    assert Counter(fitted) == {Forest(2, 0): 5, Forest(5, 4): 6}
+
+
+def test_the_only_bound_on_trees_is_the_number_of_labelled_rows(spark):
+    examples = spark.range(120_000).selectExpr("id", "int(id = 0) AS label", "array(double(id < 2), id % 2D) AS values")
+    training = TrainingSet.of(examples.where("id % 2 = 0 OR id = 1"), FeatureSet("id", "label", ["a", "b"], {}))
+    assert Forest().depth == MAX_DEPTH and Tree().fit(training, 1).getMinWeightFractionPerNode() == 0
+    assert training.sample(None, 1).count() == training.sample(60_001, 1).count() == 60_001
+    assert training.sample(6000, 1).count() == pytest.approx(6000, rel=0.05)
+
+
+def test_the_layout_that_seeds_a_fit_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    def layout(cores: int) -> int:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        examples = lay_out(spark.range(0, 100_000, 1, cores)).withColumn("place", F.monotonically_increasing_id())
+        return examples.select(F.bit_xor(F.xxhash64("id", "place"))).first()[0]
+
+    assert layout(2) == layout(16)
+
+
+def test_an_unconverged_margin_is_reported(training):
+    with pytest.warns(RuntimeWarning, match="not converged in 1 passes"):
+        SupportVectors("linear", max_passes=1).fit(training, 1)
+
+
+def test_without_labelled_rows_nobody_has_neighbours(source, screenings):
+    votes = classify_by_neighbours(DIABETES.labelled(source).limit(0), DIABETES.unlabelled(source), DIABETES).collect()
+    assert sorted(map(tuple, votes)) == [(number, [], 0, 0) for number in screenings.new.index]
+
+
+def test_any_table_is_modelled_with_its_own_values_less_the_first(spark):
+    towns = ["b", "a", "B"]
+    rows = [(f"r{n}", int(n % 3 == 0), towns[n % 3], float(n % 7)) for n in range(200)]
+    rows += [("x", 1, None, 1.0), ("y", 1, "A", float("nan")), ("z", None, "A", 1.0)]
+    table = small_table(spark, rows, "code string, ill int, town string, dose double")
+    learners = {"tree": Tree(), "logistic": Logistic()}
+    result = train_classifiers(table, "code", "ill", ["town", "dose"], 1, learners)
+    assert set(rows_of(result.scores, "indicators label p_tree")) == {("", 0, 0), ("town_a", 0, 0), ("town_b", 1, 1)}
+    assert result.incomplete_rows == 3 and rows_of(result.scores, "split")["test",] == 60
+    assert_rows(result.report, "model fp fn accuracy f1 roc_area", *((name, 0, 0, 1, 1, 1) for name in learners))
 
-    def measured(*members) -> float:
-        scored = RiskModel("trees", DIABETES, training.scaling, members).score(held_out)
-        return scored.agg(accuracy("probability")).first()[0]
 
-    trees = Forest(5, 12).fit(training, 7).trees
-    fewer = nested_forest_accuracies({"three": Forest(3, 12), "five": Forest(5, 12)}, 7, training, held_out)
-    assert fewer == pytest.approx({"three": measured(*trees[:3]), "five": measured(*trees)})
-    # A lone tree considers every feature at every node, so it can be grown to each depth for comparison.
-    lone = {depth: Forest(1, depth) for depth in (1, 3, 7)}
-    shallower = nested_forest_accuracies(lone, 7, training, held_out)
-    assert shallower == pytest.approx({depth: measured(forest.fit(training, 7)) for depth, forest in lone.items()})
+def test_five_classifiers_of_tb_treatment_beat_hiv_status_alone(run, screenings):
+    scores = run(queries.table_classifier_training, "person_id")
+    statement = """
+        SELECT person_id, coalesce(len(tb_treatments) > 0, false)::INT AS label, 2025 - year(birthdate) AS age, sex,
+               education, EXISTS (FROM art_records a WHERE a.site_id = p.site_id AND a.person_id = p.person_id) AS hiv
+        FROM persons p WHERE birthdate IS NOT NULL AND sex IS NOT NULL AND education IS NOT NULL
+    """
+    people = run_sql(screenings.folder, statement).to_pandas().set_index("person_id").sort_index()
+    labels, trained = people.pop("label"), scores["split"] == "train"
+    assert scores["label"].to_dict() == labels.to_dict()
+    features = pd.get_dummies(people, drop_first=True).astype(float)
+    expected = NewtonLogistic(features[trained], labels[trained]).probability(features)
+    np.testing.assert_allclose(scores["p_logistic"], expected, atol=1e-3)
+    baseline = roc_area(labels[trained], features["hiv"][trained])
+    assert all(roc_area(labels[trained], scores[name][trained]) >= baseline - 0.03 for name in scores.filter(like="p_"))
 
 
 def test_each_family_s_best_is_refitted_and_saved(spark, source, screenings, tmp_path):
