@@ -18,11 +18,12 @@ from carelake.operators.dedupe import keep_first
 from carelake.operators.joins import lookup
 from carelake.operators.reshape import stack
 from carelake.runtime import materialize
+from carelake.sources.filesystem import Folder
 from carelake.sources.tables import ClinicTables, write_tables
 
 log = logging.getLogger(__name__)
 
-LINKED, UNMATCHED = "linked_viral_loads", "unmatched_samples"
+LINKED, UNMATCHED, RETRIES = "linked_viral_loads", "unmatched_samples", "retries"
 
 # A sample asks who holds its key in a tier: at its own facility, or else anywhere.
 _QUESTION = ("tier", "match_key", "anywhere", "asked_site")
@@ -67,7 +68,7 @@ def match_samples(samples: DataFrame, tiers: Sequence[Tier]) -> DataFrame:
 
 def link_extract(extract: DataFrame, clinic: ClinicTables, current_year: int) -> DataFrame:
     """Every distinct sample with its `sample_date`, and its `tier`, `site_id` and `person_id` if it was linked."""
-    samples = distinct_samples(extract)
+    samples = materialize(distinct_samples(extract))
     tiers = standard_tiers(clinic, current_year)
     matches = match_samples(samples, tiers).select("line_no", "tier", "site_id", "person_id")
     return samples.join(matches, "line_no", "left").withColumn("sample_date", repair_date("date_sampled", current_year))
@@ -104,7 +105,12 @@ class LinkageResult:
 
 
 def run_linkage(extract: DataFrame, clinic: ClinicTables, current_year: int, output: str) -> LinkageResult:
-    """Link the extract, and write the `LINKED` events (partitioned by tier) and `UNMATCHED` samples to `output`."""
+    """Link the extract, and write the `LINKED` events (partitioned by tier) and `UNMATCHED` samples to `output`.
+
+    A folder to which retries have been added is refused, because their links would no longer fit the new run's.
+    """
+    if Folder(extract.sparkSession, output).contains(RETRIES):
+        raise FileExistsError(f"{output} holds retries of an earlier run")
     links = materialize(link_extract(extract, clinic, current_year))
     tables = {LINKED: viral_load_events(links), UNMATCHED: as_extract(links.where(F.col("tier").isNull()))}
     write_tables(tables, output, partition_by={LINKED: ["tier"]})

@@ -6,9 +6,10 @@ import pytest
 
 from carelake.linkage.cascade import LINKED, UNMATCHED, match_samples, run_linkage
 from carelake.linkage.extract import clean_extract
+from carelake.linkage.retries import RetryReport, StoredLinkage
 from carelake.linkage.tiers import art_number_tier
 from carelake.sources.tables import read_table
-from tests.support import assert_rows
+from tests.support import assert_rows, files_below
 
 ANN = {"first_name": "ann-marie ", "third_surname": "ONEIL", "sex": "Female", "dob": "3/4/85"}
 
@@ -71,3 +72,19 @@ def test_reused_sample_ids_are_told_apart_in_file_order(extract, many_partitions
     lines = [("x", "b"), ("x", "b"), ("x", None), ("x", "a"), ("y", "a"), (None, "a"), (None, "b"), (None, "b")]
     cleaned = clean_extract(extract(*({"sample_id": sample, "client_patient_id": who} for sample, who in lines)), 2025)
     assert_rows(cleaned, "line_no sample_id", (1, "x_1"), (3, "x_2"), (4, "x_3"), (5, "y"), (6, None), (7, None))
+
+
+def test_a_retry_adds_links_keeps_earlier_ones_and_loses_no_sample(spark, extract, clinic, tmp_path):
+    samples = extract({"client_patient_id": "N1", "client_sample_id": "R1"}, {"client_patient_id": "N2"}, {})
+    early = [_enrolment("N1", "early", "B")]
+    run_linkage(samples, clinic(art_records=early), 2025, str(tmp_path))
+    # The late site could link the first sample by a more certain tier.
+    everyone = clinic(art_records=[*early, _enrolment("N2", "late")], investigations=[_request("R1", "other", "i")])
+    stored = StoredLinkage(spark, str(tmp_path))
+    assert stored.retry(everyone, 2025) == RetryReport(unmatched_before=2, unmatched_after=1)
+    before = files_below(tmp_path)
+    assert stored.retry(everyone, 2025) == RetryReport(1, 1) and files_below(tmp_path) == before
+    expected = [(1, 1, 2, "early"), (2, 2, 2, "late"), (3, None, None, None)]
+    assert_rows(stored.samples(2025), "line_no link_run tier person_id", *expected)
+    with pytest.raises(FileExistsError):
+        run_linkage(samples, everyone, 2025, str(tmp_path))
