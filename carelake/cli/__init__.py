@@ -1 +1 @@
-"""The command line: `python -m carelake <command>`. Each command is a function whose parameters are its options."""
+"""The command line: `carelake <command>`. Each command is a function whose parameters are its options."""

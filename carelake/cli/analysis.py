@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from carelake.defaults import SEED
 from carelake.ml.ensembles import train_voting_ensemble
 from carelake.ml.explanations import by_feature, explain_shapley
+from carelake.ml.follow_up import plan_follow_up
 from carelake.ml.model import RiskModel
 from carelake.ml.risk_factors import bands_from_table
 from carelake.ml.scoring import score_table, summarize_risk
 from carelake.ml.screenings import CLINICAL_BANDS, DIABETES
+from carelake.ml.table_classifiers import train_classifiers
 from carelake.ml.tuning import search_grid
 from carelake.sources.csv_files import export_csv
-from carelake.sources.tables import write_table
+from carelake.sources.tables import read_source, write_table
 from carelake.sources.text_files import read_whole_texts
 from carelake.text.lemmas import corpus_lexicon, run_lemmatization
 from carelake.text.pages import paragraph_texts
@@ -25,25 +27,46 @@ from carelake.text.tokens import STOP_WORDS
 
 def train_ensemble(spark: SparkSession, screenings: str, models: str, seed: int = SEED) -> None:
     """Train three diabetes models and their soft vote, and save the best as best_model in a new folder."""
-    result = train_voting_ensemble(spark.read.parquet(screenings), DIABETES, seed, models)
+    result = train_voting_ensemble(read_source(spark, screenings), DIABETES, seed, models)
     result.comparison.show()
     print(f"Dropped {result.incomplete_rows} incomplete rows. Best models: {result.winners}")
 
 
 def tune_models(spark: SparkSession, screenings: str, models: str, seed: int = SEED) -> None:
     """Search tree, forest and support-vector settings, and save each family's best in a new folder."""
-    export_csv(search_grid(spark.read.parquet(screenings), DIABETES, seed, models), models, "candidates").show(100)
+    export_csv(search_grid(read_source(spark, screenings), DIABETES, seed, models), models, "candidates").show(100)
+
+
+def train_on_table(
+    spark: SparkSession,
+    table: str,
+    id_column: str,
+    label: str,
+    predictors: Sequence[str],
+    output: str,
+    seed: int = SEED,
+) -> None:
+    """Train and compare five classifiers of any table's 0/1 label, and store every row's probabilities."""
+    result = train_classifiers(read_source(spark, table), id_column, label, predictors, seed)
+    write_table(result.scores, output, "scores")
+    export_csv(result.report, output, "model_comparison").show()
+    print(f"Dropped {result.incomplete_rows} incomplete rows")
+
+
+def follow_up(spark: SparkSession, screenings: str, model: str, output: str) -> None:
+    """Write each new screening's follow-up action under any saved model, and the workload per action."""
+    export_csv(plan_follow_up(read_source(spark, screenings), model, output), output, "workload").show(truncate=False)
 
 
 def score(spark: SparkSession, screenings: str, model: str, records: str, seed: int = SEED) -> None:
     """Score screenings with a saved model, and append the predictions to a folder of JSON records."""
-    score_table(spark.read.parquet(screenings), model, records, seed, CLINICAL_BANDS)
+    score_table(read_source(spark, screenings), model, records, seed, CLINICAL_BANDS)
 
 
 def explain(spark: SparkSession, screenings: str, model: str, output: str, seed: int = SEED) -> None:
     """Write the Shapley values of every usable screening under any saved model."""
     saved = RiskModel.load(spark, model)
-    explained = explain_shapley(saved, saved.features.usable(spark.read.parquet(screenings)), seed)
+    explained = explain_shapley(saved, saved.features.usable(read_source(spark, screenings)), seed)
     per_feature = explained.select("id", F.inline(by_feature(saved.features.names)), "base_value", "probability")
     write_table(per_feature.withColumnRenamed("id", saved.features.id_column), output, "shapley_contributions")
 
@@ -57,7 +80,7 @@ def summarize_risks(
     """
     saved = RiskModel.load(spark, model)
     bands = bands_from_table(spark.read.parquet(rules)) if rules else CLINICAL_BANDS
-    summarize_risk(saved, saved.features.usable(spark.read.parquet(screenings)), bands, summaries, seed)
+    summarize_risk(saved, saved.features.usable(read_source(spark, screenings)), bands, summaries, seed)
 
 
 def stem_pages(
@@ -90,4 +113,16 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
         result.show(truncate=40)
 
 
-COMMANDS = (train_ensemble, tune_models, score, explain, summarize_risks, stem_pages, stem_files, lemmatize, query)
+COMMANDS = (
+    train_ensemble,
+    tune_models,
+    train_on_table,
+    follow_up,
+    score,
+    explain,
+    summarize_risks,
+    stem_pages,
+    stem_files,
+    lemmatize,
+    query,
+)

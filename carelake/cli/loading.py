@@ -1,23 +1,26 @@
-"""Commands that check, load, stream and deliver marts."""
+"""Commands that check, load, stream and deliver marts. A source is a Parquet path, or a catalog table or view."""
 
 import json
+from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
 from typing import Literal
 
 from pyspark.sql import SparkSession
 
+from carelake.defaults import GO_LIVE, PILOT_FACILITY, PILOT_START
 from carelake.marts import laboratory, programmes
 from carelake.marts.change_messages import publish_changes
 from carelake.marts.delivery import deliver_mart
 from carelake.marts.laboratory import VIRAL_LOAD_TEST_CODE
 from carelake.marts.loading import BEGINNING, Mart, load_mart
 from carelake.marts.quarantine import quarantine_orders
+from carelake.marts.refresh import refresh_marts, warehouse_marts
 from carelake.marts.testing_visits import load_visit_snapshot
 from carelake.monitoring.orders import OrderScope
 from carelake.sources import schemas
 from carelake.sources.jdbc import Database
-from carelake.sources.tables import ClinicTables
+from carelake.sources.tables import ClinicTables, read_source
 from carelake.streaming.daily_counts import stream_daily_counts
 from carelake.streaming.feed import Feed
 from carelake.streaming.marts import stream_mart, stream_programme_marts
@@ -36,13 +39,13 @@ _PROGRAMME_MARTS = {
 
 
 def _load(spark: SparkSession, mart: Mart, source: str, target: str) -> None:
-    report = load_mart(mart, spark.read.parquet(source), target)
+    report = load_mart(mart, read_source(spark, source), target)
     print(f"{report}; the mart has {mart.table(spark, target).count()} rows")
 
 
 def validate_orders(spark: SparkSession, source: str, output: str) -> None:
     """Split laboratory orders into accepted and rejected rows."""
-    print(quarantine_orders(spark.read.parquet(source), output))
+    print(quarantine_orders(read_source(spark, source), output))
 
 
 def load_lab_statistics(
@@ -71,6 +74,25 @@ def load_programme(
     _load(spark, _PROGRAMME_MARTS[programme](start), source, target)
 
 
+def refresh_warehouse_marts(
+    spark: SparkSession,
+    sources: Sequence[str],
+    target: str,
+    go_live: datetime = GO_LIVE,
+    facility: str = PILOT_FACILITY,
+    facility_start: datetime = PILOT_START,
+) -> None:
+    """Bring several marts up to date from the catalog, each given as mart=table, like sti_mart=warehouse.sti.
+
+    A mart that fails doesn't stop the others, but makes the command fail in the end.
+    """
+    named = dict(source.split("=", 1) for source in sources)
+    report = refresh_marts(spark, warehouse_marts(go_live, facility, facility_start), named, target)
+    report.show(truncate=60)
+    if failed := [row["mart"] for row in report.collect() if row["error"]]:
+        raise SystemExit(f"Not loaded: {', '.join(failed)}")
+
+
 def load_testing_visits(spark: SparkSession, clinic: str, target: str) -> None:
     """Load a snapshot of the HIV testing register from a folder of clinic tables."""
     print(load_visit_snapshot(ClinicTables.in_folder(spark, clinic), target))
@@ -78,7 +100,7 @@ def load_testing_visits(spark: SparkSession, clinic: str, target: str) -> None:
 
 def publish_testing_changes(spark: SparkSession, source: str, landing: str, seq: int) -> None:
     """Append testing-register rows to a change feed, as the commit numbered SEQ."""
-    publish_changes(spark.read.parquet(source), "hts", "hts_id", landing, seq)
+    publish_changes(read_source(spark, source), "hts", "hts_id", landing, seq)
 
 
 def deliver_programme(
@@ -96,7 +118,7 @@ def deliver_programme(
     """
     properties = json.loads(Path(properties_file).read_text()) if properties_file else {}
     database = Database(spark, url, properties)
-    delivered = deliver_mart(_PROGRAMME_MARTS[programme](), spark.read.parquet(source), database, table, after=after)
+    delivered = deliver_mart(_PROGRAMME_MARTS[programme](), read_source(spark, source), database, table, after=after)
     print(f"Delivered {delivered} rows")
 
 
@@ -154,6 +176,7 @@ COMMANDS = (
     load_facility_orders,
     load_order_history,
     load_programme,
+    refresh_warehouse_marts,
     load_testing_visits,
     publish_testing_changes,
     deliver_programme,

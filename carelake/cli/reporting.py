@@ -1,13 +1,18 @@
-"""Commands for monitoring, linkage and surveillance. Lists whose path ends in .csv are read as header CSV."""
+"""Commands for monitoring, linkage and surveillance.
+
+A table is a Parquet path or a catalog name, and a list may also be header CSV at a path that ends in .csv.
+"""
 
 from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.linkage.cascade import run_linkage
 from carelake.linkage.extract import store_clean_extract
+from carelake.linkage.retries import StoredLinkage
 from carelake.monitoring import orders as order_reports
 from carelake.monitoring.orders import OrderScope
 from carelake.monitoring.reconciliation import clinic_requests, run_reconciliation
@@ -16,25 +21,32 @@ from carelake.plans.sql_chain import run_sql_chain
 from carelake.plans.surveillance_run import SurveillanceInputs, SurveillanceRun
 from carelake.sources import schemas
 from carelake.sources.csv_files import export_csv, read_csv
-from carelake.sources.tables import ClinicTables, read_table, write_table
+from carelake.sources.tables import ClinicTables, read_source, read_table, write_table
 from carelake.sources.text_files import list_files
 from carelake.surveillance.tuberculosis import run_screening_study
 
+# Only CSV whose rows are all single lines can be split between tasks.
+CsvRows = Literal["multi-line", "single-line"]
+
 
-def _read_list(spark: SparkSession, path: str, schema: str, line_numbers: bool = False) -> DataFrame:
-    return read_csv(spark, path, schema, line_numbers) if path.endswith(".csv") else spark.read.parquet(path)
+def _read_list(
+    spark: SparkSession, path: str, schema: str, line_numbers: bool = False, csv_rows: CsvRows = "multi-line"
+) -> DataFrame:
+    if path.endswith(".csv"):
+        return read_csv(spark, path, schema, line_numbers, line_breaks=csv_rows == "multi-line")
+    return read_source(spark, path)
 
 
 def _read_registry(spark: SparkSession, path: str) -> DataFrame:
     return _read_list(spark, path, schemas.FACILITY_REGISTRY, line_numbers=True)
 
 
-def _read_extract(spark: SparkSession, path: str) -> DataFrame:
-    return _read_list(spark, path, schemas.LAB_EXTRACT, line_numbers=True)
+def _read_extract(spark: SparkSession, path: str, csv_rows: CsvRows) -> DataFrame:
+    return _read_list(spark, path, schemas.LAB_EXTRACT, line_numbers=True, csv_rows=csv_rows)
 
 
 def _watched(spark: SparkSession, orders: str, roster: str) -> tuple[DataFrame, DataFrame]:
-    return spark.read.parquet(orders), order_reports.facility_roster(_read_registry(spark, roster))
+    return read_source(spark, orders), order_reports.facility_roster(_read_registry(spark, roster))
 
 
 def facility_activity(
@@ -95,11 +107,12 @@ def daily_check(
     order_reports.run_daily_check(*_watched(spark, orders, roster), OrderScope(lab, test_type), day, output)
 
 
-def reconcile(spark: SparkSession, requests: str, orders: str, output: str) -> None:
+def reconcile(spark: SparkSession, requests: str, orders: str, output: str, csv_rows: CsvRows = "multi-line") -> None:
     """Mark clinic requests (a list, or the investigations table) as found or not found among the orders."""
-    listed = _read_list(spark, requests, schemas.CLINIC_REQUEST_LIST)
+    listed = _read_list(spark, requests, schemas.CLINIC_REQUEST_LIST, csv_rows=csv_rows)
     flat = clinic_requests(listed) if "request" in listed.columns else listed
-    _, counts = run_reconciliation(flat, _read_list(spark, orders, schemas.WAREHOUSE_ORDER_LIST), output)
+    ordered = _read_list(spark, orders, schemas.WAREHOUSE_ORDER_LIST, csv_rows=csv_rows)
+    _, counts = run_reconciliation(flat, ordered, output)
     print(counts)
 
 
@@ -113,20 +126,27 @@ def list_dumps(spark: SparkSession, folder: str, output: str) -> None:
     export_csv(dump_inventory(list_files(spark, folder)), output, "site_dumps")
 
 
-def clean_extract(spark: SparkSession, extract: str, as_of: date, output: str) -> None:
+def clean_extract(
+    spark: SparkSession, extract: str, as_of: date, output: str, csv_rows: CsvRows = "multi-line"
+) -> None:
     """Clean the laboratory's extract and store it as Parquet."""
-    store_clean_extract(_read_extract(spark, extract), as_of.year, output)
-
+    store_clean_extract(_read_extract(spark, extract, csv_rows), as_of.year, output)
 
-def link_results(spark: SparkSession, extract: str, clinic: str, as_of: date, output: str) -> None:
-    """Link the laboratory's extract, or an earlier run's unmatched samples, to the patients in the clinic tables.
 
-    A run replaces the results in its output folder, so give a retry of unmatched samples a folder of its own.
-    """
-    result = run_linkage(_read_extract(spark, extract), ClinicTables.in_folder(spark, clinic), as_of.year, output)
+def link_results(
+    spark: SparkSession, extract: str, clinic: str, as_of: date, output: str, csv_rows: CsvRows = "multi-line"
+) -> None:
+    """Link the laboratory's extract to the patients in the clinic tables."""
+    samples = _read_extract(spark, extract, csv_rows)
+    result = run_linkage(samples, ClinicTables.in_folder(spark, clinic), as_of.year, output)
     print(f"Samples left after each tier: {result.left_after_tier}")
 
 
+def retry_unmatched(spark: SparkSession, linkage: str, clinic: str, as_of: date) -> None:
+    """Link the samples that are still unmatched in an earlier run's folder, and add the new links to it."""
+    print(StoredLinkage(spark, linkage).retry(ClinicTables.in_folder(spark, clinic), as_of.year))
+
+
 def extract_surveillance(
     spark: SparkSession, data: str, as_of: datetime, output: str, sites_per_wave: int | None = None
 ) -> None:
@@ -169,6 +189,7 @@ COMMANDS = (
     list_dumps,
     clean_extract,
     link_results,
+    retry_unmatched,
     extract_surveillance,
     extract_tb_study,
     run_sql,

@@ -1,4 +1,4 @@
-"""Passing columns of equally long number arrays between Arrow and NumPy, without a Python object per row."""
+"""Passing columns of equally long number arrays between Arrow and NumPy, without an object per row."""
 
 import numpy as np
 import pyarrow as pa

@@ -21,7 +21,7 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Runs that write many tables, or fit many models, generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column expression dominates the time to build wide plans.
+    # Recording a call site for every column expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -76,3 +76,11 @@ def test_whole_text_files_are_stemmed(spark, call, tmp_path):
 def test_a_ready_made_query_runs_by_name(spark, call, tmp_path):
     call("query", name="marts.pending_load_stats", data=data_folder("sf0.001"), output=tmp_path)
     assert read_table(spark, str(tmp_path), "pending_load_stats").count() == 1
+
+
+def test_marts_load_from_a_catalog_view_and_a_failed_refresh_fails_the_command(spark, call, tmp_path, capsys):
+    spark.read.parquet(_source("programme_reports")).createOrReplaceTempView("report_feed")
+    call("load-programme", programme="sti", source="report_feed", target=tmp_path / "sti_mart")
+    with pytest.raises(SystemExit, match="Not loaded: malaria_mart$"):
+        call("refresh-warehouse-marts", sources=["sti_mart=report_feed", "malaria_mart=absent"], target=tmp_path)
+    assert "the mart has 0 rows" not in capsys.readouterr().out and spark.catalog.dropTempView("report_feed")
