@@ -1,7 +1,9 @@
 """DataFrame steps that the corpus operators share."""
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +103,24 @@ def sum_over_partitions(
     return result
 
 
+def most_frequent(counts: DataFrame, size: int, group: str | None = None) -> pa.Table:
+    """The rows with the greatest `count`: at most `size` of them, in all or for each of a few values of `group`.
+
+    A histogram of the counts, in steps of 4%, tells where to cut, so no task ranks the candidates of all others. Rows
+    in the same step are taken or left together.
+    """
+    part = F.col(group) if group else F.lit(0)
+    step = F.floor(16 * F.log2("count"))
+    taken, lowest = Counter(), {}
+    histogram = counts.groupBy(part.alias("part"), step.alias("step")).agg(F.count("*")).collect()
+    for value, number, rows in sorted(histogram, reverse=True):
+        taken[value] += rows
+        if taken[value] <= size:
+            lowest[value] = number
+    cuts = F.create_map(*map(F.lit, chain(*lowest.items())))
+    return counts.where(step >= F.try_element_at(cuts, part) if lowest else F.lit(False)).toArrow()
+
+
 def uniform_draw(*values: Column, seed: int) -> Column:
     """A number strictly between 0 and 1 that depends only on the values, so retries and file layout change nothing."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 12) + 0.5) / 2**52

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.frames import text_of, uniform_draw, with_text_results
+from carelake.llm.frames import most_frequent, stored, text_of, uniform_draw, with_text_results
 from carelake.llm.word_crf import WordCrf, has_letters, letter_words
 from carelake.llm.words import BLOCK_BYTES, COUNTING_BLOCK_BYTES, offsets_of, places_in_runs, sum_runs, text_blocks
 from carelake.operators.dedupe import keep_first_few
@@ -74,8 +74,8 @@ def _lexicons(labelled: DataFrame, languages: int, size: int) -> list[pa.Array]:
     """Each language's most frequent words of up to 64 bytes, counted over all its documents."""
     counted = labelled.mapInArrow(_count_words, "word string, count long, label int")
     short = counted.where(F.octet_length("word").between(1, 64))
-    totals = short.groupBy("label", "word").agg(F.sum("count").alias("n"))
-    top = keep_first_few(totals, ["label"], [F.desc("n"), "word"], size).toArrow()
+    totals = short.groupBy("label", "word").agg(F.sum("count").alias("count"))
+    top = most_frequent(stored(totals, "word-counts"), size, "label")
     return [top["word"].filter(pc.equal(top["label"], label)).combine_chunks() for label in range(languages)]
 
 
