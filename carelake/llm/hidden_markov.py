@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.chains import Lattice
-from carelake.llm.frames import stored, sum_over_partitions, text_of, with_text_results
+from carelake.llm.frames import most_frequent, stored, sum_over_partitions, text_of, with_text_results
 from carelake.llm.words import (
     BLOCK_BYTES,
     COUNTING_BLOCK_BYTES,
@@ -217,9 +217,9 @@ def fit_hidden_markov(
 ) -> HiddenMarkovModel:
     """Train on all whole texts of `docs`; every Baum-Welch iteration covers every token. No texts give a flat model.
 
-    The `own_symbols` most frequent tokens are symbols if seen `min_symbol_count` times. The counts of the
-    `shipped_tokens` most frequent ones go to every task, at most 60 bytes each. That changes no score, and keeps
-    frequent tokens out of the join with the vocabulary.
+    The `own_symbols` most frequent tokens are symbols if seen `min_symbol_count` times. They are among the up to
+    `shipped_tokens` whose counts go to every task, at 60 bytes each at most. That keeps frequent tokens out of the join
+    with the vocabulary, which gives all others their exact counts.
     """
     if not own_symbols <= min(shipped_tokens, 2**16 - _CLASSES):
         raise ValueError(f"own_symbols may exceed neither shipped_tokens nor {2**16 - _CLASSES}")
@@ -228,7 +228,7 @@ def fit_hidden_markov(
     vocabulary = stored(counted.agg(F.sum("count").alias("count")), "vocabulary")
 
     short = vocabulary.where(F.octet_length("token") <= _MAX_SHIPPED_TOKEN_BYTES)
-    top = short.orderBy(F.desc("count"), "token").limit(shipped_tokens).toArrow()
+    top = most_frequent(short, shipped_tokens).sort_by([("count", "descending"), ("token", "ascending")])
     counts = top["count"].to_numpy()
     frequent = int(np.count_nonzero(counts >= min_symbol_count))
     common = CommonTokens(top["token"].combine_chunks(), counts, min(own_symbols, frequent))
