@@ -21,8 +21,8 @@ from carelake.llm.linking import (
     TILE,
     candidate_pairs,
     classify_rows,
-    deal_tiles,
     distinct_items,
+    find_links,
     pairs_passing,
     summarize_links,
 )
@@ -134,6 +134,11 @@ def _verify(threshold: float, tile: pa.Table) -> pa.Table:
     return summarize_links(tile, pairs_passing(candidate_pairs(tile), close, vectors[0].nbytes))
 
 
+def _link(threshold: float, tiles: DataFrame) -> DataFrame:
+    sized = tiles.withColumn("length", F.size("key"))
+    return per_group(sized, [*TILE, "length"], partial(_verify, threshold), LINK_SCHEMA)
+
+
 def link_near_vectors(
     rows: DataFrame,
     threshold: float = 0.95,
@@ -167,6 +172,8 @@ def link_near_vectors(
 
     hashed = stored(items.select("node", buckets_of("key").alias("buckets")), "buckets")
     buckets = hashed.select("node", F.explode("buckets").alias("bucket"))
-    tiles = deal_tiles(buckets, items.drop("first_id"), F.lit(1 / block_vectors)).withColumn("length", F.size("key"))
-    links = per_group(tiles, [*TILE, "length"], partial(_verify, threshold), LINK_SCHEMA)
+    # Angles obey the triangle inequality. The margin keeps rounding from admitting a vector beyond half the angle.
+    halfway = math.cos(math.acos(threshold) / 2) + 1e-9
+    link, link_closely = partial(_link, threshold), partial(_link, halfway)
+    links = find_links(buckets, items.drop("first_id"), F.lit(1 / block_vectors), link, link_closely)
     return classify_rows(keyed, items, links).drop("key").withColumnRenamed("id", id_column)

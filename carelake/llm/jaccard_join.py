@@ -23,8 +23,8 @@ from carelake.llm.linking import (
     TILE,
     candidate_pairs,
     classify_rows,
-    deal_tiles,
     distinct_items,
+    find_links,
     pairs_passing,
     summarize_links,
 )
@@ -187,11 +187,14 @@ class JaccardJoin:
         `n_links` counts the other rows linked to it directly, copies and repeats included. `component_id` is the
         smallest id that links reach, and `kept` marks the document with that id.
         """
-        return self._classify(docs).drop("key").withColumnRenamed("id", self.id_column)
+        # One minus the similarity is a metric. The margin keeps rounding from admitting a text beyond half the way.
+        halfway = min((1 + self.threshold) / 2 + 1e-9, 1.0)
+        return self._classify(docs, halfway).drop("key").withColumnRenamed("id", self.id_column)
 
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """The documents, unchanged, that have no link or the smallest id of their class; of repeats, one."""
-        linked = self._classify(docs).where(F.col("n_links") > 0)
+        # Whatever is linked to one leader is in one class. No counts are wanted here, so all of it can be a core.
+        linked = self._classify(docs, self.threshold).where(F.col("n_links") > 0)
         verdicts = linked.select(F.struct("id", "key").alias("identity"), "kept").distinct()
         identity = F.struct(F.col(self.id_column).alias("id"), _text_key(self.text_column).alias("key"))
         keyed = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
@@ -199,7 +202,8 @@ class JaccardJoin:
         heads = keep_first(judged.where("kept"), ["identity"], [F.xxhash64(F.to_json("row"))])
         return judged.where(F.isnull("kept")).select("row.*").union(heads.select("row.*"))
 
-    def _classify(self, docs: DataFrame) -> DataFrame:
+    def _classify(self, docs: DataFrame, core_threshold: float) -> DataFrame:
+        """`classify_rows`, with texts that reach `core_threshold` with one leader taken as linked to each other."""
         values, band_bytes = self.bands * self.band_values, self.band_values * _VALUE.itemsize
         texts = docs.select(
             F.col(self.id_column).alias("id"),
@@ -213,13 +217,16 @@ class JaccardJoin:
         bands = items.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(self.bands - 1))).alias("band"))
         bucket = F.xxhash64("band", F.substring("signature", F.col("band") * band_bytes + 1, band_bytes))
         load = F.greatest(F.lit(1 / self.block_texts), F.col("size") / self.block_shingles)
-        tiles = deal_tiles(bands.select("node", bucket.alias("bucket")), items.drop("first_id"), load)
+        link, link_closely = (partial(self._link, texts, least) for least in (self.threshold, core_threshold))
+        buckets = bands.select("node", bucket.alias("bucket"))
+        return classify_rows(rows, items, find_links(buckets, items.drop("first_id"), load, link, link_closely))
 
-        prune = partial(_prune, pruning_schedule(self.threshold, self.tolerance, values, self.values_per_round))
-        survivors = stored(per_group(tiles, TILE, prune, _SURVIVOR_SCHEMA), "survivors")
+    def _link(self, texts: DataFrame, threshold: float, tiles: DataFrame) -> DataFrame:
+        """Prune the tiles' pairs by their signatures, then fetch the survivors' texts and verify them."""
+        schedule = pruning_schedule(threshold, self.tolerance, self.bands * self.band_values, self.values_per_round)
+        survivors = stored(per_group(tiles, TILE, partial(_prune, schedule), _SURVIVOR_SCHEMA), "survivors")
 
         wanted = lookup(texts, broadcast_if_small(survivors.select("key").distinct()), ["key"], "left_semi")
         wanted = wanted.groupBy("key").agg(F.first(text_of("text")).alias("text"))
-        verify = partial(_verify, self.shingle_words, self.threshold)
         filled = lookup(survivors, wanted, ["key"], "inner")
-        return classify_rows(rows, items, per_group(filled, TILE, verify, LINK_SCHEMA))
+        return per_group(filled, TILE, partial(_verify, self.shingle_words, threshold), LINK_SCHEMA)

@@ -5,10 +5,14 @@
    share many buckets but few leaders, so an item travels to a few circles instead of to all of its buckets.
 3. Two items of a circle are a candidate pair. The pair belongs to the circle of their smallest common leader, and so is
    examined exactly once.
-4. A large circle is dealt into blocks. Each *tile*, which is two blocks or one, is a group of bounded size.
-5. A tile reports, per item, its number of links and the smallest item that these connect it with.
-
-Counting every item's links takes a comparison for each pair within a circle. That work is spread over all tiles.
+4. The items of large circles are first compared with one leader each. Those within half the linking distance of it form
+   its *core*. By the triangle inequality they are all linked with each other, so their links are counted, not examined.
+5. A large circle is then dealt into blocks. Each *tile*, which is two blocks or one, is a group of bounded size. The
+   blocks of the circle's main core form no tiles with each other.
+6. A tile reports, per item, its number of links and the smallest item that these connect it with.
+
+A tight group of near copies thus costs in proportion to its size. Each item outside the core is still compared with
+its whole circle, and that work is spread over all tiles.
 """
 
 from collections.abc import Callable, Sequence
@@ -28,6 +32,7 @@ from carelake.operators.joins import broadcast_if_small, lookup
 TILE = ("leader", "low_block", "high_block")
 LINK_SCHEMA = "node long, n_links long, root long"
 Pairs = tuple[np.ndarray, np.ndarray]
+Linker = Callable[[DataFrame], DataFrame]
 
 _PAIR_SLICE_BYTES = 2**22
 
@@ -39,38 +44,78 @@ def distinct_items(rows: DataFrame, payload: Sequence[str] = ()) -> DataFrame:
     return stored(items.withColumn("node", F.monotonically_increasing_id()), "items")
 
 
-def deal_tiles(buckets: DataFrame, items: DataFrame, load: Column) -> DataFrame:
-    """The rows of `items`, once for each tile that they are in. `buckets` has a row per `node` and `bucket`.
+def find_links(buckets: DataFrame, items: DataFrame, load: Column, link: Linker, link_closely: Linker) -> DataFrame:
+    """The links among `items`, in the form of `LINK_SCHEMA`. `buckets` has a row per `node` and `bucket`.
 
-    `load` is the share of a block that an item takes up. The result adds the `TILE` columns, the item's own `block`,
-    and `earlier`, those of its leaders that are smaller than this one.
+    `load` is the share of a block that an item takes up. `link` verifies the `candidate_pairs` of a table of tiles, and
+    `link_closely` does so for the distance within which an item joins its leader's core.
     """
+    members = stored(items.join(_leaders(buckets), "node").withColumn("load", F.least(load, F.lit(1.0))), "members")
+    totals = _seats(members).groupBy("leader").agg(F.sum("load").alias("total"))
+    large = stored(totals.where(F.col("total") > 1), "large-circles")
+    close = link_closely(_leader_tiles(members, large))
+    cores = stored(close.groupBy("node").agg(F.min("root").alias("core")), "cores")
+
+    inside = cores.join(members.select("node", "copies"), "node")
+    inside = lookup(inside, inside.groupBy("core").agg(F.sum("copies").alias("rows")), ["core"], "inner")
+    counted = inside.select("node", (F.col("rows") - F.col("copies")).alias("n_links"), F.col("core").alias("root"))
+    return link(_pair_tiles(members, large, cores)).union(counted)
+
+
+def _leaders(buckets: DataFrame) -> DataFrame:
+    """The sorted `leaders` of each `node` that shares a bucket."""
     leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     shared = leaders.where(F.col("leader") < F.col("last")).drop("last")
-    followed = lookup(buckets, shared, ["bucket"], "inner").groupBy("node")
-    followed = followed.agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
-    members = stored(items.join(followed, "node"), "circle-members")
+    followed = lookup(buckets, shared, ["bucket"], "inner")
+    return followed.groupBy("node").agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
+
 
+def _seats(members: DataFrame) -> DataFrame:
+    """One row per item and `leader`, with `earlier`, those of its leaders that are smaller than this one."""
     seats = members.select("*", F.posexplode("leaders").alias("place", "leader"))
-    sizes = seats.groupBy("leader").agg(F.ceil(F.sum(F.least(load, F.lit(1.0)))).alias("blocks"))
-    large = broadcast_if_small(sizes.where(F.col("blocks") > 1))
-    blocks = F.coalesce("blocks", F.lit(1))
-    dealt = lookup(seats, large, ["leader"]).select(
-        *items.columns,
-        "leader",
-        F.slice("leaders", 1, F.col("place")).alias("earlier"),
-        F.pmod(F.xxhash64("node"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
-    )
+    return seats.withColumn("earlier", F.slice("leaders", 1, F.col("place"))).drop("leaders", "place")
+
+
+def _leader_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Tiles that pair each item with the leader of its first large circle, which is alone in block -1."""
+    leads = F.col("node") == F.col("leader")
+    seats = lookup(_seats(members), large, ["leader"], "inner")
+    firsts = seats.groupBy("node").agg(F.min("leader").alias("leader"), F.min_by("total", "leader").alias("total"))
+    block = F.pmod(F.xxhash64("node"), F.ceil("total"))
+    followers = firsts.where(~leads).select("node", "leader", block.alias("high_block"))
+    dealt = followers.union(followers.withColumn("node", F.col("leader")).distinct())
+    places = {
+        "low_block": F.lit(-1).cast("long"),
+        "block": F.when(leads, -1).otherwise(F.col("high_block")),
+        "earlier": F.array().cast("array<long>"),
+        "core": F.col("node"),
+    }
+    return lookup(dealt, members.drop("leaders", "load"), ["node"], "inner").withColumns(places)
+
+
+def _pair_tiles(members: DataFrame, large: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each item once for each tile that it is in. An item outside all cores is a core of its own."""
+    loads = _seats(members.join(cores, "node")).groupBy("leader", "core").agg(F.sum("load").alias("load"))
+    mains = loads.where(F.col("load") > 1).groupBy("leader").agg(F.max(F.struct("load", "core")).alias("main"))
+    seats = _seats(members.join(cores, "node", "left").withColumn("core", F.coalesce("core", "node")))
+    seats = lookup(seats, broadcast_if_small(large.join(mains, "leader", "left")), ["leader"])
+
+    # The outer blocks come first and meet all blocks. Those of the main core follow, and meet only the outer ones.
+    is_inner, draw = F.col("core").eqNullSafe(F.col("main.core")), F.xxhash64("node")
+    inner = F.ceil(F.zeroifnull("main.load"))
+    outer = F.ceil(F.coalesce("total", F.lit(1.0)) - F.zeroifnull("main.load"))
+    block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    others = F.when(outer > 0, F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1))
+    dealt = seats.withColumn("block", block).withColumn("other", F.explode(others))
     ends = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    return dealt.withColumns(ends).drop("other")
+    return dealt.withColumns(ends).drop("other", "load", "total", "main")
 
 
 def candidate_pairs(tile: pa.Table) -> Pairs:
-    """The row numbers of the pairs that belong to this tile."""
-    blocks, earlier = tile["block"].to_numpy(), tile["earlier"].combine_chunks()
+    """The row numbers of the pairs that belong to this tile. Two items of one core are no such pair."""
+    blocks, cores, earlier = tile["block"].to_numpy(), tile["core"].to_numpy(), tile["earlier"].combine_chunks()
     order = np.arange(len(tile)) if tile["low_block"][0] == tile["high_block"][0] else blocks
-    belongs = order[:, None] < order
+    belongs = (order[:, None] < order) & (cores[:, None] != cores)
     leaders = earlier.flatten().to_numpy()
     if len(leaders) > 1:
         followers = pc.list_parent_indices(earlier).to_numpy()[np.argsort(leaders)]

@@ -55,6 +55,14 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert_rows(kept, "doc_id text", (3, f"{text} more"), (5, "alone"), (6, None), (6, None))
 
 
+def test_the_first_row_of_each_class_stays_when_classes_span_many_blocks(spark):
+    chance = random.Random(3)
+    originals = [prose(chance, 150), prose(chance, 90)]
+    rows = list(enumerate(edited(chance, original, chance.randint(0, 5)) for original in originals * 70))
+    kept = JaccardJoin(block_texts=8).keep_one_per_class(documents(spark, rows))
+    assert_rows(kept, "doc_id", *{(first,) for _, _, first in expected_classes(rows)})
+
+
 def test_the_posterior_is_the_tail_of_the_likelihood():
     similarity = np.linspace(0, 1, 200_001)
     likelihood = similarity**21 * (1 - similarity) ** 11
