@@ -28,14 +28,14 @@ def is_single_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    A session confined to one machine falls back on a temporary folder. On a cluster the setting is required,
+    A session confined to one process falls back on a temporary folder. On a cluster the setting is required,
     because files on one machine's disk are lost with that machine.
     """
     context = spark.sparkContext
     configured = spark.conf.get(_CHECKPOINT_SETTING, None)
     with _checkpoint_lock:
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+            if not configured and not is_single_process(spark):
                 raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="carelake-"))
         return configured or context.getCheckpointDir()

@@ -16,9 +16,10 @@ def test_scratch_folders_are_new_and_in_the_shared_folder(spark):
     assert one != other and one.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(_session_of("yarn"))
+        shared_folder(_session_of(master))
 
 
 def test_only_plain_local_mode_is_one_process():
