@@ -41,6 +41,11 @@ def expand(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> Data
     return matched.unionByName(childless, allowMissingColumns=True)
 
 
+def measured_bytes(table: DataFrame) -> int:
+    """The size of a table's rows as JSON, which is a little more than their values take."""
+    return table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute a derived table once, measure it, and mark it for broadcast only if it is within the limit.
 
@@ -48,5 +53,4 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     learns better. Measuring first saves that shuffle. A table over the limit is joined by shuffle.
     """
     stored = materialize(table)
-    size = stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(stored) if (size or 0) <= limit_bytes else stored
+    return F.broadcast(stored) if measured_bytes(stored) <= limit_bytes else stored

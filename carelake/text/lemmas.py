@@ -1,9 +1,13 @@
-"""Reducing nouns to their dictionary form, by joining the corpus's vocabulary to a lexicon."""
+"""Reducing nouns to their dictionary form, by looking words up among the plurals of a lexicon."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.joins import broadcast_if_small, lookup
+from carelake.operators.joins import BROADCAST_LIMIT_BYTES, lookup, measured_bytes
+from carelake.runtime import materialize
 from carelake.sources.tables import write_table
 from carelake.sources.text_files import write_text_lines
 from carelake.text.tokens import words
@@ -45,24 +49,53 @@ def _without_tail(text: str, length: Column | int) -> Column:
     return F.left(text, F.length(text) - length)
 
 
-def changed_lemmas(vocabulary: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The `lemma` of each `word` that has a different one: its shortest form in the lexicon, the lowest on ties."""
-    word = F.col("word")
-    singulars = [
-        F.when(word.endswith(plural), F.concat(_without_tail("word", len(plural)), F.lit(singular)))
+def changed_lemmas(lexicon: DataFrame) -> DataFrame:
+    """The `lemma` of every `word` that has a different one: its shortest form in the lexicon, the lowest on ties.
+
+    The endings are applied backwards to the lexicon, so no corpus need be read.
+    """
+    form = F.col("form")
+    plurals = [
+        F.when(form.endswith(singular), F.concat(_without_tail("form", len(singular)), F.lit(plural)))
         for plural, singular in PLURAL_ENDINGS.items()
     ]
-    plurals = vocabulary.select("word").where(word.rlike(f"(?:{_PLURAL_TAIL})$")).distinct()
-    forms = plurals.select("word", F.explode(F.array(word, *singulars)).alias("form"))
-    known = forms.join(lexicon.select(word.alias("form")), "form", "left_semi")
+    forms = lexicon.select(F.col("word").alias("form"))
+    known = forms.select("form", F.explode(F.array(form, *plurals)).alias("word"))
+    known = known.where(F.col("word").rlike(f"(?:{_PLURAL_TAIL})$"))
     lemmas = known.groupBy("word").agg(F.min(F.struct(F.length("form"), "form"))["form"].alias("lemma"))
-    return lemmas.where(F.col("lemma") != word)
+    return lemmas.where(F.col("lemma") != F.col("word"))
+
+
+def lemmatize(documents: DataFrame, lexicon: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Per document: its words as lemmas, in order, and how many changed. Words that the lexicon lacks stay.
+
+    Texts are tokenised once. If the lexicon's plurals are within `limit_bytes`, they go to every task and no text is
+    shuffled. Otherwise they are joined, with the same result. `doc_id` must be unique.
+    """
+    lemmas = materialize(changed_lemmas(lexicon))
+    replace = _replace_in_place if measured_bytes(lemmas) <= limit_bytes else _replace_by_join
+    return replace(documents, lemmas)
+
+
+def _replace_in_place(documents: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """Spark's own maps are searched entry by entry, so Arrow does the looking up."""
+    shared = documents.sparkSession.sparkContext.broadcast(lemmas.toArrow())
+
+    @F.arrow_udf("lemmatized string, n_changed int")
+    def replaced(texts: pa.Array) -> pa.Array:
+        tokens = pc.split_pattern(texts, " ")
+        found = shared.value["lemma"].take(pc.index_in(tokens.flatten(), shared.value["word"])).combine_chunks()
+        rewritten = pa.ListArray.from_arrays(tokens.offsets, pc.coalesce(found, tokens.flatten()))
+        changed = pc.list_parent_indices(tokens).filter(found.is_valid()).to_numpy()
+        counts = np.bincount(changed, minlength=len(texts)).astype(np.int32)
+        return pa.StructArray.from_arrays([pc.binary_join(rewritten, " "), counts], ["lemmatized", "n_changed"])
+
+    results = documents.select("doc_id", replaced(F.array_join(words("text"), " ")).alias("result"))
+    return results.select("doc_id", "result.*")
 
 
-def lemmatize(documents: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per document: its words as lemmas, in order, and how many changed. Words that the lexicon lacks stay."""
-    stretches = _stretches(documents)
-    looked_up = lookup(stretches, broadcast_if_small(changed_lemmas(stretches, lexicon)), ["word"])
+def _replace_by_join(documents: DataFrame, lemmas: DataFrame) -> DataFrame:
+    looked_up = lookup(_stretches(documents), lemmas, ["word"])
     rewritten = F.coalesce(F.concat(_without_tail("stretch", F.length("word")), "lemma"), "stretch")
     # A group is one document, which was a single row to begin with.
     in_order = F.sort_array(F.collect_list(F.struct("position", rewritten.alias("text"))))["text"]

@@ -25,11 +25,32 @@ _PARAGRAPH_OR_TAG = f"{tag('p')}((?:[^<]++|(?!{_PARAGRAPH_END})(?:{_TAG}|<))*+)|
 # A tag that is never closed is taken for text, all of it at once.
 _TAG_OR_REST = f"</?{TAG_NAME}{ATTRIBUTES}>|<[!?/][^>]*+>|(<[!?/a-zA-Z](?s:.*+))"
 
+# The commonest character references. The ampersand comes last, so that nothing is decoded twice.
+_COMMON_REFERENCES = {
+    "&lt;": "<",
+    "&gt;": ">",
+    "&quot;": '"',
+    "&apos;": "'",
+    "&#39;": "'",
+    "&#x27;": "'",
+    "&nbsp;": "\xa0",
+    "&amp;": "&",
+}
+_RARE_REFERENCE = f"(?=&[#a-zA-Z])(?!{'|'.join(_COMMON_REFERENCES)})"
+
 
 def _unescape(texts: pa.Array) -> pa.Array:
     return pa.array([text and decode_references(text) for text in texts.to_pylist()], pa.string())
 
 
+def _decoded(text: Column) -> Column:
+    """Only a text with a rare reference leaves the JVM, for a decoder that knows all of HTML's."""
+    fully_decoded = F.arrow_udf(_unescape, "string")(F.when(text.contains("&") & text.rlike(_RARE_REFERENCE), text))
+    for reference, character in _COMMON_REFERENCES.items():
+        text = F.replace(text, F.lit(reference), F.lit(character))
+    return F.coalesce(fully_decoded, text)
+
+
 def paragraph_texts(pages: DataFrame) -> DataFrame:
     """Per page, the `text` of its paragraphs, joined by spaces.
 
@@ -40,9 +61,7 @@ def paragraph_texts(pages: DataFrame) -> DataFrame:
     paragraphs = F.array_remove(F.regexp_extract_all(visible, F.lit(_PARAGRAPH_OR_TAG), 1), "")
     untagged = F.transform(paragraphs, lambda paragraph: F.regexp_replace(paragraph, f"(?=<)(?:{_TAG_OR_REST})", "$1"))
     escaped = pages.select("page_id", F.array_join(untagged, " ").alias("text"))
-    # Only texts that can hold an entity leave the JVM, for a decoder that knows all of HTML's.
-    decoded = F.arrow_udf(_unescape, "string")(F.when(F.col("text").contains("&"), F.col("text")))
-    return escaped.withColumn("text", F.coalesce(decoded, "text"))
+    return escaped.withColumn("text", _decoded(F.col("text")))
 
 
 def opening_words(text: ColumnOrName, limit: int | None) -> Column:

@@ -13,6 +13,7 @@ from carelake.plans.surveillance_run import SurveillanceInputs, SurveillanceRun
 from carelake.sources.tables import ClinicTables, read_table, small_table
 from carelake.surveillance import diagnoses, events, families, tuberculosis
 from carelake.surveillance import sql as surveillance_sql
+from carelake.text.lemmas import lemmatize
 from carelake.text.term_weights import tf_idf_weights
 from tests.support import assert_rows, assert_same_table, data_folder, files_below, final_plan, rows_of, run_sql
 
@@ -99,6 +100,12 @@ def test_term_weights_read_texts_once_and_sort_nothing(spark, plans_of):
     assert _scans(plans) == {"documents": 1} and not re.search(r"Sort \[|Window", plans)
 
 
+def test_lemmas_read_texts_once_and_shuffle_none(spark, plans_of):
+    documents = read_table(spark, data_folder("sf0.001"), "documents")
+    lemmatized = lemmatize(documents, small_table(spark, [["wolf"]], "word string"))
+    assert _scans(plans_of(lemmatized)) == {"documents": 1} and "Exchange" not in final_plan(lemmatized)
+
+
 def test_the_sites_of_a_wave_reach_the_scans(spark):
     clinic = ClinicTables.in_folder(spark, data_folder("sf0.001"))
     assert "In(site_id" in final_plan(clinic.at_sites(small_table(spark, [["A"], ["B"]], "site_id string")).visits)

@@ -3,7 +3,9 @@
 import re
 import time
 from collections import Counter
+from html import unescape
 from html.parser import HTMLParser
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,8 +16,8 @@ from carelake.sources.tables import read_table, small_table
 from carelake.text import queries
 from carelake.text.entities import tag_entities
 from carelake.text.gazetteer import find_mentions
-from carelake.text.lemmas import run_lemmatization
-from carelake.text.pages import page_openings
+from carelake.text.lemmas import lemmatize, run_lemmatization
+from carelake.text.pages import page_openings, paragraph_texts
 from carelake.text.porter import stem
 from carelake.text.stemming import running_stems
 from carelake.text.term_weights import tf_idf_weights
@@ -137,6 +139,24 @@ def test_lemmas_are_the_shortest_form_in_the_caller_s_lexicon(spark, documents,
     assert sorted(text_of(tmp_path / "lemmatized_texts.txt").splitlines()) == [f"0\t{lemmas}", "1\twolf", "2\t"]
 
 
+@pytest.mark.parametrize("limit_bytes", [-1, 2**20])
+def test_lemmas_are_the_same_whether_the_lexicon_is_shipped_or_joined(spark, documents, limit_bytes):
+    known = ["axe", "ax", "leaf", "leave", "amen", "oman", "omen", "gas", None]
+    lexicon = small_table(spark, ([word] for word in known), "word string")
+    texts = documents("Axes leaves: amen, omen; gases gas été", "", "12 !", None)
+    wordless = [(number, "", 0) for number in (1, 2, 3)]
+    assert_rows(lemmatize(texts, lexicon, limit_bytes), "*", (0, "ax leaf amen oman gas gas été", 4), *wordless)
+    unchanged = (0, "axes leaves amen omen gases gas été", 0)
+    assert_rows(lemmatize(texts, lexicon.limit(0), limit_bytes), "*", unchanged, *wordless)
+
+
+def test_common_and_rare_references_are_decoded_exactly_once(spark):
+    parts = ["&amp;", "&lt;", "&gt;", "&quot;", "&apos;", "&#39;", "&#x27;", "&nbsp;", "&eacute;", "&", "lt;", "#39;"]
+    texts = ["".join(chosen) for chosen in product(parts, repeat=3)]
+    pages = small_table(spark, enumerate(f"<p>{text}</p>" for text in texts), "page_id bigint, html string")
+    assert_rows(paragraph_texts(pages), "*", *enumerate(map(unescape, texts)))
+
+
 def test_tf_idf_of_a_lone_document(documents):
     weights = dict(tf_idf_weights(documents("aa AA bb c")).select("term", "weight").collect())
     assert weights == pytest.approx({"aa": 0.8944, "bb": 0.4472}, abs=1e-4)
