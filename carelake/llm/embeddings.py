@@ -33,6 +33,8 @@ _AXES = 64
 _ROTATION_ROUNDS = 3
 _HASHED_VALUES = 2**16
 _CALIBRATION_PAIRS = 4000
+# Far more than rounding can move a cosine.
+_MARGIN = 1e-9
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -131,7 +133,13 @@ def _verify(threshold: float, tile: pa.Table) -> pa.Table:
     def close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return np.vecdot(vectors[left], vectors[right]) / np.sqrt(squares[left] * squares[right]) >= threshold
 
-    return summarize_links(tile, pairs_passing(candidate_pairs(tile), close, vectors[0].nbytes))
+    # A matrix product is quick, but its rounding varies with the tile. Pairs at the threshold are decided one by one.
+    left, right = candidate_pairs(tile)
+    units = vectors / np.sqrt(squares)[:, None]
+    gaps = (units @ units.T)[left, right] - threshold
+    sure, doubtful = gaps > _MARGIN, np.abs(gaps) <= _MARGIN
+    more_left, more_right = pairs_passing((left[doubtful], right[doubtful]), close, vectors[0].nbytes)
+    return summarize_links(tile, (np.append(left[sure], more_left), np.append(right[sure], more_right)))
 
 
 def _link(threshold: float, tiles: DataFrame) -> DataFrame:
@@ -173,7 +181,7 @@ def link_near_vectors(
     hashed = stored(items.select("node", buckets_of("key").alias("buckets")), "buckets")
     buckets = hashed.select("node", F.explode("buckets").alias("bucket"))
     # Angles obey the triangle inequality. The margin keeps rounding from admitting a vector beyond half the angle.
-    halfway = math.cos(math.acos(threshold) / 2) + 1e-9
+    halfway = math.cos(math.acos(threshold) / 2) + _MARGIN
     link, link_closely = partial(_link, threshold), partial(_link, halfway)
     links = find_links(buckets, items.drop("first_id"), F.lit(1 / block_vectors), link, link_closely)
     return classify_rows(keyed, items, links).drop("key").withColumnRenamed("id", id_column)

@@ -121,7 +121,7 @@ def candidate_pairs(tile: pa.Table) -> Pairs:
         followers = pc.list_parent_indices(earlier).to_numpy()[np.argsort(leaders)]
         for low, high in pairwise(offsets_of(np.unique(leaders, return_counts=True)[1]).tolist()):
             if high - low > 1:
-                belongs[np.ix_(followers[low:high], followers[low:high])] = False
+                belongs[followers[low:high]] &= np.bincount(followers[low:high], minlength=len(tile)) == 0
     return np.nonzero(belongs)
 
 
