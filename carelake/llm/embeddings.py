@@ -9,13 +9,15 @@ and Optimal LSH for Angular Distance", 2015). Vectors that meet in a bucket are
 import math
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.frames import per_group, stored
+from carelake.llm.buckets import shared_buckets
+from carelake.llm.frames import per_group
 from carelake.llm.linking import (
     LINK_SCHEMA,
     TILE,
@@ -26,7 +28,8 @@ from carelake.llm.linking import (
     pairs_passing,
     summarize_links,
 )
-from carelake.llm.words import extend_hashes
+from carelake.llm.words import extend_hashes, offsets_of, sum_runs
+from carelake.operators.joins import broadcast_if_small, lookup
 
 # A polytope spans this many rotated coordinates, so the odds of meeting don't vary with the vectors' length.
 _AXES = 64
@@ -54,6 +57,16 @@ def _scaled(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(1, keepdims=True))[1])
 
 
+def _digests(vectors: pa.Array) -> pa.Array:
+    """The SHA-256 of each vector's components; null for a vector that has no direction."""
+    # Null components become NaN, and adding zero makes a negative zero positive.
+    values = vectors.flatten().to_numpy(zero_copy_only=False) + 0
+    offsets = offsets_of(vectors.value_lengths().fill_null(0).to_numpy())
+    usable = (sum_runs(~np.isfinite(values), offsets) == 0) & (sum_runs(values != 0, offsets) > 0)
+    spans = zip(offsets.tolist(), offsets[1:].tolist(), usable.tolist())
+    return pa.array([sha256(values[low:high]).digest() if good else None for low, high, good in spans], pa.binary())
+
+
 def _closest_buckets(rotations: list[np.ndarray], probes: int, salt: int) -> np.ndarray:
     """For each vector, given as a row of each rotation, the hashes of its `probes` closest buckets.
 
@@ -127,7 +140,7 @@ class CrossPolytopeHash:
 
 def _verify(threshold: float, tile: pa.Table) -> pa.Table:
     """The links among the tile's candidate pairs."""
-    vectors = _scaled(tile["key"].combine_chunks())
+    vectors = _scaled(tile["vector"].combine_chunks())
     squares = np.vecdot(vectors, vectors)
 
     def close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -143,7 +156,7 @@ def _verify(threshold: float, tile: pa.Table) -> pa.Table:
 
 
 def _link(threshold: float, tiles: DataFrame) -> DataFrame:
-    sized = tiles.withColumn("length", F.size("key"))
+    sized = tiles.withColumn("length", F.size("vector"))
     return per_group(sized, [*TILE, "length"], partial(_verify, threshold), LINK_SCHEMA)
 
 
@@ -166,22 +179,20 @@ def link_near_vectors(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
-    vector = F.col(vector_column).cast("array<double>")
-    finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    usable = finite & F.exists(vector, lambda value: value != 0)
-    keyed = rows.select(F.col(id_column).alias("id"), F.when(usable, vector).alias("key"))
-    items = distinct_items(keyed.where(F.col("key").isNotNull()))
-
-    hasher = CrossPolytopeHash.sized_for(items.count(), threshold, recall, probes, seed)
-
-    @F.arrow_udf("array<long>")
-    def buckets_of(vectors: pa.Array) -> pa.Array:
-        return hasher.buckets(vectors)
+    vectors = rows.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
+    if dict(vectors.dtypes)["vector"] != "array<float>":
+        vectors = vectors.withColumn("vector", F.col("vector").cast("array<double>"))
+    # Spark would copy a deterministic function into the filter on its result, and so run it twice.
+    keyed = vectors.withColumn("key", F.arrow_udf(_digests, "binary").asNondeterministic()("vector"))
+    items = distinct_items(keyed.where(F.col("key").isNotNull()), ["vector"])
+
+    count = items.count()
+    hasher = CrossPolytopeHash.sized_for(count, threshold, recall, probes, seed)
+    buckets = shared_buckets(items, "vector", hasher.buckets, count * hasher.tables * probes)
+    candidates = lookup(items, broadcast_if_small(buckets.select("node").distinct()), ["node"], "left_semi")
 
-    hashed = stored(items.select("node", buckets_of("key").alias("buckets")), "buckets")
-    buckets = hashed.select("node", F.explode("buckets").alias("bucket"))
     # Angles obey the triangle inequality. The margin keeps rounding from admitting a vector beyond half the angle.
     halfway = math.cos(math.acos(threshold) / 2) + _MARGIN
     link, link_closely = partial(_link, threshold), partial(_link, halfway)
-    links = find_links(buckets, items.drop("first_id"), F.lit(1 / block_vectors), link, link_closely)
+    links = find_links(buckets, candidates.drop("first_id", "key"), F.lit(1 / block_vectors), link, link_closely)
     return classify_rows(keyed, items, links).drop("key").withColumnRenamed("id", id_column)

@@ -55,5 +55,12 @@ def test_the_query_links_vectors_of_any_magnitude_whatever_their_labels(spark, t
     assert_rows(queries.embedding_duplicates(spark, tmp_path), "*", (5, 1, 2, False), (2, 1, 2, True), (9, 0, 9, True))
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    # The second is at a cosine of exactly 19/20 from the first. The third falls short by less than a float can tell.
+    vectors = [[1.0, 0, 0, 0, 0], [19.0, 6, 1, 1, 1], [19.0, -6, -1, -1, -1 - 2**-23], [1.0, None], None, [0.0]]
+    classes = link_near_vectors(documents(spark, list(enumerate(vectors)), "vec_id long, embedding array<float>"))
+    assert_rows(classes, "vec_id n_links component_id", (0, 1, 0), (1, 1, 0), *((at, 0, at) for at in range(2, 6)))
+
+
 def test_an_empty_table(spark):
     assert link_near_vectors(documents(spark, [], SCHEMA)).collect() == []
