@@ -117,3 +117,23 @@ def test_the_cohort_takes_entries_of_the_visit_s_day_and_keeps_records_without_v
     )
     expected = [("seen", "v", "1"), ("seen", "v", "1"), ("unseen", None, None)]
     assert_rows(tuberculosis.screening_cohort(tables), "art_id patient_id who_stage", *expected)
+
+
+def test_each_visit_of_a_long_history_meets_only_its_own_day_s_entries(clinic):
+    days = [timedelta(number) for number in range(3000)]
+    stages = [{"stage_date": DAY + day, "stage": str(day.days)} for day in days]
+    preventive = [{"tpt_date": DAY, "status": "START"}, {"tpt_date": DAY}, None]
+    tables = clinic(
+        art_records=[
+            {"art_id": "long", "who_stages": stages, "tpt_entries": preventive},
+            {"art_id": "unstaged", "tpt_entries": preventive[:1]},
+        ],
+        visits=[
+            {"patient_id": f"{record} {day.days}", "visit_time": NOON + day, "art_visit": {"art_id": record}}
+            for record, visited in {"long": days, "unstaged": days[:1]}.items()
+            for day in visited
+        ],
+    )
+    expected = [(f"long {day.days}", str(day.days), None) for day in days]
+    expected += [("long 0", "0", "START"), ("unstaged 0", None, "START")]
+    assert_rows(tuberculosis.screening_cohort(tables), "patient_id who_stage tpt_status", *expected)
