@@ -13,11 +13,12 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.buckets import shared_buckets
-from carelake.llm.frames import per_group
+from carelake.llm.frames import per_bundle
 from carelake.llm.linking import (
     LINK_SCHEMA,
     TILE,
@@ -139,7 +140,7 @@ class CrossPolytopeHash:
 
 
 def _verify(threshold: float, tile: pa.Table) -> pa.Table:
-    """The links among the tile's candidate pairs."""
+    """The links among the candidate pairs of one tile or several, all of whose vectors have the same length."""
     vectors = _scaled(tile["vector"].combine_chunks())
     squares = np.vecdot(vectors, vectors)
 
@@ -156,8 +157,11 @@ def _verify(threshold: float, tile: pa.Table) -> pa.Table:
 
 
 def _link(threshold: float, tiles: DataFrame) -> DataFrame:
-    sized = tiles.withColumn("length", F.size("vector"))
-    return per_group(sized, [*TILE, "length"], partial(_verify, threshold), LINK_SCHEMA)
+    def by_length(bundle: pa.Table) -> pa.Table:
+        lengths = pc.list_value_length(bundle["vector"]).to_numpy()
+        return pa.concat_tables(_verify(threshold, bundle.filter(lengths == length)) for length in np.unique(lengths))
+
+    return per_bundle(tiles, TILE, by_length, LINK_SCHEMA)
 
 
 def link_near_vectors(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from carelake.llm.words import BLOCK_BYTES, text_blocks
+from carelake.llm.words import BLOCK_BYTES, bounded_slices, text_blocks
 from carelake.runtime import scratch_folder
 
 Values = pa.Array | np.ndarray | list
@@ -82,6 +82,39 @@ def per_group(
     return rows.groupBy(*keys).applyInArrow(of_group, schema)
 
 
+def opens_group(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """Whether each row is the first, or differs from the one before it in one of the keys, which are never null."""
+    opens = np.arange(len(rows)) == 0
+    for values in (rows[key].to_numpy() for key in keys):
+        opens[1:] |= values[1:] != values[:-1]
+    return opens
+
+
+def bundles(batches: Iterable[pa.RecordBatch], keys: Sequence[str], bundle_rows: int) -> Iterator[pa.Table]:
+    """Rows sorted by `keys`, cut between groups into tables of up to `bundle_rows`. A larger group comes alone."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*unfinished, batch])
+        starts = np.flatnonzero(opens_group(rows, keys))
+        for part in bounded_slices(np.diff(starts), bundle_rows):
+            yield rows[starts[part.start] : starts[part.stop]]
+        unfinished = rows[starts[-1] :].to_batches()
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
+
+
+def per_bundle(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], pa.Table], schema: str, bundle_rows: int = 256
+) -> DataFrame:
+    """As `per_group`, where most groups are too small to be worth a call: `compute` gets `bundles` of whole groups."""
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle in bundles(batches, keys, bundle_rows):
+            yield from compute(bundle).to_batches()
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(of_partition, schema)
+
+
 def sum_over_partitions(
     rows: DataFrame, terms: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]], shape: tuple[int, int]
 ) -> np.ndarray:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.components import connected_components
-from carelake.llm.frames import stored
+from carelake.llm.frames import opens_group, stored
 from carelake.llm.words import offsets_of
 from carelake.operators.joins import broadcast_if_small, lookup
 
@@ -112,10 +112,14 @@ def _pair_tiles(members: DataFrame, large: DataFrame, cores: DataFrame) -> DataF
 
 
 def candidate_pairs(tile: pa.Table) -> Pairs:
-    """The row numbers of the pairs that belong to this tile. Two items of one core are no such pair."""
+    """The row numbers of the pairs that belong to this tile. Two items of one core are no such pair.
+
+    The table may also hold several tiles, one after the other.
+    """
     blocks, cores, earlier = tile["block"].to_numpy(), tile["core"].to_numpy(), tile["earlier"].combine_chunks()
-    order = np.arange(len(tile)) if tile["low_block"][0] == tile["high_block"][0] else blocks
-    belongs = (order[:, None] < order) & (cores[:, None] != cores)
+    order = np.where(tile["low_block"].to_numpy() == tile["high_block"].to_numpy(), np.arange(len(tile)), blocks)
+    numbers = np.cumsum(opens_group(tile, TILE))
+    belongs = (numbers[:, None] == numbers) & (order[:, None] < order) & (cores[:, None] != cores)
     leaders = earlier.flatten().to_numpy()
     if len(leaders) > 1:
         followers = pc.list_parent_indices(earlier).to_numpy()[np.argsort(leaders)]

@@ -1,14 +1,16 @@
 """Linking on a line, where two points are linked if they are at most `REACH` apart."""
 
 from functools import partial
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm import linking
-from carelake.llm.frames import per_group
+from carelake.llm.frames import bundles, per_group
 from tests.llm.corpus import classes_by_brute_force, documents
 from tests.support import assert_rows
 
@@ -49,3 +51,25 @@ def test_cores_and_the_points_around_them_give_the_links_of_all_pairs(spark, see
     points = np.concatenate([*crowds, chance.integers(-20_000, 20_000, 40)]).tolist()
     expected = classes_by_brute_force(list(enumerate(points)), lambda one, other: abs(one - other) <= REACH)
     assert_rows(link_points(spark, points)[0], "id n_links component_id", *expected)
+
+
+@pytest.mark.parametrize(("batch_rows", "bundle_rows"), [(1, 1), (7, 40), (1000, 1000)])
+def test_bundled_tiles_give_each_tile_s_own_pairs(batch_rows, bundle_rows):
+    chance, rows = np.random.default_rng(0), []
+    for node in range(300):
+        leader, core, block, other = chance.integers([8, 20, 2, 2]).tolist()
+        tile = dict(zip(linking.TILE, [leader, *sorted([block, other])]))
+        earlier = np.flatnonzero(chance.random(6) < 0.2).tolist()
+        rows.append(tile | {"node": node, "core": core, "block": block, "earlier": earlier})
+    expected = [
+        (one["node"], other["node"])
+        for one, other in combinations(rows, 2)
+        if all(one[key] == other[key] for key in linking.TILE) and one["core"] != other["core"]
+        if one["block"] != other["block"] or one["low_block"] == one["high_block"]
+        if set(one["earlier"]).isdisjoint(other["earlier"])
+    ]
+    tiles, found = pa.Table.from_pylist(rows).sort_by([(key, "ascending") for key in linking.TILE]), []
+    for bundle in bundles(tiles.to_batches(batch_rows), linking.TILE, bundle_rows):
+        pairs = bundle["node"].to_numpy()[np.column_stack(linking.candidate_pairs(bundle))]
+        found += map(tuple, np.sort(pairs).tolist())
+    assert sorted(found) == expected
