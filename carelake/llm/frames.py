@@ -3,17 +3,19 @@
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carelake.llm.words import BLOCK_BYTES, bounded_slices, text_blocks
-from carelake.runtime import scratch_folder
+from carelake.runtime import scratch_folder, shared_folder
+from carelake.sources.filesystem import Folder
 
 Values = pa.Array | np.ndarray | list
 
@@ -34,6 +36,13 @@ def stored(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared one, which goes when the block ends. Store the result elsewhere before then."""
+    with Folder(spark, shared_folder(spark)).draft_folder(purpose) as draft:
+        yield draft.path
+
+
 def unused_name() -> str:
     """A name for a working column that clashes with none of the caller's."""
     return f"_{uuid.uuid4().hex}"

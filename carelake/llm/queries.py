@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.byte_pairs import BytePairVocabulary, decode_tokens, encode_texts
+from carelake.llm.collocations import best_collocations, mine_collocations
 from carelake.llm.embeddings import link_near_vectors
 from carelake.llm.exact_dedup import DedupStream
 from carelake.llm.hidden_markov import fit_hidden_markov
@@ -15,6 +16,7 @@ from carelake.llm.jaccard_join import JaccardJoin
 from carelake.llm.languages import fit_language_model, identify_languages
 from carelake.llm.main_text import extract_main_text
 from carelake.llm.packing import pack_by_words
+from carelake.llm.ranked_bytes import RankedVocabulary, decode_to_bytes, encode_by_ranks, packed_ids
 from carelake.llm.token_counts import UnigramVocabulary, count_tokens
 from carelake.runtime import scratch_folder
 from carelake.sources.tables import read_table, table_path
@@ -95,3 +97,25 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text but for white space."""
     stream = DedupStream(spark, table_path(data_dir, "documents"), scratch_folder(spark, "exact-dedup"))
     return stream.catch_up().decisions().withColumnRenamed("digest", "text_sha256")
+
+
+def ranked_byte_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens by a rank file, with digests of their packed ids and of the decoded bytes."""
+    vocabulary = RankedVocabulary.load(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    docs = read_table(spark, data_dir, "documents", spread_by="doc_id").select("doc_id", "text")
+    return decode_to_bytes(encode_by_ranks(docs, vocabulary).drop("text"), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words.
+
+    `a` counts the phrase, `l` and `r` the two parts of its weakest cut, and `n` all words of the language.
+    """
+    best = best_collocations(mine_collocations(read_table(spark, data_dir, "documents", spread_by="doc_id")), 2000)
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"}
+    return best.withColumnsRenamed(short_names).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
