@@ -20,3 +20,13 @@ def once(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     filters. Passing it as a lambda argument keeps costly expressions from being repeated.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def quoted(name: str) -> str:
+    """A column's name in back quotes, so that a point in it is not taken for a field of a struct."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def named(name: str) -> Column:
+    """The column with exactly this name, whatever characters it holds."""
+    return F.col(quoted(name))

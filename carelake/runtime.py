@@ -8,16 +8,20 @@ import uuid
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from contextvars import ContextVar
+from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from carelake.sources.filesystem import Folder
 
 Key = TypeVar("Key", bound=Hashable)
 Result = TypeVar("Result")
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_checkpoint_lock = threading.Lock()
+_checkpoint_lock, _settings_lock = threading.Lock(), threading.RLock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -43,7 +47,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no earlier run has used."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared one, which goes when the block ends. Store the result elsewhere before then."""
+    with Folder(spark, shared_folder(spark)).draft_folder(purpose) as draft:
+        yield draft.path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Put every `scratch_folder` that this thread asks for during the block into a `working_folder`."""
+    with working_folder(spark, purpose) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,6 +74,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, with the named aggregates over all rows taken in the same pass."""
+    measures = Observation()
+    stored = materialize(rows.observe(measures, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, measures.get
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the duration of the block."""
+    with _settings_lock:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the executors' cache for the duration of the block. Lost parts are recomputed."""

@@ -22,7 +22,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
         self._location = self._hadoop_path(self.path)
         self._system = self._location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -50,6 +51,16 @@ class Folder:
         """The number of files at or below the path."""
         return self._system.getContentSummary(self._location).getFileCount()
 
+    def size_bytes(self) -> int:
+        """The size of all files at or below the path; 0 if nothing has just that name, as for a pattern."""
+        return self._system.getContentSummary(self._location).getLength() if self._system.exists(self._location) else 0
+
+    def copy_to(self, target: "Folder") -> None:
+        """Copy everything to a path that doesn't exist yet."""
+        delete_source = overwrite = False
+        places = self._system, self._location, target._system, target._location
+        self._hadoop.FileUtil.copy(*places, delete_source, overwrite, self._system.getConf())
+
     def read_file(self, name: str) -> str:
         """The text of a small file."""
         with closing(self._system.open(self._entry(name))) as stream:

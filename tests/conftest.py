@@ -9,7 +9,7 @@ from carelake.session import build_session
 from carelake.sources.tables import ClinicTables
 from tests.by_hand import Screenings
 from tests.rough_data import write_rough_copy
-from tests.support import arrow_rows, data_folder
+from tests.support import arrow_rows, data_folder, first_plan
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +20,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.buffer.pageSize": "1m",
         # Tests run much code once, which is what the quick compiler alone does best.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn256m",
+        # Recording a call site for every column expression dominates the time to build wide plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -79,6 +81,16 @@ def many_partitions(configure) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"})
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """Gathers the physical plan of everything that is written or checkpointed during the test."""
+    frame, plans = type(spark.range(0)), []
+    write, checkpoint = frame.write.fget, frame.checkpoint
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(first_plan(rows)) or write(rows)))
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(first_plan(rows)) or checkpoint(rows))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def screenings() -> Screenings:
     return Screenings(data_folder("sf0.01"))

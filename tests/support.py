@@ -1,6 +1,7 @@
 """Helpers for comparing Spark's results with DuckDB's and with hand-written rows."""
 
 import os
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -70,7 +71,36 @@ def text_of(folder: Path) -> str:
     return "".join(path.read_text() for path in sorted(folder.glob("part-*")))
 
 
+def first_plan(table: DataFrame) -> str:
+    """The physical plan, without running the query."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_scans(plan: str) -> list[str]:
+    """The file scans of a plan whose rows reach a shuffle or a broadcast before any join."""
+    ancestors, found = [], []
+    for line in plan.splitlines():
+        depth = re.match(r"[ :+-]*", line).end()
+        ancestors = [(level, node) for level, node in ancestors if level < depth]
+        moves = [node for _, node in ancestors if re.search(r"Exchange |Join ", node)]
+        if "FileScan" in line and moves and "Exchange " in moves[-1]:
+            found.append(line)
+        ancestors.append((depth, line))
+    return found
+
+
 def final_plan(table: DataFrame) -> str:
     """Run the query, and return its physical plan as adaptive execution left it."""
     table.collect()
-    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return first_plan(table).rsplit("== Initial Plan ==", 1)[0]
+
+
+def shuffled_rows(collected: DataFrame) -> list[int]:
+    """How many rows each shuffle of a query wrote when it was collected, leaving out its subqueries."""
+    nodes, counts = [collected._jdf.queryExecution().executedPlan().executedPlan()], []
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = map(node.children().apply, range(node.children().size()))
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return counts

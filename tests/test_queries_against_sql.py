@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, first_plan, run_sql
 
 PACKAGES = ("sources", "marts", "monitoring", "surveillance", "linkage", "plans", "profiling", "ml", "text")
 
@@ -18,18 +18,10 @@ def _stated_queries():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-def _plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
-def test_query_agrees_with_sql_and_pairs_no_rows_blindly(spark, rough_dir, monkeypatch, query, statement):
+def test_query_agrees_with_sql_and_pairs_no_rows_blindly(spark, rough_dir, stored_plans, query, statement):
     # Whatever the query writes or checkpoints on its way is inspected along with its result.
-    frame, steps = type(spark.range(0)), []
-    write, checkpoint = frame.write.fget, frame.checkpoint
-    monkeypatch.setattr(frame, "write", property(lambda rows: steps.append(_plan(rows)) or write(rows)))
-    monkeypatch.setattr(frame, "checkpoint", lambda rows: steps.append(_plan(rows)) or checkpoint(rows))
     result = query(spark, rough_dir)
     assert_same_table(result.toArrow(), run_sql(rough_dir, statement))
-    plan = "".join([*steps, _plan(result)])
+    plan = "".join([*stored_plans, first_plan(result)])
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]

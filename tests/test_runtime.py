@@ -2,7 +2,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from carelake.runtime import is_single_process, run_concurrently, scratch_folder, shared_folder
+from carelake.runtime import (
+    is_single_process,
+    run_concurrently,
+    scratch_folder,
+    scratch_scope,
+    session_settings,
+    shared_folder,
+)
+from carelake.sources.filesystem import Folder
 
 
 def _session_of(master: str) -> SimpleNamespace:
@@ -31,3 +39,20 @@ def test_concurrent_actions_keep_their_keys_and_raise_their_errors(spark):
     assert run_concurrently(spark, {"a": spark.range(2).count, "b": spark.range(3).count}) == {"a": 2, "b": 3}
     with pytest.raises(ZeroDivisionError):
         run_concurrently(spark, {"fine": lambda: 1, "broken": lambda: 1 / 0})
+
+
+def test_a_scratch_scope_takes_its_own_folders_with_it_and_no_others(spark):
+    outside = scratch_folder(spark, "outside")
+    with scratch_scope(spark, "scope"):
+        inside = scratch_folder(spark, "inside")
+        for path in (inside, outside):
+            spark.range(1).write.parquet(path)
+    assert Folder(spark, outside).names() and not Folder(spark, inside).names()
+    assert "scope" not in scratch_folder(spark, "after")
+
+
+def test_session_settings_are_put_back(spark):
+    changed = {"spark.sql.shuffle.partitions": "99", "made.up.setting": "on"}
+    with pytest.raises(ZeroDivisionError), session_settings(spark, changed):
+        assert list(map(spark.conf.get, changed)) == ["99", "on"] and 1 / 0
+    assert [spark.conf.get(name, None) for name in changed] == ["4", None]
