@@ -1,13 +1,9 @@
 """Reducing nouns to their dictionary form, by looking words up among the plurals of a lexicon."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.joins import BROADCAST_LIMIT_BYTES, lookup, measured_bytes
-from carelake.runtime import materialize
+from carelake.operators.split_join import HEAD_LIMIT_BYTES, look_up_each
 from carelake.sources.tables import write_table
 from carelake.sources.text_files import write_text_lines
 from carelake.text.tokens import words
@@ -35,17 +31,7 @@ def corpus_lexicon(documents: DataFrame, language: str = "en", min_length: int =
     return used.where(F.length("word") >= min_length).distinct()
 
 
-def _stretches(documents: DataFrame) -> DataFrame:
-    """A document's words in numbered stretches, each ending at a `word` that may be a plural, or at the text's end.
-
-    Only those last words need looking up, so far fewer rows are joined and regrouped than there are words.
-    """
-    pieces = F.split(F.array_join(words("text"), " "), f" (?<=(?:{_PLURAL_TAIL}) )")
-    stretches = documents.select("doc_id", F.posexplode(pieces).alias("position", "stretch"))
-    return stretches.withColumn("word", F.substring_index("stretch", " ", -1))
-
-
-def _without_tail(text: str, length: Column | int) -> Column:
+def _without_tail(text: Column | str, length: Column | int) -> Column:
     return F.left(text, F.length(text) - length)
 
 
@@ -66,41 +52,27 @@ def changed_lemmas(lexicon: DataFrame) -> DataFrame:
     return lemmas.where(F.col("lemma") != F.col("word"))
 
 
-def lemmatize(documents: DataFrame, lexicon: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def lemmatize(documents: DataFrame, lexicon: DataFrame, limit_bytes: int = HEAD_LIMIT_BYTES) -> DataFrame:
     """Per document: its words as lemmas, in order, and how many changed. Words that the lexicon lacks stay.
 
-    Texts are tokenised once. If the lexicon's plurals are within `limit_bytes`, they go to every task and no text is
-    shuffled. Otherwise they are joined, with the same result. `doc_id` must be unique.
+    A text is cut after each word that may be a plural, and only those words are looked up. No text is shuffled: see
+    `look_up_each` for how that holds when the lexicon's plurals take more than `limit_bytes`.
     """
-    lemmas = materialize(changed_lemmas(lexicon))
-    replace = _replace_in_place if measured_bytes(lemmas) <= limit_bytes else _replace_by_join
-    return replace(documents, lemmas)
-
-
-def _replace_in_place(documents: DataFrame, lemmas: DataFrame) -> DataFrame:
-    """Spark's own maps are searched entry by entry, so Arrow does the looking up."""
-    shared = documents.sparkSession.sparkContext.broadcast(lemmas.toArrow())
-
-    @F.arrow_udf("lemmatized string, n_changed int")
-    def replaced(texts: pa.Array) -> pa.Array:
-        tokens = pc.split_pattern(texts, " ")
-        found = shared.value["lemma"].take(pc.index_in(tokens.flatten(), shared.value["word"])).combine_chunks()
-        rewritten = pa.ListArray.from_arrays(tokens.offsets, pc.coalesce(found, tokens.flatten()))
-        changed = pc.list_parent_indices(tokens).filter(found.is_valid()).to_numpy()
-        counts = np.bincount(changed, minlength=len(texts)).astype(np.int32)
-        return pa.StructArray.from_arrays([pc.binary_join(rewritten, " "), counts], ["lemmatized", "n_changed"])
-
-    results = documents.select("doc_id", replaced(F.array_join(words("text"), " ")).alias("result"))
-    return results.select("doc_id", "result.*")
-
-
-def _replace_by_join(documents: DataFrame, lemmas: DataFrame) -> DataFrame:
-    looked_up = lookup(_stretches(documents), lemmas, ["word"])
-    rewritten = F.coalesce(F.concat(_without_tail("stretch", F.length("word")), "lemma"), "stretch")
-    # A group is one document, which was a single row to begin with.
-    in_order = F.sort_array(F.collect_list(F.struct("position", rewritten.alias("text"))))["text"]
-    return looked_up.groupBy("doc_id").agg(
-        F.array_join(in_order, " ").alias("lemmatized"), F.count("lemma").cast("int").alias("n_changed")
+
+    def last_word(stretch: Column) -> Column:
+        return F.substring_index(stretch, " ", -1)
+
+    def rewritten(stretch: Column, lemma: Column) -> Column:
+        opening = _without_tail(stretch, F.length(last_word(stretch)))
+        return F.when(lemma.isNull(), stretch).otherwise(F.concat(opening, lemma))
+
+    stretches = F.split(F.array_join(words("text"), " "), f" (?<=(?:{_PLURAL_TAIL}) )").alias("stretches")
+    cut = documents.select("doc_id", stretches).withColumn("plurals", F.transform("stretches", last_word))
+    table = changed_lemmas(lexicon).toDF("key", "value")
+    return look_up_each(cut, "plurals", table, "lemmas", limit_bytes).select(
+        "doc_id",
+        F.array_join(F.zip_with("stretches", "lemmas", rewritten), " ").alias("lemmatized"),
+        F.size(F.array_compact("lemmas")).alias("n_changed"),
     )
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from carelake.functions.columns import once
 from carelake.operators.joins import broadcast_if_small, lookup
 from carelake.operators.ordering import number_rows
-from carelake.runtime import materialize
+from carelake.operators.split_join import HEAD_LIMIT_BYTES, demand_for, look_up_each
+from carelake.runtime import materialize, materialize_and_measure
 from carelake.text.tokens import occurrences, terms
 
 
@@ -42,11 +43,11 @@ def indexed_counts(documents: DataFrame, known_terms: DataFrame) -> DataFrame:
     return indexed.select("doc_id", "term", "term_index", "term_count")
 
 
-def tf_idf_weights(documents: DataFrame) -> DataFrame:
+def tf_idf_weights(documents: DataFrame, limit_bytes: int = HEAD_LIMIT_BYTES) -> DataFrame:
     """Per document and term: tf * (ln((1 + N) / (1 + df)) + 1), scaled so that a document's squares sum to 1.
 
-    Texts are tokenised once, into a bag per document. A task sums a document's squares where its bag lies, and the
-    norm is joined to the bag, not to each of its terms.
+    Texts are tokenised once, into a bag per document, and a bag is weighed and normalised inside its own row. No bag is
+    shuffled: see `look_up_each` for how the frequencies reach it when they take more than `limit_bytes`.
     """
 
     def packed(runs: Column) -> Column:
@@ -54,14 +55,18 @@ def tf_idf_weights(documents: DataFrame) -> DataFrame:
         return F.struct(F.array_join(runs["term"], " ").alias("terms"), counts.alias("tf"))
 
     bag = once(once(F.sort_array(terms("text")), _run_lengths), packed)
-    bags = materialize(documents.select("doc_id", bag.alias("bag")))
-    entries = F.when(F.col("bag.terms") != "", F.arrays_zip(F.split("bag.terms", " ").alias("term"), "bag.tf"))
-    frequencies = broadcast_if_small(bags.select(F.inline(entries)).groupBy("term").agg(F.count("*").alias("df")))
-    score = F.col("tf") * (F.log((1 + bags.count()) / (1 + F.col("df"))) + 1)
-
-    def by_term(rows: DataFrame) -> DataFrame:
-        return lookup(rows.select("*", F.inline(entries)).drop("bag"), frequencies, ["term"], "inner")
-
-    norms = by_term(bags).groupBy("doc_id").agg(F.sqrt(F.sum(score * score)).alias("norm"))
-    weighted = by_term(bags.join(broadcast_if_small(norms), "doc_id")).withColumn("weight", score / F.col("norm"))
-    return weighted.select("doc_id", "term", F.col("tf").cast("bigint"), "df", "weight")
+    bags, corpus = materialize_and_measure(documents.select("doc_id", bag.alias("bag")), size=F.count("*"))
+    bags = bags.where(F.col("bag.terms") != "").select("doc_id", F.split("bag.terms", " ").alias("term"), "bag.tf")
+    frequencies = materialize(demand_for(bags, "term"))
+    # About half of any vocabulary occurs in one document only, which goes without saying.
+    shared = frequencies.where(F.col("count") > 1).withColumnRenamed("count", "value")
+    found = look_up_each(bags, "term", shared, "df", limit_bytes, frequencies)
+
+    def score(tf: Column, df: Column) -> Column:
+        return tf * (F.log((1 + corpus["size"]) / (1 + F.coalesce(df, F.lit(1)))) + 1)
+
+    squares = F.aggregate(F.zip_with("tf", "df", score), F.lit(0.0), lambda total, value: total + value * value)
+    normed = found.withColumn("norm", F.sqrt(squares))
+    cells = normed.select("doc_id", "norm", F.inline(F.arrays_zip("term", "tf", "df")))
+    weight = (score(F.col("tf"), F.col("df")) / F.col("norm")).alias("weight")
+    return cells.select("doc_id", "term", F.col("tf").cast("bigint"), F.coalesce("df", F.lit(1)).alias("df"), weight)
