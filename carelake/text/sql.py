@@ -70,3 +70,80 @@ PLACE_MENTIONS = r"""
     SELECT row_id, nth::INT AS token_no, array_to_string(phrase, ' ') AS entity, label
     FROM places JOIN entries ON token = phrase[1] WHERE tokens[nth:nth + len(phrase) - 1] = phrase
 """
+
+_WORD = r"[\pL\pM\pN]+(?:[-.''’][\pL\pM\pN]+)*"
+_INITIALS = r"\p{Lu}\pM*(?:[-.]\p{Lu}\pM*)*\."
+
+
+def _ratio_term(observed: str, expected: str) -> str:
+    return f"CASE WHEN {observed} > 0 THEN 2 * ({observed}) * ln(({observed}) / ({expected})) ELSE 0 END"
+
+
+def _attraction(hits: str) -> str:
+    misses = _ratio_term(f"occurrences - {hits}", "occurrences * (1 - rate)")
+    return f"CASE WHEN {hits} > occurrences * rate THEN {_ratio_term(hits, 'occurrences * rate')} + {misses} ELSE 0 END"
+
+
+_LEARNED_FROM_GAPS = rf"""
+    pieces AS MATERIALIZED (
+        SELECT *, regexp_extract(piece, '({_WORD}\.)[\s\v]+$', 1) AS ending,
+               lead(piece) OVER (PARTITION BY article_id ORDER BY nth) AS next_piece
+        FROM (SELECT article_id, text, unnest(found) AS piece, generate_subscripts(found, 1) AS nth
+              FROM (SELECT *, regexp_extract_all(regexp_replace(text, '^[\s\v]+', ''),
+                                                 '(?s).*?(?:[.!?]["''’”»›)\]}}]*[\s\v]+|$)') AS found
+                    FROM articles))
+        WHERE piece <> ''
+    ), words AS MATERIALIZED (
+        SELECT word, count(*) AS occurrences
+        FROM (SELECT unnest(regexp_extract_all(text, '{_WORD}')) AS word FROM articles) GROUP BY word
+    ), gaps AS (
+        SELECT ending, regexp_extract(next_piece, '{_WORD}') AS opening, count(*) AS n
+        FROM pieces WHERE next_piece IS NOT NULL GROUP BY ending, piece, next_piece
+    ), starters AS (
+        SELECT word
+        FROM (SELECT opening AS word, sum(n) AS after_gap,
+                     sum(sum(n)) OVER () / (SELECT sum(occurrences) FROM words) AS rate
+              FROM gaps GROUP BY opening) JOIN words USING (word)
+        WHERE word <> lower(word) AND lower(word) IN (SELECT word FROM words)
+          AND 2 * after_gap >= occurrences AND {_attraction("after_gap")} >= 10.83
+    ), endings AS (
+        SELECT ending, sum(n)::BIGINT AS with_point,
+               count(*) FILTER (word IS NOT NULL) AS before_starter,
+               count(*) FILTER (word IS NULL AND regexp_matches(opening, '^\p{{Ll}}')) AS before_lower_case,
+               count(*) - before_starter - before_lower_case AS before_other,
+               count(*) / sum(count(*)) OVER () AS share
+        FROM gaps LEFT JOIN starters ON opening = word WHERE ending <> '' GROUP BY ending
+    ), abbreviations AS (
+        SELECT ending AS abbreviation, occurrences, with_point, before_starter, before_lower_case, before_other,
+               {_attraction("with_point")} AS point_ratio,
+               {_ratio_term("before_starter", "starters_expected")}
+               + {_ratio_term("before_lower_case", "lower_case_expected")}
+               + {_ratio_term("before_other", "others_expected")} AS follower_ratio
+        FROM (SELECT *, sum(with_point) OVER () / (SELECT sum(occurrences) FROM words) AS rate,
+                     share * sum(before_starter) OVER () AS starters_expected,
+                     share * sum(before_lower_case) OVER () AS lower_case_expected,
+                     share * sum(before_other) OVER () AS others_expected
+              FROM endings) JOIN words ON ending = word || '.'
+        WHERE least(point_ratio, follower_ratio) >= 10.83 AND 4 * before_starter <= starters_expected
+    )
+"""
+
+ARTICLE_ABBREVIATIONS = f"WITH {_LEARNED_FROM_GAPS} FROM abbreviations"
+
+ARTICLE_SENTENCES = rf"""
+    WITH {_LEARNED_FROM_GAPS}, judged AS (
+        SELECT *, regexp_extract(next_piece, '{_WORD}') IN (FROM starters)
+                  AND NOT regexp_matches(next_piece, '^{_INITIALS}')
+                  OR NOT (ending IN (SELECT abbreviation FROM abbreviations) OR regexp_full_match(ending, '{_INITIALS}')
+                          OR regexp_matches(next_piece, '^\p{{Ll}}') AND regexp_matches(text, '\p{{Lu}}')) AS is_cut
+        FROM pieces
+    ), numbered AS (
+        SELECT *, 1 + count(*) FILTER (is_cut) OVER earlier AS sentence_no,
+               1 + length(regexp_extract(text, '^[\s\v]*')) + coalesce(sum(length(piece)) OVER earlier, 0) AS start
+        FROM judged
+        WINDOW earlier AS (PARTITION BY article_id ORDER BY nth ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    )
+    SELECT article_id, sentence_no::INT AS sentence_no, min(start)::INT AS start,
+           regexp_replace(string_agg(piece, '' ORDER BY nth), '[\s\v]+$', '') AS sentence
+    FROM numbered GROUP BY article_id, sentence_no
+"""

@@ -25,6 +25,7 @@ _TABLES = {
     "diabetes_screenings": ("screening_id", "age bmi"),
     "documents": ("doc_id", "text"),
     "pages": ("page_id", ""),
+    "articles": ("article_id", "text"),
 }
 
 
