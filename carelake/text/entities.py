@@ -1,231 +1,190 @@
-"""Tagging people, organisations, places and dates without a trained model, by letting the corpus teach itself.
+"""Tagging people, organisations, places, dates or any other mentions that readers have marked examples of.
 
-Candidates are dates and runs of capitalised words. A few mentions of a name carry a cue, such as a title before it
-or 'Hospital' inside it. Cues are counted per name over the whole corpus, and the strongest label goes to all of the
-name's mentions, including those without a cue (after Collins and Singer, 1999). One weak cue alone decides nothing.
-Capitals alone make a name only if the corpus doesn't usually write the word in lower case (after Mikheev, 1999). A
-surname or a short form takes the label of the full name in the same document.
+Each token gets a tag: outside any mention, or the beginning or the inside of one with some label. The tagger is a
+perceptron over `token_features`. It learns from the marked texts, and from all texts which words are usually written
+in lower case. Tagging shuffles nothing, and equal texts are tagged equally.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import json
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.cleaning import first_label
 from carelake.operators.joins import broadcast_if_small, lookup
-from carelake.operators.reshape import stack
-from carelake.runtime import materialize
-from carelake.sources.tables import small_table
+from carelake.operators.validation import collect_at_most
+from carelake.runtime import materialize, ship_with_tasks
+from carelake.sources.filesystem import Folder
 from carelake.text.gazetteer import normalized_entries
+from carelake.text.perceptron import Perceptron, SequenceModel, fit_sequences
+from carelake.text.token_features import FEATURE_BITS, Tokens, pieces
 from carelake.text.tokens import occurrences, words_and_numbers
 
-PERSON, ORGANISATION, PLACE, DATE, OTHER_NAME = "PERSON", "ORG", "GPE", "DATE", "MISC"
-
-# English words that open sentences and never names, however seldom a small corpus has them in lower case.
-_FUNCTION_WORDS = (
-    "About|Across|After|Although|An|And|As|At|Because|Before|But|By|During|For|From|He|Her|His|However|If|In|It|Its"
-    "|Near|Of|On|Our|Outside|She|Since|That|The|Their|There|These|They|This|Those|To|Until|We|When|While|Who|With"
-)
-
-# Cue words, as regular-expression alternatives.
-_TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Sister|Nurse|President|Minister|Herr|Frau|Mme|Monsieur|Madame|Sr|Sra"
-_ROLES = "analyst|chairman|councillor|director|doctor|judge|manager|mayor|midwife|nurse|pharmacist|senator|treasurer"
-_SPEECH_VERBS = "said|says|told|wrote|asked|explained"
-_PLACE_PREPOSITIONS = "in|from|to|reached"
-_PLACE_PHRASES = (
-    "near|across|around|outside|throughout|rural|(?:capital|city|mayor|province|town|village) of"
-    "|(?:born|based|lives?|lived|arrived) in|(?:drove|flew|moved|returned|travelled|went) (?:from|to)"
-    "|(?:border|railway|road) between"
-)
-_PLACE_OPENERS = "North|South|East|West|Upper|Lower|New|Port|Lake|Mount|San|Los"
-_PLACE_WORDS = "City|County|District|Province|Region|Republic|Kingdom|States|Islands?|Valley|Falls|Bay|Town|Village"
-_EMPLOYER_PHRASES = "(?:spokes(?:man|woman|person)|works?|worked) for|(?:staff|works?|worked) at"
-_ORGANISATION_WORDS = (
-    "Hospital|Clinic|Centre|Center|Laboratory|Ministry|Department|University|College|Institute|School|Foundation"
-    "|Association|Organisation|Organization|Agency|Council|Committee|Board|Fund|Trust|Union|Nations|Bank|Company"
-    "|Corporation|Corp|Inc|Ltd|GmbH|Group|Partners|Services|Supplies|Diagnostics|Herald|Times|News"
-)
-_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
-_WEEKDAYS = "Monday|Tuesday|Wednesday|Thursday|Friday|Saturday|Sunday"
-# Words after which a number is a year: always, or unless a plural follows it.
-_YEAR_CUES, _WEAK_YEAR_CUES = "since|until|during|before|after|dated|year", "in|of|from|to|by"
-
-_YEAR = "(?:1[5-9]|20)[0-9]{2}"
-_DAY = "(?:[12][0-9]|3[01]|0?[1-9])"
-_DATE = "|".join(
-    [
-        f"{_YEAR}-(?:0[1-9]|1[0-2])-{_DAY}",
-        f"{_DAY}[/.]{_DAY}[/.]{_YEAR}",
-        f"{_DAY}(?:st|nd|rd|th)? (?:{_MONTHS})(?: {_YEAR})?",
-        f"(?:{_MONTHS}) (?:{_YEAR}|{_DAY}(?:st|nd|rd|th)?(?:, {_YEAR})?)",
-        _WEEKDAYS,
-    ]
-)
-_BARE_MONTH = rf"(?:{_MONTHS})(?! \p{{Lu}})"
-_BARE_YEAR = f"(?<![-./]){_YEAR}(?![-./][0-9])"
-_WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_TITLE = rf"(?:{_TITLES}|(?i:{_ROLES}))"
-_INSIDE_WORD = r"\p{L}|['’-]\p{Lu}|['’](?=\p{L}{3})"
-_NO_NAME = f"{_DATE}|{_TITLE}|{_FUNCTION_WORDS}"
-_CAPITALISED = rf"(?!(?:{_NO_NAME}){_WORD_END})\p{{Lu}}(?:{_INSIDE_WORD})++(?!-\p{{Ll}}){_WORD_END}"
-_JOINER = rf"(?:(?<=(?:{_ORGANISATION_WORDS}|Republic|States) )(?:of|for)|van|von|&|\p{{Lu}}\.)"
-_POSSESSIVE = f"(?<=s)['’](?= (?:{_ORGANISATION_WORDS}))"
-_NAME = rf"{_CAPITALISED}(?:(?:{_POSSESSIVE})? (?:{_JOINER} )?{_CAPITALISED})*+"
-
-# A candidate is a date, a number that may be a year, or a name with its title. A word or dash after it is noted too.
-_CANDIDATE = (
-    rf"(?=[\p{{Lu}}0-9]){_WORD_START}(?:({_DATE}|{_BARE_MONTH}){_WORD_END}|({_BARE_YEAR}){_WORD_END}"
-    rf"|(?:({_TITLE})\.? )?({_NAME}))(?= (\p{{Ll}}++|[–—])|)"
-)
-_FIELDS = ("date", "year", "title", "name", "after")
-_BETWEEN, _END = "\x1f", "\x03"
-_CONTEXT_CHARACTERS = 24
-
-# How much one mention's cue weighs in its name's vote, and how much a label needs.
-_STRONG_CUE, _FAIR_CUE, _WEAK_CUE = 4, 2, 1
-_DECISIVE = 2
-
-
-def _has(field: str) -> Column:
-    return F.col(field) != ""
-
-
-def _follows(phrases: str) -> Column:
-    return F.col("before").rlike(rf"(?i)\b(?:{phrases}) \z")
-
-
-def _is_inside_sentence() -> Column:
-    return F.col("before").rlike(r"(?:[\p{L}\p{N},;)]|\A) \z")
-
-
-def _candidates(documents: DataFrame) -> DataFrame:
-    """One row per candidate with the text `before` it and the `_FIELDS` of its match, all marked in one pass."""
-    fields = "".join(f"{_BETWEEN}${number}" for number in range(1, len(_FIELDS) + 1))
-    marked = F.regexp_replace(F.regexp_replace("text", f"[{_BETWEEN}{_END}]", " "), _CANDIDATE, fields + _END)
-    pieces = documents.select("doc_id", F.posexplode(F.split(marked, _END)).alias("position", "piece"))
-    matches = pieces.where(F.col("piece").contains(_BETWEEN)).withColumn("parts", F.split("piece", _BETWEEN))
-    parts = F.col("parts")
-    before = F.right(parts[0], F.lit(_CONTEXT_CHARACTERS)).alias("before")
-    return matches.select("doc_id", "position", before, *(parts[at].alias(name) for at, name in enumerate(_FIELDS, 1)))
-
-
-def _dates(candidates: DataFrame) -> DataFrame:
-    counts_something = F.col("after").rlike("[^aisu]s$|^(?:people|children|women|men)$")
-    is_year = _has("year") & (_follows(_YEAR_CUES) | _follows(_WEAK_YEAR_CUES) & ~counts_something)
-    is_verb = F.col("date").isin("March", "May") & ~_is_inside_sentence() & ~F.col("after").isin("is", "was")
-    dates = candidates.where(_has("date") & ~is_verb | is_year)
-    return dates.select("doc_id", "position", F.concat("date", "year").alias("name"), F.lit(DATE).alias("label"))
-
-
-def _cue() -> Column:
-    """The label that a mention's own wording and context suggest, with its weight; null if there is none."""
-    name, several_words = F.col("name"), F.col("name").contains(" ")
-    # As in "the District Hospital in ...": the text since the last candidate is just the preposition.
-    locates_a_name = (F.col("before") == " in ") & (F.col("position") > 0)
-    locates_a_plural = F.col("before").rlike(r"\p{L}{2}[^aisu\P{L}]s (?:in|from) \z")
-    is_dateline = (F.col("before") == "") & F.col("after").isin("–", "—") & (name == F.upper(name))
-
-    def vote(label: str, weight: int) -> Column:
-        return F.struct(F.lit(label).alias("label"), F.lit(weight).alias("weight"))
-
-    return first_label(
-        [
-            (_has("title") | _follows(_ROLES), vote(PERSON, _STRONG_CUE)),
-            (several_words & name.rlike(rf"\b(?:{_ORGANISATION_WORDS})\b"), vote(ORGANISATION, _STRONG_CUE)),
-            (name.rlike(f"^(?:{_PLACE_OPENERS}) | (?:{_PLACE_WORDS})$|^Republic of "), vote(PLACE, _STRONG_CUE)),
-            (_follows(_PLACE_PHRASES), vote(PLACE, _FAIR_CUE)),
-            (_follows(_EMPLOYER_PHRASES), vote(ORGANISATION, _FAIR_CUE)),
-            (several_words & ~_follows("the|an?|in|at"), vote(PERSON, _FAIR_CUE)),
-            (locates_a_name | locates_a_plural | is_dateline, vote(PLACE, _FAIR_CUE)),
-            (_follows(_PLACE_PREPOSITIONS), vote(PLACE, _WEAK_CUE)),
-            (F.col("before") == " at ", vote(ORGANISATION, _FAIR_CUE)),
-            (_follows("at"), vote(ORGANISATION, _WEAK_CUE)),
-            (F.col("after").rlike(f"^(?:{_SPEECH_VERBS})$"), vote(OTHER_NAME, 0)),
-        ]
-    )
-
-
-def _ordinary_words(documents: DataFrame) -> DataFrame:
-    """The words, in lower case, that occur capitalised but at least as often do not."""
-    spellings = occurrences(documents, F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0), "spelling")
-    lower_case = F.sum(F.when(F.col("spelling") == F.lower("spelling"), F.col("occurrences")))
-    shares = spellings.groupBy(F.lower("spelling").alias("first_word")).agg(
-        (lower_case / F.sum("occurrences")).alias("lower_share")
-    )
-    return shares.where((F.col("lower_share") >= 0.5) & (F.col("lower_share") < 1)).select("first_word")
-
-
-def _name_mentions(candidates: DataFrame, documents: DataFrame) -> DataFrame:
-    """The name candidates without an ordinary word that only its sentence's start capitalised."""
-    named = candidates.where(_has("name")).withColumn("first_word", F.lower(F.substring_index("name", " ", 1)))
-    ordinary = broadcast_if_small(_ordinary_words(documents)).withColumn("ordinary", F.lit(True))
-    opens_sentence = ~(_has("title") | _is_inside_sentence())
-    misleading = F.col("ordinary").isNotNull() & (opens_sentence | ~(_has("title") | F.col("name").contains(" ")))
-    trimmed = {
-        "name": F.when(misleading, F.regexp_replace("name", r"^\S+ ?(?:\p{Ll}+ )?", "")).otherwise(F.col("name")),
-        "before": F.when(misleading, F.concat("first_word", F.lit(" "))).otherwise(F.col("before")),
-        "inside": misleading | ~opens_sentence,
-    }
-    mentions = lookup(named, ordinary, ["first_word"]).withColumns(trimmed)
-    entity = F.array_join(words_and_numbers("name"), " ").alias("entity")
-    context = ["inside", F.col("before").isin(", ", " and ").alias("continues_list"), _cue().alias("cue")]
-    return mentions.where(_has("name")).select("doc_id", "position", "name", entity, *context)
-
-
-def _countries_and_languages(spark: SparkSession) -> DataFrame:
-    """The English names of the ISO countries and languages, which the JVM knows, as a gazetteer."""
-    locale = spark.sparkContext._jvm.java.util.Locale
-    english = locale.ENGLISH
-    countries = [(locale("", code).getDisplayCountry(english), PLACE) for code in locale.getISOCountries()]
-    languages = [(locale(code).getDisplayLanguage(english), OTHER_NAME) for code in locale.getISOLanguages()]
-    return small_table(spark, (dict(languages) | dict(countries)).items(), "name string, label string")
-
-
-def _learned_labels(mentions: DataFrame, gazetteer: DataFrame | None) -> DataFrame:
-    """Each `entity`'s label: a gazetteer's, else its cues' if decisive, else `OTHER_NAME` if it seems a name at all."""
-    evident = mentions.where(F.col("inside") | F.col("cue").isNotNull())
-    totals = evident.groupBy("entity", "cue.label").agg(F.sum("cue.weight").alias("weight"))
-    votes = [totals.withColumn("label", F.when(F.col("weight") >= _DECISIVE, F.col("label")).otherwise(OTHER_NAME))]
-    for authority, names in enumerate([_countries_and_languages(mentions.sparkSession), gazetteer]):
-        if names is not None:
-            votes.append(normalized_entries(names).withColumn("authority", F.lit(authority)))
-    return stack(votes).groupBy("entity").agg(F.max(F.struct("authority", "weight", "label"))["label"].alias("label"))
-
-
-def _with_short_forms(names: DataFrame) -> DataFrame:
-    """Give a person's last word and an organisation's first the label of that full name in the same document."""
-    words = F.split("entity", " ")
-    short = F.when(F.col("label") == PERSON, F.element_at(words, -1)).when(F.col("label") == ORGANISATION, words[0])
-    full_names = names.where(F.col("name").contains(" ") & short.isNotNull())
-    short_forms = full_names.groupBy("doc_id", short.alias("entity")).agg(F.max("label").alias("full_label"))
-    # A town stays a town beside the hospital that is named after it.
-    is_place = F.col("cue.label").eqNullSafe(PLACE) & F.col("label").eqNullSafe(PLACE)
-    label = F.when(is_place & F.col("full_label").eqNullSafe(ORGANISATION), PLACE)
-    joined = lookup(names, short_forms, ["doc_id", "entity"])
-    return joined.withColumn("label", F.coalesce(label, "full_label", "label"))
-
-
-def _with_listed_places(found: DataFrame) -> DataFrame:
-    """Take names of unknown kind for places if they are listed together with one. A window is one document."""
-    number = F.count_if(~F.col("continues_list").eqNullSafe(True)).over(_in_reading_order())
-    has_place = F.bool_or(F.col("label") == PLACE).over(Window.partitionBy("doc_id", "list_no"))
-    label = F.when((F.col("label") == OTHER_NAME) & has_place, PLACE).otherwise(F.col("label"))
-    return found.withColumn("list_no", number).withColumn("label", label)
-
-
-def _in_reading_order() -> WindowSpec:
-    return Window.partitionBy("doc_id").orderBy("position")
-
-
-def tag_entities(documents: DataFrame, gazetteer: DataFrame | None = None) -> DataFrame:
-    """One row per mention: `doc_id`, `mention_no` in reading order, the `entity` as written, and its `label`.
-
-    Names of another or an unknown kind are `OTHER_NAME`. A `gazetteer` of `name` and `label` is optional. Its labels
-    overrule the learned ones.
-    """
-    candidates = materialize(_candidates(documents))
-    mentions = materialize(_name_mentions(candidates, documents))
-    labels = broadcast_if_small(_learned_labels(mentions, gazetteer))
-    names = _with_short_forms(lookup(mentions, labels, ["entity"])).where(F.col("label").isNotNull())
-    mention_no = F.row_number().over(_in_reading_order())
-    found = _with_listed_places(stack([names, _dates(candidates)]))
-    return found.select("doc_id", mention_no.alias("mention_no"), F.col("name").alias("entity"), "label")
+MAX_LABELS = 30
+COMMON_WORDS = 200_000
+
+_DESCRIPTION = "tagger.json"
+# A task needs about 700 bytes for each token that it handles at once.
+_TOKENS_AT_ONCE = 200_000
+# Training cuts texts about this often, between mentions, so that a long text gives many examples.
+_EXAMPLE_TOKENS = 24
+
+
+def allowed_transitions(labels: int) -> np.ndarray:
+    """Tag 0 is outside, tag 2k + 1 begins a mention of label k, and tag 2k + 2 may only continue one."""
+    before, after = np.indices((2 * labels + 1,) * 2)
+    return (after == 0) | (after % 2 == 1) | (before == after) | (before == after - 1)
+
+
+def usable_marks(texts: DataFrame, text_column: str = "text", marks_column: str = "marks") -> DataFrame:
+    """The `text` and `marks` of the rows that have both, less the marks that are repeated, incomplete or outside it."""
+
+    def is_usable(mark: Column) -> Column:
+        inside = (mark["start"] > 0) & (mark["start"].cast("long") + mark["length"] <= F.col("size") + 1)
+        return inside & (mark["length"] > 0) & mark["label"].isNotNull()
+
+    marked = texts.select(F.col(text_column).alias("text"), F.col(marks_column).alias("marks")).dropna()
+    usable = F.array_distinct(F.filter("marks", is_usable))
+    return marked.select("*", F.explode(F.array(F.length("text"))).alias("size")).select("text", usable.alias("marks"))
+
+
+def count_common_words(texts: DataFrame, text_column: str = "text", size: int = COMMON_WORDS) -> pa.Array:
+    """The `size` most frequent of the words that all the texts write in lower case at least one time in ten."""
+    words = F.regexp_extract_all(text_column, F.lit(r"(?<!\p{L})\p{L}{1,40}+(?!\p{L})"), 0)
+    in_lower_case = F.sum(F.when(F.col("spelling") == F.lower("spelling"), F.col("occurrences")))
+    counted = occurrences(texts, words, "spelling").groupBy(F.lower("spelling").alias("word"))
+    counted = counted.agg(in_lower_case.alias("lower"), F.sum("occurrences").alias("all"))
+    usual = counted.where(10 * F.col("lower") >= F.col("all")).orderBy(F.desc("lower"), "word").limit(size)
+    return materialize(usual).toArrow()["word"].combine_chunks()
+
+
+def _in_blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
+    """Rows with their `pieces`, a bounded number of tokens at a time. No text is cut."""
+    blocks = np.cumsum(batch["pieces"].value_lengths().to_numpy()) // _TOKENS_AT_ONCE
+    for first, count in zip(*np.unique(blocks, return_index=True, return_counts=True)[1:]):
+        rows = batch.slice(first, count)
+        yield rows, Tokens.of(rows["pieces"])
+
+
+def _marked_tags(tokens: Tokens, marks: pa.Array, labels: Sequence[str]) -> np.ndarray:
+    """A mark covers every token that it touches. Of overlapping marks the first counts, and then the longest."""
+    (starts, ends, text_starts), listed = tokens.bounds(), marks.flatten()
+    owners, numbers = pc.list_parent_indices(marks).to_numpy(), pc.index_in(listed.field("label"), pa.array(labels))
+    lows = text_starts[owners] + listed.field("start").to_numpy() - 1
+    highs = np.minimum(lows + listed.field("length").to_numpy(), text_starts[owners + 1])
+    spans = zip(np.searchsorted(ends, lows, "right"), np.searchsorted(starts, highs), numbers.to_numpy())
+    tags = np.zeros(len(starts), np.int32)
+    for first, stop, label in sorted(spans, key=lambda span: (span[0], -span[1], span[2])):
+        if first < stop and not tags[first]:
+            tags[first], tags[first + 1 : stop] = 2 * label + 1, 2 * label + 2
+    return tags
+
+
+def _examples(labels: Sequence[str], common: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, tokens in (block for batch in batches for block in _in_blocks(batch)):
+        tags, features = _marked_tags(tokens, rows["marks"], labels), tokens.features(common)
+        places = np.arange(len(tags)) - np.repeat(tokens.offsets[:-1], tokens.lengths)
+        cuts = np.union1d(tokens.offsets, np.flatnonzero((places % _EXAMPLE_TOKENS == 0) & (np.roll(tags, 1) == 0)))
+        listed = pa.ListArray.from_arrays(cuts * features.shape[1], features.ravel())
+        yield pa.record_batch({"features": listed, "tags": pa.ListArray.from_arrays(cuts, tags)})
+
+
+def _mentions(labels: Sequence[str], common: pa.Array, model: SequenceModel, texts: pa.Array) -> pa.Array:
+    found = []
+    for _, tokens in _in_blocks(pa.record_batch({"pieces": texts})):
+        tags, (starts, _, text_starts) = model.decode(tokens.features(common), tokens.lengths), tokens.bounds()
+        firsts, names = np.flatnonzero(tags % 2), tokens.spelled(tags > 0, tags % 2 == 1)
+        offsets = np.searchsorted(firsts, tokens.offsets)
+        fields = {
+            "entity": names,
+            "label": pa.array(labels, pa.string()).take(tags[firsts] // 2),
+            "start": (starts[firsts] - np.repeat(text_starts[:-1], np.diff(offsets)) + 1).astype(np.int32),
+            "length": pc.utf8_length(names),
+        }
+        found.append(pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array()))
+    return pa.concat_arrays(found)
+
+
+@dataclass(frozen=True)
+class EntityTagger:
+    """The labels that were marked, the words that are no names though they may be capitalised, and the weights."""
+
+    labels: Sequence[str]
+    common_words: pa.Array
+    model: SequenceModel
+
+    @classmethod
+    def train(
+        cls,
+        texts: DataFrame,
+        text_column: str = "text",
+        marks_column: str = "marks",
+        learner: Perceptron = Perceptron(),
+    ) -> "EntityTagger":
+        """Learn from every text whose marks are not null; an empty list says that it has no mentions.
+
+        A mark has a `start` (in code points, from 1), a `length` and a `label`. Marks with a null field or beyond the
+        text are ignored, and more than `MAX_LABELS` labels are refused. Without any marks the tagger finds nothing.
+        """
+        marked = materialize(usable_marks(texts, text_column, marks_column))
+        used = collect_at_most(marked.select(F.explode("marks.label")).distinct(), MAX_LABELS, "labels")
+        labels, common = sorted(label for (label,) in used), count_common_words(texts, text_column)
+        tokenised = marked.select(pieces(F.col("text")).alias("pieces"), "marks").where(F.lit(bool(labels)))
+        examples = tokenised.mapInArrow(partial(_examples, labels, common), "features array<int>, tags array<int>")
+        return cls(labels, common, fit_sequences(examples, 2**FEATURE_BITS, allowed_transitions(len(labels)), learner))
+
+    def adapted_to(self, texts: DataFrame, text_column: str = "text") -> "EntityTagger":
+        """The same tagger, knowing another corpus's common words too. They open its sentences, but name nothing."""
+        both = pa.concat_arrays([self.common_words, count_common_words(texts, text_column)])
+        return replace(self, common_words=pc.unique(both))
+
+    def mentions(self, text: Column) -> Column:
+        """A whole text's mentions in order: the `entity` as written, `label`, `start` and `length`. Null has none."""
+        find = partial(_mentions, self.labels, self.common_words, self.model)
+
+        @F.arrow_udf("array<struct<entity: string, label: string, start: int, length: int>>")
+        def tagged(texts: pa.Array) -> pa.Array:
+            return find(texts)
+
+        # Spark would copy a deterministic function into any filter on its results, and so run it twice.
+        return tagged.asNondeterministic()(pieces(text))
+
+    def tag(self, texts: DataFrame, key: str, text_column: str = "text") -> DataFrame:
+        """One row per mention: the text's `key`, `mention_no` from 1, and the fields of `mentions`."""
+        found = texts.select(F.col(key).alias("key"), self.mentions(F.col(text_column)).alias("mentions"))
+        listed = found.select("key", F.posexplode("mentions"))
+        return listed.select(F.col("key").alias(key), (F.col("pos") + 1).alias("mention_no"), "col.*")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the tagger to a new folder. Its description goes last, so a tagger that loads is complete."""
+        features, tags = np.nonzero(self.model.weights)
+        weights = pa.table({"feature": features, "tag": tags, "weight": self.model.weights[features, tags]})
+        spark.createDataFrame(weights).write.parquet(f"{folder}/weights")
+        spark.createDataFrame(pa.table({"word": self.common_words})).write.parquet(f"{folder}/common_words")
+        Folder(spark, folder).create_file(_DESCRIPTION, json.dumps({"labels": list(self.labels)}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "EntityTagger":
+        """Read a tagger that `save` wrote."""
+        labels = json.loads(Folder(spark, folder).read_file(_DESCRIPTION))["labels"]
+        allowed, stored = allowed_transitions(len(labels)), spark.read.parquet(f"{folder}/weights").toArrow()
+        weights = np.zeros((2**FEATURE_BITS + len(allowed), len(allowed)), np.float32)
+        weights[stored["feature"].to_numpy(), stored["tag"].to_numpy()] = stored["weight"].to_numpy()
+        common = spark.read.parquet(f"{folder}/common_words").toArrow()["word"].combine_chunks()
+        return cls(labels, common, SequenceModel(weights, allowed))
+
+
+def with_listed_labels(mentions: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Relabel the mentions that a gazetteer of `name` and `label` lists. Of several labels the lowest counts."""
+    entries = normalized_entries(gazetteer).groupBy(F.col("entity").alias("_name")).agg(F.min("label").alias("_listed"))
+    named = mentions.withColumn("_name", F.array_join(words_and_numbers("entity"), " "))
+    relabelled = lookup(named, broadcast_if_small(entries), ["_name"])
+    return relabelled.withColumn("label", F.coalesce("_listed", "label")).select(*mentions.columns)
+
+
+ship_with_tasks(__name__)

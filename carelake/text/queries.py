@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.defaults import SEED
 from carelake.runtime import scratch_folder
 from carelake.sources.tables import read_table, write_table
 from carelake.text import lemmas, stemming, term_weights, tokens
-from carelake.text.entities import tag_entities
+from carelake.text.entities import EntityTagger
+from carelake.text.entity_accuracy import held_out_accuracy
 from carelake.text.gazetteer import find_mentions, registry_gazetteer
 from carelake.text.pages import page_openings, paragraph_texts
+from carelake.text.sentences import SentenceSplitter
 
 EXCERPT_WORDS = 2000
 STEMMED_EXCERPT_WORDS = 2500
@@ -25,6 +28,10 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pages", spread_by="page_id")
 
 
+def _article_tagger(spark: SparkSession, data_dir: str) -> EntityTagger:
+    return EntityTagger.train(_articles(spark, data_dir))
+
+
 def extract_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """An excerpt of each web page: the first 2,000 words of its paragraphs."""
     return page_openings(_pages(spark, data_dir), EXCERPT_WORDS)
@@ -80,14 +87,31 @@ def place_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def named_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The people, organisations, places, dates and other names in each document."""
-    return tag_entities(_documents(spark, data_dir))
+    """The people, organisations, places and dates in each document, by a tagger trained on the marked articles."""
+    documents = _documents(spark, data_dir)
+    return _article_tagger(spark, data_dir).adapted_to(documents).tag(documents, "doc_id")
 
 
 def article_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The people, organisations, places, dates and other names in each news article."""
-    articles = _articles(spark, data_dir).withColumnRenamed("article_id", "doc_id")
-    return tag_entities(articles).withColumnRenamed("doc_id", "article_id")
+    """The people, organisations, places and dates in each news article, by a tagger trained on the marked ones."""
+    return _article_tagger(spark, data_dir).tag(_articles(spark, data_dir), "article_id")
+
+
+def entity_tagger_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tagger's precision and recall per label on held-out articles, for all names and for those it never saw."""
+    return held_out_accuracy(_articles(spark, data_dir), SEED)
+
+
+def article_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The abbreviations that the news articles give away, with the evidence for each."""
+    return SentenceSplitter.learn(_articles(spark, data_dir)).abbreviations
+
+
+def article_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each news article's numbered sentences, cut by abbreviations learned from all of them and stored."""
+    articles, folder = _articles(spark, data_dir), scratch_folder(spark, "sentence-splitter")
+    SentenceSplitter.learn(articles).save(folder)
+    return SentenceSplitter.load(spark, folder).split(articles, "article_id")
 
 
 def word_stem_listing(spark: SparkSession, data_dir: str) -> DataFrame:

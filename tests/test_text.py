@@ -12,9 +12,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from carelake.sources.tables import read_table, small_table
+from carelake.sources.tables import small_table
 from carelake.text import queries
-from carelake.text.entities import tag_entities
 from carelake.text.gazetteer import find_mentions
 from carelake.text.lemmas import lemmatize, run_lemmatization
 from carelake.text.pages import page_openings, paragraph_texts
@@ -22,7 +21,7 @@ from carelake.text.porter import stem
 from carelake.text.stemming import running_stems
 from carelake.text.term_weights import tf_idf_weights
 from carelake.text.tokens import STOP_WORDS, content_words, sentences
-from tests.support import assert_rows, data_folder, rows_of, text_of
+from tests.support import assert_rows, data_folder, text_of
 
 # Words from Porter's paper, each with the stem that the whole algorithm gives.
 PORTER_EXAMPLES = """
@@ -139,7 +138,7 @@ def test_lemmas_are_the_shortest_form_in_the_caller_s_lexicon(spark, documents,
     assert sorted(text_of(tmp_path / "lemmatized_texts.txt").splitlines()) == [f"0\t{lemmas}", "1\twolf", "2\t"]
 
 
-@pytest.mark.parametrize("limit_bytes", [-1, 2**20])
+@pytest.mark.parametrize("limit_bytes", [-1, 60, 2**20])
 def test_lemmas_are_the_same_whether_the_lexicon_is_shipped_or_joined(spark, documents, limit_bytes):
     known = ["axe", "ax", "leaf", "leave", "amen", "oman", "omen", "gas", None]
     lexicon = small_table(spark, ([word] for word in known), "word string")
@@ -171,30 +170,6 @@ def test_nested_and_overlapping_mentions_all_count(spark, documents):
     assert find_mentions(texts, "doc_id", "text", gazetteer.limit(0)).count() == 0
 
 
-def test_a_cue_in_one_document_labels_a_name_in_all(spark, documents):
-    texts = documents(
-        "On 3 March 2024 Dr. Tavi Orlen opened the Brenmoor District Hospital in Quelt. The wards are on a hill.",
-        "Tavi Orlen thanked Quelt and the Ministry of Health on Monday. The Zorvan was late, Mira Senn said.",
-        "Results came from Halvo by 2025-01-02, on 555-2020 and the like. Unheard words open sentences.",
-        None,
-    )
-    expected = [
-        [("3 March 2024", "DATE"), ("Tavi Orlen", "PERSON"), ("Brenmoor District Hospital", "ORG"), ("Quelt", "GPE")],
-        [
-            ("Tavi Orlen", "PERSON"),
-            ("Quelt", "GPE"),
-            ("Ministry of Health", "ORG"),
-            ("Monday", "DATE"),
-            ("Zorvan", "MISC"),
-            ("Mira Senn", "PERSON"),
-        ],
-        [("Halvo", "ORG"), ("2025-01-02", "DATE")],
-    ]
-    tagged = tag_entities(texts, small_table(spark, [("HALVO", "ORG")], "name string, label string"))
-    mentions = [(doc, n, *mention) for doc, found in enumerate(expected) for n, mention in enumerate(found, 1)]
-    assert_rows(tagged, "*", *mentions)
-
-
 def test_markup_inside_attributes_is_no_markup(spark):
     cases = {
         '<p>a <a title="</div>">b</a> c</p>': "a b c",
@@ -215,36 +190,6 @@ def test_large_pages_of_unclosed_markup_take_linear_time(spark):
     assert time.perf_counter() - started < 60
 
 
-def test_one_weak_cue_labels_nothing_and_a_full_name_may_open_a_sentence(documents):
-    texts = documents(
-        "Tavi Orlen met Mira Senn at Zorvex. They flew to Quelt and then to Kenya.",
-        "It was written in English, kept in Excel and sent in March. Halvo said 2000 units were sold in 2019.",
-    )
-    first = [("Tavi Orlen", "PERSON"), ("Mira Senn", "PERSON"), ("Zorvex", "ORG"), ("Quelt", "GPE"), ("Kenya", "GPE")]
-    second = [("English", "MISC"), ("Excel", "MISC"), ("March", "DATE"), ("Halvo", "MISC"), ("2019", "DATE")]
-    assert_rows(tag_entities(texts), "entity label", *first, *second)
-
-
-def test_entities_reach_nine_tenths_precision_and_recall_on_marked_articles(spark, tmp_path):
-    articles = read_table(spark, data_folder("sf0.01"), "articles").withColumnRenamed("article_id", "doc_id")
-    articles.drop("marks").write.parquet(str(tmp_path / "documents.parquet"))
-    marked = {row.doc_id: row for row in articles.dropna().collect()}
-    truth = Counter(
-        (number, row.text[start - 1 : start - 1 + length], label)
-        for number, row in marked.items()
-        for start, length, label in set(filter(None, row.marks))
-        if start and length
-    )
-    tagged = rows_of(queries.named_entities(spark, str(tmp_path)), "doc_id entity label")
-    assert tagged == rows_of(queries.article_entities(spark, data_folder("sf0.01")), "article_id entity label")
-    for label in ("PERSON", "ORG", "GPE", "DATE"):
-        found, wanted, right = (
-            sum(count for (number, _, kind), count in mentions.items() if kind == label and number in marked)
-            for mentions in (tagged, truth, tagged & truth)
-        )
-        assert wanted >= 50 and right >= 0.9 * found and right >= 0.9 * wanted, (label, found, wanted, right)
-
-
 def test_running_words_keep_compounds_and_part_contractions(documents):
     texts = documents("We can’t re-test 12 CD4 kits (3.5%). 7! It's 1,200 at 7:30,a--b n't he'd've", None, "?")
     words = "we ca n't re-test cd4 kits 3.5".split(), [], "it 's 1,200 at 7:30 a b n't he'd 've".split()
