@@ -5,15 +5,16 @@ So each load writes only its changed rows, as a new segment folder, and a key's
 A load counts once it has added a manifest that lists the segments. Until then readers see the mart as it was, so a
 run can stop at any point. One job at a time may write to a mart.
 
-A large segment is laid out in buckets, each a range of its keys' hashes in sorted order. A small load opens only the
-buckets of its own keys, and within those only the pages that may hold them.
+Each segment is one of Spark's bucketed tables, with as many buckets as its size calls for. A load is dealt into the
+same buckets and joined to them where they lie, and buckets in which it has no key are not opened.
 """
 
 import json
 import logging
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, astuple, dataclass, field
+from dataclasses import asdict, astuple, dataclass, replace
 from datetime import date, datetime, timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,16 @@ from pyspark.sql.types import StructType
 
 from carelake.functions.dates import local_time
 from carelake.operators.dedupe import keep_last
-from carelake.operators.joins import broadcast_if_small
 from carelake.operators.reshape import stack
+from carelake.runtime import materialize_and_measure
+from carelake.sources.buckets import MAX_BUCKETS, Buckets
 from carelake.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
 
-_HASH_BITS = 40
-# A load with more keys than this is joined to the stored keys, instead of naming its own in their scan.
-_MAX_NAMED_KEYS = 10_000
+_MIN_BUCKETS = 8
+# Rows are joined in a segment's own buckets unless they would overfill those this many times.
+_MAX_CROWDING = 4
 
 
 @dataclass(frozen=True)
@@ -49,18 +51,16 @@ class LoadReport:
         return LoadReport(*map(sum, zip(astuple(self), astuple(other))))
 
 
-@dataclass(frozen=True)
-class _Manifest:
-    number: int
-    schema: dict
-    segments: dict[str, int]
-    """Row counts by folder name, oldest first."""
-    keys: int
-    """The number of distinct keys in all segments together."""
-    buckets: dict[str, int] = field(default_factory=dict)
-    """The number of buckets of each segment that has several."""
-    latest: dict[str, str | None] = field(default_factory=dict)
-    """The greatest value ever stored in each time column."""
+def outcome_counts(rows: Column, keyless: Column, new: Column, wins: Column) -> Column:
+    """Aggregates a `LoadReport`'s counts over keys that each came in some `rows`, and whose last row `wins` or not."""
+    inserted = (new & ~keyless & (rows > 0)).cast("long")
+    counts = {
+        "inserted": inserted,
+        "updated": F.when(wins & ~keyless, rows - inserted),
+        "unchanged": F.when(~wins & ~keyless, rows),
+        "set_aside": F.when(keyless, rows),
+    }
+    return F.struct(*(F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()))
 
 
 @dataclass(frozen=True)
@@ -68,15 +68,31 @@ class _Segment:
     name: str
     rows: int
     buckets: int
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """A mart as one load left it."""
+
+    number: int
+    schema: dict
+    segments: Sequence[_Segment]
+    """Oldest first."""
+    keys: int
+    """The number of distinct keys in all segments together."""
     latest: dict[str, str | None]
+    """The greatest value ever stored in each time column."""
+    stream: str | None = None
+    """The stream whose state knows every stored version, if there is one."""
+    batch: int | None = None
+    """The last batch that it stored."""
 
 
 class MartTable:
     """The mart stored at `path`, which is created by its first load.
 
-    Beyond `max_segments` the segments are merged, to keep reads cheap. Once the mart has `large_mart_rows` rows, a
-    load first narrows it down to the incoming keys, so that a small load neither reads nor shuffles all of it.
-    `time_in_key` names a time column that the key fixes to the second; it narrows loads of any size.
+    Beyond `max_segments` the segments are merged, to keep reads cheap. A bucket holds up to `bucket_rows` rows.
+    `time_in_key` names a time column that the key fixes to the second; a load then reads only its own span of time.
     """
 
     def __init__(
@@ -86,7 +102,6 @@ class MartTable:
         keys: Sequence[str],
         load_time_column: str = "dm_date_created",
         max_segments: int = 16,
-        large_mart_rows: int = 2_000_000,
         bucket_rows: int = 1_000_000,
         time_in_key: str | None = None,
     ):
@@ -94,32 +109,41 @@ class MartTable:
         self._keys = list(keys)
         self._load_time_column = load_time_column
         self._max_segments = max_segments
-        self._large_mart_rows = large_mart_rows
         self._bucket_rows = bucket_rows
         self._time_in_key = time_in_key
         self._segments = Folder(spark, f"{path}/segments")
         self._manifests = Folder(spark, f"{path}/manifests")
-        self._seen: _Manifest | None = None
+        self._seen: Manifest | None = None
+        self._opened = cache(self._open)
         self.path = path
 
+    def manifest(self) -> Manifest | None:
+        """The mart's present state; None until a load has finished."""
+        if self._seen is None or self._manifests.contains(_manifest_name(self._seen.number + 1)):
+            if names := [name for name in self._manifests.names() if name.endswith(".json")]:
+                saved = json.loads(self._manifests.read_file(names[-1]))
+                self._seen = Manifest(**saved | {"segments": [_Segment(**entry) for entry in saved["segments"]]})
+        return self._seen
+
     def exists(self) -> bool:
         """Whether any load has finished."""
-        return self._manifest() is not None
+        return self.manifest() is not None
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
         if not self.exists():
             raise FileNotFoundError(f"No mart has been loaded at {self.path}")
-        oldest, *newer = self._segment_tables()
+        oldest, *newer = self._live_segments()
         if not newer:
-            return oldest
-        # The oldest segment holds most rows. It is filtered by the newer keys rather than shuffled with them.
-        untouched = oldest.join(stack(newer).select(*self._keys), self._keys, "left_anti")
-        return self._newest_rows(newer).unionByName(untouched)
+            return self._opened(oldest)
+        # The oldest segment holds most rows. It is filtered by the newer keys rather than grouped with them.
+        replaced = stack(map(self._opened, newer)).select(*self._keys)
+        replaced, old_rows = self._aligned(replaced, _total_rows(newer), self._opened(oldest), oldest.buckets)
+        return self._newest_rows(newer).unionByName(old_rows.join(replaced, self._keys, "left_anti"))
 
     def count(self) -> int:
         """The number of current rows, without reading them."""
-        return self._manifest().keys if self.exists() else 0
+        return self.manifest().keys if self.exists() else 0
 
     def loaded_on(self, day: date) -> DataFrame:
         """The current rows that were inserted or last changed on a day."""
@@ -127,10 +151,10 @@ class MartTable:
 
     def latest_time(self, column: str) -> datetime | None:
         """The greatest value ever stored in a time column; None for an absent or empty mart."""
-        manifest = self._manifest()
+        manifest = self.manifest()
         if manifest and column in manifest.latest:
             return manifest.latest[column] and datetime.fromisoformat(manifest.latest[column])
-        return manifest and stack(self._segment_tables()).select(F.max(column)).first()[0]
+        return manifest and stack(map(self._opened, manifest.segments)).select(F.max(column)).first()[0]
 
     def upsert(self, rows: DataFrame, version: Sequence[str]) -> LoadReport:
         """Store each key's row with the greatest `version`, unless the stored row's version is at least as great.
@@ -144,176 +168,153 @@ class MartTable:
         """Store each key's last row in `order`, if it differs from the stored row. Other keys stay."""
         return self._merge(rows, order, rows.columns, lambda offered, stored: offered != stored)
 
+    def append_batch(self, winners: DataFrame, count: int, new_keys: int, stream: str, batch: int) -> None:
+        """Store `count` rows with distinct keys that a stream's state has found to win. Nothing stored is read."""
+        self._check_columns(winners)
+        if count or not self.exists() or self.manifest().stream != stream:
+            manifest = self._with_segment(self._stamped(self._layout(count).deal(winners)), count)
+            self._commit(replace(manifest, keys=manifest.keys + new_keys, stream=stream, batch=batch))
+            self._limit_segments()
+
     def compact(self) -> None:
         """Rewrite the mart as one segment."""
-        rows = self.read()
-        if merged := self._write_segment(rows, self.count()):
-            self._commit(rows.schema, {}, merged)
+        self._rewrite(self.read(), self.count(), kept=[])
 
     def unused_folders(self) -> list[str]:
         """Segments that compaction replaced or a stopped run left. They can go once no job reads or writes them."""
-        live = self._live_segments()
+        live = {segment.name for segment in self._live_segments()}
         return [f"{self._segments.path}/{name}" for name in self._segments.names() if name not in live]
 
     def _merge(
-        self, rows: DataFrame, order: Sequence[str], compared: Sequence[str], wins: Callable[[Column, Column], Column]
+        self, rows: DataFrame, order: Sequence[str], compared: Sequence[str], beats: Callable[[Column, Column], Column]
     ) -> LoadReport:
         self._check_columns(rows)
-        offered = self._last_offered(rows, order, compared)
-        keyless = F.array_contains(F.array(*map(F.isnull, self._keys)), True)
-        new = ~keyless & F.col("_stored").isNull()
-        changed = F.col("_stored").isNotNull() & wins(F.struct(*compared), F.col("_stored"))
-
-        def rows_where(condition: Column) -> Column:
-            return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0))
-
-        counts = Observation()
-        counted = offered.observe(
-            counts,
-            F.count_if(new).alias("inserted"),
-            (rows_where(new | changed) - F.count_if(new)).alias("updated"),
-            rows_where(~(new | changed | keyless)).alias("unchanged"),
-            rows_where(keyless).alias("set_aside"),
-        )
-        changes = counted.where(new | changed).select(*rows.columns, F.localtimestamp().alias(self._load_time_column))
-        segment = self._write_segment(changes)
-        report = LoadReport(**counts.get)
-        if segment:
-            self._commit(changes.schema, self._live_segments(), segment, report.inserted)
+        offered, count = self._with_stored(keep_last(rows, self._keys, order, _rows=F.count("*")), compared)
+        keyless, new = F.array_contains(F.array(*map(F.isnull, self._keys)), True), F.col("_stored").isNull()
+        wins = new | beats(F.struct(*compared), F.col("_stored"))
+        # Counts are taken after the last shuffle, where a task that is run again cannot add to them twice.
+        counts, dealt = Observation(), self._layout(count).deal(offered)
+        counted = dealt.observe(counts, outcome_counts(F.col("_rows"), keyless, new, wins).alias("report"))
+        manifest = self._with_segment(self._stamped(counted.where(wins & ~keyless).select(*rows.columns)), count)
+        report = LoadReport(*counts.get["report"])
+        if manifest != self.manifest():
+            self._commit(replace(manifest, keys=manifest.keys + report.inserted, stream=None, batch=None))
             self._limit_segments()
         log.info("Loaded %s, which now has %d rows: %s", self.path, self.count(), report)
         return report
 
-    def _last_offered(self, rows: DataFrame, order: Sequence[str], compared: Sequence[str]) -> DataFrame:
-        """Each key's last row, with the key's number of `_rows` and the `compared` values that are `_stored` for it.
-
-        The stored values go through the same shuffle that reduces the offered rows, so no join is needed.
-        """
-        if not self.exists():
-            return keep_last(rows, self._keys, order, _rows=F.count("*")).withColumn("_stored", F.lit(None))
-        stored = self._stored_for(rows).select(*self._keys, F.struct(*compared).alias("_values"), "_segment")
-        both = stack([rows.withColumn("_offered", F.lit(True)), stored])
-        last = keep_last(
-            both, self._keys, ["_offered", *order], _rows=F.count("_offered"), _stored=F.max_by("_values", "_segment")
+    def _with_stored(self, offered: DataFrame, compared: Sequence[str]) -> tuple[DataFrame, int]:
+        """The offered rows, one per key, with the `compared` values that are `_stored` for it; and their number."""
+        time, second = F.col(self._time_in_key) if self._time_in_key else F.lit(None), timedelta(seconds=1)
+        sizes = sorted({segment.buckets for segment in self._live_segments()}, reverse=True)
+        offered, load = materialize_and_measure(
+            offered,
+            keys=F.count("*"),
+            buckets=F.to_json(F.collect_set(Buckets(self._keys, max(sizes, default=1)).number())),
+            first=F.min(time).cast("string"),
+            last=F.max(time).cast("string"),
         )
-        return last.where(F.col("_offered"))
-
-    def _stored_for(self, rows: DataFrame) -> DataFrame:
-        """Stored rows with their `_segment` number, among them all that have a key of `rows`."""
-        if sum(self._live_segments().values()) < self._large_mart_rows:
-            return _numbered(self._segment_tables())
-        hashes = [value for (value,) in rows.select(self._key_hash()).distinct().head(_MAX_NAMED_KEYS + 1)]
-        stored = _numbered(self._segment_tables(hashes if len(hashes) <= _MAX_NAMED_KEYS else None))
-        if self._time_in_key:
-            time, second = F.col(self._time_in_key), timedelta(seconds=1)
-            first, last = rows.select(F.min(time), F.max(time)).first()
-            in_span = time.between(local_time(first - second), local_time(last + second)) if first else F.lit(False)
-            stored = stored.where(in_span | time.isNull())
-        return stored.join(broadcast_if_small(rows.select(*self._keys).distinct()), self._keys, "left_semi")
-
-    def _key_hash(self) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(*self._keys), 64 - _HASH_BITS)
-
-    def _newest_rows(self, segments: Sequence[DataFrame]) -> DataFrame:
+        in_span = time.isNull()
+        if load["first"]:
+            first, last = (datetime.fromisoformat(load[end]) for end in ("first", "last"))
+            in_span |= time.between(local_time(first - second), local_time(last + second))
+
+        joined, newest = offered, F.lit(None)
+        for size in sizes:
+            touched = {number % size for number in json.loads(load["buckets"])}
+            stored = self._stored_values(size, touched, in_span, compared).withColumnRenamed("_found", f"_in_{size}")
+            joined, stored = self._aligned(joined, load["keys"], stored, size)
+            joined, newest = joined.join(stored.hint("merge"), self._keys, "left"), F.greatest(newest, f"_in_{size}")
+        return joined.select(*offered.columns, (newest["values"] if sizes else newest).alias("_stored")), load["keys"]
+
+    def _stored_values(self, size: int, buckets: Collection[int], wanted: Column, compared: Sequence[str]) -> DataFrame:
+        """For each key in some buckets of the segments of one size: the newest `segment` and `values` `_found`."""
+        # A union keeps the buckets only of columns that no longer carry their table's name.
+        renamed = {f"_key_{number}": key for number, key in enumerate(self._keys)}
+        keys = [F.col(key).alias(name) for name, key in renamed.items()]
+
+        def values(number: int, segment: _Segment) -> DataFrame:
+            found = F.struct(F.lit(number).alias("segment"), F.struct(*compared).alias("values")).alias("_found")
+            return Buckets(self._keys, size).narrow(self._opened(segment), buckets).where(wanted).select(*keys, found)
+
+        parts = [values(*numbered) for numbered in enumerate(self._live_segments()) if numbered[1].buckets == size]
+        newest = stack(parts).groupBy(*renamed).agg(F.max("_found").alias("_found")) if parts[1:] else parts[0]
+        return newest.withColumnsRenamed(renamed)
+
+    def _layout(self, rows: int) -> Buckets:
+        """A power of two of buckets, so that a mart's segments come in few sizes."""
+        needed = max(_MIN_BUCKETS, -(-rows // self._bucket_rows))
+        return Buckets(self._keys, min(1 << (needed - 1).bit_length(), MAX_BUCKETS))
+
+    def _aligned(self, rows: DataFrame, count: int, stored: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
+        """Both sides in the same buckets. The stored side moves only if the `count` rows dwarf it."""
+        roomy = self._layout(count)
+        if roomy.count > _MAX_CROWDING * buckets:
+            return roomy.deal(rows), roomy.deal(stored)
+        return Buckets(self._keys, buckets).deal(rows), stored
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._load_time_column, F.localtimestamp())
+
+    def _newest_rows(self, segments: Sequence[_Segment]) -> DataFrame:
         if len(segments) == 1:
-            return segments[0]
-        return keep_last(_numbered(segments), self._keys, ["_segment"]).drop("_segment")
+            return self._opened(segments[0])
+        numbered = stack(self._opened(segment).withColumn("_segment", F.lit(at)) for at, segment in enumerate(segments))
+        return keep_last(numbered, self._keys, ["_segment"]).drop("_segment")
 
     def _limit_segments(self) -> None:
         """Merge the newer segments; include the oldest only once they rival it, so that it is rewritten rarely."""
-        (oldest, oldest_rows), *newer = self._live_segments().items()
+        oldest, *newer = self._live_segments()
         if len(newer) < self._max_segments:
             return
-        if 4 * sum(rows for _, rows in newer) >= oldest_rows:
+        if 4 * _total_rows(newer) >= oldest.rows:
             self.compact()
         else:
-            recent = self._newest_rows(self._segment_tables()[1:])
-            merged = self._write_segment(recent, sum(rows for _, rows in newer))
-            self._commit(recent.schema, {oldest: oldest_rows}, merged)
-
-    def _live_segments(self) -> dict[str, int]:
-        manifest = self._manifest()
-        return manifest.segments if manifest else {}
-
-    def _segment_tables(self, key_hashes: Sequence[int] | None = None) -> list[DataFrame]:
-        """The live segments, oldest first. With `key_hashes`, those in buckets are narrowed to these."""
-        manifest = self._manifest()
-        schema = StructType.fromJson(manifest.schema)
-        with_layout = StructType([*schema, *StructType.fromDDL("key_hash long, key_bucket long")])
-
-        def read(name: str) -> DataFrame:
-            path = f"{self._segments.path}/{name}"
-            if name not in manifest.buckets:
-                return self._spark.read.schema(schema).parquet(path)
-            rows = self._spark.read.schema(with_layout).parquet(path)
-            if key_hashes is not None:
-                buckets = {value * manifest.buckets[name] >> _HASH_BITS for value in key_hashes}
-                rows = rows.where(_is_among("key_bucket", buckets) & _is_among("key_hash", key_hashes))
-            return rows.drop("key_hash", "key_bucket")
-
-        return list(map(read, manifest.segments))
+            self._rewrite(self._newest_rows(newer), _total_rows(newer), kept=[oldest])
+
+    def _rewrite(self, rows: DataFrame, count: int, kept: Sequence[_Segment]) -> None:
+        manifest = self._with_segment(self._layout(count).deal(rows), count)
+        self._commit(replace(manifest, segments=[*kept, manifest.segments[-1]]))
+        self._opened.cache_clear()
+
+    def _live_segments(self) -> Sequence[_Segment]:
+        return self.manifest().segments if self.exists() else []
+
+    def _open(self, segment: _Segment) -> DataFrame:
+        path, schema = f"{self._segments.path}/{segment.name}", StructType.fromJson(self.manifest().schema)
+        return Buckets(self._keys, segment.buckets).read(self._spark, path, schema)
 
     def _check_columns(self, rows: DataFrame) -> None:
-        if manifest := self._manifest():
+        if manifest := self.manifest():
             stored = StructType(StructType.fromJson(manifest.schema).fields[:-1]).simpleString()
             if rows.schema.simpleString() != stored:
                 raise ValueError(f"The mart at {self.path} holds {stored}, not {rows.schema.simpleString()}")
 
-    def _write_segment(self, rows: DataFrame, known_rows: int = 0) -> _Segment | None:
-        """Write a new folder. Only a mart's first segment is kept when empty.
+    def _with_segment(self, dealt: DataFrame, count: int) -> Manifest:
+        """Write rows that were dealt into the layout for `count`, and give the present manifest with them added.
 
-        How many rows a load changes is known only once they are written. If they fill several buckets, they are then
-        laid out anew.
+        Only a mart's first segment is kept when empty.
         """
-        buckets = max(1, -(-known_rows // self._bucket_rows))
-        times = [F.max(name).cast("string").alias(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"]
-        written = Observation()
-        observed = rows.observe(written, F.count("*").alias("_rows"), *times)
-        with self._segments.draft_folder("segment") as segment:
-            if buckets == 1:
-                observed.write.parquet(segment.path)
-            else:
-                bucket = F.shiftright(self._key_hash() * buckets, _HASH_BITS)
-                placed = observed.withColumns({"key_hash": self._key_hash(), "key_bucket": bucket})
-                in_order = placed.repartition("key_bucket").sortWithinPartitions("key_bucket", "key_hash")
-                in_order.write.partitionBy("key_bucket").parquet(segment.path)
-            latest = dict(written.get)
-            count = latest.pop("_rows")
-            if count > buckets * self._bucket_rows:
-                return self._write_segment(self._spark.read.schema(rows.schema).parquet(segment.path), count)
-            segment.keep = count > 0 or not self.exists()
-        return _Segment(segment.name, count, buckets, latest) if segment.keep else None
-
-    def _commit(self, schema: StructType, kept: dict[str, int], added: _Segment, new_keys: int = 0) -> None:
-        """Make the mart consist of the `kept` segments and then the `added` one."""
-        before = self._seen or _Manifest(0, {}, {}, 0, latest=dict.fromkeys(added.latest))
-        segments = kept | {added.name: added.rows}
-        buckets = before.buckets | {added.name: added.buckets}
-        manifest = _Manifest(
-            before.number + 1,
-            schema.jsonValue(),
-            segments,
-            before.keys + new_keys,
-            {name: count for name, count in buckets.items() if name in segments and count > 1},
-            {name: max(filter(None, [time, added.latest[name]]), default=None) for name, time in before.latest.items()},
-        )
+        layout, written = self._layout(count), Observation()
+        times = [name for name, kind in dealt.dtypes if kind == "timestamp_ntz"]
+        before = self.manifest() or Manifest(0, dealt.schema.jsonValue(), [], 0, dict.fromkeys(times))
+        measures = [F.count("*").alias("_rows"), *(F.max(name).cast("string").alias(name) for name in times)]
+        with self._segments.draft_folder("segment") as folder:
+            layout.write(dealt.observe(written, *measures), folder.path)
+            measured = written.get
+            folder.keep = measured["_rows"] > 0 or not before.segments
+        added = [_Segment(folder.name, measured["_rows"], layout.count)] if folder.keep else []
+        latest = {name: max(filter(None, [before.latest[name], measured[name]]), default=None) for name in times}
+        return replace(before, segments=[*before.segments, *added], latest=latest)
+
+    def _commit(self, changed: Manifest) -> None:
+        manifest = replace(changed, number=changed.number + 1)
         self._manifests.create_file(_manifest_name(manifest.number), json.dumps(asdict(manifest)))
         self._seen = manifest
 
-    def _manifest(self) -> _Manifest | None:
-        if self._seen is None or self._manifests.contains(_manifest_name(self._seen.number + 1)):
-            names = [name for name in self._manifests.names() if name.endswith(".json")]
-            self._seen = _Manifest(**json.loads(self._manifests.read_file(names[-1]))) if names else None
-        return self._seen
-
-
-def _is_among(column: str, numbers: Collection[int]) -> Column:
-    """As SQL, which reaches the JVM in one call however many numbers there are."""
-    return F.expr(f"{column} IN ({', '.join(f'{number}L' for number in numbers)})") if numbers else F.lit(False)
-
 
-def _numbered(segments: Sequence[DataFrame]) -> DataFrame:
-    return stack(table.withColumn("_segment", F.lit(number)) for number, table in enumerate(segments))
+def _total_rows(segments: Sequence[_Segment]) -> int:
+    return sum(segment.rows for segment in segments)
 
 
 def _manifest_name(number: int) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from carelake.marts.table import LoadReport, MartTable
 from carelake.sources.filesystem import Folder
 from carelake.sources.tables import small_table
-from tests.support import assert_rows, files_below
+from tests.support import assert_rows, files_below, first_plan, shuffled_scans
 
 COLUMNS = "key version value"
 
@@ -81,7 +81,7 @@ def test_many_loads_with_compaction_equal_one(mart, rows):
     chance = random.Random(5)
     versions = chance.sample(range(1000), 400)
     values = [(f"k{chance.randrange(150)}", version, f"v{version}") for version in versions]
-    writer, reader = mart(max_segments=2, large_mart_rows=1), mart()
+    writer, reader = mart(max_segments=2), mart()
     for start, end in [(0, 250), (250, 255), (255, 260), (260, 400)]:
         writer.upsert(rows(*values[start:end]), ["version"])
         expected = {key: (key, version, value) for key, version, value in sorted(values[:end])}
@@ -91,7 +91,7 @@ def test_many_loads_with_compaction_equal_one(mart, rows):
 
 
 def test_a_small_load_opens_only_the_buckets_of_its_keys(spark, mart, rows, tmp_path):
-    table = mart(large_mart_rows=100, bucket_rows=50, max_segments=2)
+    table = mart(bucket_rows=50, max_segments=2)
     table.upsert(rows(*((f"k{number}", 1, "old") for number in range(400))), ["version"])
     files = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
     own = table.read().where("key = 'k7'").select(F.input_file_name()).first()[0]
@@ -111,7 +111,7 @@ def test_a_small_load_opens_only_the_buckets_of_its_keys(spark, mart, rows, tmp_
 
 def test_the_mark_comes_from_the_manifest_and_a_time_in_the_key_narrows_loads(spark, mart, tmp_path):
     early, late = datetime(2025, 1, 1, 8), datetime(2025, 1, 1, 8, 0, 5, 500_000)
-    table = mart(large_mart_rows=1, time_in_key="at")
+    table = mart(time_in_key="at")
 
     def load(*values) -> LoadReport:
         return table.upsert(small_table(spark, values, "key string, at timestamp_ntz"), ["at"])
@@ -123,3 +123,37 @@ def test_the_mark_comes_from_the_manifest_and_a_time_in_the_key_narrows_loads(sp
     for path in tmp_path.rglob("*.parquet"):
         path.write_bytes(b"not Parquet")
     assert mart().latest_time("at") == late
+
+
+def _numbered(spark, start: int, stop: int, version: int):
+    return spark.range(start, stop).select(F.col("id").cast("string").alias("key"), F.lit(version).alias("version"))
+
+
+def test_large_loads_meet_segments_of_any_size_without_moving_them(spark, mart, stored_plans):
+    table = mart(bucket_rows=2000)
+    table.upsert(_numbered(spark, 0, 60_000, 1), ["version"])
+    table.upsert(_numbered(spark, 0, 100, 5), ["version"])
+    table.upsert(_numbered(spark, 50, 12_000, 3), ["version"])
+    stored_plans.clear()
+    report = table.upsert(_numbered(spark, 0, 64_000, 3), ["version"])
+    assert report == LoadReport(inserted=4000, updated=48_000, unchanged=12_000)
+    plans = "\n".join(stored_plans)
+    assert plans.count("Bucketed: true") == 3 and not shuffled_scans(plans) and "Broadcast" not in plans
+    assert_rows(table.read().groupBy("version").count(), "*", (5, 100), (3, 63_900))
+
+
+def test_reading_moves_no_row_of_the_oldest_segment(spark, mart, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = mart(bucket_rows=10)
+    table.upsert(_numbered(spark, 0, 160, 1), ["version"])
+    table.upsert(_numbered(spark, 0, 10, 2), ["version"])
+    plan = first_plan(table.read())
+    assert "16 out of 16" in plan and "16 out of 16" not in "".join(shuffled_scans(plan))
+
+
+def test_a_load_that_dwarfs_the_mart_is_not_squeezed_into_its_few_buckets(spark, mart, stored_plans):
+    table = mart(bucket_rows=10)
+    table.upsert(_numbered(spark, 0, 5, 2), ["version"])
+    assert table.upsert(_numbered(spark, 0, 600, 1), ["version"]) == LoadReport(inserted=595, unchanged=5)
+    assert ", 64)" in stored_plans[-1] and ", 8)" not in stored_plans[-1]
+    assert_rows(table.read().groupBy("version").count(), "*", (2, 5), (1, 595))
