@@ -153,7 +153,8 @@ def stream_testing_visits(
 ) -> None:
     """Apply change messages to the testing-visit mart. Without --poll-seconds, stop when caught up."""
     feed = Feed(landing, checkpoint, poll_seconds=poll_seconds)
-    print(stream_testing_changes(spark, feed, ClinicTables.in_folder(spark, clinic), target))
+    tables, arrivals = ClinicTables.in_folder(spark, clinic), ClinicTables.arriving_in(spark, clinic)
+    print(stream_testing_changes(spark, feed, tables, target, arrivals))
 
 
 def stream_order_counts(

@@ -1,5 +1,6 @@
 """Tables kept as `<name>.parquet` in a data folder."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache, partial
 from typing import Any
@@ -16,6 +17,9 @@ from carelake.sources.filesystem import Folder
 # Up to this many sites are named in a scan's filter. More are joined to it.
 _MAX_NAMED_SITES = 1000
 
+# The column that orders the rows of a streamed table by when their files landed.
+LANDED = "landed"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in the data folder."""
@@ -36,6 +40,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | N
     return rows
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table to which files are added, as a stream: first all that it holds, then each new file. Adds `LANDED`."""
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    # Streams refuse the path of a single file, but accept a pattern that matches only it.
+    rows = reader.parquet(re.sub(r"\w$", r"[\g<0>]", path) if Folder(spark, path).is_file() else path)
+    return rows.withColumn(LANDED, rows.metadataColumn("_metadata")["file_modification_time"])
+
+
 def read_source(spark: SparkSession, source: str) -> DataFrame:
     """Parquet at a path, which holds a slash or ends in .parquet, or else the catalog's table or view of that name."""
     return spark.read.parquet(source) if "/" in source or source.endswith(".parquet") else spark.table(source)
@@ -79,6 +92,11 @@ class ClinicTables:
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "ClinicTables":
         return cls(partial(read_table, spark, data_dir))
 
+    @classmethod
+    def arriving_in(cls, spark: SparkSession, data_dir: str) -> "ClinicTables":
+        """The folder's tables as streams; see `stream_table`."""
+        return cls(partial(stream_table, spark, data_dir))
+
     def reopened(self) -> "ClinicTables":
         """The same tables as they are now. An opened table keeps the list of files that it had then."""
         return ClinicTables(self._load)

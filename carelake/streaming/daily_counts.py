@@ -18,7 +18,7 @@ def stream_daily_counts(spark: SparkSession, feed: Feed, scope: OrderScope, targ
     """Count distinct order rows per facility and day, and store the counts that each batch changes.
 
     Clinics that were offline send months late, and resend what they are unsure of, so no watermark would be safe.
-    The state therefore keeps a digest of every distinct row; `build_session` puts it on disk, in RocksDB.
+    The state therefore keeps a digest of every distinct row, on disk.
     """
     orders = scope.select(feed.read(spark, schemas.LAB_ORDERS)).where(F.col("encounter_facility_id").isNotNull())
     digest = F.unhex(F.sha2(F.to_json(F.array(*LISTED_COLUMNS)), 256))
@@ -30,4 +30,4 @@ def stream_daily_counts(spark: SparkSession, feed: Feed, scope: OrderScope, targ
     )
     table = daily_counts_table(spark, target)
     # A count only grows, so it serves as its own version.
-    return feed.consume(counts, lambda batch: table.upsert(batch, ["order_rows"]), output_mode="update")
+    return feed.consume(counts, lambda batch, _: table.upsert(batch, ["order_rows"]), output_mode="update")

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.marts.table import LoadReport
+from carelake.runtime import session_settings
+from carelake.streaming.state import DISK_BACKED_STATE
 
 
 @dataclass(frozen=True)
@@ -26,24 +28,25 @@ class Feed:
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
     def consume(
-        self, stream: DataFrame, load: Callable[[DataFrame], LoadReport], output_mode: str = "append"
+        self, stream: DataFrame, load: Callable[[DataFrame, int], LoadReport], output_mode: str = "append"
     ) -> LoadReport:
-        """Pass each batch of `stream` to `load` until the stream ends or is stopped. Returns the summed reports.
+        """Pass each batch and its number to `load` until the stream ends or is stopped. Returns the summed reports.
 
-        After a stop the last batch may come again, so loading a batch twice must change nothing.
+        After a stop the last batch may come again, so loading a batch twice must change nothing. State lies on disk.
         """
         total = LoadReport()
 
-        def load_batch(batch: DataFrame, _batch_id: int) -> None:
+        def load_batch(batch: DataFrame, batch_id: int) -> None:
             nonlocal total
-            total += load(batch)
+            total += load(batch, batch_id)
 
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)
         if self.poll_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
-        query = writer.foreachBatch(load_batch).start()
+        with session_settings(stream.sparkSession, DISK_BACKED_STATE):
+            query = writer.foreachBatch(load_batch).start()
         try:
             query.awaitTermination()
         finally:

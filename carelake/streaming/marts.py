@@ -1,11 +1,6 @@
-"""Keeping marts current from a stream.
+"""Keeping marts current from a stream. `versions` says how a batch is merged without reading the mart."""
 
-The only state is the stream's checkpoint and the mart itself. Each row is compared with the stored version of its
-key, so no watermark is needed: a row may come late, twice or out of order.
-"""
-
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +8,20 @@ from pyspark.sql import functions as F
 from carelake.marts.loading import Mart
 from carelake.marts.table import LoadReport, MartTable
 from carelake.operators.reshape import stack
-from carelake.runtime import cached, run_concurrently
 from carelake.sources import schemas
 from carelake.streaming.feed import Feed
+from carelake.streaming.versions import VersionState
 
 
-def _merge(mart: Mart, table: MartTable, batch: DataFrame) -> LoadReport:
-    return table.upsert(mart.rows_after(batch, mart.start), mart.version)
+def _stream(spark: SparkSession, feed: Feed, schema: str, marts: Sequence[tuple[str, Mart, MartTable]]) -> LoadReport:
+    state = VersionState(spark, feed.checkpoint, marts)
+    state.seed()
+    return feed.consume(state.with_verdicts(feed.read(spark, schema)), state.load, output_mode="update")
 
 
 def stream_mart(spark: SparkSession, feed: Feed, schema: str, mart: Mart, target: str) -> LoadReport:
     """Backfill the mart at `target` from the files already in the feed, then merge those that follow."""
-    return feed.consume(feed.read(spark, schema), partial(_merge, mart, mart.table(spark, target)))
+    return _stream(spark, feed, schema, [("mart", mart, mart.table(spark, target))])
 
 
 def stream_programme_marts(spark: SparkSession, feed: Feed, marts: Mapping[str, Mart], root: str) -> LoadReport:
@@ -33,14 +30,8 @@ def stream_programme_marts(spark: SparkSession, feed: Feed, marts: Mapping[str,
     If the job stops between two marts' writes, the batch comes again on restart. The marts that have it already
     ignore it, and the others catch up.
     """
-    tables = {name: mart.table(spark, f"{root}/{name}") for name, mart in marts.items()}
-
-    def merge_all(batch: DataFrame) -> LoadReport:
-        with cached(batch):
-            merges = {name: partial(_merge, mart, tables[name], batch) for name, mart in marts.items()}
-            return sum(run_concurrently(spark, merges).values(), LoadReport())
-
-    return feed.consume(feed.read(spark, schemas.PROGRAMME_REPORTS), merge_all)
+    targets = [(name, mart, mart.table(spark, f"{root}/{name}")) for name, mart in marts.items()]
+    return _stream(spark, feed, schemas.PROGRAMME_REPORTS, targets)
 
 
 def stored_encounters(spark: SparkSession, marts: Mapping[str, Mart], root: str) -> DataFrame:

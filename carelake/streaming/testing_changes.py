@@ -1,6 +1,7 @@
 """Change capture for the mart of HIV testing visits."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,40 +11,83 @@ from carelake.marts.table import LoadReport
 from carelake.marts.testing_visits import VISIT_KEY, VISIT_VERSION, describe_visits, load_visit_snapshot, visit_table
 from carelake.operators.dedupe import keep_last
 from carelake.operators.joins import broadcast_if_small
-from carelake.runtime import cached
+from carelake.operators.reshape import stack
+from carelake.runtime import working_folder
 from carelake.sources import schemas
-from carelake.sources.tables import ClinicTables
+from carelake.sources.tables import LANDED, ClinicTables
 from carelake.streaming.feed import Feed
+from carelake.streaming.lookups import rows_asked_for
 
 log = logging.getLogger(__name__)
 
+_INVESTIGATION, _PERSON = ["site_id", "person_investigation_id"], ["site_id", "person_id"]
 
-def _changed_visits(changes: DataFrame, clinic: ClinicTables) -> DataFrame:
-    """A batch's mart rows. The clinic tables are narrowed to the batch first, so they are scanned, not shuffled."""
-    named = changes.select(F.col("laboratory_investigation_id").alias("person_investigation_id")).distinct()
-    results = clinic.investigations.select("person_investigation_id", "site_id", "person_id", "result")
-    investigations = broadcast_if_small(results.join(named, "person_investigation_id", "left_semi"))
-    persons = clinic.persons.join(investigations.select("person_id").distinct(), "person_id", "left_semi")
-    return describe_visits(keep_last(changes, VISIT_KEY, ["last_seq", "test_time", "hts_id"]), investigations, persons)
 
+def _applicable(messages: DataFrame) -> DataFrame:
+    return messages.where(F.col("outcome") == APPLICABLE).withColumnRenamed("seq", "last_seq")
 
-def stream_testing_changes(spark: SparkSession, feed: Feed, clinic: ClinicTables, target: str) -> LoadReport:
+
+def _named_investigations(changes: DataFrame) -> DataFrame:
+    return changes.select("site_id", F.col("laboratory_investigation_id").alias("person_investigation_id"))
+
+
+def _scanned(changes: DataFrame, clinic: ClinicTables) -> tuple[DataFrame, DataFrame]:
+    """The investigations and persons of a batch. Their tables are scanned for the batch's sites, but not shuffled."""
+    clinic = clinic.reopened().at_sites(changes)
+    results = clinic.investigations.select(*_INVESTIGATION, "person_id", "result")
+    named = broadcast_if_small(results.join(_named_investigations(changes).distinct(), _INVESTIGATION, "left_semi"))
+    return named, clinic.persons.join(named.select(*_PERSON).distinct(), _PERSON, "left_semi")
+
+
+def _remembered(changes: DataFrame, arrivals: ClinicTables) -> dict[str, DataFrame]:
+    """Streams of the investigations and persons of each batch, from state."""
+    results = arrivals.investigations.select(*_INVESTIGATION, "person_id", "result", LANDED)
+    named = rows_asked_for(results, _named_investigations(changes))
+    people = arrivals.persons.select(*_PERSON, "birthdate", "sex", LANDED)
+    return {"investigations": named, "persons": rows_asked_for(people, named.select(*_PERSON))}
+
+
+def _as_one_stream(streams: Mapping[str, DataFrame]) -> DataFrame:
+    return stack(rows.select(F.struct("*").alias(name), F.lit(name).alias("part")) for name, rows in streams.items())
+
+
+def _part(batch: DataFrame, name: str) -> DataFrame:
+    return batch.where(F.col("part") == name).select(f"{name}.*")
+
+
+def stream_testing_changes(
+    spark: SparkSession, feed: Feed, clinic: ClinicTables, target: str, arrivals: ClinicTables | None = None
+) -> LoadReport:
     """Load the register's snapshot if the mart at `target` is new, then apply change messages to it.
 
     A changed row gets its result, person and age by the same joins as the snapshot. Messages about other tables are
     ignored. Malformed ones are skipped and reported as set aside.
+
+    `arrivals` are the clinic tables as streams. Each of their files is then read once, into the stream's state, and a
+    batch looks up only its own keys; of rows with the same id, the last to land counts. Tables that cannot be streamed
+    are scanned for every batch instead. A checkpoint serves only one of the two ways.
     """
     table = visit_table(spark, target)
     if not table.exists():
         load_visit_snapshot(clinic, target)
 
-    def apply(batch: DataFrame) -> LoadReport:
-        with cached(batch):
-            outcomes = dict(batch.groupBy("outcome").count().collect())
+    def apply(batch: DataFrame, _batch_id: int) -> LoadReport:
+        with working_folder(spark, "change-batch") as folder:
+            # The batch is computed once, and read back outside the stream, where joins can split hot keys.
+            batch.write.parquet(folder, partitionBy="part")
+            batch = spark.read.schema(batch.schema).parquet(folder)
+            outcomes = dict(_part(batch, "messages").groupBy("outcome").count().collect())
             log.info("Change messages in this batch: %s", outcomes)
-            changes = batch.where(F.col("outcome") == APPLICABLE).withColumnRenamed("seq", "last_seq")
-            merged = table.upsert(_changed_visits(changes, clinic.reopened().at_sites(changes)), VISIT_VERSION)
+            changes = _applicable(_part(batch, "messages"))
+            if arrivals:
+                investigations = keep_last(_part(batch, "investigations"), _INVESTIGATION, [LANDED])
+                persons = keep_last(_part(batch, "persons"), _PERSON, [LANDED])
+            else:
+                investigations, persons = _scanned(changes, clinic)
+            last_changes = keep_last(changes, VISIT_KEY, ["last_seq", "test_time", "hts_id"])
+            merged = table.upsert(describe_visits(last_changes, investigations, persons), VISIT_VERSION)
         return merged + LoadReport(set_aside=outcomes.get(MALFORMED, 0))
 
-    messages = feed.read(spark, schemas.CHANGE_FEED)
-    return feed.consume(decode_changes(messages, "hts", schemas.HTS_CHANGE, "hts_number"), apply)
+    messages = decode_changes(feed.read(spark, schemas.CHANGE_FEED), "hts", schemas.HTS_CHANGE, "hts_number")
+    details = _remembered(_applicable(messages), arrivals) if arrivals else {}
+    return feed.consume(_as_one_stream({"messages": messages, **details}), apply)

@@ -1,16 +1,20 @@
 import json
 import threading
 import time
+from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from carelake.marts import laboratory, programmes
+from carelake.marts.loading import load_mart
 from carelake.marts.table import LoadReport, MartTable
 from carelake.marts.testing_visits import visit_table
 from carelake.monitoring.orders import OrderScope
 from carelake.sources import schemas
+from carelake.sources.tables import ClinicTables
 from carelake.streaming.daily_counts import daily_counts_table, stream_daily_counts
 from carelake.streaming.feed import Feed
 from carelake.streaming.marts import stored_encounters, stream_mart, stream_programme_marts
@@ -44,6 +48,23 @@ def _version(row_id: int, task: str | None, day: int | None, result: str | None
     return {"row_id": row_id, "task_id": task, "last_updated": day and datetime(2025, 1, day), "result": result}
 
 
+def change(seq: int, number: str, table: str = "hts", site: str = "A", **data) -> dict:
+    payload = json.dumps({"table": table, "data": {"hts_number": number, **data}})
+    return {"seq": seq, "site_id": site, "payload": payload}
+
+
+@contextmanager
+def _unreadable(folder: str | Path):
+    """Deliberately damages the folder's Parquet files for a while, so that opening any of them would fail."""
+    files = {path: path.read_bytes() for path in Path(folder).rglob("*.parquet") if path.is_file()}
+    assert files
+    for path in files:
+        path.write_bytes(b"not Parquet")
+    yield
+    for path, content in files.items():
+        path.write_bytes(content)
+
+
 def test_a_late_older_version_never_wins_across_restarts_and_replays(spark, feed, target, land, tmp_path):
     mart = laboratory.current_orders()
     land("lab_orders", _version(1, "a", 5, "newest"), _version(2, "b", 1, "first"), _version(3, "nan", 1))
@@ -56,6 +77,42 @@ def test_a_late_older_version_never_wins_across_restarts_and_replays(spark, feed
     assert_rows(mart.table(spark, target).read(), "encounter_id test_results", ("a", "newest"), ("b", None))
 
 
+def test_a_batch_of_fifty_thousand_keys_reads_nothing_of_the_mart(spark, feed, target, land):
+    mart = laboratory.current_orders()
+    land("lab_orders", *(_version(number, f"t{number}", 2, "first") for number in range(40_000)))
+    stream_mart(spark, feed, schemas.LAB_ORDERS, mart, target)
+    land("lab_orders", *(_version(number, f"t{number}", 1 + number % 4, "second") for number in range(50_000)))
+    with _unreadable(target):
+        report = stream_mart(spark, feed, schemas.LAB_ORDERS, mart, target)
+    assert report == LoadReport(inserted=10_000, updated=20_000, unchanged=20_000)
+    table = mart.table(spark, target)
+    assert_rows(table.read().groupBy("test_results").count(), "*", ("first", 20_000), ("second", 30_000))
+    assert table.count() == 50_000
+
+
+def test_the_state_learns_what_other_jobs_have_loaded_once(spark, table, feed, target, land):
+    mart = laboratory.current_orders()
+    land("lab_orders", _version(1, "a", 1, "streamed"))
+    stream_mart(spark, feed, schemas.LAB_ORDERS, mart, target)
+    load_mart(mart, table("lab_orders", _version(2, "a", 9, "loaded"), _version(3, "b", 9, "loaded")), target)
+    assert stream_mart(spark, feed, schemas.LAB_ORDERS, mart, target) == LoadReport()
+    land("lab_orders", _version(4, "a", 5, "late"), _version(5, "b", 10, "newer"))
+    with _unreadable(target):
+        assert stream_mart(spark, feed, schemas.LAB_ORDERS, mart, target) == LoadReport(updated=1, unchanged=1)
+    assert_rows(mart.table(spark, target).read(), "encounter_id test_results", ("a", "loaded"), ("b", "newer"))
+
+
+def test_a_load_between_a_stop_and_its_replay_is_not_overwritten(spark, table, feed, target, land, monkeypatch):
+    mart = laboratory.current_orders()
+    land("lab_orders", _version(1, "a", 1, "streamed"), _version(2, "b", 1, "streamed"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="division by zero"):
+        patch.setattr(MartTable, "append_batch", lambda *_: 1 / 0)
+        stream_mart(spark, feed, schemas.LAB_ORDERS, mart, target)
+    load_mart(mart, table("lab_orders", _version(3, "a", 9, "loaded")), target)
+    assert stream_mart(spark, feed, schemas.LAB_ORDERS, mart, target) == LoadReport(inserted=1, unchanged=1)
+    assert_rows(mart.table(spark, target).read(), "encounter_id test_results", ("a", "loaded"), ("b", "streamed"))
+
+
 def test_history_keeps_each_version_once_with_the_values_of_its_last_row(spark, feed, target, land):
     mart = laboratory.order_history()
     land("lab_orders", _version(1, None, 5, None), _version(2, None, 5, None))
@@ -86,13 +143,13 @@ def test_a_stop_between_two_marts_is_repaired_on_restart(spark, feed, target, la
     times = {"event_date": datetime(2025, 1, 1), "last_updated": datetime(2025, 1, 2)}
     reports = [{"row_id": 1, "programme": name, "encounter_id": "e", **times} for name in [*marts, "anc"]]
     land("programme_reports", *reports)
-    upsert = MartTable.upsert
+    append = MartTable.append_batch
 
-    def upsert_all_but_sti(self, *arguments):
-        return 1 / 0 if self.path.endswith("sti") else upsert(self, *arguments)
+    def append_to_all_but_sti(self, *arguments):
+        return 1 / 0 if self.path.endswith("sti") else append(self, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="division by zero"):
-        patch.setattr(MartTable, "upsert", upsert_all_but_sti)
+        patch.setattr(MartTable, "append_batch", append_to_all_but_sti)
         stream_programme_marts(spark, feed, marts, target)
     assert stream_programme_marts(spark, feed, marts, target) == LoadReport(inserted=1, unchanged=1)
     expected = [(name, *times.values()) for name in marts]
@@ -100,10 +157,6 @@ def test_a_stop_between_two_marts_is_repaired_on_restart(spark, feed, target, la
 
 
 def test_changes_replace_snapshot_rows_and_the_snapshot_loads_once(spark, clinic, feed, target, land):
-    def change(seq: int, number: str, table: str = "hts", **data) -> dict:
-        payload = json.dumps({"table": table, "data": {"hts_number": number, **data}})
-        return {"seq": seq, "site_id": "A", "payload": payload}
-
     def tables(*numbers: str):
         old = {"test_time": datetime(2025, 1, 1), "purpose": "old"}
         register = [{"hts_id": number, "hts_number": number, **old} for number in numbers]
@@ -119,6 +172,36 @@ def test_changes_replace_snapshot_rows_and_the_snapshot_loads_once(spark, clinic
     assert_rows(visit_table(spark, target).read(), "hts_number reason_for_hiv_test sex last_seq", *expected)
 
 
+def test_changes_find_their_details_in_state_without_scanning_the_clinic_tables(spark, feed, target, land, tmp_path):
+    def add(name: str, *rows: dict) -> None:
+        (folder := tmp_path / "clinic" / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_rows(name, *rows), folder / f"{time.time_ns()}.parquet")
+
+    def investigation(site: str, number: str, person: str, result: str | None) -> dict:
+        return {"site_id": site, "person_investigation_id": number, "person_id": person, "result": result}
+
+    def changes(first_seq: int, *named: str) -> list[dict]:
+        return [
+            change(seq, f"n{seq}", site=site, laboratory_investigation_id=number)
+            for seq, (site, number) in enumerate(named, first_seq)
+        ]
+
+    add("hts_tests")
+    add("investigations", investigation("A", "1", "p", None), investigation("B", "2", "p", "NEGATIVE"))
+    add("persons", {"site_id": "A", "person_id": "p", "sex": "MALE"})
+    clinic = ClinicTables.in_folder(spark, tmp_path / "clinic")
+    arrivals = ClinicTables.arriving_in(spark, tmp_path / "clinic")
+    land("change_feed", *changes(1, "A1", "A1"))
+    assert stream_testing_changes(spark, feed, clinic, target, arrivals) == LoadReport(inserted=2)
+    with _unreadable(tmp_path / "clinic"):
+        add("investigations", investigation("A", "1", "p", "POSITIVE"), investigation("A", "3", "p", "NEGATIVE"))
+        land("change_feed", *changes(3, "A1", "B2", "A3", "B1"))
+        assert stream_testing_changes(spark, feed, clinic, target, arrivals) == LoadReport(inserted=4)
+    details = [(None, "MALE"), (None, "MALE"), ("POSITIVE", "MALE"), ("NEGATIVE", None), ("NEGATIVE", "MALE")]
+    expected = [(seq, *found) for seq, found in enumerate([*details, (None, None)], 1)]
+    assert_rows(visit_table(spark, target).read(), "last_seq hts_test_result sex", *expected)
+
+
 def test_daily_counts_take_late_rows_and_count_repeats_once(spark, feed, target, land):
     def order(day: str, status: str | None, facility: str | None = "F", lab: str = "CENTRAL") -> dict:
         scope = {"lab": lab, "test_type": "HIV Viral Load)", "encounter_facility_id": facility}
