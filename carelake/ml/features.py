@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from carelake.functions.columns import named
 from carelake.functions.numbers import is_finite
 from carelake.operators.reshape import long_form
 from carelake.operators.validation import collect_at_most, require_columns
@@ -68,29 +69,29 @@ class FeatureSet:
 
     def indicators(self, column: str) -> dict[str, Column]:
         """A category's 0/1 indicator for each listed value."""
-        return {value: F.col(column).eqNullSafe(value).cast("int") for value in self.categories[column]}
+        return {value: named(column).eqNullSafe(value).cast("int") for value in self.categories[column]}
 
     def values(self) -> Column:
         """A row's features as an array of doubles."""
         indicators = [flag for column in self.categories for flag in self.indicators(column).values()]
-        return F.array(*(feature.cast("double") for feature in [*map(F.col, self.numbers), *indicators]))
+        return F.array(*(feature.cast("double") for feature in [*map(named, self.numbers), *indicators]))
 
     def is_usable(self) -> Column:
         """Whether no predictor is null, NaN or infinite. Never null itself."""
         usable = F.lit(True)
         for name in self.predictors:
-            usable &= F.col(name).isNotNull()
+            usable &= named(name).isNotNull()
         for name in self.numbers:
-            usable &= is_finite(name)
+            usable &= is_finite(named(name))
         return usable
 
     def labelled_rows(self, table: DataFrame) -> DataFrame:
         """The usable rows whose outcome is 0 or 1."""
-        return require_columns(table, self.predictors).where(self.is_usable() & F.col(self.label).isin(0, 1))
+        return require_columns(table, self.predictors).where(self.is_usable() & named(self.label).isin(0, 1))
 
     def as_examples(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The rows' `id`, `label` and `values`, and any columns to `keep`."""
-        identity = [F.col(self.id_column).alias("id"), F.col(self.label).cast("int").alias("label")]
+        identity = [named(self.id_column).alias("id"), named(self.label).cast("int").alias("label")]
         return rows.select(*identity, self.values().alias("values"), *keep)
 
     def labelled(self, table: DataFrame) -> DataFrame:
@@ -100,11 +101,11 @@ class FeatureSet:
     def usable(self, table: DataFrame, *keep: Column) -> DataFrame:
         """All rows that can be scored, as examples without a label."""
         rows = require_columns(table, [self.id_column, *self.predictors]).where(self.is_usable())
-        return rows.select(F.col(self.id_column).alias("id"), self.values().alias("values"), *keep)
+        return rows.select(named(self.id_column).alias("id"), self.values().alias("values"), *keep)
 
     def unlabelled(self, table: DataFrame) -> DataFrame:
         """The usable rows whose outcome is not known yet, as examples."""
-        return self.usable(table.where(F.col(self.label).isNull()))
+        return self.usable(table.where(named(self.label).isNull()))
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.columns import named
 from carelake.functions.numbers import is_finite
 
 
@@ -18,7 +19,7 @@ def long_form(
     rows: DataFrame, columns: Sequence[str], name: str, value_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per input row and column: the `keep` columns, the column's name in `name`, and its `value`."""
-    cells = [F.struct(F.lit(column).alias(name), F.col(column).cast(value_type).alias("value")) for column in columns]
+    cells = [F.struct(F.lit(column).alias(name), named(column).cast(value_type).alias("value")) for column in columns]
     return rows.select(*keep, F.inline(F.array(*cells)))
 
 

@@ -246,3 +246,11 @@ def test_each_family_s_best_is_refitted_and_saved(spark, source, screenings, tmp
     saved = RiskModel.load(spark, f"{tmp_path}/tree")
     assert saved.score(DIABETES.labelled(source)).select(F.count_distinct("probability")).first()[0] > 1
     assert sum(map(len, tuning.STANDARD_GRID.values())) == 24
+
+
+def test_names_with_points_and_back_quotes_are_plain_columns(spark):
+    columns = ["id", "int(id % 4 = 0)", "id % 4D", "if(id % 2 = 0, 'x.y', 'z')"]
+    table = spark.range(200).selectExpr(*columns).toDF("row.id", "is.sick", "a.b", "c.`d")
+    trained = train_classifiers(table, "row.id", "is.sick", ["a.b", "c.`d"], 1, {"tree": Tree(depth=2)})
+    assert trained.models["tree"].features.names == ["a.b", "c.`d_z"] and trained.scores.columns[0] == "row.id"
+    assert trained.report.first()["accuracy"] == 1
