@@ -3,6 +3,7 @@
 Learners are plain values, so a grid of candidates is just a dictionary of them.
 """
 
+import math
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -13,14 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.ml import mllib
+from carelake.ml.forest_parts import ForestInParts
 from carelake.ml.training import TrainingSet
 from carelake.operators.neighbours import nearest_neighbours
 
 # The deepest tree that MLlib grows.
 MAX_DEPTH = 30
 
+# The most leaves that one process is asked to hold.
+MAX_LEAVES = 20_000_000
+
 # Beyond this depth it is cheaper to remember each row's node than to walk it down the tree for every level.
 _WALKING_DEPTH = 10
+# MLlib seeds a partition's bootstrap by adding its number, so the seeds of a forest's parts must lie far apart.
+_SEEDS_PER_PART = 1_000_003
 
 
 class Learner(Protocol):
@@ -29,8 +36,10 @@ class Learner(Protocol):
     def fit(self, training: TrainingSet, seed: int) -> Transformer: ...
 
 
-def _tree_settings(depth: int, seed: int) -> dict:
-    return {"maxDepth": depth, "cacheNodeIds": depth > _WALKING_DEPTH, "seed": seed}
+def _tree_settings(depth: int, seed: int, rows: int) -> dict:
+    # A tree that could outgrow a process by itself gets fuller leaves rather than fewer rows.
+    fewest = math.ceil(rows / MAX_LEAVES) if 2**depth > MAX_LEAVES else 1
+    return {"maxDepth": depth, "minInstancesPerNode": fewest, "cacheNodeIds": depth > _WALKING_DEPTH, "seed": seed}
 
 
 @dataclass(frozen=True)
@@ -57,7 +66,8 @@ class Tree:
     max_rows: int | None = 10_000_000
 
     def fit(self, training: TrainingSet, seed: int) -> Transformer:
-        tree = DecisionTreeClassifier(impurity=self.impurity, **_tree_settings(self.depth, seed))
+        settings = _tree_settings(self.depth, seed, training.size_within(self.max_rows))
+        tree = DecisionTreeClassifier(impurity=self.impurity, **settings)
         return mllib.fit(tree, training.sample(self.max_rows, seed))
 
 
@@ -65,19 +75,30 @@ class Tree:
 class Forest:
     """A random forest, whose rows may be weighted by a column of the training set.
 
-    Deep trees grow with the rows that they learn from, and a fitted forest is held in one process. It is therefore
-    fitted on a random sample of about `max_rows` labelled rows if there are more; None takes them all.
+    To save time it is fitted on a random sample of about `max_rows` labelled rows if there are more; None takes them
+    all. Deep trees grow with their rows, so a forest that could have more than `part_leaves` leaves is grown and kept
+    as a `ForestInParts`. Every tree still draws its bootstrap from all of the rows.
     """
 
     trees: int = 100
     depth: int = MAX_DEPTH
     weight_column: str | None = None
     max_rows: int | None = 100_000
+    part_leaves: int = MAX_LEAVES
 
     def fit(self, training: TrainingSet, seed: int) -> Transformer:
-        forest = mllib.RandomForestClassifier(numTrees=self.trees, **_tree_settings(self.depth, seed))
-        weighted = forest.setWeightCol(self.weight_column) if self.weight_column else forest
-        return mllib.fit(weighted, training.sample(self.max_rows, seed))
+        rows, count = training.sample(self.max_rows, seed), training.size_within(self.max_rows)
+
+        def fit_part(number: int, trees: int) -> Transformer:
+            settings = _tree_settings(self.depth, seed + number * _SEEDS_PER_PART, count)
+            forest = mllib.RandomForestClassifier(numTrees=trees, featureSubsetStrategy="sqrt", **settings)
+            return mllib.fit(forest.setWeightCol(self.weight_column) if self.weight_column else forest, rows)
+
+        per_part = max(1, self.part_leaves // min(count, 2**self.depth))
+        if per_part >= self.trees:
+            return fit_part(0, self.trees)
+        sizes = [min(per_part, self.trees - first) for first in range(0, self.trees, per_part)]
+        return ForestInParts.grow(rows.sparkSession, sizes, fit_part)
 
 
 # Its depth bounds its size, so it learns from every row.
@@ -93,7 +114,7 @@ class BoostedTrees:
     learning_rate: float = 0.1
 
     def fit(self, training: TrainingSet, seed: int) -> Transformer:
-        settings = _tree_settings(self.depth, seed)
+        settings = _tree_settings(self.depth, seed, training.size)
         booster = mllib.GBTClassifier(maxIter=self.stages, stepSize=self.learning_rate, **settings)
         return mllib.fit(booster, training.rows)
 

@@ -1,7 +1,7 @@
 """Two workarounds for fitting models with PySpark 4.1."""
 
 from pyspark.ml import Estimator, Transformer, classification
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def fit(estimator: Estimator, rows: DataFrame) -> Transformer:
@@ -39,3 +39,9 @@ class GBTClassifier(classification.GBTClassifier):
 
     def _create_model(self, java_model):
         return _BoostedModel(java_model)
+
+
+def load_forest(path: str) -> Transformer:
+    """Read a saved forest, with its trees wrapped on demand."""
+    stored = SparkSession.active().sparkContext._jvm.org.apache.spark.ml.classification.RandomForestClassificationModel
+    return _ForestModel(stored.load(path))

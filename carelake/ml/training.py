@@ -58,6 +58,8 @@ class TrainingSet:
     rows: DataFrame
     features: FeatureSet
     scaling: Scaling
+    whole: bool = False
+    """Whether learners must take all rows, whatever their own bound."""
 
     @classmethod
     def of(cls, examples: DataFrame, features: FeatureSet) -> "TrainingSet":
@@ -67,12 +69,23 @@ class TrainingSet:
             raise ValueError("There are no labelled rows to learn from")
         return cls(with_vectors(examples, scaling), features, scaling)
 
+    @classmethod
+    def unscaled(cls, examples: DataFrame, features: FeatureSet) -> "TrainingSet":
+        """Labelled examples in their own units, for learners such as trees, to which scale makes no difference."""
+        width = len(features.names)
+        scaling = Scaling(cls.of(examples, features).size, [0.0] * width, [1.0] * width)
+        return cls(with_vectors(examples, scaling), features, scaling)
+
     @property
     def size(self) -> int:
         return self.scaling.count
 
+    def size_within(self, max_rows: int | None) -> int:
+        """About how many rows `sample` gives."""
+        return self.size if max_rows is None or self.whole else min(self.size, max_rows)
+
     def sample(self, max_rows: int | None, seed: int) -> DataFrame:
         """All rows, or a repeatable random sample of about `max_rows` if there are more."""
-        if max_rows is None or self.size <= max_rows:
+        if self.size_within(max_rows) == self.size:
             return self.rows
         return self.rows.where(uniform_draw(seed, "fit", "id") < max_rows / self.size)

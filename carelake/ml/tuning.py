@@ -32,8 +32,8 @@ def search_grid(
 ) -> DataFrame:
     """One row per candidate with its accuracy over shared folds. Ties within a family go to the lowest setting.
 
-    Each family's `best` is refitted on all training rows, measured on the held-out ones, and saved with its scaling
-    as `<folder>/<family>`.
+    Each family's `best` is refitted on all training rows, whatever its `max_rows`. It is measured on the held-out
+    ones, and saved with its scaling as `<folder>/<family>`.
     """
     spark = table.sparkSession
     split = split_examples(features.labelled(table), seed, test_share)
@@ -41,7 +41,8 @@ def search_grid(
     candidates = {(family, setting): learner for family in grid for setting, learner in grid[family].items()}
     accuracies = Folds(training_rows, features, seed).mean_accuracies(candidates)
     best = {family: min(grid[family], key=lambda setting: (-accuracies[family, setting], setting)) for family in grid}
-    training, background = TrainingSet.of(training_rows, features), draw_background(training_rows, seed)
+    training = replace(TrainingSet.of(training_rows, features), whole=True)
+    background = draw_background(training_rows, seed)
 
     def refit(family: str) -> float:
         model = RiskModel.fit(f"{family} {best[family]}", grid[family][best[family]], training, seed)
