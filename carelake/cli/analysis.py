@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from carelake.defaults import SEED
 from carelake.ml.ensembles import train_voting_ensemble
+from carelake.ml.explained_forests import explain_saved_trees, train_explainable_forest
 from carelake.ml.explanations import by_feature, explain_shapley
 from carelake.ml.follow_up import plan_follow_up
 from carelake.ml.model import RiskModel
+from carelake.ml.quartile_surrogates import explain_by_bins
 from carelake.ml.risk_factors import bands_from_table
 from carelake.ml.scoring import score_table, summarize_risk
 from carelake.ml.screenings import CLINICAL_BANDS, DIABETES
@@ -19,8 +21,11 @@ from carelake.ml.tuning import search_grid
 from carelake.sources.csv_files import export_csv
 from carelake.sources.tables import read_source, write_table
 from carelake.sources.text_files import read_whole_texts
+from carelake.text.entities import EntityTagger, with_listed_labels
+from carelake.text.entity_accuracy import held_out_accuracy
 from carelake.text.lemmas import corpus_lexicon, run_lemmatization
 from carelake.text.pages import paragraph_texts
+from carelake.text.sentences import SentenceSplitter
 from carelake.text.stemming import run_stemming
 from carelake.text.tokens import STOP_WORDS
 
@@ -71,6 +76,27 @@ def explain(spark: SparkSession, screenings: str, model: str, output: str, seed:
     write_table(per_feature.withColumnRenamed("id", saved.features.id_column), output, "shapley_contributions")
 
 
+def train_forest(spark: SparkSession, screenings: str, model: str, seed: int = SEED) -> None:
+    """Train a shallow forest on all labelled screenings, and save it in a new folder with what explanations need."""
+    train_explainable_forest(read_source(spark, screenings), DIABETES, seed, model)
+
+
+def explain_trees(
+    spark: SparkSession, screenings: str, model: str, explanations: str, background: str | None = None
+) -> None:
+    """Append every usable screening's exact Shapley values under a saved tree or forest to a Parquet table."""
+    usual = read_source(spark, background) if background else None
+    stored = explain_saved_trees(read_source(spark, screenings), model, explanations, usual)
+    stored.importance.orderBy(F.desc("mean_abs")).show(100, truncate=False)
+
+
+def explain_by_quartile(spark: SparkSession, screenings: str, model: str, output: str, seed: int = SEED) -> None:
+    """Write what each new screening's own quartiles and categories do to its risk under any saved model."""
+    saved, table = RiskModel.load(spark, model), read_source(spark, screenings)
+    weights = explain_by_bins(saved, saved.features.unlabelled(table), saved.features.labelled(table), seed)
+    write_table(weights.withColumnRenamed("id", saved.features.id_column), output, "quartile_surrogates")
+
+
 def summarize_risks(
     spark: SparkSession, screenings: str, model: str, summaries: str, rules: str | None = None, seed: int = SEED
 ) -> None:
@@ -103,6 +129,35 @@ def lemmatize(spark: SparkSession, documents: str, output: str, lexicon: str | N
     run_lemmatization(corpus, spark.read.parquet(lexicon) if lexicon else corpus_lexicon(corpus), output)
 
 
+def train_tagger(spark: SparkSession, texts: str, tagger: str, seed: int = SEED) -> None:
+    """Train an entity tagger on a table's text and marks, save it in a new folder, and report held-out accuracy."""
+    marked = read_source(spark, texts)
+    EntityTagger.train(marked).save(spark, tagger)
+    export_csv(held_out_accuracy(marked, seed), tagger, "accuracy").orderBy("label", "names").show(100)
+
+
+def tag_entities(
+    spark: SparkSession, texts: str, id_column: str, tagger: str, output: str, gazetteer: str | None = None
+) -> None:
+    """Write the mentions that a saved tagger finds in any table's text. A table of name and label may overrule it."""
+    corpus = read_source(spark, texts)
+    mentions = EntityTagger.load(spark, tagger).adapted_to(corpus).tag(corpus, id_column)
+    if gazetteer:
+        mentions = with_listed_labels(mentions, read_source(spark, gazetteer))
+    write_table(mentions, output, "mentions")
+
+
+def learn_abbreviations(spark: SparkSession, texts: str, splitter: str) -> None:
+    """Learn the abbreviations and sentence starters of a table's text, and store them in a folder."""
+    SentenceSplitter.learn(read_source(spark, texts)).save(splitter)
+
+
+def split_sentences(spark: SparkSession, texts: str, id_column: str, splitter: str, output: str) -> None:
+    """Write the sentences of any table's text, cut by stored abbreviations."""
+    sentences = SentenceSplitter.load(spark, splitter).split(read_source(spark, texts), id_column)
+    write_table(sentences, output, "sentences")
+
+
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a ready-made query, named like monitoring.facility_activity, and show its result or store it."""
     package, _, function = name.partition(".")
@@ -120,9 +175,16 @@ COMMANDS = (
     follow_up,
     score,
     explain,
+    train_forest,
+    explain_trees,
+    explain_by_quartile,
     summarize_risks,
     stem_pages,
     stem_files,
     lemmatize,
+    train_tagger,
+    tag_entities,
+    learn_abbreviations,
+    split_sentences,
     query,
 )

@@ -12,19 +12,23 @@ from carelake.ml import classifiers, comparison, curves, ensembles, explanations
 from carelake.ml.balancing import synthesize_minority
 from carelake.ml.cross_validation import cross_validate
 from carelake.ml.encoding import imputed_with_mode, with_sorted_codes
+from carelake.ml.explained_forests import explain_saved_trees, train_explainable_forest
 from carelake.ml.features import Scaling
 from carelake.ml.follow_up import plan_follow_up
 from carelake.ml.learners import SHALLOW_FOREST, BoostedTrees, GaussianNaiveBayes, Learner, Logistic, Tree
 from carelake.ml.model import BACKGROUND_SIZE, RiskModel, draw_background
+from carelake.ml.quartile_surrogates import explain_by_bins
 from carelake.ml.screenings import CLINICAL_BANDS, DIABETES, MEASURES, UNKNOWN_SMOKING, read_screenings, screening_rules
 from carelake.ml.support_vectors import SupportVectors
 from carelake.ml.surrogates import fit_surrogates
 from carelake.ml.table_classifiers import train_classifiers
 from carelake.ml.training import TrainingSet, lay_out, split_examples
+from carelake.ml.tree_tables import read_nodes, trees_as_json
 from carelake.ml.tuning import search_grid
+from carelake.operators.reshape import stack
 from carelake.operators.sampling import sample_rows, with_split
 from carelake.runtime import scratch_folder
-from carelake.sources.tables import ClinicTables
+from carelake.sources.tables import ClinicTables, small_table
 from carelake.surveillance.tuberculosis import TREATMENT_PREDICTORS, treatment_histories
 
 log = logging.getLogger(__name__)
@@ -253,6 +257,25 @@ def local_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_screening(fit_surrogates(_logistic_model(screenings), DIABETES.unlabelled(screenings), SEED))
 
 
+def quartile_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each new screening, what its own quartile or category of each predictor does to the predicted risk."""
+    screenings = read_screenings(spark, data_dir)
+    new, labelled = DIABETES.unlabelled(screenings), DIABETES.labelled(screenings)
+    return _by_screening(explain_by_bins(_logistic_model(screenings), new, labelled, SEED))
+
+
+def forest_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's exact Shapley value for each new screening under a saved forest, which one more row spells out."""
+    screenings, folder = read_screenings(spark, data_dir), scratch_folder(spark, "forest")
+    model = train_explainable_forest(screenings, DIABETES, SEED, folder)
+    new = screenings.where(F.isnull(DIABETES.label))
+    stored = explain_saved_trees(new, folder, scratch_folder(spark, "explanations"))
+    log.info("Mean absolute contributions: %s", dict(stored.importance.collect()))
+    per_feature = stored.rows.select(DIABETES.id_column, F.inline("factors"), "base_value", "probability")
+    trees = trees_as_json(read_nodes(spark, model, folder), DIABETES.names)
+    return stack([per_feature, small_table(spark, [[trees]], "forest string")])
+
+
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature matters over all labelled screenings, and which way its high values push."""
     screenings = read_screenings(spark, data_dir)

@@ -84,3 +84,23 @@ def test_marts_load_from_a_catalog_view_and_a_failed_refresh_fails_the_command(s
     with pytest.raises(SystemExit, match="Not loaded: malaria_mart$"):
         call("refresh-warehouse-marts", sources=["sti_mart=report_feed", "malaria_mart=absent"], target=tmp_path)
     assert "the mart has 0 rows" not in capsys.readouterr().out and spark.catalog.dropTempView("report_feed")
+
+
+def test_what_is_learned_from_articles_is_applied_to_other_texts(spark, call, tmp_path):
+    other = {"texts": _source("documents"), "id_column": "doc_id", "output": tmp_path}
+    call("train-tagger", texts=_source("articles"), tagger=tmp_path / "tagger")
+    call("tag-entities", tagger=tmp_path / "tagger", **other)
+    call("learn-abbreviations", texts=_source("articles"), splitter=tmp_path / "splitter")
+    call("split-sentences", splitter=tmp_path / "splitter", **other)
+    assert "PERSON,unseen" in text_of(tmp_path / "tagger/accuracy.csv")
+    assert read_table(spark, tmp_path, "mentions").columns[:4] == ["doc_id", "mention_no", "entity", "label"]
+    assert read_table(spark, tmp_path, "sentences").count() > 1000
+
+
+def test_a_saved_forest_is_explained_both_ways(spark, call, tmp_path, capsys):
+    options = {"screenings": _source("diabetes_screenings"), "model": tmp_path / "forest"}
+    call("train-forest", **options)
+    call("explain-trees", explanations=tmp_path / "explanations", **options)
+    call("explain-by-quartile", output=tmp_path, **options)
+    assert "hba1c_level" in capsys.readouterr().out
+    assert read_table(spark, tmp_path, "quartile_surrogates").count() > 0
