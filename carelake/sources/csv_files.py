@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from carelake.functions.columns import named
 from carelake.operators.ordering import number_rows
 from carelake.operators.validation import MissingColumnsError
+from carelake.sources.csv_splits import read_records
 from carelake.sources.filesystem import Folder
+from carelake.sources.listing import list_files, tasks_can_open
 
 # RFC 4180 quoting. Null is an empty field and '' is a quoted empty field.
 _DIALECT = {
@@ -24,6 +27,7 @@ _TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+_COMPRESSED = r"\.(?:gz|gzip|bz2|deflate|lz4|snappy|zstd?)$"
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -31,10 +35,14 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     rows.write.options(**_DIALECT, **_TIME_FORMATS, lineSep="\n").csv(path, mode=mode)
 
 
-def _reader(spark: SparkSession, line_breaks: bool = True) -> DataFrameReader:
+def _reading_options() -> dict:
     # Spark reads any field that equals `nullValue` as null, and by default that is ''. With a value that no file
     # holds, only unquoted empty fields are null.
-    return spark.read.options(**_DIALECT, multiLine=line_breaks, nullValue=uuid.uuid4().hex)
+    return {**_DIALECT, "nullValue": uuid.uuid4().hex}
+
+
+def _reader(spark: SparkSession, line_breaks: bool = True) -> DataFrameReader:
+    return spark.read.options(**_reading_options(), multiLine=line_breaks)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str, columns: Sequence[str] = ()) -> DataFrame:
@@ -54,8 +62,22 @@ def _column_name(header: str) -> str:
     return re.sub(r"\W+", "_", header.lower()).strip("_")
 
 
+def _splittable_files(spark: SparkSession, path: str, split_bytes: int) -> DataFrame | None:
+    """The listing of plain files, if any of them is large enough to be worth splitting."""
+    if not tasks_can_open(spark, path) or Folder(spark, path).size_bytes() <= split_bytes:
+        return None
+    files = list_files(spark, path)
+    largest, compressed = files.agg(F.max("size_bytes"), F.bool_or(F.col("file_path").rlike(_COMPRESSED))).first()
+    return files if (largest or 0) > split_bytes and not compressed else None
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: str, line_numbers: bool = False, line_breaks: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    line_numbers: bool = False,
+    line_breaks: bool = True,
+    split_bytes: int = 32 * 2**20,
 ) -> DataFrame:
     """Read CSV files that come from elsewhere and share one header. Reading a file with another header is an error.
 
@@ -63,8 +85,8 @@ def read_csv(
     outside `schema` are ignored and missing ones are an error. `line_numbers` adds `line_no`: the files' own if
     they have one, else a count from 1 through the files in name order.
 
-    A file whose quoted values may hold `line_breaks` can only be read from its start, by one task. Say that there are
-    none to have large files read by many.
+    Uncompressed files are read by a task for every `split_bytes`, although quoted values may hold `line_breaks`. That
+    takes a second pass over them, which saying that there are none saves.
     """
     first_file = _reader(spark, line_breaks).csv(path)
     written, headers = first_file.columns, list(map(_column_name, first_file.columns))
@@ -76,13 +98,18 @@ def read_csv(
         raise MissingColumnsError(missing)
     types = {headers.index(field.name): field.dataType for field in declared}
     layout = StructType([StructField(name, types.get(number, StringType())) for number, name in enumerate(written)])
-    # Spark renames blank and repeated headers, and would then take a single file's header for another.
-    rows = _reader(spark, line_breaks).csv(path, schema=layout, enforceSchema=Folder(spark, path).is_file())
-    quoted = [f"`{name.replace('`', '``')}`" for name in written]
-    columns = [F.col(quoted[headers.index(name)]).alias(name) for name in declared.names]
+    if line_breaks and (files := _splittable_files(spark, path, split_bytes)) is not None:
+        options = {name: str(value) for name, value in _reading_options().items()}
+        parsed = F.from_csv("record", layout.toDDL(), options)
+        rows = read_records(files, split_bytes).select(F.col("place").alias("_place"), F.inline(F.array(parsed)))
+        place = F.col("_place")
+    else:
+        # Spark renames blank and repeated headers, and would then take a single file's header for another.
+        rows = _reader(spark, line_breaks).csv(path, schema=layout, enforceSchema=Folder(spark, path).is_file())
+        # Within a block of a file, these ids follow the order of the lines.
+        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    columns = [named(written[headers.index(name)]).alias(name) for name in declared.names]
     if not line_numbers:
         return rows.select(*columns)
-    # Within a block of a file, these ids follow the order of the lines.
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     numbered = number_rows(rows.select(*columns, place.alias("_place")), ["_place"], "line_no")
     return numbered.select((F.col("line_no") + 1).alias("line_no"), *declared.names)

@@ -10,11 +10,11 @@ from carelake.operators.validation import MissingColumnsError
 from carelake.sources import schemas
 from carelake.sources.csv_files import read_csv, read_export, write_csv
 from carelake.sources.jdbc import Database
+from carelake.sources.listing import list_files
 from carelake.sources.registry import with_place
 from carelake.sources.site_folders import write_site_folders
 from carelake.sources.site_people import scan_site_people
 from carelake.sources.tables import read_table, small_table
-from carelake.sources.text_files import list_files
 from tests.support import assert_rows, assert_same_table, data_folder
 
 
