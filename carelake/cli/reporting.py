@@ -21,8 +21,9 @@ from carelake.plans.sql_chain import run_sql_chain
 from carelake.plans.surveillance_run import SurveillanceInputs, SurveillanceRun
 from carelake.sources import schemas
 from carelake.sources.csv_files import export_csv, read_csv
+from carelake.sources.dumps import RestoredDumps
+from carelake.sources.listing import list_files
 from carelake.sources.tables import ClinicTables, read_source, read_table, write_table
-from carelake.sources.text_files import list_files
 from carelake.surveillance.tuberculosis import run_screening_study
 
 # Only CSV whose rows are all single lines can be split between tasks.
@@ -179,6 +180,13 @@ def run_sql(
     write_table(last, output, name)
 
 
+def restore_dumps(spark: SparkSession, folder: str, output: str, encoding: str = "utf-8") -> None:
+    """Restore the SQL dumps at or below a folder, which has a subfolder per site, into typed tables."""
+    restored = RestoredDumps(spark, output).restore(folder, encoding)
+    restored.ledger().groupBy("status", "problem").count().show(truncate=False)
+    print(f"Tables: {', '.join(restored.table_names())}")
+
+
 COMMANDS = (
     facility_activity,
     facility_statuses,
@@ -193,4 +201,5 @@ COMMANDS = (
     extract_surveillance,
     extract_tb_study,
     run_sql,
+    restore_dumps,
 )

@@ -1,11 +1,8 @@
-"""Plain text files and folder listings."""
+"""Plain text files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators.reshape import stack
-from carelake.sources.tables import small_table
-
 
 def read_whole_texts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file at or below the folder: its `path` and its whole `text`."""
@@ -16,14 +13,3 @@ def read_whole_texts(spark: SparkSession, folder: str) -> DataFrame:
 def write_text_lines(rows: DataFrame, key: str, text: str, folder: str, mode: str = "errorifexists") -> None:
     """Write one line per row: the key, a tab, and the text, which must not contain line breaks."""
     rows.select(F.concat_ws("\t", key, text)).write.mode(mode).text(folder)
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_path` and `size_bytes` of every file at or below the folder. No file is opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    # Spark lists empty files but gives no row for them, and they are just the ones that matter.
-    listed = small_table(spark, ([address] for address in listing.inputFiles()), "address string")
-    sized = listing.select(F.col("_metadata.file_path").alias("address"), "length")
-    path = F.url_decode(F.replace(F.regexp_replace("address", "^file:/+", "/"), F.lit("+"), F.lit("%2B")))
-    files = stack([listed, sized]).groupBy(path.alias("file_path"))
-    return files.agg(F.max(F.zeroifnull("length")).alias("size_bytes"))
