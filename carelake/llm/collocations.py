@@ -6,11 +6,12 @@ from itertools import zip_longest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.frames import stored, text_of, working_folder
+from carelake.llm.frames import stored, text_of
 from carelake.llm.phrase_counts import count_frequent_phrases
 from carelake.operators.joins import lookup
 from carelake.operators.ordering import running_totals
 from carelake.operators.reshape import stack
+from carelake.runtime import working_folder
 
 UNDETERMINED = "und"
 SCORE_SCALE = 1_000_000

@@ -3,19 +3,18 @@
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carelake.llm.words import BLOCK_BYTES, bounded_slices, text_blocks
-from carelake.runtime import scratch_folder, shared_folder
-from carelake.sources.filesystem import Folder
+from carelake.operators.ordering import running_totals
+from carelake.runtime import scratch_folder
 
 Values = pa.Array | np.ndarray | list
 
@@ -36,13 +35,6 @@ def stored(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder in the shared one, which goes when the block ends. Store the result elsewhere before then."""
-    with Folder(spark, shared_folder(spark)).draft_folder(purpose) as draft:
-        yield draft.path
-
-
 def unused_name() -> str:
     """A name for a working column that clashes with none of the caller's."""
     return f"_{uuid.uuid4().hex}"
@@ -145,22 +137,23 @@ def sum_over_partitions(
     return result
 
 
-def most_frequent(counts: DataFrame, size: int, group: str | None = None) -> pa.Table:
-    """The rows with the greatest `count`: at most `size` of them, in all or for each of a few values of `group`.
+def most_frequent(counts: DataFrame, item: str, size: int, group: str | None = None) -> pa.Table:
+    """The `size` rows with the greatest `count`, then the lowest `item`: in all, or for each of a few `group` values.
 
-    A histogram of the counts, in steps of 4%, tells where to cut, so no task ranks the candidates of all others. Rows
-    in the same step are taken or left together.
+    A histogram of the counts, in steps of 4%, rules out most rows. The rest are ranked in range slices, so no task
+    ranks the candidates of all others, however many tie.
     """
-    part = F.col(group) if group else F.lit(0)
-    step = F.floor(16 * F.log2("count"))
+    parted, step = counts.withColumn("_part", F.col(group) if group else F.lit(0)), F.floor(16 * F.log2("count"))
     taken, lowest = Counter(), {}
-    histogram = counts.groupBy(part.alias("part"), step.alias("step")).agg(F.count("*")).collect()
-    for value, number, rows in sorted(histogram, reverse=True):
-        taken[value] += rows
-        if taken[value] <= size:
-            lowest[value] = number
+    for part, number, rows in sorted(parted.groupBy("_part", step).agg(F.count("*")).collect(), reverse=True):
+        if taken[part] < size:
+            taken[part], lowest[part] = taken[part] + rows, number
     cuts = F.create_map(*map(F.lit, chain(*lowest.items())))
-    return counts.where(step >= F.try_element_at(cuts, part) if lowest else F.lit(False)).toArrow()
+    best = parted.where(step >= F.try_element_at(cuts, F.col("_part")) if lowest else F.lit(False))
+    if max(taken.values(), default=0) > size:
+        ranked = running_totals(best.withColumn("rows", F.lit(1)), ["_part"], [F.desc("count"), item], ["rows"])
+        best = ranked.where(F.col("running_rows") <= size)
+    return best.select(*counts.columns).toArrow()
 
 
 def uniform_draw(*values: Column, seed: int) -> Column:

@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -34,19 +35,22 @@ from carelake.llm.words import (
     top_bits,
 )
 from carelake.operators.joins import lookup
-from carelake.runtime import shared_folder
-from carelake.sources.filesystem import Folder
+from carelake.runtime import working_folder
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
 _PSEUDO_COUNT = 0.5
 _ENDING_CHARACTERS, _CLASS_BITS = 3, 12
 _CLASSES = 2**_CLASS_BITS
-# Longer tokens are always looked up in the vocabulary table, which bounds the bytes that go to every task.
-_MAX_SHIPPED_TOKEN_BYTES = 48
+# A longer token goes by its digest and its ending, which bounds the bytes that any token takes in a task.
+_SPELLED_BYTES = 80
 _MAX_LATTICE_VALUES = 2**23
 
 
+def _code_type(symbols: int) -> np.dtype:
+    return np.dtype("<u2" if symbols <= 2**16 else "<u4")
+
+
 @dataclass(frozen=True)
 class CommonTokens:
     """The most frequent tokens with their counts, most frequent first. The first `own_symbols` are symbols."""
@@ -91,11 +95,12 @@ class HiddenChain:
 
     def _lattices(self, sequences: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The sequences in groups of like length and bounded size: their numbers, symbols and offsets."""
-        lengths = pc.binary_length(sequences).to_numpy() // 2
+        code = _code_type(len(self.emissions))
+        lengths = pc.binary_length(sequences).to_numpy() // code.itemsize
         order = np.argsort(-lengths, kind="stable")
         for part in bounded_slices(lengths[order], _MAX_LATTICE_VALUES // len(self.start)):
             data, offsets = bytes_of(sequences.take(order[part]))
-            yield order[part], data.view("<u2"), offsets // 2
+            yield order[part], data.view(code), offsets // code.itemsize
 
     def expected_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         """The expectation step: counts of first states, transitions and emissions, stacked in that order."""
@@ -118,16 +123,24 @@ class HiddenChain:
         return result
 
 
+def _abridged(token: str) -> str:
+    """The space keeps this apart from any token that is spelled out."""
+    return f"{sha256(token.encode()).hexdigest()} {token[-_ENDING_CHARACTERS:]}"
+
+
 def _tokens(texts: pa.Array) -> Words:
     words = split_words(pc.ascii_lower(texts))
-    distinct = pa.concat_arrays([words.distinct, pa.array([END], words.distinct.type)])
+    is_long, kind = pc.greater(pc.binary_length(words.distinct), _SPELLED_BYTES), words.distinct.type
+    digests = pa.array(map(_abridged, words.distinct.filter(is_long).to_pylist()), kind)
+    distinct = pa.concat_arrays([pc.replace_with_mask(words.distinct, is_long, digests), pa.array([END], kind)])
     codes = np.insert(words.codes, words.offsets[1:], len(words.distinct))
     return Words(distinct, codes, words.offsets + np.arange(len(words.offsets)))
 
 
-def _packed(tokens: Words, symbols: np.ndarray) -> pa.Array:
-    """Each text's symbols as one binary value, two bytes apiece."""
-    return strings_from(symbols.astype("<u2")[tokens.codes], 2 * tokens.offsets, pa.large_binary())
+def _packed(common: CommonTokens, tokens: Words, symbols: np.ndarray) -> pa.Array:
+    """Each text's symbols as one binary value."""
+    code = _code_type(_CLASSES + common.own_symbols)
+    return strings_from(symbols.astype(code)[tokens.codes], code.itemsize * tokens.offsets, pa.large_binary())
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +159,7 @@ def _symbol_totals(common: CommonTokens, batches: Iterator[pa.RecordBatch]) -> I
 
 def _encode(common: CommonTokens, texts: pa.Array) -> list[pa.Array]:
     tokens = _tokens(texts)
-    return [_packed(tokens, common.find(tokens.distinct)[0])]
+    return [_packed(common, tokens, common.find(tokens.distinct)[0])]
 
 
 _PARTIAL_SCORES = "n_tokens long, n_rare long, class_score double, log_counts double, rare array<string>"
@@ -161,7 +174,7 @@ def _partial_scores(common: CommonTokens, chain: HiddenChain, symbol_weights: np
     return [
         tokens.lengths,
         rare.lengths,
-        chain.log10_likelihoods(_packed(tokens, symbols)) - log_weights,
+        chain.log10_likelihoods(_packed(common, tokens, symbols)) - log_weights,
         sum_runs(np.where(counts > 0, np.log10(counts + _PSEUDO_COUNT), 0)[tokens.codes], tokens.offsets),
         pa.ListArray.from_arrays(rare.offsets, rare.distinct.take(rare.codes)),
     ]
@@ -210,37 +223,37 @@ def fit_hidden_markov(
     text_column: str = "text",
     states: int = 12,
     iterations: int = 6,
-    own_symbols: int = 2**13,
+    own_symbols: int | None = 2**13,
     shipped_tokens: int = 2**18,
     min_symbol_count: int = 20,
     seed: int = 0,
 ) -> HiddenMarkovModel:
     """Train on all whole texts of `docs`; every Baum-Welch iteration covers every token. No texts give a flat model.
 
-    The `own_symbols` most frequent tokens are symbols if seen `min_symbol_count` times. They are among the up to
-    `shipped_tokens` whose counts go to every task, at 60 bytes each at most. That keeps frequent tokens out of the join
-    with the vocabulary, which gives all others their exact counts.
+    The `own_symbols` most frequent tokens are symbols if seen `min_symbol_count` times. With None all such tokens are,
+    and every task must hold a probability for each of them and each state.
+
+    The counts of the `shipped_tokens` most frequent go to every task too. That changes no score. It only keeps them out
+    of the join with the vocabulary, which gives all others their exact counts.
     """
-    if not own_symbols <= min(shipped_tokens, 2**16 - _CLASSES):
-        raise ValueError(f"own_symbols may exceed neither shipped_tokens nor {2**16 - _CLASSES}")
     spark, texts = docs.sparkSession, docs.select(text_of(text_column).alias("text"))
     counted = texts.mapInArrow(_count_tokens, "word string, count long").groupBy(F.col("word").alias("token"))
     vocabulary = stored(counted.agg(F.sum("count").alias("count")), "vocabulary")
 
-    short = vocabulary.where(F.octet_length("token") <= _MAX_SHIPPED_TOKEN_BYTES)
-    top = most_frequent(short, shipped_tokens).sort_by([("count", "descending"), ("token", "ascending")])
-    counts = top["count"].to_numpy()
-    frequent = int(np.count_nonzero(counts >= min_symbol_count))
-    common = CommonTokens(top["token"].combine_chunks(), counts, min(own_symbols, frequent))
+    frequent = vocabulary.where(F.col("count") >= min_symbol_count).count()
+    symbols = frequent if own_symbols is None else min(own_symbols, frequent)
+    top = most_frequent(vocabulary, "token", max(symbols, shipped_tokens))
+    top = top.sort_by([("count", "descending"), ("token", "ascending")])
+    common = CommonTokens(top["token"].combine_chunks(), top["count"].to_numpy(), symbols)
     alphabet, symbol_count = common.symbols_only(), _CLASSES + common.own_symbols
 
     occurrences, members = sum_over_partitions(vocabulary, partial(_symbol_totals, alphabet), (symbol_count, 2)).T
     symbol_weights = occurrences + _PSEUDO_COUNT * (members + (np.arange(symbol_count) < _CLASSES))
 
     chain = HiddenChain.initial(symbol_weights, states, seed)
-    with Folder(spark, shared_folder(spark)).draft_folder("baum-welch") as scratch:
+    with working_folder(spark, "baum-welch") as folder:
         encoded = with_text_results(texts, "text", partial(_encode, alphabet), "symbols binary")
-        sequences = stored(encoded.select("symbols"), "symbols", scratch.path)
+        sequences = stored(encoded.select("symbols"), "symbols", folder)
         for _ in range(iterations):
             expected = sum_over_partitions(sequences, chain.expected_counts, (1 + states + symbol_count, states))
             chain = HiddenChain.from_counts(expected)

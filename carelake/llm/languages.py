@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +10,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.frames import most_frequent, stored, text_of, uniform_draw, with_text_results
+from carelake.llm.frames import most_frequent, stored, sum_over_partitions, text_of, uniform_draw, with_text_results
 from carelake.llm.word_crf import WordCrf, has_letters, letter_words
 from carelake.llm.words import BLOCK_BYTES, COUNTING_BLOCK_BYTES, offsets_of, places_in_runs, sum_runs, text_blocks
 from carelake.operators.dedupe import keep_first_few
+from carelake.runtime import materialize, scratch_scope
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 250
+_SHARD_BYTES_PER_LANGUAGE = 2**19
 _SPANS = "array<struct<lang: string, first_word: long, last_word: long>>"
 
 
@@ -75,19 +78,37 @@ def _lexicons(labelled: DataFrame, languages: int, size: int) -> list[pa.Array]:
     counted = labelled.mapInArrow(_count_words, "word string, count long, label int")
     short = counted.where(F.octet_length("word").between(1, 64))
     totals = short.groupBy("label", "word").agg(F.sum("count").alias("count"))
-    top = most_frequent(stored(totals, "word-counts"), size, "label")
+    top = most_frequent(stored(totals, "word-counts"), "word", size, "label")
     return [top["word"].filter(pc.equal(top["label"], label)).combine_chunks() for label in range(languages)]
 
 
-def _examples(labelled: DataFrame, sizes: np.ndarray, per_language: int, characters: int, seed: int) -> pa.Table:
-    """Up to `per_language` distinct passages of each language, each from a random place in a random document."""
+def _examples(labelled: DataFrame, sizes: np.ndarray, per_language: int, seed: int) -> DataFrame:
+    """Up to `per_language` distinct whole texts of each language, drawn at random."""
     # Thinning to about four times the need first keeps the final choice small however large the corpus is.
     chance = F.lit((4 * per_language / sizes).tolist())[F.col("label")]
     drawn = labelled.withColumn("draw", uniform_draw(F.col("text"), seed=seed)).where(F.col("draw") < chance)
-    start = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - characters, F.lit(0)) + 1).cast("int") + 1
-    passages = drawn.select("label", "draw", F.substring("text", start, characters).alias("text")).distinct()
-    chosen = keep_first_few(passages, ["label"], ["draw", "text"], per_language).toArrow()
-    return chosen.sort_by([(name, "ascending") for name in chosen.column_names])
+    return keep_first_few(drawn.distinct(), ["label"], ["draw", "text"], per_language)
+
+
+def _shard_fits(field: WordCrf, steps: int, seed: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """A shard's parameters after learning from all its words, times their number, which a last row holds."""
+    for batch in batches:
+        words = letter_words(batch["text"])
+        words = words.where(has_letters(words))
+        trained = field.trained_on(words, batch["label"].to_numpy(), steps, np.random.default_rng(seed))
+        yield len(words.codes) * np.vstack([trained.parameters(), np.ones(len(field.lexicons))])
+
+
+def _fit_field(examples: DataFrame, lexicons: list[pa.Array], passes: int, steps: int, seed: int) -> WordCrf:
+    """In each pass all shards of the examples start from the same field, and an aggregate averages what they learn."""
+    field, size = WordCrf.untrained(lexicons), examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = size // (_SHARD_BYTES_PER_LANGUAGE * len(lexicons)) + 1
+    dealt = materialize(examples.repartition(shards, "draw").sortWithinPartitions("draw", "label"))
+    shape = len(field.parameters()) + 1, len(lexicons)
+    for number in range(passes):
+        sums = sum_over_partitions(dealt, partial(_shard_fits, field, steps, [seed, number]), shape)
+        field = field.with_parameters(sums[:-1] / np.maximum(sums[-1], 1))
+    return field
 
 
 def fit_language_model(
@@ -95,15 +116,16 @@ def fit_language_model(
     text_column: str = "text",
     language_column: str = "lang",
     examples_per_language: int = 1000,
-    example_characters: int = 600,
     lexicon_words: int = 1000,
-    steps: int = 60,
+    passes: int = 2,
+    steps: int = 30,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from the documents whose language is not null. More than `MAX_LANGUAGES` languages are refused.
 
     The languages' shares and lexicons are counted over all of those documents. The field's weights are fitted on a
-    bounded sample: at most `examples_per_language` passages per language, of at most `example_characters` each.
+    bounded sample of at most `examples_per_language` whole texts per language. Each of the `passes` covers every word
+    of the sample, and goes over a small sample repeatedly until it has made `steps` steps.
     """
     language = F.col(language_column).cast("string")
     labelled = docs.where(language.isNotNull()).select(language.alias("language"), text_of(text_column).alias("text"))
@@ -116,9 +138,10 @@ def fit_language_model(
 
     label = F.array_position(F.lit(languages), F.col("language")).cast("int") - 1
     labelled = labelled.select(label.alias("label"), "text")
-    lexicons = _lexicons(labelled, len(languages), lexicon_words)
-    examples = _examples(labelled, sizes, examples_per_language, example_characters, seed)
-    field = WordCrf.fit(examples["text"].combine_chunks(), examples["label"].to_numpy(), lexicons, steps, seed)
+    with scratch_scope(docs.sparkSession, "language-fit"):
+        lexicons = _lexicons(labelled, len(languages), lexicon_words)
+        examples = stored(_examples(labelled, sizes, examples_per_language, seed), "examples")
+        field = _fit_field(examples, lexicons, passes, steps, seed)
     return LanguageModel(languages, sizes / sizes.sum(), field)
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -82,20 +81,34 @@ class WordCrf:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, lexicons: Sequence[pa.Array], steps: int, seed: int) -> "WordCrf":
-        """Maximise the penalised conditional likelihood by `steps` steps of AdaGrad. Each text has one label."""
-        languages, random = len(lexicons), np.random.default_rng(seed)
-        weights = np.zeros((languages, 2**_FEATURE_BITS + languages), np.float32)
-        field = cls(lexicons, weights, np.zeros((languages, languages)))
-        words = letter_words(texts)
-        words = words.where(has_letters(words))
+    def untrained(cls, lexicons: Sequence[pa.Array]) -> "WordCrf":
+        """A field with a language per lexicon, all equally likely."""
+        weights = np.zeros((len(lexicons), 2**_FEATURE_BITS + len(lexicons)), np.float32)
+        return cls(lexicons, weights, np.zeros((len(lexicons), len(lexicons))))
+
+    def parameters(self) -> np.ndarray:
+        """The transitions and then the weights in one matrix, with a column per language."""
+        return np.vstack([self.transitions, self.weights.T])
+
+    def with_parameters(self, parameters: np.ndarray) -> "WordCrf":
+        """The inverse of `parameters`."""
+        transitions, weights = np.split(parameters, [len(self.lexicons)])
+        return WordCrf(self.lexicons, weights.T.astype(np.float32, order="C"), transitions.copy())
+
+    def trained_on(self, words: Words, labels: np.ndarray, min_steps: int, random: np.random.Generator) -> "WordCrf":
+        """The field after a pass of AdaGrad over all the words, and as many more passes as it takes for `min_steps`.
+
+        Each text has one label. The steps raise the penalised conditional likelihood.
+        """
+        field, steps = self.with_parameters(self.parameters()), 0
         squares = [np.ones_like(field.weights), np.ones_like(field.transitions)]
-        batches = (batch for _ in range(steps) for batch in _spliced(words, labels, random))
-        for batch in islice(batches, steps):
-            for values, gradient, square in zip((field.weights, field.transitions), field.gradients(*batch), squares):
-                gradient -= _L2_PENALTY * values
-                square += gradient**2
-                values += _LEARNING_RATE * gradient / np.sqrt(square)
+        while len(words.codes) and steps < max(min_steps, 1):
+            for batch in _spliced(words, labels, random):
+                gradients, steps = field.gradients(*batch), steps + 1
+                for values, gradient, square in zip((field.weights, field.transitions), gradients, squares):
+                    gradient -= _L2_PENALTY * values
+                    square += gradient**2
+                    values += _LEARNING_RATE * gradient / np.sqrt(square)
         return field
 
     def word_scores(self, words: pa.Array) -> np.ndarray:

@@ -82,3 +82,14 @@ def test_the_query_beats_its_unigram_base_on_held_out_documents(spark):
     np.testing.assert_allclose(scores["base_score"], [base_score(text, counts) for text in texts], rtol=1e-10)
     totals = scores[held_out].sum()
     assert (totals["score"] - totals["base_score"]) / totals["n_tokens"] > 0.3
+
+
+def test_any_number_of_tokens_of_any_length_can_be_symbols_whatever_is_shipped(spark):
+    texts = [" ".join(f"w{number}" for number in range(first, 70_000, 50)) for first in range(50)]
+    texts.append(" ".join(["é" * 500 + "a", "é" * 500 + "a", "a" + "é" * 500]))
+    docs, counts = documents(spark, list(enumerate(texts))), Counter(sum(map(tokens_of, texts), []))
+    model = fit_hidden_markov(docs, states=2, iterations=1, own_symbols=None, shipped_tokens=5, min_symbol_count=1)
+    assert model.common.own_symbols == len(counts)
+    for row in model.score(docs).collect():
+        assert row.base_score == pytest.approx(base_score(texts[row.doc_id], counts)) and row.n_known == row.n_tokens
+        assert row.score == pytest.approx(row.base_score, rel=0.2)

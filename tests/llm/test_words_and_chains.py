@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from carelake.llm.chains import Lattice
+from carelake.llm.frames import most_frequent
 from carelake.llm.words import Memo, Words, cut_before_spaces, offsets_of, split_words, text_blocks
 
 TEXTS = st.lists(st.text("ab é\t\n\x0b\x1c\xa0", max_size=12), min_size=2, max_size=6)
@@ -52,3 +53,11 @@ def test_forward_backward_equals_the_sum_over_all_paths():
             np.add.at(expected_taken, (path[:-1], path[1:]), share)
     np.testing.assert_allclose(posteriors[lattice.cells], expected_posteriors)
     np.testing.assert_allclose(taken, expected_taken)
+
+
+def test_tied_counts_fill_the_limit_in_order_of_the_word(spark, many_partitions):
+    columns = ["format_string('w%04d', id) AS word", "if(id = 1000, 9, 7) AS count", "int(id < 3) AS part"]
+    counts = spark.range(1001).selectExpr(*columns)
+    assert sorted(most_frequent(counts, "word", 1000)["word"].to_pylist())[-2:] == ["w0998", "w1000"]
+    per_part = sorted(most_frequent(counts, "word", 4, "part")["word"].to_pylist())
+    assert per_part == [*(f"w000{number}" for number in range(6)), "w1000"]
