@@ -88,10 +88,11 @@ class ImportanceModel:
     log_ratios: np.ndarray
 
     def weigh(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's number of words and its log ratio per word."""
+        """Each text's number of words that hold a letter or a digit, and the log ratio of all its n-grams."""
         words, bits = split_words(texts), len(self.log_ratios).bit_length() - 1
         per_word = sum(self.log_ratios.take(buckets) for buckets in _gram_buckets(words, bits))
-        return [words.lengths, sum_runs(per_word, words.offsets) / np.maximum(words.lengths, 1)]
+        is_word = pc.match_substring_regex(words.distinct, r"[\pL\pN]").to_numpy(zero_copy_only=False)
+        return [sum_runs(is_word[words.codes], words.offsets), sum_runs(per_word, words.offsets)]
 
 
 def fit_importance_model(
@@ -109,27 +110,24 @@ def fit_importance_model(
     return ImportanceModel(np.log((target_counts + pseudo_count) / (expected + pseudo_count)))
 
 
-def weigh_documents(
-    docs: DataFrame, model: ImportanceModel, text_column: str = "text", passage_words: int = 128
-) -> DataFrame:
-    """Add `n_words`, `log_ratio` (per word, over the whole text) and `log_weight`; all 0 for a text without words.
-
-    The weight is that of an average passage of up to `passage_words` of the text, so that length alone decides nothing.
-    """
-    weighed = with_text_results(docs, text_column, model.weigh, "n_words long, log_ratio double")
-    return weighed.withColumn("log_weight", F.col("log_ratio") * F.least("n_words", F.lit(passage_words)))
+def weigh_documents(docs: DataFrame, model: ImportanceModel, text_column: str = "text") -> DataFrame:
+    """Add `n_words`, the whole text's `log_weight`, and that per word as `log_ratio`; all 0 for an empty text."""
+    weighed = with_text_results(docs, text_column, model.weigh, "n_words long, log_weight double")
+    return weighed.withColumn("log_ratio", F.col("log_weight") / F.greatest("n_words", F.lit(1)))
 
 
 def gumbel_top_k(rows: DataFrame, log_weight: Column, identity: Column, k: int, seed: int = 0) -> DataFrame:
     """Add `sample_key`, the log weight plus Gumbel noise, and `selected`, whether that is among the k greatest.
 
-    The noise is a hash of `identity`. Rows that tie with the k-th, as repeats of it do, are selected with it. The k-th
-    key is found by a distributed sort of the keys alone, so k may be any share of the table.
+    The noise is a hash of `identity`. Rows that tie with the k-th, as repeats of it do, are selected with it, and rows
+    whose weight is null never are. The k-th key is found by a distributed sort of the keys alone, so k may be any share
+    of the table.
     """
+    key = F.col("sample_key")
     keyed = rows.withColumn("sample_key", log_weight - F.log(-F.log(uniform_draw(identity, seed=seed))))
-    ranked = number_rows(keyed.select("sample_key"), [F.desc("sample_key"), F.monotonically_increasing_id()], "rank")
-    lowest = ranked.where(F.col("rank") < k).agg(F.min("sample_key")).first()[0]
-    return keyed.withColumn("selected", F.lit(False) if lowest is None else F.col("sample_key") >= lowest)
+    ranked = number_rows(keyed.select(key).dropna(), [key.desc(), F.monotonically_increasing_id()], "rank")
+    lowest = ranked.where(F.col("rank") < k).agg(F.min(key)).first()[0]
+    return keyed.withColumn("selected", F.coalesce(key >= lowest, F.lit(False)))
 
 
 def separating_ratio(ratios: np.ndarray, good: np.ndarray) -> float:
@@ -158,12 +156,14 @@ def _resample(docs: DataFrame, labels: DataFrame, settings: "Resampling") -> Dat
     weighed = weigh_documents(texts.withColumn("identity", _identity("id", "text")), model)
     weighed = stored(weighed.drop("text"), "importance-weights")
 
-    k = settings.sample_size
+    k, has_words = settings.sample_size, F.col("n_words") > 0
+    log_weight = F.col("log_weight") if settings.passage_words is None else F.col("log_ratio") * settings.passage_words
     if k is None:
-        examples = weighed.join(verdicts, "id").groupBy("id", "good").agg(F.min("log_ratio").alias("ratio")).toArrow()
+        examples = weighed.where(has_words).join(verdicts, "id").groupBy("id", "good")
+        examples = examples.agg(F.min("log_ratio").alias("ratio")).toArrow()
         cut = separating_ratio(examples["ratio"].to_numpy(), examples["good"].to_numpy())
-        k = weighed.where(F.col("log_ratio") >= cut).count()
-    return gumbel_top_k(weighed, F.col("log_weight"), F.col("identity"), k, settings.seed)
+        k = weighed.where(has_words & (F.col("log_ratio") >= cut)).count()
+    return gumbel_top_k(weighed, F.when(has_words, log_weight), F.col("identity"), k, settings.seed)
 
 
 @dataclass(frozen=True)
@@ -172,11 +172,16 @@ class Resampling:
 
     A document is good if all of its labels are 1; null labels and ids are ignored. The target model is fitted on the
     good ones among a random sample of at most `max_labelled` labelled ids, and the raw model on all documents. Without
-    a `sample_size`, as many are drawn as reach the log ratio that best separates the sample's good and bad documents.
-    A clean corpus thus stays whole, as does one that lacks good or bad labels. A text without words has weight 1.
+    a `sample_size`, as many are drawn as reach the ratio per word that best parts the sample's good and bad ones.
+    A clean corpus thus stays whole, as does one that lacks good or bad labels. A text without a letter or a digit, be
+    it null, empty or all punctuation, is never drawn.
+
+    The weight is the ratio for the whole text, so a small sample favours long texts. With `passage_words`, every text
+    is instead drawn by the weight of that many of its average words.
     """
 
     sample_size: int | None = None
+    passage_words: int | None = None
     max_labelled: int = 200_000
     seed: int = 0
     id_column: str = "doc_id"

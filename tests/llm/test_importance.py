@@ -1,9 +1,12 @@
 import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from carelake.llm import queries
 from carelake.llm.importance import Resampling, count_grams, gumbel_top_k, separating_ratio
@@ -21,12 +24,49 @@ def test_every_word_gives_four_grams_however_texts_are_batched(spark):
     np.testing.assert_array_equal(counts, count_grams(docs.repartition(4), "text", bits=10))
 
 
+def _buckets(text: str) -> list[int]:
+    def pair(first: int, second: int) -> int:
+        mixed = first * 0x9E3779B97F4A7C15 % 2**64
+        return ((mixed ^ mixed >> 32) + second) * 0x9E3779B97F4A7C15 % 2**64
+
+    hashes, last_word, last_shape = [], 0, 0
+    for spelled in text.split():
+        kinds = re.sub(r"(.)\1+", r"\1", re.sub("[0-9]", "0", re.sub("[A-Z]", "A", re.sub("[a-z]", "a", spelled))))
+        word = xxh3_64_intdigest(spelled.lower().encode())
+        shape = 1 if word == last_word else ~xxh3_64_intdigest(kinds.encode()) % 2**64
+        hashes += [word, pair(last_word, word), shape, pair(last_shape, shape)]
+        last_word, last_shape = word, shape
+    return [value >> 48 for value in hashes]
+
+
+@pytest.mark.parametrize("passage_words", [None, 128])
+def test_weights_are_the_log_ratios_of_whole_texts_and_the_top_keys_are_drawn(spark, passage_words):
+    chance = random.Random(2)
+    texts = [prose(chance, size, "ka Lo mi 7 ne!") for size in [1000, 3000, *range(5, 200, 10)]]
+    target, raw = (Counter(bucket for text in chosen for bucket in _buckets(text)) for chosen in (texts[::2], texts))
+    scale = target.total() / raw.total()
+    weights = [sum(math.log((target[at] + 10) / (raw[at] * scale + 10)) for at in _buckets(text)) for text in texts]
+    labels = documents(spark, [(number, 1) for number in range(0, len(texts), 2)], LABELS)
+    settings = Resampling(sample_size=5, passage_words=passage_words)
+    found = settings.decide(documents(spark, list(enumerate(texts))), labels).toPandas().sort_values("doc_id")
+    np.testing.assert_allclose(found["log_weight"], weights, rtol=1e-9)
+    noise = found["sample_key"] - (found["log_weight"] * passage_words / found["n_words"] if passage_words else weights)
+    assert noise.between(-3, 12).all() and set(found[found["kept"]].index) == set(found["sample_key"].nlargest(5).index)
+
+
+def test_rows_that_tie_with_the_last_drawn_are_drawn_too(spark):
+    rows = documents(spark, [(1, 900.0), (2, 500.0), (2, 500.0), (3, 0.0), (4, None)], "doc_id long, weight double")
+    assert_rows(gumbel_top_k(rows, F.col("weight"), F.col("doc_id"), 2).where("selected"), "doc_id", (1,), (2,), (2,))
+    assert_rows(gumbel_top_k(rows, F.col("weight"), F.col("doc_id"), 9).where("NOT selected"), "doc_id", (4,))
+
+
 def test_junk_goes_and_clean_documents_stay_unchanged(spark):
     chance = random.Random(0)
-    clean = [(number, prose(chance, 150)) for number in range(60)] + [(None, prose(chance, 150)), (61, None), (62, "")]
+    clean = [(number, prose(chance, 150)) for number in range(60)] + [(None, prose(chance, 150))]
     # Deliberately corrupted: shouting, and words stuck on repeat.
     junk = [(100 + number, prose(chance, 150).upper().replace(" ", "!! ")) for number in range(10)]
     junk += [(number, f"{prose(chance, 1)} " * 150) for number in (110, 111, 112, None, 59)]
+    junk += [(61, None), (62, ""), (63, "!!! $$$ ###")]
     labels = [(number, int(number < 100)) for number in (*range(30), 0, 100, 101, 110)] + [(None, 0), (40, None)]
     docs = documents(spark, clean + clean[:2] + junk + junk[:2])
     kept = Resampling().keep(docs, documents(spark, labels, LABELS))
@@ -34,10 +74,11 @@ def test_junk_goes_and_clean_documents_stay_unchanged(spark):
     assert_rows(kept, "doc_id text", *clean, *clean[:2])
 
 
-def test_without_labels_all_rows_stay_and_without_rows_none(spark):
+def test_without_labels_all_rows_with_words_stay_and_without_rows_none(spark):
     no_labels = documents(spark, [], LABELS)
     decisions = Resampling().decide(documents(spark, AWKWARD_ROWS), no_labels)
-    assert_rows(decisions, "doc_id log_weight kept", *((number, 0, True) for number, _ in AWKWARD_ROWS))
+    expected = [(number, 0, bool(text and text.strip())) for number, text in AWKWARD_ROWS]
+    assert_rows(decisions, "doc_id log_weight kept", *expected)
     assert Resampling(sample_size=3).decide(documents(spark, []), no_labels).collect() == []
 
 
