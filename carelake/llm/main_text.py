@@ -19,12 +19,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from carelake.llm.frames import per_group, stored, text_of, unused_name, with_text_results
-from carelake.llm.page_lines import Block, Line, Page, home_of
+from carelake.llm.page_lines import HEADINGS, Block, Line, Page, home_of
 from carelake.operators.joins import broadcast_if_small, lookup
 from carelake.operators.ordering import number_rows
 
 _URL = r"^\s*+(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*+:)?//)?(?:[^/?#@]*+@)?([^/?#:]*+)[^/?#]*+([^?#]*+)"
-_HEADINGS = {f"h{level}" for level in range(1, 7)}
 # A line is template if this many nearest pages have it. Text that looks like the page's own prose must be in all
 # partners, and text marked up as the article in at least `_ARTICLE_PARTNERS`: articles do quote and copy each other.
 _NEAREST_PARTNERS, _ARTICLE_PARTNERS = 2, 4
@@ -116,7 +115,8 @@ def _shared_lines(pages: DataFrame, partners: int, run_pages: int) -> DataFrame:
 def _is_menu_entry(line: Line) -> bool:
     """Whether a line is nearly all links, and neither a headline nor part of the article's prose."""
     block = line.block
-    if not line.link_characters or block.tag == "h1" or block.tag in {"p", *_HEADINGS} and block.parent.marks_content:
+    is_prose = block.article or block.tag in {"p", *HEADINGS} and block.parent.marks_content
+    if not line.link_characters or block.tag == "h1" or is_prose:
         return False
     return line.link_characters >= 0.8 * sum(map(str.isalnum, line.text))
 
@@ -147,11 +147,14 @@ def _without_template(page: Page, shared: dict | None) -> list[Line]:
 
 
 def _main_container(lines: Sequence[Line]) -> Block:
-    """The container with the most prose of its own, favouring marked content and a headline, or its whole article."""
+    """The container with the most prose of its own, favouring marked content and a headline, or its whole article.
+
+    Of containers with equal merit the first is taken.
+    """
     scores, headed, with_paragraphs = Counter(), set(), set()
     for line in lines:
         home = home_of(line.block)
-        weight = 1 if line.block.tag in _HEADINGS else max(len(line.text) - line.link_characters, 1)
+        weight = 1 if line.block.tag in HEADINGS else max(len(line.text) - line.link_characters, 1)
         scores[home] += weight
         if home.box:
             scores[home.box] += weight / 2
@@ -194,7 +197,8 @@ def extract_main_text(
     Character references are decoded, white space within a block becomes one space, and blocks are joined by a blank
     line. Null html, or a page with nothing but furniture, gives an empty text. A page is compared with up to `partners`
     others of its host. One without a URL, alone on its host, or whose partners are copies of it (nothing of its own, or
-    the same title and under a fifth) is judged by its markup alone. Repeated rows count as one page.
+    the same title and under a fifth) is judged by its markup alone. Repeated rows count as one page, and of two
+    equally good containers the first is the article.
     """
     url, html = text_of(url_column), text_of(html_column)
     keys = [F.xxhash64(url).alias("url_hash"), F.xxhash64(html).alias("html_hash")]

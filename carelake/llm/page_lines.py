@@ -3,11 +3,13 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import accumulate
 
 from carelake.text.markup import ATTRIBUTES, COMMENT, DECLARATION, TAG_NAME, decode_references, raw_text_element, tag
 
 # HTML elements by how they are laid out.
+HEADINGS = {f"h{level}" for level in range(1, 7)}
 _RAW_TEXT = "iframe noscript script style textarea title".split()
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio button canvas object select svg template video".split())
@@ -21,12 +23,19 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"
 _ENDS["tr"] = {"td", "th", "tr"}
 
 # Elements, and words in classes, ids and roles, that mark what surrounds an article, and those that mark an article.
+# A name marks furniture only if it has a furniture word and nothing but layout words besides: "side-effects" does not.
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = set(
-    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion foot footer header login masthead menu
-    menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply
-    search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+_COMMENT_WORDS = set("comentario comentarios comment commentaire commentaires comments kommentar kommentare".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | set(
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs complementary consent
+    contentinfo cookie cookies copyright dialog discussion foot footer header login masthead menu menubar modal nav
+    navbar navigation newsletter notice pager pagination popup promo recommended related replies reply search share
+    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+)
+_LAYOUT_WORDS = set(
+    """area article articles bar block body bottom box buttons col column container content entry form global icons
+    inline inner item items js left link links list main media mobile outer page panel post posts primary reader right
+    row secondary section site slot stories story text thread tools top unit user wrap wrapper""".split()
 )
 _ARTICLE_WORDS = set("article content entry main post story".split())
 
@@ -40,6 +49,19 @@ _NAME_WORD = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*+|([A-Z]?
 _HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
 
 
+@dataclass(frozen=True)
+class Description:
+    """What an element's attributes say: all words of its names, and the furniture words of its classes and its id."""
+
+    names: frozenset[str] = frozenset()
+    signs: frozenset[str] = frozenset()
+    id_signs: frozenset[str] = frozenset()
+    hidden: bool = False
+
+
+_PLAIN = Description()
+
+
 @dataclass(eq=False)
 class Block:
     """A block element. It holds the page's lines from `first` up to `end`, and `box` is the container around it."""
@@ -48,13 +70,17 @@ class Block:
     parent: "Block | None" = None
     box: "Block | None" = None
     article: "Block | None" = None
-    names: frozenset[str] = frozenset()
+    description: Description = _PLAIN
     first: int = 0
     end: int = 0
     marks_content: bool = False
     in_content: bool = False
     is_furniture: bool = False
 
+    @property
+    def names(self) -> frozenset[str]:
+        return self.description.names
+
 
 @dataclass(eq=False)
 class Line:
@@ -63,12 +89,22 @@ class Line:
     link_characters: int
 
 
-def _describe(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words in an element's class, id and role, and whether it is hidden."""
+def _name_words(name: str) -> frozenset[str]:
+    return frozenset(word.lower() for word in _NAME_WORD.findall(name) if word)
+
+
+def _furniture_signs(name: str) -> frozenset[str]:
+    telling = _name_words(name) - _LAYOUT_WORDS
+    return telling if telling <= _FURNITURE_WORDS else frozenset()
+
+
+@lru_cache(maxsize=1024)
+def _describe(attributes: str) -> Description:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    kinds, identity = " ".join(values.get(name, "") for name in ("class", "role", "itemprop")), values.get("id", "")
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    return frozenset(word.lower() for word in _NAME_WORD.findall(names) if word), bool(hidden)
+    signs = frozenset().union(*map(_furniture_signs, kinds.split()))
+    return Description(_name_words(f"{kinds} {identity}"), signs, _furniture_signs(identity), bool(hidden))
 
 
 class Page:
@@ -122,16 +158,16 @@ class Page:
 
         _, block, unseen, in_link = self._open[-1]
         described = attributes and (is_block or "hidden" in attributes or "none" in attributes)
-        names, hidden = _describe(attributes) if described else (frozenset(), False)
+        description = _describe(attributes) if described else _PLAIN
         if is_block:
             box = block if block.tag in _BOXES or block.box is None else block.box
-            block = Block(name, block, box, block.article, names, len(self.lines))
-            block.marks_content = name in ("article", "main") or not names.isdisjoint(_ARTICLE_WORDS)
+            block = Block(name, block, box, block.article, description, len(self.lines))
+            block.marks_content = name in ("article", "main") or not block.names.isdisjoint(_ARTICLE_WORDS)
             block.in_content = block.marks_content or block.parent.in_content
             block.article = block.article or (block if name == "article" else None)
             self.blocks.append(block)
         is_link = name == "a" and "href" in attributes.lower()
-        self._open.append((name, block, unseen or hidden or name in _UNSEEN, in_link or is_link))
+        self._open.append((name, block, unseen or description.hidden or name in _UNSEEN, in_link or is_link))
         self._open_tags[name] += 1
 
     def _close(self, name: str) -> None:
@@ -150,24 +186,46 @@ class Page:
         self._open_tags[name] -= 1
         return name
 
+    def _signs(self, block: Block) -> frozenset[str]:
+        """The furniture words of a block's tag and names. An id that repeats a heading is only an anchor for links."""
+        by_id, opening = block.description.id_signs, self.lines[block.first] if block.first < block.end else None
+        if by_id and opening and opening.block.tag in HEADINGS:
+            by_id -= _name_words(opening.text) - (set() if block.tag in HEADINGS else _COMMENT_WORDS)
+        signs = block.description.signs | by_id | {block.tag} & _FURNITURE_TAGS
+        is_article_s_own = block.article or not block.names.isdisjoint(_ARTICLE_WORDS - {"main"})
+        # An article within an article is a comment on it.
+        is_comment = block.tag == "article" and block.article is not block
+        return signs - ({"header"} if is_article_s_own else set()) | ({"comment"} if is_comment else set())
+
     def _mark_furniture(self) -> None:
-        """Mark menus, footers, adverts, comments and the like, unless they wrap the page's main content."""
+        """Mark menus, footers, adverts, comments and the like, but never the main article or what wraps it."""
         characters = [0, *accumulate(len(line.text) for line in self.lines)]
         headlines = [0, *accumulate(line.block.tag == "h1" for line in self.lines)]
-        wrappers = set()
-        for block in reversed(self.blocks):
-            if block.tag == "main" or block in wrappers:
-                wrappers.update((block, block.parent))
-        for block in self.blocks[1:]:
-            signs = block.names & _FURNITURE_WORDS | {block.tag} & _FURNITURE_TAGS
-            if block.article or not block.names.isdisjoint(_ARTICLE_WORDS - {"main"}):
-                signs -= {"header"}
-            holds_most = 2 * (characters[block.end] - characters[block.first]) > characters[-1]
-            is_wrapper = block.tag in ("div", "form") and holds_most and headlines[block.end] > headlines[block.first]
-            # An article within an article is a comment on it.
-            is_comment = block.tag == "article" and block.article is not block
-            suspect = (bool(signs) or is_comment) and not is_wrapper and block not in wrappers
-            block.is_furniture = suspect or block.parent.is_furniture
+        signs = {block: self._signs(block) for block in self.blocks}
+
+        def standing(block: Block) -> tuple[bool, int]:
+            return headlines[block.end] > headlines[block.first], characters[block.end] - characters[block.first]
+
+        def mark(spared: set[Block]) -> None:
+            for block in reversed(self.blocks):
+                if block in spared:
+                    spared.add(block.parent)
+            for block in self.blocks[1:]:
+                block.is_furniture = block.parent.is_furniture or bool(signs[block]) and block not in spared
+
+        wrappers, asides = {block for block in self.blocks if block.tag == "main"}, set()
+        for block in self.blocks:
+            if signs[block] and block.tag in ("div", "form") and standing(block) > (True, characters[-1] / 2):
+                wrappers.add(block)
+            if block.parent in asides or block.tag in ("aside", "footer", "nav") or signs[block] & _COMMENT_WORDS:
+                asides.add(block)
+        mark(wrappers)
+
+        # An article that names have put among the furniture is the main one if it outranks all that is left.
+        articles = [block for block in self.blocks if block.article is block and block not in asides]
+        if articles and (main := max(articles, key=standing)).is_furniture:
+            if standing(main) > (False, sum(len(line.text) for line in self.lines if not line.block.is_furniture)):
+                mark(wrappers | {main})
 
 
 def home_of(block: Block) -> Block:

@@ -2,7 +2,9 @@ import html
 import random
 import re
 import time
+from difflib import ndiff
 from functools import cache
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given, settings
@@ -92,6 +94,43 @@ def test_pages_are_paired_within_their_own_folder_and_host(spark):
     assert_rows(result, "text n_shared_lines", *texts, ("About sport\n\nalone", 0))
 
 
+def test_names_that_merely_hold_a_furniture_word_cost_no_article_text(spark):
+    one, two = "The first paragraph of the story is here.", "The second one follows it."
+    story = f"<p>{one}</p><p>{two}</p>"
+    pages = [
+        f"<article class='post comments-open'><h1>Title</h1>{story}</article>",
+        f"<article class='story social-care sponsored'><h2>Title</h2>{story}</article><p>Home</p>",
+        f"<div><h1>Title</h1><p>{one}</p><section id=side-effects><p>{two}</p></section></div>",
+        f"<article><h1>Title</h1><h2 id=related-work>{one}</h2><section id=binary-search>{two}</section></article>",
+        f"<h1>Title</h1><div class='layout sidebar-right'><article>{story}</article></div>",
+        f"<article><h1>Title</h1><ul><li><a href=/x>{one}</a></ul><p>{two}<div class=social-links>Like</div></article>",
+        f"<div><h1>Title</h1>{story}</div><div class=kommentare>{f'<p>{NOTICE}</p>' * 5}</div>",
+        f"<div><h1>Title</h1>{story}</div><div class=sidebar><article><p>A teaser</p></article></div>",
+    ]
+    rows = [(number, None, page) for number, page in enumerate(pages)]
+    rows.append((20, None, "<article><p>Text<section id=discussion><h2>Discussion</h2><p>Of results</section>"))
+    rows.append((21, None, "<div><p>tie a</p><p>tie b</p></div><nav>x</nav><table><td><div><p>tie c<p>tie d</div>"))
+    expected = [(number, f"Title\n\n{one}\n\n{two}") for number in range(len(pages))]
+    expected += [(20, "Text\n\nDiscussion\n\nOf results"), (21, "tie a\n\ntie b")]
+    assert_rows(extract_main_text(documents(spark, rows, SCHEMA)), "page_id text", *expected)
+
+
+def test_the_query_finds_templates_by_differencing_alone(spark, tmp_path):
+    chance, pages = random.Random(5), {}
+    for folder in ("a.example/news", "a.example/sport", "b.example/news"):
+        top, middle, bottom = (prose(chance, 30) for _ in range(3))
+        for number in range(8):
+            pages[f"http://{folder}/{number}"] = [top, prose(chance, 20), middle, prose(chance, 20), bottom]
+    rows = [(0, url, "".join(f"<p>{line}</p>" for line in lines)) for url, lines in pages.items()]
+    documents(spark, rows, SCHEMA).write.parquet(str(tmp_path / "pages.parquet"))
+
+    def own_text(url: str) -> str:
+        nearest = max(set(pages) - {url}, key=lambda other: len(commonprefix([url, other])))
+        return "\n\n".join(line[2:] for line in ndiff(pages[url], pages[nearest]) if line.startswith("- "))
+
+    assert_rows(queries.page_main_texts(spark, str(tmp_path)), "url text", *((url, own_text(url)) for url in pages))
+
+
 def test_copies_and_awkward_rows_keep_their_text(spark):
     copy = "<title>One story</title><p>{}</p><div class=ad>{}</div>"
     rows = [(1, f"http://a.example/{number}", copy.format(LONG_TEXT, number)) for number in (1, 1, 2, 3)]
