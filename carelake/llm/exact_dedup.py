@@ -1,8 +1,8 @@
 """Exact deduplication of a growing folder of documents, as a stateful stream."""
 
 import re
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,22 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelake.llm.frames import stored
 from carelake.operators.joins import broadcast_if_small, lookup
-from carelake.runtime import scratch_folder, task_count
+from carelake.runtime import scratch_folder, session_settings, task_count
 from carelake.sources.filesystem import Folder
+from carelake.streaming.state import DISK_BACKED_STATE
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_DISK_BACKED_STATE = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    # An executor may hold many stores. They share one memory allowance and reserve no disk ahead of need.
-    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
-    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
-}
 # Up to this many files are named in the scan that fetches texts. Beyond it, all files are scanned.
 _MAX_NAMED_FILES = 10_000
 
 # A row's entry orders it among its equals: by the batch that it came in, then by id with nulls last, then by place.
-_ENTRY = "struct<arrived: timestamp, unnamed: boolean, id: long, locator: struct<file: string, row: long>>"
+_ENTRY = "struct<arrived: timestamp, unnamed: boolean, id: {id_type}, locator: struct<file: string, row: long>>"
 _VERDICTS = f"digest binary, entry {_ENTRY}, keeper {_ENTRY}, colliding_text string"
 
 
@@ -46,18 +39,6 @@ def _locator(rows: DataFrame) -> Column:
     return F.struct(metadata["file_path"].alias("file"), metadata["row_index"].alias("row")).alias("locator")
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 class DedupStream:
     """Decides, for every row that lands in `source`, which row with the same normalised text stays.
 
@@ -69,6 +50,8 @@ class DedupStream:
     The first row to arrive stays, and of those that arrive together the one with the smallest id, nulls last. A
     decision is never revised. A null text equals an empty one, and of repeated rows exactly one stays. State and
     decisions lie in `folder`, which all executors must share; a restart goes on from there.
+
+    Ids have the type that they have in the source. For a source that is still empty it is `id_type`, or else long.
     """
 
     def __init__(
@@ -79,12 +62,22 @@ class DedupStream:
         id_column: str = "doc_id",
         text_column: str = "text",
         digest: Callable[[Column], Column] = sha256,
+        id_type: str | None = None,
     ):
         self._spark, self._source, self._folder = spark, str(source).rstrip("/"), Folder(spark, folder)
-        self._id, self._text, self._digest = id_column, text_column, digest
-        self._schema = f"`{id_column}` long, `{text_column}` string"
+        self._id, self._text, self._digest, self._given_id_type = id_column, text_column, digest, id_type
         self._commits = Folder(spark, f"{self._folder.path}/commits")
 
+    @cached_property
+    def _id_type(self) -> str:
+        if self._given_id_type or all(name[0] in "._" for name in Folder(self._spark, self._source).names()):
+            return self._given_id_type or "long"
+        return self._spark.read.parquet(self._source).schema[self._id].dataType.simpleString()
+
+    @property
+    def _schema(self) -> str:
+        return f"`{self._id}` {self._id_type}, `{self._text}` string"
+
     def start(self, poll_seconds: float | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Start the stream. Without `poll_seconds` it ends once it has caught up."""
         reader = self._spark.readStream.schema(self._schema)
@@ -103,7 +96,7 @@ class DedupStream:
 
         trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
         writer = updates.writeStream.outputMode("update").foreachBatch(self._decide).trigger(**trigger)
-        with _settings(self._spark, _DISK_BACKED_STATE):
+        with session_settings(self._spark, DISK_BACKED_STATE):
             return writer.start(checkpointLocation=f"{self._folder.path}/checkpoint")
 
     def catch_up(self, files_per_batch: int | None = None) -> "DedupStream":
@@ -144,9 +137,8 @@ class DedupStream:
 
     def _verdicts(self) -> DataFrame:
         folders = [f"{self._folder.path}/{self._commits.read_file(name)}" for name in self._commits.names()]
-        if not folders:
-            return self._spark.createDataFrame([], _VERDICTS)
-        return self._spark.read.schema(_VERDICTS).parquet(*folders)
+        schema = _VERDICTS.format(id_type=self._id_type)
+        return self._spark.read.schema(schema).parquet(*folders) if folders else self._spark.createDataFrame([], schema)
 
     def _decide(self, updates: DataFrame, batch_id: int) -> None:
         """Write one batch's verdicts, and then the commit file that makes them count. A replay adds nothing."""

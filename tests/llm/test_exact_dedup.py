@@ -1,3 +1,6 @@
+import random
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -71,3 +74,13 @@ def test_dropping_copies_keeps_whole_rows(spark):
     assert kept.columns == docs.columns
     firsts = ((number, f"text {number}") for number in range(150))
     assert_rows(kept, "doc_id text", *firsts, *set(AWKWARD_ROWS) - {(901, "")})
+
+
+def test_text_ids_get_the_decisions_of_comparing_all_pairs(spark, tmp_path):
+    chance = random.Random(0)
+    rows = [(f"d{number}", "".join(chance.choices("ab \t\n", k=chance.randrange(5))) or None) for number in range(300)]
+    documents(spark, rows, "doc_id string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spaced = {name: re.sub(r"\s+", " ", text or "") for name, text in rows}
+    equals = {name: [other for other in spaced if spaced[other] == spaced[name]] for name in spaced}
+    expected = [(name, min(group), len(group), name == min(group)) for name, group in equals.items()]
+    assert_rows(queries.exact_duplicate_documents(spark, str(tmp_path)), DECISION, *expected)
