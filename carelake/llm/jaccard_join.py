@@ -3,7 +3,8 @@
 Bands of MinHash values bring candidates together. A candidate pair's values are then compared a few at a time, and the
 pair is dropped as soon as it has become too unlikely to reach the threshold (Satuluri and Parthasarathy, "Bayesian
 Locality Sensitive Hashing for Fast Similarity Search", 2012). Only the texts of surviving pairs are shuffled, and these
-pairs are verified on the shingles themselves, not on hashes.
+pairs are verified on the shingles themselves, not on hashes. Crowds of candidates, as a common passage makes them, are
+first parted by their rarest shingles, which loses no link.
 """
 
 import math
@@ -28,19 +29,11 @@ from carelake.llm.linking import (
     pairs_passing,
     summarize_links,
 )
-from carelake.llm.words import (
-    Words,
-    bounded_slices,
-    bytes_of,
-    extend_hashes,
-    hash_strings,
-    offsets_of,
-    places_in_runs,
-    split_words,
-    strings_from,
-)
+from carelake.llm.shingles import rare_shingle_families, shingle_hashes, shingle_words
+from carelake.llm.words import bounded_slices, bytes_of, offsets_of, split_words, strings_from
 from carelake.operators.dedupe import keep_first
 from carelake.operators.joins import broadcast_if_small, lookup
+from carelake.runtime import task_count
 
 # A signature keeps the low bits of each minimum. Chance agreement, 1 in 65,536, can only let a pair live longer.
 _VALUE = np.dtype("<u2")
@@ -65,17 +58,6 @@ def pruning_schedule(threshold: float, tolerance: float, values: int, step: int)
     return [(slice(low, low + step), fewest(min(low + step, values))) for low in range(0, values, step)]
 
 
-def _shingle_words(words: Words, size: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The codes of every shingle's first, second, ... word, and each text's number of shingles.
-
-    A text of fewer words is one shingle, filled up with the code after the last.
-    """
-    counts = np.where(words.lengths > 0, np.maximum(words.lengths - size + 1, 1), 0)
-    padded = np.insert(words.codes, np.repeat(words.offsets[1:], size - 1), len(words.distinct))
-    starts = np.repeat(words.offsets[:-1] + (size - 1) * np.arange(len(counts)), counts) + places_in_runs(counts)
-    return [padded[place:].take(starts) for place in range(size)], counts
-
-
 def _matrix(rows: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
     return bytes_of(rows.combine_chunks())[0].view(kind).reshape(len(rows), -1)
 
@@ -87,11 +69,7 @@ def _binary_rows(matrix: np.ndarray) -> pa.Array:
 
 def _sketch(size: int, values: int, seed: int, texts: pa.Array) -> list:
     """Each text's number of shingles, repeats included, and its MinHash signature."""
-    words = split_words(pc.utf8_lower(texts))
-    columns, counts = _shingle_words(words, size)
-    word_hashes, hashes = np.append(hash_strings(words.distinct), np.uint64(0)), np.zeros(counts.sum(), np.uint64)
-    for codes in columns:
-        hashes = extend_hashes(hashes, word_hashes.take(codes))
+    hashes, counts = shingle_hashes(texts, size)
     hashes = (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
     # Multiplying by an odd number permutes the odd 32-bit numbers. Slices are small enough to stay in the CPU's cache.
@@ -127,7 +105,7 @@ def _prune(schedule: list[tuple[slice, int]], tile: pa.Table) -> pa.Table:
 
 def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number of distinct shingles, and its bitset over the shingles that several of the texts have."""
-    columns, counts = _shingle_words(split_words(pc.utf8_lower(texts)), size)
+    columns, counts = shingle_words(split_words(pc.utf8_lower(texts)), size)
     numbers = _binary_rows(np.column_stack(columns)).dictionary_encode().indices.to_numpy()
     held = np.sort(numbers * np.int64(len(texts)) + np.repeat(np.arange(len(texts)), counts))
     shingles, holders = np.divmod(held[np.diff(held, prepend=-1) > 0], len(texts))
@@ -158,6 +136,12 @@ def _text_key(text_column: str) -> Column:
     return F.unhex(F.sha2(F.coalesce(F.col(text_column).cast("string"), F.lit("")), 256))
 
 
+def _with_texts(items: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the `text` of each item's `key`. No other text is shuffled while the keys are few enough to broadcast."""
+    wanted = lookup(texts, broadcast_if_small(items.select("key").distinct()), ["key"], "left_semi")
+    return lookup(items, wanted.groupBy("key").agg(F.first(text_of("text")).alias("text")), ["key"], "inner")
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of shingles, of `shingle_words` lower-cased words, reach `threshold`.
@@ -219,14 +203,16 @@ class JaccardJoin:
         load = F.greatest(F.lit(1 / self.block_texts), F.col("size") / self.block_shingles)
         link, link_closely = (partial(self._link, texts, least) for least in (self.threshold, core_threshold))
         buckets = bands.select("node", bucket.alias("bucket"))
-        return classify_rows(rows, items, find_links(buckets, items.drop("first_id"), load, link, link_closely))
+        links = find_links(buckets, items.drop("first_id"), load, link, link_closely, partial(self._families, texts))
+        return classify_rows(rows, items, links)
+
+    def _families(self, texts: DataFrame, crowded: DataFrame) -> DataFrame:
+        with_texts = _with_texts(crowded.select("node", "key"), texts).repartition(task_count(texts.sparkSession))
+        return rare_shingle_families(with_texts, self.shingle_words, self.threshold)
 
     def _link(self, texts: DataFrame, threshold: float, tiles: DataFrame) -> DataFrame:
         """Prune the tiles' pairs by their signatures, then fetch the survivors' texts and verify them."""
         schedule = pruning_schedule(threshold, self.tolerance, self.bands * self.band_values, self.values_per_round)
         survivors = stored(per_group(tiles, TILE, partial(_prune, schedule), _SURVIVOR_SCHEMA), "survivors")
-
-        wanted = lookup(texts, broadcast_if_small(survivors.select("key").distinct()), ["key"], "left_semi")
-        wanted = wanted.groupBy("key").agg(F.first(text_of("text")).alias("text"))
-        filled = lookup(survivors, wanted, ["key"], "inner")
+        filled = _with_texts(survivors, texts)
         return per_group(filled, TILE, partial(_verify, self.shingle_words, threshold), LINK_SCHEMA)

@@ -4,7 +4,7 @@
 2. A bucket's smallest item is its *leader*. The items of all buckets that it leads form its *circle*. Similar items
    share many buckets but few leaders, so an item travels to a few circles instead of to all of its buckets.
 3. Two items of a circle are a candidate pair. The pair belongs to the circle of their smallest common leader, and so is
-   examined exactly once.
+   examined exactly once. A crowded circle is first parted into *families*, where the caller can tell those apart.
 4. The items of large circles are first compared with one leader each. Those within half the linking distance of it form
    its *core*. By the triangle inequality they are all linked with each other, so their links are counted, not examined.
 5. A large circle is then dealt into blocks. Each *tile*, which is two blocks or one, is a group of bounded size. The
@@ -35,6 +35,8 @@ Pairs = tuple[np.ndarray, np.ndarray]
 Linker = Callable[[DataFrame], DataFrame]
 
 _PAIR_SLICE_BYTES = 2**22
+# Up to this many blocks, comparing all of a circle costs less than parting it.
+_CROWDED_BLOCKS = 4
 
 
 def distinct_items(rows: DataFrame, payload: Sequence[str] = ()) -> DataFrame:
@@ -44,15 +46,28 @@ def distinct_items(rows: DataFrame, payload: Sequence[str] = ()) -> DataFrame:
     return stored(items.withColumn("node", F.monotonically_increasing_id()), "items")
 
 
-def find_links(buckets: DataFrame, items: DataFrame, load: Column, link: Linker, link_closely: Linker) -> DataFrame:
+def find_links(
+    buckets: DataFrame,
+    items: DataFrame,
+    load: Column,
+    link: Linker,
+    link_closely: Linker,
+    families: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The links among `items`, in the form of `LINK_SCHEMA`. `buckets` has a row per `node` and `bucket`.
 
     `load` is the share of a block that an item takes up. `link` verifies the `candidate_pairs` of a table of tiles, and
-    `link_closely` does so for the distance within which an item joins its leader's core.
+    `link_closely` does so for the distance within which an item joins its leader's core. `families` takes some items,
+    and gives a `family` to each `node` that might be linked with another of them, the same to both.
     """
-    members = stored(items.join(_leaders(buckets), "node").withColumn("load", F.least(load, F.lit(1.0))), "members")
-    totals = _seats(members).groupBy("leader").agg(F.sum("load").alias("total"))
-    large = stored(totals.where(F.col("total") > 1), "large-circles")
+    members, large = _circles(buckets, items, load)
+    crowded = large.where(F.col("total") > _CROWDED_BLOCKS)
+    if families and not crowded.isEmpty():
+        seats = lookup(members.select("node", F.explode("leaders").alias("leader")), crowded, ["leader"])
+        in_crowd = F.col("total").isNotNull()
+        related = seats.join(families(members.join(seats.where(in_crowd), "node", "left_semi")), "node", "left")
+        part = F.struct("leader", F.when(in_crowd, F.col("family")).otherwise(-1).alias("family")).alias("bucket")
+        members, large = _circles(related.where(part["family"].isNotNull()).select("node", part), items, load)
     close = link_closely(_leader_tiles(members, large))
     cores = stored(close.groupBy("node").agg(F.min("root").alias("core")), "cores")
 
@@ -62,6 +77,13 @@ def find_links(buckets: DataFrame, items: DataFrame, load: Column, link: Linker,
     return link(_pair_tiles(members, large, cores)).union(counted)
 
 
+def _circles(buckets: DataFrame, items: DataFrame, load: Column) -> tuple[DataFrame, DataFrame]:
+    """The items that share a bucket, with their `leaders`; and each `leader` whose circle's `total` load exceeds 1."""
+    members = stored(items.join(_leaders(buckets), "node").withColumn("load", F.least(load, F.lit(1.0))), "members")
+    totals = _seats(members).groupBy("leader").agg(F.sum("load").alias("total"))
+    return members, stored(totals.where(F.col("total") > 1), "large-circles")
+
+
 def _leaders(buckets: DataFrame) -> DataFrame:
     """The sorted `leaders` of each `node` that shares a bucket."""
     leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))

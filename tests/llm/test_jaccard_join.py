@@ -46,6 +46,19 @@ def test_links_and_classes_are_those_of_all_pairs(spark, block_texts):
     assert_rows(classes, "*", *((*row, row[0] == row[2]) for row in expected_classes(rows)))
 
 
+def test_texts_that_only_share_a_passage_are_not_dealt_to_tiles_with_each_other(spark, monkeypatch):
+    dealt, link = [], JaccardJoin._link
+    monkeypatch.setattr(JaccardJoin, "_link", lambda *given: dealt.append(given[-1].count()) or link(*given))
+    chance = random.Random(4)
+    passage = prose(chance, 100)
+    texts = [f"{passage} {prose(chance, 50)}" for _ in range(900)]
+    rows = list(enumerate([*texts, *(edited(chance, text, 2) for text in texts[:100])]))
+    classes = JaccardJoin(block_texts=4).classify(documents(spark, rows))
+    assert_rows(classes, "doc_id n_links component_id", *expected_classes(rows))
+    # One circle of all the texts would deal each of them to 250 tiles.
+    assert sum(dealt) < 2 * len(rows)
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     text = prose(random.Random(1), 100)
     rows = [(7, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (5, "alone"), (6, None), (6, None)]
