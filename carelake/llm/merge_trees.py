@@ -55,7 +55,7 @@ class MergeTrees:
                     rows[filled] = symbols[places]
                     symbols[places] = self._merge_in_step(rows)[filled]
         live = symbols != _NO_SYMBOL
-        return symbols[live].astype(np.int32), offsets_of(sum_runs(live, offsets))
+        return symbols[live], offsets_of(sum_runs(live, offsets))
 
     def _ranks_of(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         return self._pair_ranks[self._pairs.get_indexer((lefts << 24 | rights).ravel())].reshape(lefts.shape)

@@ -1,8 +1,5 @@
 """Ready-made corpus queries. Each takes a session and a data folder, and covers its whole table."""
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +13,13 @@ from carelake.llm.jaccard_join import JaccardJoin
 from carelake.llm.languages import fit_language_model, identify_languages
 from carelake.llm.main_text import extract_main_text
 from carelake.llm.packing import pack_by_words
-from carelake.llm.ranked_bytes import RankedVocabulary, decode_to_bytes, encode_by_ranks, packed_ids
+from carelake.llm.ranked_bytes import RankedVocabulary, round_trip_by_ranks
 from carelake.llm.token_counts import UnigramVocabulary, count_tokens
+from carelake.llm.tokenizer_files import RANK_FILE, tokenizer_file
 from carelake.runtime import scratch_folder
 from carelake.sources.tables import read_table, table_path
 
 
-def _tokenizer_file(name: str, folder: str | None) -> Path:
-    return Path(folder or os.environ["TOKENIZER_DIR"], name)
-
-
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a document is in that fold by the CRC-32 of its id. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -58,7 +52,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens in the best-scoring segmentation into a SentencePiece vocabulary's pieces."""
-    vocabulary = UnigramVocabulary.load(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    vocabulary = UnigramVocabulary.load(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
     docs = read_table(spark, data_dir, "documents", spread_by="doc_id").select("doc_id", "text")
     return count_tokens(docs, vocabulary).drop("text")
 
@@ -83,7 +77,7 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of the text decoded from those."""
-    vocabulary = BytePairVocabulary.load(_tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    vocabulary = BytePairVocabulary.load(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
     docs = read_table(spark, data_dir, "documents", spread_by="doc_id").select("doc_id", "text")
     return decode_tokens(encode_texts(docs, vocabulary).drop("text"), vocabulary).select(
         "doc_id",
@@ -101,12 +95,12 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_byte_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens by a rank file, with digests of their packed ids and of the decoded bytes."""
-    vocabulary = RankedVocabulary.load(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    vocabulary = RankedVocabulary.load(tokenizer_file(RANK_FILE, tokenizer_dir))
     docs = read_table(spark, data_dir, "documents", spread_by="doc_id").select("doc_id", "text")
-    return decode_to_bytes(encode_by_ranks(docs, vocabulary).drop("text"), vocabulary).select(
+    return round_trip_by_ranks(docs, vocabulary).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
+        (F.octet_length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

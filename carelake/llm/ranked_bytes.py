@@ -13,17 +13,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.frames import with_text_results
 from carelake.llm.merge_trees import MAX_RANK, MergeTrees
-from carelake.llm.words import BLOCK_BYTES, bounded_slices, bytes_of, cut_before_spaces, offsets_of, strings_from
+from carelake.llm.words import (
+    BLOCK_BYTES,
+    Words,
+    bounded_slices,
+    bytes_of,
+    cut_before_spaces,
+    offsets_of,
+    strings_from,
+    sum_runs,
+)
 
 # The split pattern that goes with the rank files. Each of its matches is encoded by itself.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The first UTF-8 bytes of white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# Most words are a single match on the face of it, and need not meet the pattern.
+_ONE_PIECE = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_ID = np.dtype("<i4")
 
 
 @dataclass(frozen=True)
@@ -48,7 +60,7 @@ class RankedVocabulary:
 
 @cache
 def _recent_characters() -> dict[int, str]:
-    """The letters and digits that are newer than `tiktoken`'s Unicode tables, each mapped to a mark that splits alike."""
+    """The letters and digits newer than `tiktoken`'s Unicode tables, each mapped to a mark that splits alike."""
     kinds = r"[\p{L}\p{N}]+"
     known_here = "".join(regex.findall(kinds, "".join(map(chr, range(sys.maxunicode + 1)))))
     single_bytes = {bytes([byte]): byte for byte in range(256)}
@@ -57,6 +69,11 @@ def _recent_characters() -> dict[int, str]:
     return dict.fromkeys(map(ord, set(known_here) - set(known_there)), "#")
 
 
+def _words(texts: pa.Array) -> Words:
+    """The texts cut at the commonest places where one match of the pattern must end and another begin."""
+    return cut_before_spaces(texts, _WIDE_SPACE_LEADS, marks=b".,")
+
+
 def _concatenated(parts: pa.Array, chosen: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.Array:
     """For each run of `chosen` between two offsets, those binary parts joined."""
     data, part_offsets = bytes_of(parts.take(chosen))
@@ -69,17 +86,32 @@ class RankedEncoder:
     def __init__(self, vocabulary: RankedVocabulary):
         self._trees = MergeTrees(vocabulary.ranks)
         self._tokens = pa.array(list(vocabulary.ranks), pa.large_binary())
-        self._ids = pa.array([np.int32(rank).tobytes() for rank in vocabulary.ranks.values()], pa.large_binary())
+        self._ids = pa.array([rank.to_bytes(4, "little") for rank in vocabulary.ranks.values()], pa.large_binary())
         self._pattern, self._recent = regex.compile(SPLIT_PATTERN), _recent_characters()
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        words = cut_before_spaces(texts, _WIDE_SPACE_LEADS)
-        splits = list(map(self._split, words.distinct.to_numpy(zero_copy_only=False)))
-        pieces = pa.array(list(chain.from_iterable(splits)), pa.large_string()).dictionary_encode()
-        piece_offsets = offsets_of(np.fromiter(map(len, splits), np.int64, len(splits)))
-        of_words = _concatenated(self._encode(pieces.dictionary.cast(pa.large_binary())), pieces.indices, piece_offsets)
-        data, offsets = bytes_of(_concatenated(of_words, words.codes, words.offsets))
-        return [pa.ListArray.from_arrays(offsets // 4, data.view(np.int32))]
+        data, offsets = bytes_of(self.packed(texts))
+        return [pa.ListArray.from_arrays(offsets // _ID.itemsize, data.view(_ID))]
+
+    def packed(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids as little-endian 32-bit integers."""
+        words = _words(texts)
+        return _concatenated(self._encode_words(words.distinct), words.codes, words.offsets)
+
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        """Each text's number of ids."""
+        words = _words(texts)
+        sizes = pc.binary_length(self._encode_words(words.distinct)).to_numpy() // _ID.itemsize
+        return sum_runs(sizes[words.codes], words.offsets)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, _ONE_PIECE).to_numpy(zero_copy_only=False)
+        splits = list(map(self._split, words.filter(~is_plain).to_numpy(zero_copy_only=False)))
+        counts = np.ones(len(words), np.int64)
+        counts[~is_plain] = list(map(len, splits))
+        owners, split_off = np.repeat(np.arange(len(words)), counts), pa.array(chain.from_iterable(splits), words.type)
+        pieces = pc.replace_with_mask(words.take(owners), ~is_plain[owners], split_off).dictionary_encode()
+        return _concatenated(self._encode(pieces.dictionary), pieces.indices, offsets_of(counts))
 
     def _split(self, word: str) -> list[str]:
         if word.isascii() or (masked := word.translate(self._recent)) == word:
@@ -89,8 +121,20 @@ class RankedEncoder:
     def _encode(self, pieces: pa.Array) -> pa.Array:
         """Each piece's ids as one binary value. A piece that is a token is that token, wherever merging would end."""
         ids, offsets = self._trees.merge(pieces)
-        whole = self._ids.take(pc.index_in(pieces, self._tokens))
-        return pc.coalesce(whole, strings_from(ids, 4 * offsets, pa.large_binary()))
+        whole = self._ids.take(pc.index_in(pieces.cast(pa.large_binary()), self._tokens))
+        return pc.coalesce(whole, strings_from(ids.astype(_ID), _ID.itemsize * offsets, pa.large_binary()))
+
+
+class RankedDecoder:
+    """Joins the tokens of each run of ids between two offsets. Unknown ids give nothing."""
+
+    def __init__(self, vocabulary: RankedVocabulary):
+        by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+        self._unknown = max(by_id) + 1
+        self._tokens = pa.array([by_id.get(rank, b"") for rank in range(self._unknown + 1)], pa.large_binary())
+
+    def __call__(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        return _concatenated(self._tokens, np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown), offsets)
 
 
 def encode_by_ranks(docs: DataFrame, vocabulary: RankedVocabulary, text_column: str = "text") -> DataFrame:
@@ -108,32 +152,29 @@ def decode_to_bytes(rows: DataFrame, vocabulary: RankedVocabulary, ids_column: s
 
     A null list gives no bytes, and null and unknown ids give nothing.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = max(by_id) + 1
-    tokens = pa.array([by_id.get(rank, b"") for rank in range(unknown + 1)], pa.large_binary())
+    decoder = RankedDecoder(vocabulary)
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        lengths, blocks = pc.list_value_length(lists).fill_null(0).to_numpy(), []
-        for part in bounded_slices(lengths, BLOCK_BYTES // 4):
-            ids = lists[part].flatten().fill_null(unknown).to_numpy()
-            known = np.where((ids >= 0) & (ids < unknown), ids, unknown)
-            blocks.append(_concatenated(tokens, known, offsets_of(lengths[part])).cast(pa.binary()))
-        return pa.concat_arrays(blocks)
+        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+        parts = bounded_slices(lengths, BLOCK_BYTES // _ID.itemsize)
+        blocks = [decoder(lists[part].flatten().fill_null(-1).to_numpy(), offsets_of(lengths[part])) for part in parts]
+        return pa.concat_arrays(blocks).cast(pa.binary())
 
     return rows.withColumn("decoded", decode(ids_column))
 
 
-def packed_ids(ids: Column) -> Column:
-    """A list of ids as little-endian 32-bit integers, the layout that training loaders map into memory.
+def round_trip_by_ranks(docs: DataFrame, vocabulary: RankedVocabulary, text_column: str = "text") -> DataFrame:
+    """Encode as `encode_by_ranks` and decode again as `decode_to_bytes`, in one pass and one worker per task.
 
-    A null list gives no bytes. Null and negative ids are an error.
+    Adds `packed_ids`, the ids as little-endian 32-bit integers, which is the layout that training loaders map into
+    memory, and `decoded`, the bytes that they stand for.
     """
+    encoder, decoder = RankedEncoder(vocabulary), RankedDecoder(vocabulary)
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().cast(pa.uint32()).to_numpy().astype("<u4", copy=False)
-        offsets = 4 * offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        return strings_from(values, offsets, pa.large_binary()).cast(pa.binary())
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        packed = encoder.packed(texts)
+        data, offsets = bytes_of(packed)
+        return [packed, decoder(data.view(_ID), offsets // _ID.itemsize)]
 
-    return pack(ids)
+    return with_text_results(docs, text_column, there_and_back, "packed_ids binary, decoded binary")

@@ -14,6 +14,7 @@ BLOCK_BYTES = 4 * 2**20
 COUNTING_BLOCK_BYTES = 16 * 2**20
 
 _SPACE = ord(" ")
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,15 +98,19 @@ def split_words(texts: pa.Array) -> Words:
     return words if blank < 0 else words.where(words.codes != blank)
 
 
-def cut_before_spaces(texts: pa.Array, unless_next: bytes = b"") -> Words:
+def cut_before_spaces(texts: pa.Array, unless_next: bytes = b"", marks: bytes = b"") -> Words:
     """Cut texts before each lone space, losing nothing: "a b  c" gives "a" and " b  c".
 
-    A space that is followed by one of the bytes `unless_next` is no place to cut.
+    A space that is followed by one of the bytes `unless_next` is no place to cut. Texts are also cut between an
+    ASCII letter and one of the `marks`.
     """
     data, offsets = bytes_of(texts)
     spaces = np.flatnonzero((data[1:-1] == _SPACE) & (data[:-2] > _SPACE) & (data[2:] > _SPACE)) + 1
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = ~np.isin(np.arange(256), list(unless_next))[data[spaces + 1]]
+    for mark in marks:
+        before = np.flatnonzero(data[1:] == mark)
+        is_cut[before[_IS_ASCII_LETTER[data[before]]] + 1] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return _encoded(strings_from(data, cuts), np.searchsorted(cuts, offsets))

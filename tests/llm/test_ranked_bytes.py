@@ -10,7 +10,6 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from carelake.llm import merge_trees, queries
 from carelake.llm.ranked_bytes import (
@@ -19,7 +18,7 @@ from carelake.llm.ranked_bytes import (
     RankedVocabulary,
     decode_to_bytes,
     encode_by_ranks,
-    packed_ids,
+    round_trip_by_ranks,
 )
 from tests.llm.corpus import AWKWARD_ROWS, documents, prose, tokenizer_file
 from tests.support import assert_rows, data_folder
@@ -38,7 +37,9 @@ ENCODER, LIBRARY = RankedEncoder(VOCABULARY), library_of(VOCABULARY)
 
 
 def assert_encoded_alike(texts: list[str], encoder: RankedEncoder = ENCODER, library=LIBRARY) -> None:
-    assert encoder(pa.array(texts))[0].to_pylist() == list(map(library.encode_ordinary, texts))
+    expected = list(map(library.encode_ordinary, texts))
+    assert encoder(pa.array(texts))[0].to_pylist() == expected
+    assert encoder.counts(pa.array(texts)).tolist() == list(map(len, expected))
 
 
 @pytest.fixture(params=[1, sys.maxsize], ids=["in step", "alone"])
@@ -89,9 +90,12 @@ def test_decoding_skips_unknown_ids_and_keeps_half_characters(spark):
     assert_rows(decode_to_bytes(rows, VOCABULARY), "decoded", (b"",), (b"",), (b"ok",), (LIBRARY.decode_bytes(half),))
 
 
-def test_ids_are_packed_little_end_first(spark):
-    rows = documents(spark, [(None,), ([],), ([1, 65_536],)], "token_ids array<int>")
-    assert_rows(rows.select(packed_ids(F.col("token_ids"))), "*", (b"",), (b"",), (b"\1\0\0\0\0\0\1\0",))
+def test_a_round_trip_in_one_pass_packs_ids_little_end_first(spark):
+    def results(text: str) -> tuple:
+        return b"".join(number.to_bytes(4, "little") for number in LIBRARY.encode_ordinary(text)), text.encode()
+
+    found = round_trip_by_ranks(documents(spark, AWKWARD_ROWS), VOCABULARY)
+    assert_rows(found, "packed_ids decoded", *(results(text or "") for _, text in AWKWARD_ROWS))
 
 
 def test_incomplete_or_ambiguous_vocabularies_are_refused():
