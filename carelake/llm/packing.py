@@ -6,20 +6,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.llm.frames import per_group, stored, with_text_results
-from carelake.llm.words import extend_hashes, hash_strings, places_in_runs, split_words, sum_runs
+from carelake.llm.ranked_bytes import RankedEncoder, RankedVocabulary
+from carelake.llm.shingles import shingle_hashes
+from carelake.llm.words import COUNTING_BLOCK_BYTES, offsets_of, text_blocks
 from carelake.operators.ordering import number_rows
 
 
 def best_fit(items: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[tuple[int, int]]:
-    """Place items, given as (size, source bit, cluster bit), in turn. Gives each one's bin and its offset there.
+    """Place items, given as (size, source bits, cluster bits), in turn. Gives each one's bin and offset there.
 
     Open bins are ordered by the room that they have left, and carry bitmaps of their sources and clusters. The search
-    starts at the tightest bin that has room and goes on to its successors until neither bitmap holds the item's bit.
+    starts at the tightest bin that has room and goes on to its successors until neither bitmap has a bit of the item.
     Of equally tight bins the oldest is taken.
     """
     open_bins: list[tuple[int, int, int, int]] = []
@@ -39,9 +42,20 @@ def best_fit(items: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[t
 
 
 def _conflicts(values: pa.ChunkedArray) -> tuple[list[int], np.ndarray]:
-    """Each value's bit, and how many items of the shard have the value. Null has no bit and counts as alone."""
-    codes = values.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() + 1
-    return [(1 << code) >> 1 for code in codes.tolist()], np.where(codes > 0, np.bincount(codes)[codes], 1)
+    """Each item's bits, one for each of its values that others of the shard have, and the most items that share one.
+
+    An item has one value or a list of them. Nulls have no bit.
+    """
+    values, owners = values.combine_chunks(), np.arange(len(values))
+    bits, sharers = [0] * len(values), np.ones(len(values), np.int64)
+    if pa.types.is_list(values.type):
+        values, owners = values.flatten(), pc.list_parent_indices(values).to_numpy()
+    codes = values.dictionary_encode().indices.fill_null(-1).to_numpy() + 1
+    counts = np.where(codes > 0, np.bincount(codes)[codes], 1)
+    np.maximum.at(sharers, owners, counts)
+    for owner, bit in zip(owners[counts > 1].tolist(), np.unique(codes[counts > 1], return_inverse=True)[1].tolist()):
+        bits[owner] |= 1 << bit
+    return bits, sharers
 
 
 def _pack_shard(capacity: int, shard: pa.Table) -> pa.Table:
@@ -72,7 +86,8 @@ def pack_documents(
     A document longer than a bin is cut into full pieces and a rest; any other stays whole. The result has one row per
     piece: the id, `source`, `cluster`, `piece_no` (from 0), `piece_start` and `n_tokens` within the document, `bin_id`
     and `bin_offset`. Bin ids are unique but not consecutive. A null source or cluster conflicts with nothing. A
-    document whose size is null or not positive takes no room: it gets one row with 0 tokens and no bin.
+    document whose size is null or not positive takes no room: it gets one row with 0 tokens and no bin. The cluster
+    column may hold lists, for documents that are in several clusters.
 
     Pieces are dealt in order of length to shards of at most `shard_pieces`, which are packed independently. Every shard
     thus gets the same mix of lengths, a hot source or cluster is spread over all, and file layout changes nothing.
@@ -102,18 +117,30 @@ def pack_documents(
     return packed.unionByName(empty, allowMissingColumns=True).withColumnRenamed("id", id_column)
 
 
-def _measure(texts: pa.Array) -> list[np.ndarray]:
-    """Each text's number of words, and a hash of those words in their order."""
-    words = split_words(texts)
-    placed = extend_hashes(hash_strings(words.distinct)[words.codes], places_in_runs(words.lengths).astype(np.uint64))
-    return [words.lengths, sum_runs(extend_hashes(placed, 0).view(np.int64), words.offsets)]
+def _cluster_keys(texts: pa.Array, count: int) -> pa.Array:
+    """`count` MinHash values of each text's five-word shingles; none for a text without words."""
+    hashes, shingles = shingle_hashes(texts, 5)
+    starts = offsets_of(shingles)[:-1][shingles > 0]
+    multipliers = np.random.default_rng(0).integers(2**64, size=count, dtype=np.uint64) | np.uint64(1)
+    minima = np.column_stack([np.minimum.reduceat(hashes * multiplier, starts) for multiplier in multipliers])
+    return pa.ListArray.from_arrays(offsets_of(count * (shingles > 0)), minima.view(np.int64).ravel())
 
 
-def pack_by_words(docs: DataFrame, capacity: int = 1024) -> DataFrame:
-    """`pack_documents` for a table of `doc_id`, `source` and `text` that has not been tokenised or clustered.
+def pack_by_tokens(
+    docs: DataFrame, vocabulary: RankedVocabulary, capacity: int = 2048, cluster_keys: int = 6
+) -> DataFrame:
+    """`pack_documents` for a table of `doc_id`, `source` and `text`, by each whole text's tokens in the `vocabulary`.
 
-    Tokens are the words between ASCII white space, so the default suits a context of about 2,000 subword tokens. Texts
-    with the same words in the same order form a duplicate cluster.
+    A text is in one duplicate cluster for each of `cluster_keys` MinHash values, and the result names the first. Texts
+    with the same words share all of those. Two with a five-word Jaccard similarity of 0.8 share none 6 times in 100,000
+    by default, and must then also chance on the same bin. Texts that share a long passage tend to be kept apart too.
     """
-    texts = docs.select("doc_id", "source", "text")
-    return pack_documents(with_text_results(texts, "text", _measure, "n_tokens long, cluster long"), capacity)
+    encoder = RankedEncoder(vocabulary)
+
+    def measure(texts: pa.Array) -> list:
+        keys = [_cluster_keys(block, cluster_keys) for block in text_blocks(texts)]
+        return [encoder.counts(texts), pa.concat_arrays(keys)]
+
+    texts, schema = docs.select("doc_id", "source", "text"), "n_tokens long, cluster array<long>"
+    packed = pack_documents(with_text_results(texts, "text", measure, schema, COUNTING_BLOCK_BYTES), capacity)
+    return packed.withColumn("cluster", F.get("cluster", 0))

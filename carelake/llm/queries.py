@@ -12,7 +12,7 @@ from carelake.llm.importance import Resampling
 from carelake.llm.jaccard_join import JaccardJoin
 from carelake.llm.languages import fit_language_model, identify_languages
 from carelake.llm.main_text import extract_main_text
-from carelake.llm.packing import pack_by_words
+from carelake.llm.packing import pack_by_tokens
 from carelake.llm.ranked_bytes import RankedVocabulary, round_trip_by_ranks
 from carelake.llm.token_counts import UnigramVocabulary, count_tokens
 from carelake.llm.tokenizer_files import RANK_FILE, tokenizer_file
@@ -45,9 +45,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin().classify(read_table(spark, data_dir, "documents"))
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in training sequences that repeat neither a source nor a text."""
-    return pack_by_words(read_table(spark, data_dir, "documents"))
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every document's pieces in sequences of 2,048 tokens that repeat neither a source nor a text."""
+    vocabulary = RankedVocabulary.load(tokenizer_file(RANK_FILE, tokenizer_dir))
+    return pack_by_tokens(read_table(spark, data_dir, "documents", spread_by="doc_id"), vocabulary)
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,10 @@ from carelake.llm.frames import stored
 from carelake.llm.importance import Resampling
 from carelake.llm.jaccard_join import JaccardJoin
 from carelake.llm.languages import fit_language_model, keep_identified
-from carelake.llm.packing import pack_by_words
+from carelake.llm.packing import pack_by_tokens
+from carelake.llm.ranked_bytes import RankedVocabulary
+from carelake.llm.tokenizer_files import RANK_FILE, tokenizer_file
+from carelake.runtime import scratch_folder, scratch_scope
 from carelake.sources.tables import read_table
 
 
@@ -21,7 +24,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample towards the documents that the folder's labels call good. Without good and bad examples, keep all."""
+    """Resample towards the documents that the folder's labels call good. Texts without words always go."""
     return Resampling().keep(docs, read_table(spark, sf_dir, "labels"))
 
 
@@ -36,8 +39,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence. A text without words gets a row with no place."""
-    return pack_by_words(docs)
+    """Place every piece of every document in a sequence of 2,048 tokens. An empty text gets a row with no place."""
+    return pack_by_tokens(docs, RankedVocabulary.load(tokenizer_file(RANK_FILE)))
 
 
 STAGES = [
@@ -49,9 +52,16 @@ STAGES = [
 ]
 
 
+def _after_stages(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
+    """The result of the first `count` stages. Once a stage's is stored, its input and its working tables go."""
+    if not count:
+        return read_table(spark, sf_dir, "documents")
+    name, stage = STAGES[count - 1]
+    folder = scratch_folder(spark, name)
+    with scratch_scope(spark, "stage"):
+        return stored(stage(spark, _after_stages(spark, sf_dir, count - 1), sf_dir), "result", folder)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each stage's result goes through Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    return _after_stages(spark, sf_dir, len(STAGES))

@@ -5,11 +5,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from carelake.llm import queries
-from carelake.llm.packing import best_fit, pack_by_words, pack_documents
-from tests.llm.corpus import AWKWARD_ROWS, documents
+from carelake.llm.packing import best_fit, pack_by_tokens, pack_documents
+from tests.llm.corpus import AWKWARD_ROWS, documents, prose
+from tests.llm.test_ranked_bytes import LIBRARY, VOCABULARY
 from tests.support import assert_rows, data_folder, rows_of
 
 SCHEMA = "doc_id long, n_tokens long, source string, cluster long"
+TEXTS = "doc_id long, text string, source string"
 BITS = st.sampled_from([0, 1, 2, 4, 8])
 
 
@@ -61,16 +63,32 @@ def test_hot_groups_are_spread_and_packed_tightly_in_any_layout(spark):
     assert rows_of(packed) == rows_of(pack_documents(docs.repartition(3), 100, shard_pieces=400))
 
 
-def test_texts_are_measured_in_words_and_copies_kept_apart(spark):
+def test_a_document_in_several_clusters_conflicts_through_each(spark):
+    rows = [(1, 3, None, [1, 2]), (2, 2, None, [2, 3]), (3, 1, None, [3, None]), (4, 1, None, None), (5, 1, None, [])]
+    packed = pack_documents(documents(spark, rows, SCHEMA.replace("cluster long", "cluster array<long>")), 10)
+    bins = dict(packed.select("doc_id", "bin_id").collect())
+    assert bins[1] == bins[3] == bins[4] == bins[5] != bins[2]
+
+
+def test_texts_are_measured_in_the_tokenizer_s_tokens_and_copies_kept_apart(spark):
     rows = [(*row, None) for row in [*AWKWARD_ROWS, (1, "same words"), (2, " same\nwords"), (3, "words same")]]
-    pieces = pack_by_words(documents(spark, rows, "doc_id long, text string, source string"), 4000).toPandas()
+    pieces = pack_by_tokens(documents(spark, rows, TEXTS), VOCABULARY, 4000).toPandas()
     assert_sound_bins(pieces, 4000)
-    assert pieces["n_tokens"].sum() == sum(len((text or "").encode().split()) for _, text, _ in rows)
+    assert pieces["n_tokens"].sum() == sum(len(LIBRARY.encode_ordinary(text or "")) for _, text, _ in rows)
     clusters = pieces.set_index("doc_id")["cluster"]
     assert clusters.loc[1] == clusters.loc[2] != clusters.loc[3]
+    assert pack_by_tokens(documents(spark, [], TEXTS), VOCABULARY).collect() == []
+
+
+def test_near_copies_never_share_a_bin(spark):
+    chance, rows = random.Random(1), []
+    for original, words in enumerate(prose(chance, 100).split() for _ in range(8)):
+        rows += [(original, " ".join([*words[:at], "edit", *words[at + 1 :]]), None) for at in range(0, 100, 10)]
+    pieces = pack_by_tokens(documents(spark, rows, TEXTS), VOCABULARY, 10_000)
+    assert len(rows_of(pieces, "doc_id bin_id")) == len(rows) and len(rows_of(pieces, "bin_id")) == 10
 
 
 def test_the_query_fills_its_bins(spark):
     pieces = queries.packed_sequences(spark, data_folder("sf0.01")).toPandas()
-    assert_sound_bins(pieces, 1024)
-    assert pieces["n_tokens"].sum() >= 0.97 * 1024 * pieces["bin_id"].nunique()
+    assert_sound_bins(pieces, 2048)
+    assert pieces["n_tokens"].sum() >= 0.97 * 2048 * pieces["bin_id"].nunique()

@@ -4,7 +4,10 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from carelake.llm.frames import stored
+from carelake.runtime import shared_folder
+from carelake.sources.filesystem import Folder
 from tests.llm.corpus import AWKWARD_ROWS, documents, prose
+from tests.llm.test_ranked_bytes import LIBRARY
 from tests.support import data_folder, rows_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -42,9 +45,12 @@ def test_every_stage_takes_an_empty_table(spark):
     assert [table.count() for table in results] == [0] * 6
 
 
-def test_a_run_packs_every_word_of_the_documents_that_stay(spark):
+def test_a_run_packs_every_token_of_the_documents_that_stay_and_leaves_only_its_result(spark):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names())
     docs = pq.read_table(f"{data_folder('sf0.001')}/documents.parquet").to_pandas().set_index("doc_id")
-    words = corpus_pipeline.run(spark, data_folder("sf0.001")).toPandas().groupby("doc_id")["n_tokens"].sum()
-    texts = docs.loc[words.index, "text"]
+    tokens = corpus_pipeline.run(spark, data_folder("sf0.001")).toPandas().groupby("doc_id")["n_tokens"].sum()
+    texts = docs.loc[tokens.index, "text"]
     assert texts.is_unique and len(docs) / 2 < len(texts) < len(docs)
-    assert words.tolist() == [len(text.encode().split()) for text in texts]
+    assert tokens.tolist() == [len(LIBRARY.encode_ordinary(text)) for text in texts]
+    assert [name.split("-")[0] for name in set(shared.names()) - before] == ["best_fit_packing"]
