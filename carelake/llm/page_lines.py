@@ -3,9 +3,9 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import accumulate
 
+from carelake.llm.words import Memo
 from carelake.text.markup import ATTRIBUTES, COMMENT, DECLARATION, TAG_NAME, decode_references, raw_text_element, tag
 
 # HTML elements by how they are laid out.
@@ -98,7 +98,6 @@ def _furniture_signs(name: str) -> frozenset[str]:
     return telling if telling <= _FURNITURE_WORDS else frozenset()
 
 
-@lru_cache(maxsize=1024)
 def _describe(attributes: str) -> Description:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     kinds, identity = " ".join(values.get(name, "") for name in ("class", "role", "itemprop")), values.get("id", "")
@@ -107,6 +106,10 @@ def _describe(attributes: str) -> Description:
     return Description(_name_words(f"{kinds} {identity}"), signs, _furniture_signs(identity), bool(hidden))
 
 
+# A site repeats the same few attribute lists on all of its pages.
+_DESCRIPTIONS = Memo(_describe, 2**20)
+
+
 class Page:
     """The `title`, `lines` and `blocks` of a page, read in one pass. Broken markup is read as far as it goes."""
 
@@ -158,7 +161,7 @@ class Page:
 
         _, block, unseen, in_link = self._open[-1]
         described = attributes and (is_block or "hidden" in attributes or "none" in attributes)
-        description = _describe(attributes) if described else _PLAIN
+        description = _DESCRIPTIONS[attributes] if described else _PLAIN
         if is_block:
             box = block if block.tag in _BOXES or block.box is None else block.box
             block = Block(name, block, box, block.article, description, len(self.lines))

@@ -4,7 +4,6 @@ import base64
 import sys
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cache
 from itertools import chain
 from pathlib import Path
 
@@ -58,7 +57,6 @@ class RankedVocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
 
-@cache
 def _recent_characters() -> dict[int, str]:
     """The letters and digits newer than `tiktoken`'s Unicode tables, each mapped to a mark that splits alike."""
     kinds = r"[\p{L}\p{N}]+"
