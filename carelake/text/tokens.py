@@ -28,7 +28,8 @@ def words_and_numbers(text: ColumnOrName) -> Column:
 
 def terms(text: ColumnOrName) -> Column:
     """The runs of two or more letters, digits and underscores, in lower case."""
-    return _lower_case_runs(text, r"[\p{L}\p{N}_]{2,}")
+    # Naming a-z first spares most characters the look-up of their Unicode category.
+    return _lower_case_runs(text, r"[a-z\p{L}\p{N}_]{2,}+")
 
 
 def whole_words(text: ColumnOrName) -> Column:

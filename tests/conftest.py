@@ -20,8 +20,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.buffer.pageSize": "1m",
         # Tests run much code once, which is what the quick compiler alone does best.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn256m",
-        # Recording a call site for every column expression dominates the time to build wide plans.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -2,6 +2,8 @@
 
 import os
 import re
+import subprocess
+import sys
 from collections import Counter
 from pathlib import Path
 
@@ -9,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 
@@ -104,3 +107,9 @@ def shuffled_rows(collected: DataFrame) -> list[int]:
         children = map(node.children().apply, range(node.children().size()))
         nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
     return counts
+
+
+def assert_travels_alone(*helpers) -> None:
+    """An executor that hasn't installed the library can load these, as it must when they come with a task."""
+    load = "import pickle, sys; sys.modules['carelake'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(helpers), check=True)

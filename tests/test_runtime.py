@@ -11,6 +11,10 @@ from carelake.runtime import (
     shared_folder,
 )
 from carelake.sources.filesystem import Folder
+from carelake.sources.listing import open_in_task
+from carelake.text.perceptron import Perceptron
+from carelake.text.token_features import Tokens
+from tests.support import assert_travels_alone
 
 
 def _session_of(master: str) -> SimpleNamespace:
@@ -56,3 +60,7 @@ def test_session_settings_are_put_back(spark):
     with pytest.raises(ZeroDivisionError), session_settings(spark, changed):
         assert list(map(spark.conf.get, changed)) == ["99", "on"] and 1 / 0
     assert [spark.conf.get(name, None) for name in changed] == ["4", None]
+
+
+def test_task_helpers_need_no_installed_library():
+    assert_travels_alone(Perceptron(), Tokens, open_in_task)

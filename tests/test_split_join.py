@@ -54,5 +54,5 @@ def test_a_vocabulary_over_the_limit_is_joined_once_and_no_document_moves(spark,
     result = job(read_table(spark, data_folder("sf0.001"), "documents"))
     plan = first_plan(result)
     shuffles = sorted(key for key in re.findall(r"Exchange hashpartitioning\((\w+)", plan) if key != "slot")
-    assert shuffles == ["_home", "_key_hash", "_key_hash"] and not re.search("Python|Arrow", plan)
+    assert shuffles == ["_home", "_key_hash", "_key_hash"] and not re.search("Eval|Arrow", plan)
     assert_same_table(result.toArrow(), run_sql(data_folder("sf0.001"), statement))
