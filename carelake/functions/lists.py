@@ -1,11 +1,11 @@
-"""Picking entries from the lists nested in a row, without exploding or shuffling them."""
+"""Picking and summing entries of the lists nested in a row, without exploding or shuffling them."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import ColumnOrName, as_column
+from carelake.functions.columns import ColumnOrName, as_column, once
 
 SortKey = Callable[[Column], Sequence[Column]]
 
@@ -38,3 +38,28 @@ def sorted_entries(entries: ColumnOrName, key: SortKey) -> Column:
 def first_entry(entries: ColumnOrName, where: Callable[[Column], Column]) -> Column:
     """The first listed entry that meets the condition, or null."""
     return F.get(F.filter(entries, where), 0)
+
+
+def sums_before(numbers: Column, block: int = 64) -> Column:
+    """For each entry of a list of int, the sum of those before it.
+
+    Spark copies a list to append to it, so only the sums of whole blocks are gathered that way.
+    """
+
+    def of_list(entries: Column) -> Column:
+        def total(first: Column, count: Column | int) -> Column:
+            return F.aggregate(F.slice(entries, first + 1, count), F.lit(0), lambda so_far, entry: so_far + entry)
+
+        def with_block(sums: Column, first: Column) -> Column:
+            return F.array_append(sums, F.element_at(sums, -1) + total(first, block))
+
+        def from_blocks(sums: Column) -> Column:
+            def before(_entry: Column, at: Column) -> Column:
+                return sums[(at / block).cast("int")] + total(at - at % block, at % block)
+
+            return F.transform(entries, before)
+
+        firsts = F.sequence(F.lit(0), F.size(entries), F.lit(block))
+        return once(F.aggregate(firsts, F.array(F.lit(0)).cast("array<int>"), with_block), from_blocks)
+
+    return once(numbers, of_list)

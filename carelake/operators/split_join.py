@@ -6,8 +6,7 @@ table that is probed inside the row. Only the entries that miss it, the *tail*,
 Their answers then travel to the rows, which are never shuffled. All of it runs in the JVM.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,33 +71,46 @@ def _most_wanted(table: DataFrame, demand: DataFrame, limit_bytes: int) -> _Head
     return _Head.of(candidates.where(F.col("step").isin([row[0] for row in taken])), sum(row[1] for row in taken))
 
 
-def _placed(keys: str, entry: Callable[[Column], Column], wanted: Callable[[Column], Column]) -> Column:
-    """The `place` and `entry` of each wanted key of a list."""
+def _stored_by_task(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with their `_home` and `_row` in it, and the number of homes. Each task's rows become one bucket."""
+    spark = rows.sparkSession
+    homes, path = Buckets(["id"], min(task_count(spark), MAX_BUCKETS)), scratch_folder(spark, "asking-rows")
+    # Buckets go by hash, so spreading the tasks evenly takes a label that is known to fall into each.
+    labels = spark.range(32 * homes.count).groupBy(homes.number()).agg(F.min("id").alias("label"))
+    labels = labels.select(F.sort_array(F.collect_list("label"))).scalar()
+    home, layout = labels[F.spark_partition_id() % F.size(labels)], replace(homes, keys=["_label"])
+    addressed = rows.withColumns({"_label": home, "_row": F.monotonically_increasing_id()})
+    layout.write(addressed, path)
+    # A union keeps the buckets only of a column that no longer carries its table's name.
+    return layout.read(spark, path, addressed.schema).withColumnRenamed("_label", "_home"), homes.count
 
-    def placed(key: Column, place: Column) -> Column:
-        return F.when(wanted(key), F.struct(place.alias("place"), entry(key)))
 
-    return F.array_compact(F.transform(keys, placed))
+def _with_tail(rows: DataFrame, keys: str, table: DataFrame, output: str, head: _Head) -> DataFrame:
+    """Fill the places that the head has left open. Answers are dealt like the stored rows, and meet them there."""
 
+    def missed(value: Column, place: Column) -> Column:
+        key = F.col(keys)[place]
+        return F.when(value.isNull() & head.lacks(key), F.struct(place.alias("place"), key.alias("key")))
 
-def _with_tail_answers(rows: DataFrame, keys: str, table: DataFrame, head: _Head) -> DataFrame:
-    """Add `_answers`, the place and value of each key that the head lacks.
+    stored, homes = _stored_by_task(_with_probes(rows, "_missed", F.array_compact(F.transform(output, missed))))
+    address = ["_home", "_row"]
+    answers = lookup(stored.select(*address, F.inline("_missed")), table, ["key"], "inner").repartition(homes, "_home")
+    answers = answers.groupBy(*address).agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("_sent"))
+    met = stack([stored.drop("_missed"), answers])
+    met = met.withColumn("_answers", F.first("_sent", True).over(Window.partitionBy(*address)))
 
-    Each task stores its rows as one bucket. Answers that are dealt the same way meet their rows where those lie.
-    """
-    spark = rows.sparkSession
-    homes, path = Buckets(["_task"], min(4 * task_count(spark), MAX_BUCKETS)), scratch_folder(spark, "asking-rows")
-    addressed = rows.withColumns({"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    homes.write(addressed, path)
-    # A union keeps the buckets only of a column that no longer carries its table's name.
-    addressed = homes.read(spark, path, addressed.schema).withColumnRenamed("_task", "_home")
+    def up_to(answer: Column, number: Column) -> Column:
+        start = F.coalesce(F.get("_answers", number - 1)["place"] + 1, F.lit(0))
+        return F.concat(F.slice(output, start + 1, answer["place"] - start), F.array(answer["value"]))
+
+    rest = F.slice(output, F.element_at("_answers", -1)["place"] + 2, F.size(output))
+    filled = F.coalesce(F.concat(F.flatten(F.transform("_answers", up_to)), rest), output)
+    return met.where(F.col("_sent").isNull()).withColumn(output, filled).select(*rows.columns)
 
-    address = ["_home", "_row"]
-    tail = addressed.select(*address, F.posexplode(keys).alias("place", "key")).where(head.lacks(F.col("key")))
-    answers = lookup(tail, table, ["key"]).repartition(homes.count, "_home").groupBy(*address)
-    answers = answers.agg(F.collect_list(F.struct("place", "value")).alias("_sent"))
-    met = stack([addressed, answers]).withColumn("_answers", F.first("_sent", True).over(Window.partitionBy(*address)))
-    return met.where(F.col("_sent").isNull()).select(*rows.columns, "_answers")
+
+def _with_probes(rows: DataFrame, name: str, probes: Column) -> DataFrame:
+    with session_settings(rows.sparkSession, _SUBQUERIES_IN_LAMBDAS):
+        return rows.withColumn(name, probes)
 
 
 def look_up_each(
@@ -117,11 +129,6 @@ def look_up_each(
     table = table.where(F.col("key").isNotNull())
     table, size = materialize_and_measure(table, keys=F.count("*"), bytes=F.zeroifnull(F.sum(_entry_bytes())))
     if size["bytes"] <= limit_bytes:
-        values = F.transform(keys, _Head.of(table, size["keys"]).get)
-    else:
-        head = _most_wanted(table, demand_for(rows, keys) if demand is None else demand, limit_bytes)
-        rows = _with_tail_answers(rows, keys, table, head)
-        settled = _placed(keys, lambda key: head.get(key).alias("value"), lambda key: ~head.lacks(key))
-        values = F.sort_array(F.concat(settled, F.coalesce("_answers", F.array())))["value"]
-    with session_settings(rows.sparkSession, _SUBQUERIES_IN_LAMBDAS):
-        return rows.withColumn(output, values).drop("_answers")
+        return _with_probes(rows, output, F.transform(keys, _Head.of(table, size["keys"]).get))
+    head = _most_wanted(table, demand_for(rows, keys) if demand is None else demand, limit_bytes)
+    return _with_tail(_with_probes(rows, output, F.transform(keys, head.get)), keys, table, output, head)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import ColumnOrName
+from carelake.functions.lists import sums_before
 from carelake.operators.joins import broadcast_if_small, lookup
 from carelake.operators.split_join import look_up_each
 from carelake.runtime import materialize, materialize_and_measure
@@ -164,16 +165,12 @@ class SentenceSplitter:
             previous_end = F.coalesce(F.get(ends, number - 1), F.lit(-1))
             return F.array_join(F.slice(pieces, previous_end + 2, end - previous_end), "")
 
-        def with_next_start(starts: Column, untrimmed: Column) -> Column:
-            return F.array_append(starts, F.element_at(starts, -1) + F.length(untrimmed))
-
         last_pieces = F.array_compact(F.transform(pieces, lambda piece, at: F.when(_ends_sentence(piece, at), at)))
         joined = judged.withColumn("ends", last_pieces).select("*", F.transform(ends, sentence).alias("sentence"))
-        starts = F.aggregate("sentence", F.array("first_start").cast("array<int>"), with_next_start).alias("start")
-        listed = joined.select("text_id", F.posexplode(F.arrays_zip("sentence", starts)))
-        return listed.where(F.col("col.sentence").isNotNull()).select(
+        offsets = sums_before(F.transform("sentence", lambda untrimmed: F.length(untrimmed))).alias("offset")
+        return joined.select("text_id", "first_start", F.posexplode(F.arrays_zip("sentence", offsets))).select(
             F.col("text_id").alias(key),
             (F.col("pos") + 1).alias("sentence_no"),
-            "col.start",
+            (F.col("first_start") + F.col("col.offset")).alias("start"),
             F.rtrim("col.sentence", F.lit(_WHITE_SPACE)).alias("sentence"),
         )

@@ -69,11 +69,11 @@ def test_stored_tables_split_other_texts_without_learning_again(spark, tmp_path)
         "12 more",
     ]
     text = "\v " + " \t\n".join(sentences) + " "
-    texts = _texts(spark, text, "all small. still cut. ", " \n", "", None, "Go on. " * 5000)
+    texts = _texts(spark, text, "all small. still cut. ", " \n", "", None, "Go on. " * 100_000)
     found = SentenceSplitter.load(spark, str(tmp_path)).split(texts, "id")
     expected = [(0, at, text.index(sentence) + 1, sentence) for at, sentence in enumerate(sentences, 1)]
     expected += [(1, 1, 1, "all small."), (1, 2, 12, "still cut.")]
-    assert_rows(found, "*", *expected, *((5, at + 1, 7 * at + 1, "Go on.") for at in range(5000)))
+    assert_rows(found, "*", *expected, *((5, at + 1, 7 * at + 1, "Go on.") for at in range(100_000)))
 
 
 def test_an_empty_corpus_teaches_nothing(spark):

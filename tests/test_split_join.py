@@ -37,8 +37,8 @@ def test_only_the_tail_is_shuffled_even_if_frequent_keys_are_not_in_the_table(sp
     lists = [["k1", "k2", "k1"]] * 5000 + [["k7", "k1", "k8"]]
     found = _looked_up(spark, lists, 40)
     assert len(found.collect()) == len(lists)
-    asked, answered, table_rows = sorted(shuffled_rows(found))
-    assert asked == answered == 2 and table_rows <= len(TABLE)
+    answered, asked, table_rows = sorted(shuffled_rows(found))
+    assert (asked, answered) == (2, 1) and table_rows <= len(TABLE)
 
 
 @pytest.mark.parametrize(
