@@ -23,6 +23,7 @@ from carelake.runtime import task_count
 _MARK, _PLACE = np.dtype("<u4"), np.dtype("<u2")
 _MARK_BITS, _PLACE_BITS = 8 * _MARK.itemsize, 8 * _PLACE.itemsize
 _PARCELS = "group long, shard long, base long, marks binary, places binary"
+_BLOCK_ENTRIES = 2**21
 
 BucketsOf = Callable[[pa.Array], pa.ListArray]
 
@@ -47,8 +48,10 @@ def _parcels(buckets: np.ndarray, nodes: np.ndarray, group: int | None = None) -
     )
 
 
-def _pack(buckets_of: BucketsOf, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _pack(
+    buckets_of: BucketsOf, shards: int, batches: Iterator[pa.RecordBatch], block_items: int = 2**_PLACE_BITS
+) -> Iterator[pa.RecordBatch]:
+    for batch in (whole.slice(low, block_items) for whole in batches for low in range(0, len(whole), block_items)):
         bases = batch["node"].to_numpy() >> _PLACE_BITS
         for block in (batch.filter(bases == base) for base in np.unique(bases)):
             hashes = buckets_of(block["value"])
@@ -80,14 +83,21 @@ def _unpack_shared(parcels: pa.Table) -> pa.Table:
 
 
 def shared_buckets(
-    items: DataFrame, column: str, buckets_of: BucketsOf, entries: int, shard_entries: int = 2**20
+    items: DataFrame,
+    column: str,
+    buckets_of: BucketsOf,
+    entries: int,
+    shard_entries: int = 2**20,
+    item_entries: int = 1,
 ) -> DataFrame:
     """A row per `node` of `items` and `bucket` that it shares with another. A row may occur twice.
 
     `buckets_of` gives each value of `column` its list of evenly spread 64-bit hashes, about `entries` in all. Items
     with a common hash always share a bucket. By default one entry in 4,096 at most also meets a stranger by chance.
+    The more hashes an item has, `item_entries` on average, the fewer items a task hashes at once.
     """
     shards = max(-(-entries // shard_entries), 4 * task_count(items.sparkSession))
     values = items.select("node", items[column].alias("value"))
-    parcels = values.mapInArrow(partial(_pack, buckets_of, shards), _PARCELS)
+    pack = partial(_pack, buckets_of, shards, block_items=-(-_BLOCK_ENTRIES // item_entries))
+    parcels = values.mapInArrow(pack, _PARCELS)
     return stored(per_group(parcels, ["group"], _unpack_shared, "node long, bucket long"), "shared-buckets")

@@ -4,10 +4,13 @@ A pseudo-random rotation, three rounds of sign flips and fast Hadamard transform
 of a cross-polytope, which is its largest coordinate with that coordinate's sign. A bucket is one vertex of each of
 several polytopes, and a vector probes the few buckets of each table that it is closest to (Andoni et al., "Practical
 and Optimal LSH for Angular Distance", 2015). Vectors that meet in a bucket are verified by their exact cosine.
+
+Embeddings often share a direction, all of them or topic by topic. Such `crowds` are hashed from their own centres.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from hashlib import sha256
 
@@ -18,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.buckets import shared_buckets
-from carelake.llm.frames import per_bundle
+from carelake.llm.crowds import LEAST_COSINE, SEEN_COSINES, Crowd, find_crowds, least_cosines, reach_of, seats
+from carelake.llm.frames import per_bundle, stored, uniform_draw
 from carelake.llm.linking import (
     LINK_SCHEMA,
     TILE,
@@ -31,12 +35,25 @@ from carelake.llm.linking import (
 )
 from carelake.llm.words import extend_hashes, offsets_of, sum_runs
 from carelake.operators.joins import broadcast_if_small, lookup
+from carelake.runtime import task_count
 
 # A polytope spans this many rotated coordinates, so the odds of meeting don't vary with the vectors' length.
 _AXES = 64
 _ROTATION_ROUNDS = 3
 _HASHED_VALUES = 2**16
 _CALIBRATION_PAIRS = 4000
+# Pairs in a crowd meet less often, so it takes more of them to measure how often. That is done at these cosines.
+_CROWD_CALIBRATION_PAIRS = 32_000
+_CALIBRATED_COSINES = np.linspace(LEAST_COSINE, 0.99, 12)
+# Pairs that meet more rarely than this cannot be measured well enough to promise a recall.
+_LEAST_ODDS = 0.002
+# A chance meeting moves a whole vector, which costs about as much as this many tables. A few are not worth avoiding.
+_MEETING_COST, _FEW_MEETINGS = 16, 8
+_SAMPLED_VALUES = 2**23
+_TASK_ENTRIES, _RUN_NODES = 2**24, 1024
+_NO_VECTORS = pa.array([], pa.list_(pa.float64()))
+# Up to this many blocks, comparing all of a crowd costs less than hashing it from its centre.
+_CROWDED_BLOCKS = 4
 # Far more than rounding can move a cosine.
 _MARGIN = 1e-9
 
@@ -58,6 +75,11 @@ def _scaled(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(1, keepdims=True))[1])
 
 
+def _units(vectors: pa.Array) -> np.ndarray:
+    rows = _scaled(vectors)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 def _digests(vectors: pa.Array) -> pa.Array:
     """The SHA-256 of each vector's components; null for a vector that has no direction."""
     # Null components become NaN, and adding zero makes a negative zero positive.
@@ -68,7 +90,7 @@ def _digests(vectors: pa.Array) -> pa.Array:
     return pa.array([sha256(values[low:high]).digest() if good else None for low, high, good in spans], pa.binary())
 
 
-def _closest_buckets(rotations: list[np.ndarray], probes: int, salt: int) -> np.ndarray:
+def _closest_buckets(rotations: list[np.ndarray], probes: int, salt: int | np.ndarray) -> np.ndarray:
     """For each vector, given as a row of each rotation, the hashes of its `probes` closest buckets.
 
     A vertex costs the square of how far its coordinate falls short of the largest. The cheapest combinations are built
@@ -88,55 +110,163 @@ def _closest_buckets(rotations: list[np.ndarray], probes: int, salt: int) -> np.
     return buckets
 
 
+def _meeting_odds(
+    axes: Sequence[int], cosines: Sequence[float], probes: int, seed: int, pairs: int = _CALIBRATION_PAIRS
+) -> np.ndarray:
+    """For each cosine, how often one table over polytopes with these `axes` brings a pair together.
+
+    That depends only on the pair's angle, and is measured on random pairs.
+    """
+    random, met = np.random.default_rng(seed), np.zeros(len(cosines), np.int64)
+
+    def closest(rotations: np.ndarray) -> np.ndarray:
+        return _closest_buckets([rotated[:, :size] for rotated, size in zip(rotations, axes)], probes, 0)
+
+    for _ in range(pairs // _CALIBRATION_PAIRS):
+        one, noise = random.standard_normal((2, len(axes), _CALIBRATION_PAIRS, _AXES))
+        ours = closest(one)
+        for at, cosine in enumerate(cosines):
+            theirs = closest(cosine * one + math.sqrt(1 - cosine**2) * noise)
+            met[at] += np.count_nonzero((ours[:, :, None] == theirs[:, None, :]).any((1, 2)))
+    return np.maximum(met, 1) / (pairs + 1)
+
+
+def _tables_for(odds: float, recall: float) -> int:
+    return math.ceil(math.log(1 - recall, 1 - odds))
+
+
+def _axes_for(buckets: int) -> tuple[int, ...]:
+    """Whole polytopes and a last, smaller one, whose vertices combine into at least so many buckets."""
+    whole = math.ceil(math.log(buckets, 2 * _AXES)) - 1
+    return (_AXES,) * whole + (min(math.ceil(buckets / (2 * _AXES) ** whole / 2), _AXES),)
+
+
+def _crowd_axes(crowd: Crowd, reach: float, recall: float, probes: int, seed: int) -> tuple[int, ...]:
+    """The coarsest buckets in which a crowd's members meet few strangers, or else the cheapest in all.
+
+    Finer buckets need more tables. The odds of strangers are interpolated between those of links and of pure chance.
+    """
+    linked, costs = float(least_cosines(crowd.distance, reach)), {}
+    for doublings in range(16):
+        axes = _axes_for(crowd.size * probes**2 << doublings)
+        (odds,) = _meeting_odds(axes, [linked], probes, seed)
+        tables, by_chance = _tables_for(odds, recall), probes**2 / math.prod(2 * size for size in axes)
+        by_cosine = np.exp(np.interp(SEEN_COSINES, [0, linked], np.log([by_chance, odds]), right=-np.inf))
+        meetings = crowd.size * crowd.spread @ np.minimum(tables * by_cosine, 1)
+        if costs and odds < 2 * _LEAST_ODDS:
+            break
+        if meetings <= _FEW_MEETINGS:
+            return axes
+        costs[axes] = tables + _MEETING_COST * meetings
+    return min(costs, key=costs.get)
+
+
 @dataclass(frozen=True)
 class CrossPolytopeHash:
-    """`tables` hash tables, whose buckets combine `polytopes` vertices, with `probes` buckets per vector in each."""
+    """`tables` hash tables, whose buckets combine `polytopes` vertices, with `probes` buckets per vector in each.
+
+    The `crowds` have tables of their own, over polytopes with `crowd_axes`. A link that the centre sees at one of
+    the `crowd_cosines` needs the matching number of `crowd_tables`, and a vector enters enough for its widest link.
+    """
 
     tables: int
     polytopes: int
     probes: int
     seed: int = 0
+    reach: float = 0.0
+    crowds: Sequence[Crowd] = ()
+    crowd_axes: Sequence[int] = ()
+    crowd_cosines: Sequence[float] = ()
+    crowd_tables: Sequence[int] = ()
 
     @classmethod
-    def sized_for(cls, vectors: int, threshold: float, recall: float, probes: int, seed: int) -> "CrossPolytopeHash":
-        """Enough polytopes that unrelated vectors rarely meet, and enough tables for `recall` at the threshold.
-
-        How often one table brings such a pair together depends only on its angle, and is measured on random pairs.
-        """
+    def sized_for(
+        cls, vectors: int, threshold: float, recall: float, probes: int, seed: int, crowds: Sequence[Crowd] = ()
+    ) -> "CrossPolytopeHash":
+        """Enough polytopes that unrelated vectors rarely meet, and enough tables for `recall` at the threshold."""
         polytopes = math.ceil(math.log(max(vectors, 2) * probes**2 * 16, 2 * _AXES))
-        one, noise = np.random.default_rng(seed).standard_normal((2, polytopes, _CALIBRATION_PAIRS, _AXES))
-        other = threshold * one + math.sqrt(1 - threshold**2) * noise
-        ours, theirs = (_closest_buckets(list(side), probes, 0) for side in (one, other))
-        met = np.count_nonzero((ours[:, :, None] == theirs[:, None, :]).any((1, 2)))
-        missed = 1 - max(met, 1) / (_CALIBRATION_PAIRS + 1)
-        return cls(math.ceil(math.log(1 - recall, missed)), polytopes, probes, seed)
+        (odds,) = _meeting_odds((_AXES,) * polytopes, [threshold], probes, seed)
+        plain = cls(_tables_for(odds, recall), polytopes, probes, seed, reach_of(threshold))
+        if not crowds:
+            return plain
+        axes = _crowd_axes(max(crowds, key=lambda crowd: crowd.size), plain.reach, recall, probes, seed)
+        measured = _meeting_odds(axes, _CALIBRATED_COSINES, probes, seed, _CROWD_CALIBRATION_PAIRS)
+        # The recall rests on wider links never getting fewer tables, whatever the noise in the measurements.
+        measured = np.minimum.accumulate(measured[::-1])[::-1]
+        cosines = _CALIBRATED_COSINES[measured >= _LEAST_ODDS].tolist()
+        tables = [_tables_for(odds, recall) for odds in measured[measured >= _LEAST_ODDS]]
+        crowds = [crowd for crowd in crowds if least_cosines(crowd.distance, plain.reach) > cosines[0]]
+        return replace(plain, crowds=crowds, crowd_axes=axes, crowd_cosines=cosines, crowd_tables=tables)
 
     def buckets(self, vectors: pa.Array) -> pa.Array:
-        """The buckets of each vector in all tables. Vectors of different lengths share none."""
+        """The buckets of each vector in all its tables. Vectors of different lengths share none."""
+        found = [(np.empty(0, np.int64), np.empty((0, self.probes), np.uint64))]
+        for view, rows, points, tables in self._views(vectors):
+            found += [(rows[chosen], hashes) for chosen, hashes in self._hash(view, points, tables)]
+        owners, hashes = map(np.concatenate, zip(*found))
+        offsets = offsets_of(np.bincount(owners, minlength=len(vectors)) * self.probes)
+        return pa.ListArray.from_arrays(offsets, hashes[np.argsort(owners, kind="stable")].view(np.int64).ravel())
+
+    def mean_buckets(self, sample: pa.Array) -> float:
+        """About how many buckets a vector gets, to judge by a sample."""
+        tables = sum(int(tables.sum()) for *_, tables in self._views(sample))
+        return self.probes * max(tables / max(len(sample), 1), self.tables)
+
+    def _views(self, vectors: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """In bounded blocks: a point of view (0 is the origin), some rows, those as seen from it, and their tables."""
         lengths = vectors.value_lengths().to_numpy()
-        result = np.empty((len(vectors), self.tables * self.probes), np.uint64)
         for length in np.unique(lengths).tolist():
-            rows = np.flatnonzero(lengths == length)
-            step = _HASHED_VALUES // max(length, _AXES) + 1
-            for low in range(0, len(rows), step):
-                result[rows[low : low + step]] = self._hash(_scaled(vectors.take(rows[low : low + step])))
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * result.shape[1], result.view(np.int64).ravel())
-
-    def _hash(self, rows: np.ndarray) -> np.ndarray:
-        length, random = rows.shape[1], np.random.default_rng(self.seed)
-        padded = np.zeros((max(_AXES, 1 << (length - 1).bit_length()), len(rows)), np.float32)
-        padded[:length] = rows.T
-
-        def rotation() -> np.ndarray:
-            columns = padded
-            for signs in random.choice(np.float32([-1, 1]), (_ROTATION_ROUNDS, len(padded), 1)):
-                columns = hadamard(columns * signs)
-            return np.ascontiguousarray(columns[:_AXES].T)
-
-        salts = range(length * self.tables, (length + 1) * self.tables)
-        return np.hstack(
-            [_closest_buckets([rotation() for _ in range(self.polytopes)], self.probes, salt) for salt in salts]
-        )
+            alike, step = np.flatnonzero(lengths == length), _HASHED_VALUES // max(length, _AXES) + 1
+            for block in np.split(alike, range(step, len(alike), step)):
+                units = _units(vectors.take(block))
+                for number, rows, cosines in seats(units, self.crowds, self.reach, min(self.crowd_cosines, default=1)):
+                    if number is None:
+                        yield 0, block[rows], units[rows], np.full(len(rows), self.tables)
+                    else:
+                        tables = np.ceil(np.exp(np.interp(cosines, self.crowd_cosines, np.log(self.crowd_tables))))
+                        yield number + 1, block[rows], units[rows] - self.crowds[number].centre, tables.astype(int)
+
+    def _hash(self, view: int, points: np.ndarray, tables: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Row numbers, once for each of the row's first `tables`, and the buckets that it probes there."""
+        length, random = points.shape[1], np.random.default_rng(self.seed)
+        axes = self.crowd_axes if view else (_AXES,) * self.polytopes
+        padded = np.zeros((max(_AXES, 1 << (length - 1).bit_length()), len(points)), np.float32)
+        padded[:length], done = points.T, 0
+        while len(rows := np.flatnonzero(tables > done)):
+            # The fewer rows go on to later tables, the more of those tables are worked on at once.
+            numbers = np.arange(done, min(done + max(_HASHED_VALUES // (len(padded) * len(rows)), 1), tables.max()))
+            draws = random.random((len(numbers), len(axes), _ROTATION_ROUNDS, len(padded), 1))
+            rotations = []
+            for size, rounds in zip(axes, np.moveaxis(np.where(draws < 0.5, np.float32(-1), np.float32(1)), 0, 3)):
+                columns = padded.take(rows, 1)[:, None]
+                for signs in rounds:
+                    columns = hadamard(np.multiply(columns, signs, order="C"))
+                rotations.append(np.ascontiguousarray(columns[:size].reshape(size, -1).T))
+            owners, table = np.tile(rows, len(numbers)), np.repeat(numbers, len(rows))
+            salts = extend_hashes(np.full(len(table), length << 32 | view, np.uint64), table.astype(np.uint64))
+            wanted, done = table < tables[owners], numbers[-1] + 1
+            yield owners[wanted], _closest_buckets(rotations, self.probes, salts[:, None])[wanted]
+
+
+def _sample(items: DataFrame, count: int, size: int, seed: int) -> pa.Array:
+    """Up to `size` of the items' vectors, and fewer of long ones. The choice depends on their content alone."""
+    longest = items.select(F.max(F.size("vector"))).first()[0] or 1
+    size, draw = min(size, _SAMPLED_VALUES // longest), uniform_draw(F.col("key"), seed=seed)
+    drawn = items.where(draw < 2 * size / count).orderBy(draw).limit(size).select("vector", draw.alias("draw"))
+    return stored(drawn, "sampled-vectors").toArrow().sort_by("draw")["vector"].combine_chunks()
+
+
+def _crowds(sample: pa.Array, count: int, threshold: float, least_size: int) -> Iterator[Crowd]:
+    lengths = sample.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        units = _units(sample.filter(lengths == length))
+        yield from find_crowds(units, count / len(sample), reach_of(threshold), least_size)
+
+
+def _in_small_tasks(items: DataFrame, entries: int) -> DataFrame:
+    """Partitions sized by the work of hashing rather than by bytes. Runs of nodes stay together, to be packed so."""
+    tasks = max(task_count(items.sparkSession), entries // _TASK_ENTRIES)
+    return items.repartition(tasks, F.floor(F.col("node") / _RUN_NODES)).sortWithinPartitions("node")
 
 
 def _verify(threshold: float, tile: pa.Table) -> pa.Table:
@@ -173,6 +303,7 @@ def link_near_vectors(
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
+    sample_vectors: int = 2048,
 ) -> DataFrame:
     """One row per vector: its id, `n_links`, `component_id` (the smallest id that links reach) and `kept`.
 
@@ -180,6 +311,8 @@ def link_near_vectors(
     found with probability `recall` at any table size, closer pairs more surely, and equal vectors always. Vectors that
     are null, empty or zero, or hold a null or non-finite component, link with nothing, nor do two of different lengths.
     A task compares at most two blocks of about `block_vectors`, which loses no pair.
+
+    Up to `sample_vectors` are collected to locate crowds. That changes the work, not the recall: every row is hashed.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
@@ -190,9 +323,13 @@ def link_near_vectors(
     keyed = vectors.withColumn("key", F.arrow_udf(_digests, "binary").asNondeterministic()("vector"))
     items = distinct_items(keyed.where(F.col("key").isNotNull()), ["vector"])
 
-    count = items.count()
-    hasher = CrossPolytopeHash.sized_for(count, threshold, recall, probes, seed)
-    buckets = shared_buckets(items, "vector", hasher.buckets, count * hasher.tables * probes)
+    count, least_crowd = items.count(), _CROWDED_BLOCKS * block_vectors
+    sample = _sample(items, count, sample_vectors, seed) if count >= least_crowd else _NO_VECTORS
+    crowds = list(_crowds(sample, count, threshold, least_crowd))
+    hasher = CrossPolytopeHash.sized_for(count, threshold, recall, probes, seed, crowds)
+    per_vector = math.ceil(hasher.mean_buckets(sample))
+    hashed = _in_small_tasks(items, count * per_vector) if hasher.crowds else items
+    buckets = shared_buckets(hashed, "vector", hasher.buckets, count * per_vector, item_entries=per_vector)
     candidates = lookup(items, broadcast_if_small(buckets.select("node").distinct()), ["node"], "left_semi")
 
     # Angles obey the triangle inequality. The margin keeps rounding from admitting a vector beyond half the angle.
