@@ -24,6 +24,7 @@ from carelake.sources.text_files import read_whole_texts
 from carelake.text.entities import EntityTagger, with_listed_labels
 from carelake.text.entity_accuracy import held_out_accuracy
 from carelake.text.lemmas import corpus_lexicon, run_lemmatization
+from carelake.text.listed_names import listed_marks
 from carelake.text.pages import paragraph_texts
 from carelake.text.sentences import SentenceSplitter
 from carelake.text.stemming import run_stemming
@@ -136,6 +137,12 @@ def train_tagger(spark: SparkSession, texts: str, tagger: str, seed: int = SEED)
     export_csv(held_out_accuracy(marked, seed), tagger, "accuracy").orderBy("label", "names").show(100)
 
 
+def teach_tagger(spark: SparkSession, marked: str, texts: str, gazetteer: str, tagger: str) -> None:
+    """Train an entity tagger on marked texts, and on a table of name and label wherever other texts use its names."""
+    hints = listed_marks(read_source(spark, texts), read_source(spark, gazetteer))
+    EntityTagger.train(read_source(spark, marked), hints=hints).save(spark, tagger)
+
+
 def tag_entities(
     spark: SparkSession, texts: str, id_column: str, tagger: str, output: str, gazetteer: str | None = None
 ) -> None:
@@ -183,6 +190,7 @@ COMMANDS = (
     stem_files,
     lemmatize,
     train_tagger,
+    teach_tagger,
     tag_entities,
     learn_abbreviations,
     split_sentences,

@@ -17,16 +17,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.joins import broadcast_if_small, lookup
+from carelake.operators.reshape import stack
 from carelake.operators.validation import collect_at_most
 from carelake.runtime import materialize, ship_with_tasks
 from carelake.sources.filesystem import Folder
 from carelake.text.gazetteer import normalized_entries
-from carelake.text.perceptron import Perceptron, SequenceModel, fit_sequences
+from carelake.text.perceptron import UNKNOWN, Perceptron, SequenceModel, fit_sequences
 from carelake.text.token_features import FEATURE_BITS, Tokens, pieces
 from carelake.text.tokens import occurrences, words_and_numbers
 
 MAX_LABELS = 30
 COMMON_WORDS = 200_000
+# The label of a mark on words that look like a name but are none.
+NO_MENTION = ""
 
 _DESCRIPTION = "tagger.json"
 # A task needs about 700 bytes for each token that it handles at once.
@@ -71,10 +74,14 @@ def _in_blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Tokens]]
         yield rows, Tokens.of(rows["pieces"])
 
 
-def _marked_tags(tokens: Tokens, marks: pa.Array, labels: Sequence[str]) -> np.ndarray:
-    """A mark covers every token that it touches. Of overlapping marks the first counts, and then the longest."""
+def _marked_tags(tokens: Tokens, marks: pa.Array, labels: Sequence[str], unread: np.ndarray) -> np.ndarray:
+    """A mark covers every token that it touches. Of overlapping marks the first counts, and then the longest.
+
+    A token without a mark is outside any mention, unless it is `unread`.
+    """
     (starts, ends, text_starts), listed = tokens.bounds(), marks.flatten()
-    owners, numbers = pc.list_parent_indices(marks).to_numpy(), pc.index_in(listed.field("label"), pa.array(labels))
+    owners = pc.list_parent_indices(marks).to_numpy()
+    numbers = pc.index_in(listed.field("label"), pa.array([*labels, NO_MENTION]))
     lows = text_starts[owners] + listed.field("start").to_numpy() - 1
     highs = np.minimum(lows + listed.field("length").to_numpy(), text_starts[owners + 1])
     spans = zip(np.searchsorted(ends, lows, "right"), np.searchsorted(starts, highs), numbers.to_numpy())
@@ -82,12 +89,15 @@ def _marked_tags(tokens: Tokens, marks: pa.Array, labels: Sequence[str]) -> np.n
     for first, stop, label in sorted(spans, key=lambda span: (span[0], -span[1], span[2])):
         if first < stop and not tags[first]:
             tags[first], tags[first + 1 : stop] = 2 * label + 1, 2 * label + 2
+    tags[unread & (tags == 0)] = UNKNOWN
+    tags[tags > 2 * len(labels)] = 0
     return tags
 
 
 def _examples(labels: Sequence[str], common: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, tokens in (block for batch in batches for block in _in_blocks(batch)):
-        tags, features = _marked_tags(tokens, rows["marks"], labels), tokens.features(common)
+        unread = np.repeat(rows["is_hint"].to_numpy(zero_copy_only=False), tokens.lengths) & tokens.may_be_named()
+        tags, features = _marked_tags(tokens, rows["marks"], labels, unread), tokens.features(common)
         places = np.arange(len(tags)) - np.repeat(tokens.offsets[:-1], tokens.lengths)
         cuts = np.union1d(tokens.offsets, np.flatnonzero((places % _EXAMPLE_TOKENS == 0) & (np.roll(tags, 1) == 0)))
         listed = pa.ListArray.from_arrays(cuts * features.shape[1], features.ravel())
@@ -125,16 +135,25 @@ class EntityTagger:
         text_column: str = "text",
         marks_column: str = "marks",
         learner: Perceptron = Perceptron(),
+        hints: DataFrame | None = None,
     ) -> "EntityTagger":
         """Learn from every text whose marks are not null; an empty list says that it has no mentions.
 
         A mark has a `start` (in code points, from 1), a `length` and a `label`. Marks with a null field or beyond the
         text are ignored, and more than `MAX_LABELS` labels are refused. Without any marks the tagger finds nothing.
+
+        `hints` are further rows of `text` and `marks` in which only some mentions are marked, as `listed_marks` gives
+        them. Their other capitalised words and numbers may or may not be mentions.
         """
-        marked = materialize(usable_marks(texts, text_column, marks_column))
+        marked = usable_marks(texts, text_column, marks_column).withColumn("is_hint", F.lit(False))
+        corpus = texts.select(F.col(text_column).alias("text"))
+        if hints is not None:
+            marked = stack([marked, usable_marks(hints).where(F.size("marks") > 0).withColumn("is_hint", F.lit(True))])
+            corpus = stack([corpus, hints.select("text")])
+        marked = materialize(marked)
         used = collect_at_most(marked.select(F.explode("marks.label")).distinct(), MAX_LABELS, "labels")
-        labels, common = sorted(label for (label,) in used), count_common_words(texts, text_column)
-        tokenised = marked.select(pieces(F.col("text")).alias("pieces"), "marks").where(F.lit(bool(labels)))
+        labels, common = sorted(label for (label,) in used if label != NO_MENTION), count_common_words(corpus)
+        tokenised = marked.select(pieces(F.col("text")).alias("pieces"), "marks", "is_hint").where(F.lit(bool(labels)))
         examples = tokenised.mapInArrow(partial(_examples, labels, common), "features array<int>, tags array<int>")
         return cls(labels, common, fit_sequences(examples, 2**FEATURE_BITS, allowed_transitions(len(labels)), learner))
 

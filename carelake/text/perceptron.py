@@ -4,6 +4,9 @@ In each epoch every shard of the examples starts from the same weights and makes
 it goes. An aggregate then averages the shards' changes (iterative parameter mixing; McDonald, Hall and Mann, 2010).
 The model is the mean of the weights over all steps, which is what lets it shrug off wrongly marked examples.
 
+A tag may be `UNKNOWN`. The best path that agrees with the known tags then stands in for the right one (Fernandes and
+Brefeld, 2011), so a partly marked text teaches nothing about its other words.
+
 Only weights travel, and their number is fixed. Changes are whole numbers, so their sums don't depend on the order of
 adding, and a fit is the same whatever the file layout and the number of executors.
 """
@@ -23,6 +26,8 @@ from carelake.text.viterbi import best_paths
 
 log = logging.getLogger(__name__)
 
+UNKNOWN = -1
+
 # Mean changes are rounded to this many parts of one.
 _RESOLUTION = 1024
 
@@ -86,8 +91,11 @@ class Perceptron:
         right, lengths = examples["tags"].flatten().to_numpy(), examples["tags"].value_lengths().to_numpy()
         features, tag_count = examples["features"].flatten().to_numpy().reshape(len(right), -1), len(model.allowed)
         features = features * (chance.random(features.shape) >= self.dropout)
-        handicap = self.margin * (np.arange(tag_count) != right[:, None])
-        predicted = best_paths(model.token_scores(features) + handicap, lengths, model.transitions())
+        scores, known = model.token_scores(features), right != UNKNOWN
+        ruled_out = (np.arange(tag_count) != right[:, None]) & known[:, None]
+        predicted = best_paths(scores + self.margin * ruled_out, lengths, model.transitions())
+        if not known.all():
+            right = best_paths(np.where(ruled_out, -np.inf, scores), lengths, model.transitions())
 
         wrong = predicted != right
         for tags, amount in ((right, 1), (predicted, -1)):

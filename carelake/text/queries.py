@@ -9,6 +9,7 @@ from carelake.text import lemmas, stemming, term_weights, tokens
 from carelake.text.entities import EntityTagger
 from carelake.text.entity_accuracy import held_out_accuracy
 from carelake.text.gazetteer import find_mentions, registry_gazetteer
+from carelake.text.listed_names import listed_marks, unlisted_name_recall
 from carelake.text.pages import page_openings, paragraph_texts
 from carelake.text.sentences import SentenceSplitter
 
@@ -28,6 +29,14 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pages", spread_by="page_id")
 
 
+def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "lab_orders", spread_by="row_id").select("row_id", "note").dropna(subset="note")
+
+
+def _registry_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry_gazetteer(read_table(spark, data_dir, "facilities"))
+
+
 def _article_tagger(spark: SparkSession, data_dir: str) -> EntityTagger:
     return EntityTagger.train(_articles(spark, data_dir))
 
@@ -102,6 +111,19 @@ def entity_tagger_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out_accuracy(_articles(spark, data_dir), SEED)
 
 
+def note_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mentions in order notes, listed or not, by a tagger that also learns from the registry's names in them."""
+    notes = _notes(spark, data_dir)
+    hints = listed_marks(notes, _registry_names(spark, data_dir), "note")
+    return EntityTagger.train(_articles(spark, data_dir), hints=hints).tag(notes, "row_id", "note")
+
+
+def note_tagger_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many facilities and places in order notes are found without being listed, with and without such learning."""
+    notes, names = _notes(spark, data_dir), _registry_names(spark, data_dir)
+    return unlisted_name_recall(_articles(spark, data_dir), notes, names, SEED, "note")
+
+
 def article_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The abbreviations that the news articles give away, with the evidence for each."""
     return SentenceSplitter.learn(_articles(spark, data_dir)).abbreviations

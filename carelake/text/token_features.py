@@ -101,6 +101,14 @@ class Tokens:
         parts = pc.binary_join_element_wise(gaps, self.spellings.take(codes), "")
         return pc.binary_join(pa.ListArray.from_arrays(np.append(np.flatnonzero(firsts), len(codes)), parts), "")
 
+    def may_be_named(self) -> np.ndarray:
+        """Whether each token has a capital or a digit, or lies between two such, like the "of the" in a long name."""
+        striking = pc.match_substring_regex(self.spellings, r"[\p{Lu}\p{N}]").to_numpy(zero_copy_only=False)[self.codes]
+        places, owners = np.flatnonzero(striking), np.repeat(np.arange(len(self.lengths)), self.lengths)
+        bridged = (np.diff(places) <= 3) & (np.diff(owners[places]) == 0)
+        striking[places[:-1][bridged] + 1] = striking[places[1:][bridged] - 1] = True
+        return striking
+
     def features(self, common_words: pa.Array) -> np.ndarray:
         """A row of feature numbers for each token, with 0 for those that it lacks.
 

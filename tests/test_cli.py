@@ -97,6 +97,15 @@ def test_what_is_learned_from_articles_is_applied_to_other_texts(spark, call, tm
     assert read_table(spark, tmp_path, "sentences").count() > 1000
 
 
+def test_a_tagger_is_taught_a_new_label_by_a_gazetteer(spark, call, tmp_path):
+    # The note and the drug in it are made up.
+    spark.sql("SELECT 'We gave Tolimax twice.' AS text").write.parquet(str(tmp_path / "notes"))
+    spark.sql("SELECT 'tolimax' AS name, 'DRUG' AS label").write.parquet(str(tmp_path / "drugs"))
+    lists = {"texts": tmp_path / "notes", "gazetteer": tmp_path / "drugs"}
+    call("teach-tagger", marked=_source("articles"), tagger=tmp_path / "tagger", **lists)
+    assert '"DRUG"' in (tmp_path / "tagger/tagger.json").read_text()
+
+
 def test_a_saved_forest_is_explained_both_ways(spark, call, tmp_path, capsys):
     options = {"screenings": _source("diabetes_screenings"), "model": tmp_path / "forest"}
     call("train-forest", **options)
