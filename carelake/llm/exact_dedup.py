@@ -8,15 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carelake.llm.batch_log import BatchLog
 from carelake.llm.frames import stored
+from carelake.llm.locators import locator_of, texts_at
 from carelake.operators.joins import broadcast_if_small, lookup
 from carelake.runtime import scratch_folder, session_settings, task_count
 from carelake.sources.filesystem import Folder
 from carelake.streaming.state import DISK_BACKED_STATE
 
-# Up to this many files are named in the scan that fetches texts. Beyond it, all files are scanned.
-_MAX_NAMED_FILES = 10_000
-
 # A row's entry orders it among its equals: by the batch that it came in, then by id with nulls last, then by place.
 _ENTRY = "struct<arrived: timestamp, unnamed: boolean, id: {id_type}, locator: struct<file: string, row: long>>"
 _VERDICTS = f"digest binary, entry {_ENTRY}, keeper {_ENTRY}, colliding_text string"
@@ -33,19 +32,13 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _locator(rows: DataFrame) -> Column:
-    """Where a row of a Parquet source lies."""
-    metadata = rows.metadataColumn("_metadata")
-    return F.struct(metadata["file_path"].alias("file"), metadata["row_index"].alias("row")).alias("locator")
-
-
 class DedupStream:
     """Decides, for every row that lands in `source`, which row with the same normalised text stays.
 
     `source` is a Parquet file, or a folder to which files are added and never changed. The stream's state lies in
     RocksDB and never expires. It holds no text: per digest, only the id of the row that stays and its locator, which is
     its file and row number. A row that hits a known digest is compared with that row byte for byte, both fetched by
-    their locators, so a digest collision merges nothing.
+    their locators, so a digest collision merges nothing. Of earlier files, a batch reads only its hits' row groups.
 
     The first row to arrive stays, and of those that arrive together the one with the smallest id, nulls last. A
     decision is never revised. A null text equals an empty one, and of repeated rows exactly one stays. State and
@@ -66,7 +59,7 @@ class DedupStream:
     ):
         self._spark, self._source, self._folder = spark, str(source).rstrip("/"), Folder(spark, folder)
         self._id, self._text, self._digest, self._given_id_type = id_column, text_column, digest, id_type
-        self._commits = Folder(spark, f"{self._folder.path}/commits")
+        self._log = BatchLog(spark, f"{self._folder.path}/verdicts")
 
     @cached_property
     def _id_type(self) -> str:
@@ -86,7 +79,7 @@ class DedupStream:
         # Streams refuse the path of a single file, but accept a pattern that matches only it.
         rows = reader.parquet(re.sub(r"\w$", r"[\g<0>]", self._source))
         arrived, unnamed = F.current_timestamp().alias("arrived"), F.isnull(self._id).alias("unnamed")
-        entry = F.struct(arrived, unnamed, F.col(self._id).alias("id"), _locator(rows))
+        entry = F.struct(arrived, unnamed, F.col(self._id).alias("id"), locator_of(rows))
         arrivals = rows.select(self._digest(normalized(F.col(self._text))).alias("digest"), entry.alias("entry"))
 
         # Both branches read this one even shuffle, so texts are hashed once. Each task reduces a hot digest first.
@@ -131,36 +124,37 @@ class DedupStream:
         kept = self._verdicts().where(F.col("entry.locator") == F.col("keeper.locator")).select("entry.locator")
         masks = kept.groupBy(word).agg(F.bit_or(bit).alias("mask"))
         source = self._spark.read.parquet(self._source)
-        rows = source.select(F.struct("*").alias("columns"), _locator(source)).select("columns", word, bit.alias("bit"))
+        located = source.select(F.struct("*").alias("columns"), locator_of(source))
+        rows = located.select("columns", word, bit.alias("bit"))
         masked = lookup(rows, broadcast_if_small(masks), ["word"], "inner")
         return masked.where(F.col("mask").bitwiseAND(F.col("bit")) != 0).select("columns.*")
 
+    def unused_folders(self) -> list[str]:
+        """Decisions that have been merged into larger folders. They can go once no job reads or writes them."""
+        return self._log.unused_folders()
+
     def _verdicts(self) -> DataFrame:
-        folders = [f"{self._folder.path}/{self._commits.read_file(name)}" for name in self._commits.names()]
-        schema = _VERDICTS.format(id_type=self._id_type)
-        return self._spark.read.schema(schema).parquet(*folders) if folders else self._spark.createDataFrame([], schema)
+        return self._log.read(_VERDICTS.format(id_type=self._id_type))
 
     def _decide(self, updates: DataFrame, batch_id: int) -> None:
-        """Write one batch's verdicts, and then the commit file that makes them count. A replay adds nothing."""
-        commit = f"{batch_id:012d}"
-        with self._folder.draft_folder("working") as working, self._folder.draft_folder("verdicts") as verdicts:
+        """Add one batch's verdicts to the log. A replay adds nothing."""
+        with self._folder.draft_folder("working") as working:
             # Reading the updates, exactly once, is what advances the state; so a replay must do it too.
             updates.write.parquet(f"{working.path}/updates")
-            if self._commits.contains(commit):
+            if self._log.contains(batch_id):
                 return
             updates = self._spark.read.schema(updates.schema).parquet(f"{working.path}/updates")
             state = updates.where("is_state").select("digest", F.col("entry").alias("keeper"))
             arrivals = updates.where(~F.col("is_state")).select("digest", "entry")
             matched = stored(lookup(arrivals, state, ["digest"], "inner"), "matched", working.path)
-            self._verified(matched, working.path).write.parquet(verdicts.path)
-            verdicts.keep = True
-            self._commits.create_file(commit, verdicts.name)
+            self._log.append(self._verified(matched, working.path), batch_id)
 
     def _verified(self, matched: DataFrame, working: str) -> DataFrame:
         """The verdicts after comparing each hit with its keeper. Rows that differ from theirs get other keepers."""
         hits = matched.where(F.col("entry.locator") != F.col("keeper.locator"))
         wanted = hits.select(F.explode(F.array("entry.locator", "keeper.locator")).alias("locator")).distinct()
-        texts = stored(self._fetch(stored(wanted, "wanted", working)), "texts", working)
+        texts = texts_at(stored(wanted, "wanted", working), self._source, self._text)
+        texts = stored(texts.withColumn("text", normalized(F.col("text"))), "texts", working)
         for side in ("entry", "keeper"):
             fetched = texts.withColumnRenamed("text", f"{side}_text")
             hits = lookup(hits.withColumn("locator", F.col(side)["locator"]), fetched, ["locator"]).drop("locator")
@@ -177,16 +171,6 @@ class DedupStream:
         resolved = lookup(collisions, keepers, ["colliding_text"])
         return confirmed.join(collisions.select("entry"), "entry", "left_anti").unionByName(resolved)
 
-    def _fetch(self, locators: DataFrame) -> DataFrame:
-        """The normalised `text` at each `locator`."""
-        source = self._spark.read.schema(self._schema).parquet(self._source)
-        rows = source.select(_locator(source), F.col(self._text).alias("text"))
-        files = locators.select("locator.file").distinct().limit(_MAX_NAMED_FILES + 1).toArrow()["file"].to_pylist()
-        if len(files) <= _MAX_NAMED_FILES:
-            rows = rows.where(F.col("locator.file").isin(files))
-        found = lookup(rows, broadcast_if_small(locators), ["locator"], "left_semi")
-        return found.withColumn("text", normalized(F.col("text")))
-
 
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Of the rows with equal normalised text, the one with the smallest id, unchanged.

@@ -1,6 +1,8 @@
 import random
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -84,3 +86,29 @@ def test_text_ids_get_the_decisions_of_comparing_all_pairs(spark, tmp_path):
     equals = {name: [other for other in spaced if spaced[other] == spaced[name]] for name in spaced}
     expected = [(name, min(group), len(group), name == min(group)) for name, group in equals.items()]
     assert_rows(queries.exact_duplicate_documents(spark, str(tmp_path)), DECISION, *expected)
+
+
+def test_a_batch_reads_only_the_row_groups_of_its_hits(tmp_path, land, stream):
+    earlier = tmp_path / "documents.parquet" / "earlier.parquet"
+    earlier.parent.mkdir()
+    rows = pa.table({"doc_id": range(300), "text": [f"text {number}" for number in range(300)]})
+    pq.write_table(rows, earlier, row_group_size=100, use_dictionary=False)
+    stream().catch_up()
+    # Made-up damage to the first and the last row group, which any reader of them would stumble over.
+    chunks = [pq.read_metadata(earlier).row_group(group).column(1) for group in (0, 2)]
+    with earlier.open("r+b") as file:
+        for chunk in chunks:
+            file.seek(chunk.data_page_offset)
+            file.write(b"\xff" * chunk.total_compressed_size)
+    land((1000, "text  150"))
+    assert_rows(stream().catch_up().decisions().where("not kept"), DECISION, (1000, 150, 2, False))
+
+    earlier.unlink()
+    land((1001, "text 151"))
+    with pytest.raises(StreamingQueryException, match="has changed or gone"):
+        stream().catch_up()
+
+
+def test_an_empty_table(spark, tmp_path, land):
+    land()
+    assert queries.exact_duplicate_documents(spark, str(tmp_path)).collect() == []
