@@ -22,6 +22,7 @@ from carelake.operators.validation import collect_at_most
 from carelake.runtime import materialize, ship_with_tasks
 from carelake.sources.filesystem import Folder
 from carelake.text.gazetteer import normalized_entries
+from carelake.text.name_swaps import NAME_SHAPES, Shapes, swapped_copies
 from carelake.text.perceptron import UNKNOWN, Perceptron, SequenceModel, fit_sequences
 from carelake.text.token_features import FEATURE_BITS, Tokens, pieces
 from carelake.text.tokens import occurrences, words_and_numbers
@@ -44,16 +45,19 @@ def allowed_transitions(labels: int) -> np.ndarray:
     return (after == 0) | (after % 2 == 1) | (before == after) | (before == after - 1)
 
 
-def usable_marks(texts: DataFrame, text_column: str = "text", marks_column: str = "marks") -> DataFrame:
-    """The `text` and `marks` of the rows that have both, less the marks that are repeated, incomplete or outside it."""
+def usable_marks(texts: DataFrame, text_column: str = "text", marks_column: str = "marks", **kept: Column) -> DataFrame:
+    """The `text` and `marks` of the rows that have both, less the marks that are repeated, incomplete or outside it.
+
+    Any `kept` columns follow.
+    """
 
     def is_usable(mark: Column) -> Column:
         inside = (mark["start"] > 0) & (mark["start"].cast("long") + mark["length"] <= F.col("size") + 1)
         return inside & (mark["length"] > 0) & mark["label"].isNotNull()
 
-    marked = texts.select(F.col(text_column).alias("text"), F.col(marks_column).alias("marks")).dropna()
-    usable = F.array_distinct(F.filter("marks", is_usable))
-    return marked.select("*", F.explode(F.array(F.length("text"))).alias("size")).select("text", usable.alias("marks"))
+    marked = texts.select(text_column, marks_column, *kept.values()).toDF("text", "marks", *kept)
+    sized = marked.dropna(subset=["text", "marks"]).select("*", F.explode(F.array(F.length("text"))).alias("size"))
+    return sized.select("text", F.array_distinct(F.filter("marks", is_usable)).alias("marks"), *kept)
 
 
 def count_common_words(texts: DataFrame, text_column: str = "text", size: int = COMMON_WORDS) -> pa.Array:
@@ -136,6 +140,7 @@ class EntityTagger:
         marks_column: str = "marks",
         learner: Perceptron = Perceptron(),
         hints: DataFrame | None = None,
+        name_shapes: Shapes = NAME_SHAPES,
     ) -> "EntityTagger":
         """Learn from every text whose marks are not null; an empty list says that it has no mentions.
 
@@ -144,8 +149,11 @@ class EntityTagger:
 
         `hints` are further rows of `text` and `marks` in which only some mentions are marked, as `listed_marks` gives
         them. Their other capitalised words and numbers may or may not be mentions.
+
+        The labels in `name_shapes` are also learned from `swapped_copies` of the marked texts. `{}` makes no copies.
         """
-        marked = usable_marks(texts, text_column, marks_column).withColumn("is_hint", F.lit(False))
+        marked = usable_marks(texts, text_column, marks_column)
+        marked = stack([marked, swapped_copies(marked, name_shapes, learner.seed)]).withColumn("is_hint", F.lit(False))
         corpus = texts.select(F.col(text_column).alias("text"))
         if hints is not None:
             marked = stack([marked, usable_marks(hints).where(F.size("marks") > 0).withColumn("is_hint", F.lit(True))])
