@@ -22,12 +22,14 @@ from carelake.sources.csv_files import export_csv
 from carelake.sources.tables import read_source, write_table
 from carelake.sources.text_files import read_whole_texts
 from carelake.text.entities import EntityTagger, with_listed_labels
-from carelake.text.entity_accuracy import held_out_accuracy
+from carelake.text.entity_accuracy import doubtful_marks, held_out_accuracy
+from carelake.text.entity_index import index_entities, with_full_names
 from carelake.text.lemmas import corpus_lexicon, run_lemmatization
 from carelake.text.listed_names import listed_marks
 from carelake.text.pages import paragraph_texts
 from carelake.text.sentences import SentenceSplitter
 from carelake.text.stemming import run_stemming
+from carelake.text.term_vectors import TermModel
 from carelake.text.tokens import STOP_WORDS
 
 
@@ -146,12 +148,31 @@ def teach_tagger(spark: SparkSession, marked: str, texts: str, gazetteer: str, t
 def tag_entities(
     spark: SparkSession, texts: str, id_column: str, tagger: str, output: str, gazetteer: str | None = None
 ) -> None:
-    """Write the mentions that a saved tagger finds in any table's text. A table of name and label may overrule it."""
+    """Write the mentions that a saved tagger finds in any table's text, and an index of the entities they name.
+
+    A table of name and label may overrule the tagger.
+    """
     corpus = read_source(spark, texts)
     mentions = EntityTagger.load(spark, tagger).adapted_to(corpus).tag(corpus, id_column)
     if gazetteer:
         mentions = with_listed_labels(mentions, read_source(spark, gazetteer))
-    write_table(mentions, output, "mentions")
+    mentions = write_table(with_full_names(mentions, id_column), output, "mentions")
+    write_table(index_entities(mentions, id_column), output, "entities")
+
+
+def audit_marks(spark: SparkSession, texts: str, id_column: str, output: str, folds: int = 3, seed: int = SEED) -> None:
+    """Write the places in a table's text where its marks differ from a tagger trained on the other rows."""
+    write_table(doubtful_marks(read_source(spark, texts), id_column, seed, folds), output, "doubtful_marks")
+
+
+def fit_terms(spark: SparkSession, texts: str, model: str, min_documents: int = 1, max_share: float = 1.0) -> None:
+    """Number the terms of a table's text, and save them with their document frequencies in a new folder."""
+    TermModel.fit(read_source(spark, texts), min_documents=min_documents, max_share=max_share).save(model)
+
+
+def vectorize(spark: SparkSession, texts: str, id_column: str, model: str, output: str) -> None:
+    """Write any table's text as sparse TF-IDF vectors over saved terms."""
+    write_table(TermModel.load(spark, model).vectors(read_source(spark, texts), id_column), output, "term_vectors")
 
 
 def learn_abbreviations(spark: SparkSession, texts: str, splitter: str) -> None:
@@ -192,6 +213,9 @@ COMMANDS = (
     train_tagger,
     teach_tagger,
     tag_entities,
+    audit_marks,
+    fit_terms,
+    vectorize,
     learn_abbreviations,
     split_sentences,
     query,

@@ -1,10 +1,12 @@
-"""Measuring an entity tagger against readers' marks."""
+"""Measuring an entity tagger against readers' marks, and the marks against the tagger."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.columns import named
 from carelake.functions.hashing import uniform_draw
 from carelake.operators.joins import lookup
+from carelake.operators.reshape import stack
 from carelake.runtime import materialize
 from carelake.text.entities import EntityTagger, usable_marks
 
@@ -56,3 +58,36 @@ def held_out_accuracy(texts: DataFrame, seed: int, test_share: float = 0.25) ->
     found = EntityTagger.train(training).mentions(F.col("text"))
     compared = materialize(usable_marks(texts.where(held_out)).withColumn("found", found))
     return score_mentions(compared, usable_marks(training))
+
+
+def disagreements(compared: DataFrame) -> DataFrame:
+    """For texts with their `key`, `marks` and the mentions `found`: one row for each stretch on which those differ.
+
+    It has the `start`, `length` and `entity`, the `marked_label` and `found_label`, and the `finding`. A mention whose
+    ends differ gives two rows, one 'not found' and one 'not marked'. Repeats of a text and key give their rows once.
+    """
+    marked, found = _spans("marks"), _spans("found")
+    sides = {"marked_label": F.array_except(marked, found), "found_label": F.array_except(found, marked)}
+    listed = compared.withColumns(sides).unpivot(["key", "text"], list(sides), "side", "spans")
+    spans = listed.select("key", "text", "side", F.inline("spans"))
+    stretches = spans.groupBy("key", "start", "length", F.substr("text", "start", "length").alias("entity"))
+    labelled = stretches.agg(*(F.min(F.when(F.col("side") == side, F.col("label"))).alias(side) for side in sides))
+    finding = F.when(F.isnull("marked_label"), "not marked").when(F.isnull("found_label"), "not found")
+    return labelled.withColumn("finding", finding.otherwise("other label"))
+
+
+def doubtful_marks(texts: DataFrame, key: str, seed: int, folds: int = 3) -> DataFrame:
+    """What readers should look at again: the `disagreements` of every marked text with a tagger that never saw it.
+
+    Texts are dealt into `folds` by their content, and each fold is tagged after learning from the others' marks.
+    """
+    if folds < 2:
+        raise ValueError("An audit needs at least two folds")
+    fold = F.floor(folds * uniform_draw(seed, "audit", "text"))
+
+    def of_fold(number: int) -> DataFrame:
+        tagger = EntityTagger.train(texts.withColumn("marks", F.when(fold != number, F.col("marks"))))
+        audited = usable_marks(texts.where(fold == number), key=named(key))
+        return audited.withColumn("found", tagger.mentions(F.col("text")))
+
+    return disagreements(stack(map(of_fold, range(folds)))).withColumnRenamed("key", key)

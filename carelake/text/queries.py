@@ -7,11 +7,13 @@ from carelake.runtime import scratch_folder
 from carelake.sources.tables import read_table, write_table
 from carelake.text import lemmas, stemming, term_weights, tokens
 from carelake.text.entities import EntityTagger
-from carelake.text.entity_accuracy import held_out_accuracy
+from carelake.text.entity_accuracy import doubtful_marks, held_out_accuracy
+from carelake.text.entity_index import index_entities, with_full_names
 from carelake.text.gazetteer import find_mentions, registry_gazetteer
 from carelake.text.listed_names import listed_marks, unlisted_name_recall
 from carelake.text.pages import page_openings, paragraph_texts
 from carelake.text.sentences import SentenceSplitter
+from carelake.text.term_vectors import TermModel
 
 EXCERPT_WORDS = 2000
 STEMMED_EXCERPT_WORDS = 2500
@@ -89,6 +91,13 @@ def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_weights.tf_idf_weights(_documents(spark, data_dir))
 
 
+def tf_idf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as a sparse TF-IDF vector over integer term ids, by a vocabulary that is fitted and stored."""
+    documents, folder = _documents(spark, data_dir), scratch_folder(spark, "term-model")
+    TermModel.fit(documents).save(folder)
+    return TermModel.load(spark, folder).vectors(documents, "doc_id")
+
+
 def place_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions of the registry's facilities, districts and provinces in order notes."""
     gazetteer = registry_gazetteer(read_table(spark, data_dir, "facilities"))
@@ -106,6 +115,16 @@ def article_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return _article_tagger(spark, data_dir).tag(_articles(spark, data_dir), "article_id")
 
 
+def article_entity_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone and everything that the news articles name, with surnames and acronyms counted under the full name."""
+    return index_entities(with_full_names(article_entities(spark, data_dir), "article_id"), "article_id")
+
+
+def article_mark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places in the marked articles where a reader and a tagger trained on other articles disagree."""
+    return doubtful_marks(_articles(spark, data_dir), "article_id", SEED)
+
+
 def entity_tagger_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tagger's precision and recall per label on held-out articles, for all names and for those it never saw."""
     return held_out_accuracy(_articles(spark, data_dir), SEED)

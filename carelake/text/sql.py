@@ -58,6 +58,8 @@ TF_IDF = f"""
           FROM (SELECT *, count(*) OVER (PARTITION BY term) AS df FROM {_TERM_COUNTS}))
 """
 
+TERM_VECTOR_CELLS = f"SELECT doc_id, dense_rank() OVER (ORDER BY term) - 1 AS term_index, weight FROM ({TF_IDF})"
+
 PLACE_MENTIONS = r"""
     WITH entries AS (
         SELECT DISTINCT regexp_extract_all(lower(listed), '[\pL\pN]+') AS phrase, label

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import once
+from carelake.functions.columns import ColumnOrName, once
 from carelake.operators.joins import broadcast_if_small, lookup
 from carelake.operators.ordering import number_rows
 from carelake.operators.split_join import HEAD_LIMIT_BYTES, demand_for, look_up_each
@@ -25,9 +25,14 @@ def _run_lengths(ordered: Column) -> Column:
     return once(F.array_compact(marks), runs)
 
 
+def term_bag(text: ColumnOrName) -> Column:
+    """A text's distinct terms in code-point order, as structs of `term` and `term_count`."""
+    return once(F.sort_array(terms(text)), _run_lengths)
+
+
 def term_counts(documents: DataFrame) -> DataFrame:
     """One row per document and term. Terms are counted inside the document's row, so no token is shuffled."""
-    return documents.select("doc_id", F.inline(once(F.sort_array(terms("text")), _run_lengths)))
+    return documents.select("doc_id", F.inline(term_bag("text")))
 
 
 def vocabulary(documents: DataFrame) -> DataFrame:
@@ -54,7 +59,7 @@ def tf_idf_weights(documents: DataFrame, limit_bytes: int = HEAD_LIMIT_BYTES) ->
         counts = runs["term_count"].cast("array<int>")
         return F.struct(F.array_join(runs["term"], " ").alias("terms"), counts.alias("tf"))
 
-    bag = once(once(F.sort_array(terms("text")), _run_lengths), packed)
+    bag = once(term_bag("text"), packed)
     bags, corpus = materialize_and_measure(documents.select("doc_id", bag.alias("bag")), size=F.count("*"))
     bags = bags.where(F.col("bag.terms") != "").select("doc_id", F.split("bag.terms", " ").alias("term"), "bag.tf")
     frequencies = materialize(demand_for(bags, "term"))

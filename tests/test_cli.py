@@ -94,9 +94,21 @@ def test_what_is_learned_from_articles_is_applied_to_other_texts(spark, call, tm
     call("split-sentences", splitter=tmp_path / "splitter", **other)
     assert "PERSON,unseen" in text_of(tmp_path / "tagger/accuracy.csv")
     assert read_table(spark, tmp_path, "mentions").columns[:4] == ["doc_id", "mention_no", "entity", "label"]
+    assert read_table(spark, tmp_path, "entities").columns[:3] == ["name", "label", "mentions"]
     assert read_table(spark, tmp_path, "sentences").count() > 1000
 
 
+def test_documents_are_vectorized_by_the_terms_of_articles(spark, call, tmp_path):
+    call("fit-terms", texts=_source("articles"), model=tmp_path / "terms", min_documents=2, max_share=0.9)
+    call("vectorize", texts=_source("documents"), id_column="doc_id", model=tmp_path / "terms", output=tmp_path)
+    assert read_table(spark, tmp_path, "term_vectors").count() == spark.read.parquet(_source("documents")).count()
+
+
+def test_marks_are_audited(spark, call, tmp_path):
+    call("audit-marks", texts=_source("articles"), id_column="article_id", folds=2, output=tmp_path)
+    assert read_table(spark, tmp_path, "doubtful_marks").columns[::6] == ["article_id", "finding"]
+
+
 def test_a_tagger_is_taught_a_new_label_by_a_gazetteer(spark, call, tmp_path):
     # The note and the drug in it are made up.
     spark.sql("SELECT 'We gave Tolimax twice.' AS text").write.parquet(str(tmp_path / "notes"))
