@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from hashlib import sha256
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,7 @@ _LEAST_ODDS = 0.002
 # A chance meeting moves a whole vector, which costs about as much as this many tables. A few are not worth avoiding.
 _MEETING_COST, _FEW_MEETINGS = 16, 8
 _SAMPLED_VALUES = 2**23
-_TASK_ENTRIES, _RUN_NODES = 2**24, 1024
+_TASK_ENTRIES = 2**24
 _NO_VECTORS = pa.array([], pa.list_(pa.float64()))
 # Up to this many blocks, comparing all of a crowd costs less than hashing it from its centre.
 _CROWDED_BLOCKS = 4
@@ -90,24 +91,41 @@ def _digests(vectors: pa.Array) -> pa.Array:
     return pa.array([sha256(values[low:high]).digest() if good else None for low, high, good in spans], pa.binary())
 
 
-def _closest_buckets(rotations: list[np.ndarray], probes: int, salt: int | np.ndarray) -> np.ndarray:
-    """For each vector, given as a row of each rotation, the hashes of its `probes` closest buckets.
+def _top_rows(keys: np.ndarray, count: int) -> np.ndarray:
+    """For each column of unsigned 32-bit keys, the rows of the `count` largest, largest first, without sorting.
+
+    A key's lowest bits give way to its row. Subtracting the largest then wraps the others round above it, in order.
+    """
+    row_bits = np.uint32((1 << (len(keys) - 1).bit_length()) - 1)
+    keys, steps = keys & ~row_bits, np.empty((min(count, len(keys)), keys.shape[1]), np.uint32)
+    keys |= np.arange(len(keys), dtype=np.uint32)[:, None]
+    for step in steps:
+        keys -= keys.max(0, out=step)
+    return np.array(list(accumulate(steps)), np.intp) & row_bits
+
+
+def closest_buckets(rotations: Sequence[np.ndarray], probes: int, salt: int | np.ndarray) -> np.ndarray:
+    """For each vector, given as a float32 column of each rotation, a row of the hashes of its `probes` closest buckets.
 
     A vertex costs the square of how far its coordinate falls short of the largest. The cheapest combinations are built
-    up one polytope at a time.
+    up one polytope at a time. The bits of a float without its sign are ordered like its magnitude.
     """
-    rows = np.arange(len(rotations[0]))[:, None]
-    buckets, costs = np.full((len(rows), 1), salt, np.uint64), np.zeros((len(rows), 1), np.float32)
+    columns = np.arange(rotations[0].shape[1])
+
+    def picked(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return table.take(rows * len(columns) + columns)
+
+    buckets, costs = np.full((1, len(columns)), salt, np.uint64), np.zeros((1, len(columns)), np.float32)
     for rotated in rotations:
-        axes = np.argsort(-np.abs(rotated))[:, :probes]
-        values = rotated[rows, axes]
-        vertices, shortfalls = 2 * axes + (values < 0), (np.abs(values[:, :1]) - np.abs(values)) ** 2
-        combined = (costs[:, :, None] + shortfalls[:, None, :]).reshape(len(rows), -1)
-        cheapest = np.argsort(combined, kind="stable")[:, :probes]
-        so_far, added = np.divmod(cheapest, axes.shape[1])
-        buckets = extend_hashes(buckets[rows, so_far], vertices[rows, added].astype(np.uint64))
-        costs = combined[rows, cheapest]
-    return buckets
+        axes = _top_rows(rotated.view(np.uint32) << 1, probes)
+        values = picked(rotated, axes)
+        vertices, shortfalls = 2 * axes + (values < 0), (np.abs(values[0]) - np.abs(values)) ** 2
+        combined = (costs[:, None] + shortfalls).reshape(-1, len(columns))
+        cheapest = _top_rows(~combined.view(np.uint32), probes)
+        so_far = cheapest // len(axes)
+        added = picked(vertices, cheapest - so_far * len(axes)).astype(np.uint64)
+        buckets, costs = extend_hashes(picked(buckets, so_far), added), picked(combined, cheapest)
+    return buckets.T
 
 
 def _meeting_odds(
@@ -120,7 +138,8 @@ def _meeting_odds(
     random, met = np.random.default_rng(seed), np.zeros(len(cosines), np.int64)
 
     def closest(rotations: np.ndarray) -> np.ndarray:
-        return _closest_buckets([rotated[:, :size] for rotated, size in zip(rotations, axes)], probes, 0)
+        columns = [np.ascontiguousarray(rotated.T[:size], np.float32) for rotated, size in zip(rotations, axes)]
+        return closest_buckets(columns, probes, 0)
 
     for _ in range(pairs // _CALIBRATION_PAIRS):
         one, noise = random.standard_normal((2, len(axes), _CALIBRATION_PAIRS, _AXES))
@@ -236,16 +255,16 @@ class CrossPolytopeHash:
             # The fewer rows go on to later tables, the more of those tables are worked on at once.
             numbers = np.arange(done, min(done + max(_HASHED_VALUES // (len(padded) * len(rows)), 1), tables.max()))
             draws = random.random((len(numbers), len(axes), _ROTATION_ROUNDS, len(padded), 1))
-            rotations = []
+            rotations, unrotated = [], padded.take(rows, 1)[:, None]
             for size, rounds in zip(axes, np.moveaxis(np.where(draws < 0.5, np.float32(-1), np.float32(1)), 0, 3)):
-                columns = padded.take(rows, 1)[:, None]
+                columns = unrotated
                 for signs in rounds:
                     columns = hadamard(np.multiply(columns, signs, order="C"))
-                rotations.append(np.ascontiguousarray(columns[:size].reshape(size, -1).T))
+                rotations.append(columns[:size].reshape(size, -1))
             owners, table = np.tile(rows, len(numbers)), np.repeat(numbers, len(rows))
             salts = extend_hashes(np.full(len(table), length << 32 | view, np.uint64), table.astype(np.uint64))
             wanted, done = table < tables[owners], numbers[-1] + 1
-            yield owners[wanted], _closest_buckets(rotations, self.probes, salts[:, None])[wanted]
+            yield owners[wanted], closest_buckets(rotations, self.probes, salts)[wanted]
 
 
 def _sample(items: DataFrame, count: int, size: int, seed: int) -> pa.Array:
@@ -266,7 +285,7 @@ def _crowds(sample: pa.Array, count: int, threshold: float, least_size: int) ->
 def _in_small_tasks(items: DataFrame, entries: int) -> DataFrame:
     """Partitions sized by the work of hashing rather than by bytes. Runs of nodes stay together, to be packed so."""
     tasks = max(task_count(items.sparkSession), entries // _TASK_ENTRIES)
-    return items.repartition(tasks, F.floor(F.col("node") / _RUN_NODES)).sortWithinPartitions("node")
+    return items.repartitionByRange(tasks, "node").sortWithinPartitions("node")
 
 
 def _verify(threshold: float, tile: pa.Table) -> pa.Table:

@@ -1,11 +1,14 @@
 import math
+from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from carelake.llm import queries
-from carelake.llm.embeddings import CrossPolytopeHash, hadamard, link_near_vectors
+from carelake.llm.embeddings import CrossPolytopeHash, closest_buckets, hadamard, link_near_vectors
+from carelake.llm.words import extend_hashes
 from tests.llm.corpus import classes_by_brute_force, documents
 from tests.support import assert_rows
 
@@ -23,6 +26,28 @@ def test_the_fast_transform_is_the_hadamard_matrix():
     np.testing.assert_allclose(hadamard(np.eye(16)), np.array(signs) / 4)
 
 
+@pytest.mark.parametrize(("axes", "probes"), [((64,), 4), ((64, 5), 1), ((7, 6, 1), 4), ((3, 2), 9)])
+def test_the_probed_buckets_are_the_cheapest_of_all_combinations_of_vertices(axes, probes):
+    chance = np.random.default_rng(0)
+    rotations = [chance.standard_normal((size, 40), np.float32) for size in axes]
+
+    def vertices(values: np.ndarray) -> list[tuple]:
+        return [((max(abs(values)) - abs(value)) ** 2, 2 * axis + int(value < 0)) for axis, value in enumerate(values)]
+
+    def bucket(combination: tuple) -> int:
+        return reduce(extend_hashes, (vertex for _, vertex in combination), np.array([7], np.uint64)).item()
+
+    for column, found in enumerate(closest_buckets(rotations, probes, 7)):
+        combinations = product(*(vertices(rotated[:, column]) for rotated in rotations))
+        cheapest = sorted(combinations, key=lambda combination: sum(cost for cost, _ in combination))[:probes]
+        assert found.tolist() == list(map(bucket, cheapest))
+
+
+def test_tied_coordinates_still_give_distinct_probes():
+    ties = [np.array([[0, 1]] * 64, np.float32)] * 2
+    assert [len(set(found)) for found in closest_buckets(ties, 4, 0).tolist()] == [4, 4]
+
+
 @pytest.mark.parametrize(("length", "table_size"), [(3, 10**3), (64, 10**5), (200, 10**8)])
 def test_pairs_at_the_threshold_meet_as_often_as_asked(length, table_size):
     one, noise = np.random.default_rng(1).standard_normal((2, 1000, length))
