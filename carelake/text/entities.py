@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from carelake.operators.joins import broadcast_if_small, lookup
 from carelake.operators.reshape import stack
 from carelake.operators.validation import collect_at_most
-from carelake.runtime import materialize, ship_with_tasks
+from carelake.runtime import materialize, materialize_and_measure, ship_with_tasks
 from carelake.sources.filesystem import Folder
 from carelake.text.gazetteer import normalized_entries
 from carelake.text.name_swaps import NAME_SHAPES, Shapes, swapped_copies
 from carelake.text.perceptron import UNKNOWN, Perceptron, SequenceModel, fit_sequences
-from carelake.text.token_features import FEATURE_BITS, Tokens, pieces
+from carelake.text.token_features import FEATURE_BITS, Tokens, excerpt_features, pieces
 from carelake.text.tokens import occurrences, words_and_numbers
 
 MAX_LABELS = 30
@@ -37,6 +37,7 @@ _DESCRIPTION = "tagger.json"
 _TOKENS_AT_ONCE = 200_000
 # Training cuts texts about this often, between mentions, so that a long text gives many examples.
 _EXAMPLE_TOKENS = 24
+_EXAMPLES = "features array<int>, attributes binary, borrowed binary, tags array<int>"
 
 
 def allowed_transitions(labels: int) -> np.ndarray:
@@ -101,11 +102,17 @@ def _marked_tags(tokens: Tokens, marks: pa.Array, labels: Sequence[str], unread:
 def _examples(labels: Sequence[str], common: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, tokens in (block for batch in batches for block in _in_blocks(batch)):
         unread = np.repeat(rows["is_hint"].to_numpy(zero_copy_only=False), tokens.lengths) & tokens.may_be_named()
-        tags, features = _marked_tags(tokens, rows["marks"], labels, unread), tokens.features(common)
+        tags = _marked_tags(tokens, rows["marks"], labels, unread)
         places = np.arange(len(tags)) - np.repeat(tokens.offsets[:-1], tokens.lengths)
         cuts = np.union1d(tokens.offsets, np.flatnonzero((places % _EXAMPLE_TOKENS == 0) & (np.roll(tags, 1) == 0)))
-        listed = pa.ListArray.from_arrays(cuts * features.shape[1], features.ravel())
-        yield pa.record_batch({"features": listed, "tags": pa.ListArray.from_arrays(cuts, tags)})
+        examples = pa.record_batch({**tokens.excerpts(common, cuts), "tags": pa.ListArray.from_arrays(cuts, tags)})
+        # Leaving out a block's copies here keeps a much reprinted passage from flooding the task that gets its shard.
+        contents = (examples[name].to_numpy(zero_copy_only=False) for name in ("attributes", "borrowed", "tags"))
+        distinct = {tuple(map(bytes, content)): row for row, content in enumerate(zip(*contents))}
+        kept = np.isin(np.arange(len(examples)), list(distinct.values()))
+        stretches = np.flatnonzero(np.diff(kept, prepend=False, append=False)).reshape(-1, 2)
+        if distinct:
+            yield pa.concat_batches([examples[first:stop] for first, stop in stretches.tolist()])
 
 
 def _mentions(labels: Sequence[str], common: pa.Array, model: SequenceModel, texts: pa.Array) -> pa.Array:
@@ -158,12 +165,14 @@ class EntityTagger:
         if hints is not None:
             marked = stack([marked, usable_marks(hints).where(F.size("marks") > 0).withColumn("is_hint", F.lit(True))])
             corpus = stack([corpus, hints.select("text")])
-        marked = materialize(marked)
+        marked, size = materialize_and_measure(marked, tokens=F.sum(F.size(pieces(F.col("text")))))
         used = collect_at_most(marked.select(F.explode("marks.label")).distinct(), MAX_LABELS, "labels")
         labels, common = sorted(label for (label,) in used if label != NO_MENTION), count_common_words(corpus)
         tokenised = marked.select(pieces(F.col("text")).alias("pieces"), "marks", "is_hint").where(F.lit(bool(labels)))
-        examples = tokenised.mapInArrow(partial(_examples, labels, common), "features array<int>, tags array<int>")
-        return cls(labels, common, fit_sequences(examples, 2**FEATURE_BITS, allowed_transitions(len(labels)), learner))
+        examples = tokenised.mapInArrow(partial(_examples, labels, common), _EXAMPLES)
+        allowed, tokens, stored = allowed_transitions(len(labels)), size["tokens"] or 0, ("attributes", "borrowed")
+        model = fit_sequences(examples, 2**FEATURE_BITS, allowed, learner, tokens, stored, excerpt_features)
+        return cls(labels, common, model)
 
     def adapted_to(self, texts: DataFrame, text_column: str = "text") -> "EntityTagger":
         """The same tagger, knowing another corpus's common words too. They open its sentences, but name nothing."""

@@ -7,21 +7,27 @@ The model is the mean of the weights over all steps, which is what lets it shrug
 A tag may be `UNKNOWN`. The best path that agrees with the known tags then stands in for the right one (Fernandes and
 Brefeld, 2011), so a partly marked text teaches nothing about its other words.
 
-Only weights travel, and their number is fixed. Changes are whole numbers, so their sums don't depend on the order of
-adding, and a fit is the same whatever the file layout and the number of executors.
+Examples are shuffled once, and each shard is stored as one compressed row. A task takes many shards, steps through
+several of them together, and adds up their changes before it hands them on.
+
+From then on only weights travel, and their number is fixed. Changes are whole numbers, so their sums don't depend on
+the order of adding, and a fit is the same whatever the file layout and the number of executors.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.runtime import materialize, materialize_and_measure, ship_with_tasks
+from carelake.functions.batches import compressed, decompressed
+from carelake.runtime import materialize, ship_with_tasks
 from carelake.text.viterbi import best_paths
 
 log = logging.getLogger(__name__)
@@ -30,6 +36,25 @@ UNKNOWN = -1
 
 # Mean changes are rounded to this many parts of one.
 _RESOLUTION = 1024
+_SHARDS_PER_TASK = 256
+# Shards that step together have a copy of the weights each. These bound the copies and the shards' features.
+_WEIGHT_BYTES_AT_ONCE, _TOKENS_AT_ONCE = 2**27, 300_000
+# The tasks' changes are added up in ranges of this many weights.
+_CELLS_PER_RANGE = 2**18
+
+# Gives stored examples, with these numbers of tokens, a row of features per token.
+FeatureReader = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
+
+
+def _summed_weights(weights: np.ndarray, features: np.ndarray, first_rows: np.ndarray) -> np.ndarray:
+    """Per token, the sum of the rows of `weights` that its features name, counted from its entry in `first_rows`."""
+    scores = np.zeros((len(features), weights.shape[1]), weights.dtype)
+    for column in features.T:
+        if 4 * np.count_nonzero(column) > len(column):
+            scores += weights.take(column + first_rows, axis=0)
+        elif len(tokens := (column != 0).nonzero()[0]):
+            scores[tokens] = scores.take(tokens, axis=0) + weights.take(column[tokens] + first_rows[tokens], axis=0)
+    return scores
 
 
 @dataclass(frozen=True)
@@ -42,7 +67,7 @@ class SequenceModel:
 
     def token_scores(self, features: np.ndarray) -> np.ndarray:
         """Each token's summed weights for each tag. `features` has a row of feature numbers per token."""
-        return sum(self.weights.take(column, axis=0) for column in features.T)
+        return _summed_weights(self.weights, features, np.zeros(len(features), np.int64))
 
     def transitions(self) -> np.ndarray:
         """The score of each tag (column) after another (row)."""
@@ -68,60 +93,168 @@ class Perceptron:
     dropout: float = 0.25
     seed: int = 0
 
-    def one_pass(self, start: SequenceModel, epoch: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each `cell` of the weights that a shard changes: its `final` change, and its `mean` over all steps."""
-        model, chance = SequenceModel(start.weights.copy(), start.allowed), np.random.default_rng([self.seed, epoch])
-        (final, timed), steps = np.zeros((2, model.weights.size), np.int64), 0
-        for batch in batches:
-            shuffled = batch.take(chance.permutation(len(batch)))
-            for first in range(0, len(batch), self.sequences_per_step):
-                for cells, amount in self._corrections(model, shuffled.slice(first, self.sequences_per_step), chance):
-                    np.add.at(model.weights.ravel(), cells, np.float32(amount))
-                    np.add.at(final, cells, amount)
-                    np.add.at(timed, cells, amount * steps)
-                steps += 1
-        cells = np.flatnonzero(final | timed)
-        mean = np.rint(_RESOLUTION * (final[cells] - timed[cells] / max(steps, 1))).astype(np.int64)
-        yield pa.record_batch({"cell": cells, "final": final[cells], "mean": mean})
-
-    def _corrections(
-        self, model: SequenceModel, examples: pa.RecordBatch, chance: np.random.Generator
+    def one_pass(
+        self, shared: Broadcast, epoch: int, read: FeatureReader, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Per range of weights, the summed `changes` by a task's shards: `final`, and the `mean` over all steps.
+
+        `shared` holds the fields of the `SequenceModel` that every shard starts from.
+        """
+        start = SequenceModel(*shared.value)
+        together = max(1, min(_WEIGHT_BYTES_AT_ONCE // start.weights.nbytes, _TOKENS_AT_ONCE // self.shard_tokens))
+        sums, copies = np.zeros((2, start.weights.size), np.int64), None
+        for stored in batched((shard for batch in batches for shard in batch["examples"]), together):
+            copies = np.tile(start.weights, (len(stored), 1, 1)) if copies is None else copies
+            shards = (self._steps(decompressed(shard), epoch, read) for shard in stored)
+            cells, *changes = self._changes(start, copies, list(shards))
+            for total, change in zip(sums, changes):
+                np.add.at(total, cells, change)
+        for first in range(0, start.weights.size, _CELLS_PER_RANGE):
+            yield _range_row(first, *sums[:, first : first + _CELLS_PER_RANGE])
+
+    def _steps(self, shard: pa.RecordBatch, epoch: int, read: FeatureReader) -> list[tuple]:
+        """For each step of a pass over a shard: a column of features per token, the tags and the sequences' lengths."""
+        chance = np.random.default_rng([self.seed, epoch])
+        shuffled = shard.take(chance.permutation(len(shard)))
+        tags, lengths = shuffled["tags"].flatten().to_numpy(), shuffled["tags"].value_lengths().to_numpy()
+        features = read(shuffled, lengths)
+        kept = features.T * np.ascontiguousarray((chance.random(features.shape) >= self.dropout).T)
+        firsts = np.arange(self.sequences_per_step, len(lengths), self.sequences_per_step)
+        cuts = np.cumsum(lengths)[firsts - 1]
+        return list(zip(np.split(kept, cuts, axis=1), np.split(tags, cuts), np.split(lengths, firsts)))
+
+    def _changes(self, start: SequenceModel, weights: np.ndarray, shards: Sequence[list]) -> tuple[np.ndarray, ...]:
+        """Take the shards' steps together. For each shard and cell that it changes: the cell, final and mean change.
+
+        `weights` holds a copy of the starting ones for each shard, and does so again afterwards.
+        """
+        counts, made = np.array([len(steps) for steps in shards]), []
+        for step in range(counts.max()):
+            active = np.flatnonzero(counts > step)
+            features, tags, lengths = zip(*(shards[shard][step] for shard in active))
+            owners = np.repeat(active, [len(part) for part in lengths])
+            examples = np.hstack(features).T, np.concatenate(tags), np.concatenate(lengths)
+            made += [(*change, step) for change in self._correct(weights, start.allowed, owners, *examples)]
+        changed, amounts, steps = zip(*made)
+        amounts, steps = (np.repeat(values, [len(cells) for cells in changed]) for values in (amounts, steps))
+        cells, numbers = np.unique(np.concatenate(changed), return_inverse=True)
+        final, timed = np.bincount(numbers, amounts), np.bincount(numbers, amounts * steps)
+        mean = np.rint(_RESOLUTION * (final - timed / counts[cells // start.weights.size]))
+        weights.ravel()[cells] = start.weights.take(cells % start.weights.size)
+        weights[:, -len(start.allowed) :] = start.weights[-len(start.allowed) :]
+        return cells % start.weights.size, final.astype(np.int64), mean.astype(np.int64)
+
+    def _correct(
+        self,
+        weights: np.ndarray,
+        allowed: np.ndarray,
+        owners: np.ndarray,
+        features: np.ndarray,
+        right: np.ndarray,
+        lengths: np.ndarray,
     ) -> Iterator[tuple[np.ndarray, int]]:
-        """The cells to raise, which are the right tags', and those to lower, which are the predicted tags'."""
-        right, lengths = examples["tags"].flatten().to_numpy(), examples["tags"].value_lengths().to_numpy()
-        features, tag_count = examples["features"].flatten().to_numpy().reshape(len(right), -1), len(model.allowed)
-        features = features * (chance.random(features.shape) >= self.dropout)
-        scores, known = model.token_scores(features), right != UNKNOWN
+        """Raise the right tags' cells and lower the predicted tags', in the `weights` of each sequence's owner.
+
+        Gives the cells with their amounts, less the transitions on which both paths agree.
+        """
+        _, rows, tag_count = weights.shape
+        first_rows, transitions = np.repeat(owners * rows, lengths), weights[owners, -tag_count:]
+        decode = partial(best_paths, lengths=lengths, transitions=np.where(allowed, transitions, -np.inf))
+        scores, known = _summed_weights(weights.reshape(-1, tag_count), features, first_rows), right != UNKNOWN
         ruled_out = (np.arange(tag_count) != right[:, None]) & known[:, None]
-        predicted = best_paths(scores + self.margin * ruled_out, lengths, model.transitions())
+        predicted = decode(scores + self.margin * ruled_out)
         if not known.all():
-            right = best_paths(np.where(ruled_out, -np.inf, scores), lengths, model.transitions())
+            right = decode(np.where(ruled_out, -np.inf, scores))
+
+        wrong, paths = np.flatnonzero(predicted != right), np.stack([right, predicted])
+        preceding, mistaken = np.roll(paths, 1, axis=1), features[wrong]
+        preceding[:, np.cumsum(lengths) - lengths] = 0
+        moves = (first_rows + rows - tag_count + preceding) * tag_count + paths
+        for tags, taken, amount in zip(paths, moves, (1, -1)):
+            cells = ((mistaken + first_rows[wrong, None]) * tag_count + tags[wrong, None])[mistaken > 0]
+            np.add.at(weights.ravel(), np.append(cells, taken), np.float32(amount))
+            yield np.append(cells, taken[moves[0] != moves[1]]), amount
+
+
+def _range_row(first: int, final: np.ndarray, mean: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"first": [first], "changes": [compressed(pa.record_batch({"final": final, "mean": mean}))]})
 
-        wrong = predicted != right
-        for tags, amount in ((right, 1), (predicted, -1)):
-            preceding = np.roll(tags, 1)
-            preceding[np.cumsum(lengths) - lengths] = 0
-            yield (features[wrong] * tag_count + tags[wrong, None])[features[wrong] > 0], amount
-            yield (len(model.weights) - tag_count + preceding) * tag_count + tags, amount
 
+def _range_changes(value: pa.BinaryScalar) -> np.ndarray:
+    return np.stack([column.to_numpy() for column in decompressed(value).columns])
 
-def fit_sequences(sequences: DataFrame, feature_count: int, allowed: np.ndarray, learner: Perceptron) -> SequenceModel:
-    """Learn from all rows of `features` (the same number per token, end to end) and `tags`, both lists of int."""
-    sequences, size = materialize_and_measure(sequences, tokens=F.sum(F.size("tags")))
-    shards, draw = max(1, -(-(size["tokens"] or 0) // learner.shard_tokens)), F.xxhash64("features", "tags")
+
+def _added_up(rows: pa.Table) -> pa.Table:
+    return pa.table(_range_row(rows["first"][0].as_py(), *sum(map(_range_changes, rows["changes"]))))
+
+
+def _without_copies(examples: pa.RecordBatch) -> pa.RecordBatch:
+    """The first of each run of examples with the same `draw` and `check`."""
+    draws, checks = examples["draw"].to_numpy(), examples["check"].to_numpy()
+    return examples.filter(np.append(True, (draws[1:] != draws[:-1]) | (checks[1:] != checks[:-1])))
+
+
+def _shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From sorted examples, a row per shard with its distinct `examples`."""
+    runs = (
+        _without_copies(batch.slice(first, count))
+        for batch in batches
+        for first, count in zip(*np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)[1:])
+    )
+    for _, parts in groupby(runs, lambda run: run["shard"][0].as_py()):
+        examples = _without_copies(pa.concat_batches(list(parts))).drop_columns(["shard", "draw", "check"])
+        yield pa.record_batch({"examples": [compressed(examples)]})
+
+
+def _deal(sequences: DataFrame, stored: Sequence[str], shards: int) -> DataFrame:
+    """Checkpoint the shards, each with its examples' `tags` and `stored` columns in an order fixed by their content."""
     # Copies of an example count once, so a much reprinted text neither fills a shard nor outvotes the others.
-    dealt = materialize(sequences.distinct().repartition(shards, draw).sortWithinPartitions(draw))
+    # They are told by two hashes, 128 bits in all.
+    hashes = F.xxhash64("features", "tags").alias("draw"), F.xxhash64("tags", "features").alias("check")
+    drawn = sequences.select(*hashes, "tags", *stored).withColumn("shard", F.pmod(F.hash("draw"), F.lit(shards)))
+    cores = sequences.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shards, cores * -(-shards // (cores * _SHARDS_PER_TASK)))
+    ordered = drawn.repartitionById(tasks, F.col("shard") % tasks).sortWithinPartitions("shard", "draw", "check")
+    return materialize(ordered.mapInArrow(_shard_rows, "examples binary"))
+
+
+def _listed_features(examples: pa.RecordBatch, lengths: np.ndarray) -> np.ndarray:
+    return examples["features"].flatten().to_numpy().reshape(lengths.sum(), -1)
+
+
+def fit_sequences(
+    sequences: DataFrame,
+    feature_count: int,
+    allowed: np.ndarray,
+    learner: Perceptron,
+    tokens: int | None = None,
+    stored: Sequence[str] = ("features",),
+    read: FeatureReader = _listed_features,
+) -> SequenceModel:
+    """Learn from all rows of `features` (the same number per token, end to end) and `tags`, both lists of int.
+
+    Giving the number of all `tokens` saves a pass over the rows. Where `read` can rebuild the features from smaller
+    columns, name those as `stored`; the features themselves are then never written to disk.
+    """
+    if tokens is None:
+        tokens = sequences.select(F.sum(F.size("tags"))).first()[0] or 0
+    shards = max(1, -(-tokens // learner.shard_tokens))
+    dealt, ranges = _deal(sequences, stored, shards), "first long, changes binary"
 
     model = SequenceModel(np.zeros((feature_count + len(allowed), len(allowed)), np.float32), allowed)
     weights, averaged = model.weights.ravel(), np.zeros(model.weights.size)
     for epoch in range(learner.epochs):
-        changes = dealt.mapInArrow(partial(learner.one_pass, model, epoch), "cell long, final long, mean long")
-        mixed = changes.groupBy("cell").agg(F.sum("final"), F.sum("mean")).toArrow()
-        cells, final, mean = (column.to_numpy() for column in mixed.columns)
+        shared = sequences.sparkSession.sparkContext.broadcast((model.weights, allowed))
+        changes = dealt.mapInArrow(partial(learner.one_pass, shared, epoch, read), ranges)
+        mixed = changes.groupBy("first").applyInArrow(_added_up, ranges).toArrow()
+        shared.destroy()
+        final, mean = sums = np.zeros((2, weights.size), np.int64)
+        for first, value in zip(mixed["first"].to_pylist(), mixed["changes"]):
+            sums[:, first : first + _CELLS_PER_RANGE] = _range_changes(value)
         averaged += weights
-        averaged[cells] += mean / (_RESOLUTION * shards)
-        weights[cells] += final / shards
-        log.info("Epoch %d changed %d weights in %d shards", epoch + 1, len(cells), shards)
+        averaged += mean / (_RESOLUTION * shards)
+        weights += final / shards
+        log.info("Epoch %d changed %d weights in %d shards", epoch + 1, np.count_nonzero(final | mean), shards)
     return SequenceModel((averaged / learner.epochs).astype(np.float32).reshape(model.weights.shape), allowed)
 
 

@@ -48,6 +48,11 @@ _OWN = [
 # Patterns, and what stands for them in a token's shape: "McLean-2" has the shape "XxXx-0". Rare symbols share one.
 _SHAPES = {r"\p{Lu}+": "X", r"[\p{Ll}\p{Lo}\p{M}]+": "x", r"\p{N}": "0", "0{6,}": "00000", "^[^Xx0.,]$": "#"}
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_ATTRIBUTES = ("word", "kind", "prefix", "suffix", "gap")
+# The greatest distance in a template.
+_REACH = 3
+# A token has a feature for each template, and then those that it borrows from three other uses of its word.
+_LOCAL, _BORROWED = len(_CONTEXT + _OWN), 3 * len(_CONTEXT)
 
 
 def pieces(text: Column) -> Column:
@@ -115,9 +120,33 @@ class Tokens:
         A word that is not in lower case also takes on the context of its first, previous and next use in the same text,
         which is how a bare surname learns from the full name (Ratinov and Roth, 2009).
         """
+        return self._features(*self._attributes(common_words))
+
+    def excerpts(self, common_words: pa.Array, cuts: np.ndarray) -> dict[str, pa.Array]:
+        """The `features` of the tokens between each two cuts, and all that `excerpt_features` needs to rebuild them.
+
+        That is the `attributes` of those tokens and their neighbours, which repeat as words do and so compress well,
+        and the few features `borrowed` from elsewhere in the text. There must be a cut between any two texts.
+        """
+        attributes, places = self._attributes(common_words)
+        features, sizes = self._features(attributes, places), np.diff(cuts) + 2 * _REACH
+        offsets = np.append(0, np.cumsum(sizes))
+        around = np.arange(offsets[-1]) + np.repeat(places[cuts[:-1]] - _REACH - offsets[:-1], sizes)
+        borrowers = np.flatnonzero(features[:, _LOCAL:].any(axis=1))
+        within = borrowers - cuts[np.searchsorted(cuts, borrowers, "right") - 1]
+        borrowed = np.column_stack([within.astype(np.int32), features[borrowers, _LOCAL:]])
+        return {
+            "features": pa.ListArray.from_arrays(cuts * features.shape[1], features.ravel()),
+            "attributes": _as_bytes(attributes.T[around], offsets),
+            "borrowed": _as_bytes(borrowed, np.searchsorted(borrowers, cuts)),
+        }
+
+    def _attributes(self, common_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A row of hashes for each of the `_ATTRIBUTES`, and the place of each token in those rows."""
         words, shapes = pc.utf8_lower(self.spellings), self.spellings
         for pattern, mark in _SHAPES.items():
-            shapes = pc.replace_substring_regex(shapes, pattern, mark)
+            distinct = shapes.dictionary_encode()
+            shapes = pc.replace_substring_regex(distinct.dictionary, pattern, mark).take(distinct.indices)
         is_common = pc.is_in(words, common_words).to_numpy(zero_copy_only=False)
         attributes = {
             "word": _hashed(words),
@@ -127,23 +156,64 @@ class Tokens:
             "gap": _hashed(pc.utf8_slice_codeunits(self.gaps, -1)),
         }
         # Texts are laid out with blanks between them, so that no template reaches from one into another.
-        reach, owners = 3, np.repeat(np.arange(len(self.lengths)), self.lengths)
-        places = np.arange(len(owners)) + reach * (owners + 1)
-        spaced = np.full(len(owners) + reach * (len(self.lengths) + 1), -1)
+        owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        places = np.arange(len(owners)) + _REACH * (owners + 1)
+        spaced = np.full(len(owners) + _REACH * (len(self.lengths) + 1), -1)
         spaced[places] = self.codes
-        attributes = {name: np.append(values, np.uint64(0))[spaced] for name, values in attributes.items()}
-
-        columns = []
-        for number, template in enumerate(_CONTEXT + _OWN, 1):
-            hashes = _mixed(np.zeros(1, np.uint64), number)
-            for attribute, distance in template:
-                hashes = _mixed(hashes, attributes[attribute][places + distance])
-            columns.append(hashes)
-        capitalised = pc.not_equal(words, self.spellings).to_numpy(zero_copy_only=False)[self.codes]
-        uses = _other_uses(_mixed(attributes["word"][places] << 31, owners.astype(np.uint64)), capitalised)
-        for number, others in enumerate(uses, 1):
-            columns += [_mixed(context[others], number) * (others >= 0) for context in columns[: len(_CONTEXT)]]
-        return np.stack([(column >> 64 - FEATURE_BITS).astype(np.int32) for column in columns]).T
+        return np.stack([np.append(attributes[name], np.uint64(0))[spaced] for name in _ATTRIBUTES]), places
+
+    def _features(self, attributes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        columns, owners = _local_features(attributes, places), np.repeat(np.arange(len(self.lengths)), self.lengths)
+        capitalised = pc.not_equal(pc.utf8_lower(self.spellings), self.spellings).to_numpy(zero_copy_only=False)
+        words = attributes[_ATTRIBUTES.index("word")][places]
+        uses = _other_uses(_mixed(words << 31, owners.astype(np.uint64)), capitalised[self.codes])
+        for use, (others, borrowed) in enumerate(zip(uses, np.split(columns[_LOCAL:], len(uses))), 1):
+            borrowers = np.flatnonzero(others >= 0)
+            lenders = places[others[borrowers]]
+            around = {distance: attributes.take(lenders + distance, axis=1) for distance in range(-_REACH, _REACH + 1)}
+            for number, column in enumerate(borrowed, 1):
+                column[borrowers] = _mixed(_template_hashes(number, around), use) >> 64 - FEATURE_BITS
+        return columns.T
+
+
+def excerpt_features(excerpts: pa.RecordBatch, lengths: np.ndarray) -> np.ndarray:
+    """The features of `Tokens.excerpts` with these numbers of tokens, from their `attributes` and `borrowed`."""
+    attributes = _from_bytes(excerpts["attributes"], np.uint64, len(_ATTRIBUTES))
+    places = np.arange(lengths.sum()) + _REACH * np.repeat(2 * np.arange(len(lengths)) + 1, lengths)
+    columns = _local_features(np.ascontiguousarray(attributes.T), places)
+    borrowed = _from_bytes(excerpts["borrowed"], np.int32, 1 + _BORROWED)
+    counts = pc.binary_length(excerpts["borrowed"]).to_numpy() // (borrowed.itemsize * (1 + _BORROWED))
+    columns[_LOCAL:, np.repeat(np.cumsum(lengths) - lengths, counts) + borrowed[:, 0]] = borrowed[:, 1:].T
+    return columns.T
+
+
+def _as_bytes(rows: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The rows of a matrix between each two offsets, as one binary value."""
+    bounds, values = offsets.astype(np.int64) * rows.shape[1] * rows.itemsize, rows.tobytes()
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def _from_bytes(values: pa.Array, kind: type, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), kind).reshape(-1, width)
+
+
+def _template_hashes(number: int, around: dict[int, np.ndarray]) -> np.ndarray:
+    """The hashes of a template, numbered from 1, given the attributes at each distance from some tokens."""
+    hashes = _mixed(np.zeros(1, np.uint64), number)
+    for attribute, distance in (_CONTEXT + _OWN)[number - 1]:
+        hashes = _mixed(hashes, around[distance][_ATTRIBUTES.index(attribute)])
+    return hashes
+
+
+def _local_features(attributes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A column of features for the token at each place, with 0 for all that it may borrow."""
+    columns, inner = np.zeros((_LOCAL + _BORROWED, len(places)), np.int32), places - _REACH
+    stop = attributes.shape[1] - _REACH
+    around = {distance: attributes[:, _REACH + distance : stop + distance] for distance in range(-_REACH, _REACH + 1)}
+    for number, column in enumerate(columns[:_LOCAL], 1):
+        column[:] = _template_hashes(number, around).take(inner) >> 64 - FEATURE_BITS
+    return columns
 
 
 def _other_uses(identities: np.ndarray, chosen: np.ndarray) -> np.ndarray:

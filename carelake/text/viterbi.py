@@ -10,22 +10,29 @@ def best_paths(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray)
 
     `scores` has a row per token, the sequences laid end to end, and a column per tag. `transitions[a, b]` scores
     tag b after tag a, and every sequence starts as if after tag 0. All sequences advance together, longest first.
+    `transitions` may also be a stack of such tables, one for each sequence.
     """
     order = np.argsort(-lengths, kind="stable")
-    starts = (np.cumsum(lengths) - lengths)[order]
-    unfinished = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0))).tolist()
-    best = np.full((len(lengths), len(transitions)), -np.inf)
-    best[:, 0] = 0
-    came_from = np.empty(scores.shape, np.min_scalar_type(len(transitions)))
-    for step, count in enumerate(unfinished):
-        tokens, options = starts[:count] + step, best[:count, :, None] + transitions
-        came_from[tokens], best[:count] = options.argmax(axis=1), options.max(axis=1) + scores[tokens]
-
-    tags, current = np.empty(len(scores), np.int64), best.argmax(axis=1)
-    for step, count in reversed(list(enumerate(unfinished))):
-        tokens = starts[:count] + step
-        tags[tokens] = current[:count]
-        current[:count] = came_from[tokens, current[:count]]
+    unfinished = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
+    firsts, steps = np.cumsum(unfinished) - unfinished, np.repeat(np.arange(len(unfinished)), unfinished)
+    # With a row per tag and the tokens of a step side by side, each step works on whole stretches of memory.
+    tokens = (np.cumsum(lengths) - lengths)[order][np.arange(len(steps)) - firsts[steps]] + steps
+    totals = np.ascontiguousarray(scores.take(tokens, axis=0).T, np.float64)
+    spans, tag_count = list(zip(firsts.tolist(), unfinished.tolist())), transitions.shape[-1]
+    tables = transitions[:, :, None] if transitions.ndim == 2 else transitions[order].transpose(1, 2, 0)
+    moves = np.broadcast_to(np.ascontiguousarray(tables, np.float64), (tag_count, tag_count, len(lengths)))
+    best = np.full((tag_count, len(lengths)), -np.inf)
+    best[0] = 0
+    for first, count in spans:
+        options, best = best[:, None, :count] + moves[:, :, :count], totals[:, first : first + count]
+        best += np.maximum.reduce(options)
+
+    # Only the tags on the best path need to know where they came from, so that is worked out on the way back.
+    tags, sequences, onward = np.empty(len(scores), np.int64), np.arange(len(lengths)), np.zeros((tag_count, 0))
+    for first, count in reversed(spans):
+        totals[:, first : first + onward.shape[1]] += onward
+        tags[tokens[first : first + count]] = chosen = totals[:, first : first + count].argmax(axis=0)
+        onward = moves[:, chosen, sequences[:count]]
     return tags
 
 
