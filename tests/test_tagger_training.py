@@ -57,3 +57,8 @@ def test_excerpts_give_back_the_features_that_tokens_have_in_their_whole_texts()
     for number, (first, stop) in enumerate(zip(cuts, cuts[1:])):
         alone = excerpt_features(excerpts.slice(number, 1), np.array([stop - first]))
         assert np.array_equal(alone, features[first:stop])
+
+
+def test_partly_marked_texts_are_stored_as_compactly(spark):
+    stored = _bytes_stored_by_training(spark, _marked_texts(spark, 10, 1), hints=_marked_texts(spark, 990, 2))
+    assert 0 < stored < 30 * 1000 * TOKENS_PER_TEXT
