@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carelake.ml.forest_parts import ForestInParts
 from carelake.ml.model import RiskModel
+from carelake.ml.task_forests import TaskForest, stored_nodes
 from carelake.operators.reshape import stack
 from carelake.operators.validation import collect_at_most
 from carelake.runtime import materialize, materialize_and_measure
@@ -24,6 +25,8 @@ def read_nodes(spark: SparkSession, model: RiskModel, folder: str) -> DataFrame:
     send values of a `feature` up to a `threshold` to the node `left` and others to the node `right`.
     """
     member, stage = model.members[0] if len(model.members) == 1 else None, f"{folder}/members/stages/*"
+    if isinstance(member, TaskForest):
+        return stored_nodes(spark.read.parquet(f"{stage}/parts"))
     if isinstance(member, DecisionTreeClassificationModel):
         stored = spark.read.parquet(f"{stage}/data").withColumn("tree", F.lit(0))
     elif isinstance(member, RandomForestClassificationModel):
