@@ -62,3 +62,51 @@ def test_excerpts_give_back_the_features_that_tokens_have_in_their_whole_texts()
 def test_partly_marked_texts_are_stored_as_compactly(spark):
     stored = _bytes_stored_by_training(spark, _marked_texts(spark, 10, 1), hints=_marked_texts(spark, 990, 2))
     assert 0 < stored < 30 * 1000 * TOKENS_PER_TEXT
+
+
+def _weights_after_each_step(start: SequenceModel, shard: list, learner: Perceptron, epoch: int) -> np.ndarray:
+    """One shard's pass, a sequence at a time."""
+    model, chance = SequenceModel(start.weights.copy(), start.allowed), np.random.default_rng([learner.seed, epoch])
+    history, tags = [], np.arange(len(start.allowed))
+    for row in (shard[number] for number in chance.permutation(len(shard))):
+        marked, lengths = np.array(row.tags)[:, None], np.array([len(row.tags)])
+        features = np.reshape(row.features, (len(marked), -1))
+        features *= chance.random(features.shape) >= learner.dropout
+        scores, ruled_out = model.weights[features].sum(axis=1), (tags != marked) & (marked != UNKNOWN)
+        right = best_paths(np.where(ruled_out, -np.inf, scores), lengths, model.transitions())
+        predicted = best_paths(scores + learner.margin * ruled_out, lengths, model.transitions())
+        for path, amount in ((right, 1), (predicted, -1)):
+            for own, before, tag in zip(features, [0, *path], path):
+                np.add.at(model.weights[:, tag], [*own[own > 0], before - len(tags)], amount)
+        history.append(model.weights.astype(float))
+    return np.array(history)
+
+
+def test_many_shards_share_a_task_and_learn_what_each_would_alone(spark, monkeypatch):
+    chance, allowed, shards = np.random.default_rng(0), allowed_transitions(2), 32
+    sizes = [1, 2, 4, 9] * 40
+    rows = [(chance.integers(0, 40, 3 * n).tolist(), chance.choice([UNKNOWN, 0, 1, 3], n).tolist()) for n in sizes]
+    sequences = small_table(spark, rows * 2, "features array<int>, tags array<int>")
+    learner = Perceptron(epochs=2, shard_tokens=2 * sum(sizes) // shards, sequences_per_step=1, margin=3)
+    drawn = sequences.distinct().withColumn("draw", F.xxhash64("features", "tags"))
+    dealt = drawn.withColumn("shard", F.pmod(F.hash("draw"), F.lit(shards))).orderBy("draw").collect()
+    members = [[row for row in dealt if row.shard == shard] for shard in {row.shard for row in dealt}]
+    model, means = SequenceModel(np.zeros((45, 5), np.float32), allowed), []
+    for epoch in range(learner.epochs):
+        changes = [_weights_after_each_step(model, shard, learner, epoch) - model.weights for shard in members]
+        means.append(model.weights + sum(change.mean(axis=0) for change in changes) / shards)
+        model.weights[:] += sum(change[-1] for change in changes) / shards
+
+    frame, partitions = type(sequences), []
+    checkpoint = frame.checkpoint
+
+    def counted(rows):
+        stored = checkpoint(rows)
+        partitions.append(stored.rdd.getNumPartitions())
+        return stored
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    monkeypatch.setattr(perceptron, "_TOKENS_AT_ONCE", 3 * learner.shard_tokens, raising=False)
+    fitted = fit_sequences(sequences, 40, allowed, learner)
+    np.testing.assert_allclose(fitted.weights, np.mean(means, axis=0), atol=1 / 2048)
+    assert partitions[-1] == spark.sparkContext.defaultParallelism
