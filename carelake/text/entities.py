@@ -13,13 +13,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.joins import broadcast_if_small, lookup
 from carelake.operators.reshape import stack
 from carelake.operators.validation import collect_at_most
-from carelake.runtime import materialize, materialize_and_measure, ship_with_tasks
+from carelake.runtime import materialize, ship_with_tasks, working_folder
 from carelake.sources.filesystem import Folder
 from carelake.text.gazetteer import normalized_entries
 from carelake.text.name_swaps import NAME_SHAPES, Shapes, swapped_copies
@@ -38,6 +38,8 @@ _TOKENS_AT_ONCE = 200_000
 # Training cuts texts about this often, between mentions, so that a long text gives many examples.
 _EXAMPLE_TOKENS = 24
 _EXAMPLES = "features array<int>, attributes binary, borrowed binary, tags array<int>"
+# A stored token takes about two bytes and much work, so row groups must be small for tasks to share them evenly.
+_TOKEN_FILES = {"compression": "zstd", "parquet.block.size": 2**20}
 
 
 def allowed_transitions(labels: int) -> np.ndarray:
@@ -71,6 +73,13 @@ def count_common_words(texts: DataFrame, text_column: str = "text", size: int =
     return materialize(usual).toArrow()["word"].combine_chunks()
 
 
+def _stored_tokens(marked: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Write the rows to a new folder, with `pieces` for their `text`. Gives them as stored, and their token count."""
+    tokenised, size = marked.withColumn("pieces", pieces(F.col("text"))).drop("text"), Observation()
+    tokenised.observe(size, F.sum(F.size("pieces")).alias("tokens")).write.options(**_TOKEN_FILES).parquet(folder)
+    return marked.sparkSession.read.schema(tokenised.schema).parquet(folder), size.get["tokens"] or 0
+
+
 def _in_blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
     """Rows with their `pieces`, a bounded number of tokens at a time. No text is cut."""
     blocks = np.cumsum(batch["pieces"].value_lengths().to_numpy()) // _TOKENS_AT_ONCE
@@ -165,13 +174,13 @@ class EntityTagger:
         if hints is not None:
             marked = stack([marked, usable_marks(hints).where(F.size("marks") > 0).withColumn("is_hint", F.lit(True))])
             corpus = stack([corpus, hints.select("text")])
-        marked, size = materialize_and_measure(marked, tokens=F.sum(F.size(pieces(F.col("text")))))
-        used = collect_at_most(marked.select(F.explode("marks.label")).distinct(), MAX_LABELS, "labels")
-        labels, common = sorted(label for (label,) in used if label != NO_MENTION), count_common_words(corpus)
-        tokenised = marked.select(pieces(F.col("text")).alias("pieces"), "marks", "is_hint").where(F.lit(bool(labels)))
-        examples = tokenised.mapInArrow(partial(_examples, labels, common), _EXAMPLES)
-        allowed, tokens, stored = allowed_transitions(len(labels)), size["tokens"] or 0, ("attributes", "borrowed")
-        model = fit_sequences(examples, 2**FEATURE_BITS, allowed, learner, tokens, stored, excerpt_features)
+        with working_folder(texts.sparkSession, "marked-tokens") as folder:
+            marked, tokens = _stored_tokens(marked, folder)
+            used = collect_at_most(marked.select(F.explode("marks.label")).distinct(), MAX_LABELS, "labels")
+            labels, common = sorted(label for (label,) in used if label != NO_MENTION), count_common_words(corpus)
+            examples = marked.where(F.lit(bool(labels))).mapInArrow(partial(_examples, labels, common), _EXAMPLES)
+            allowed, stored = allowed_transitions(len(labels)), ("attributes", "borrowed")
+            model = fit_sequences(examples, 2**FEATURE_BITS, allowed, learner, tokens, stored, excerpt_features)
         return cls(labels, common, model)
 
     def adapted_to(self, texts: DataFrame, text_column: str = "text") -> "EntityTagger":

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.batches import compressed, decompressed
-from carelake.runtime import materialize, ship_with_tasks
+from carelake.runtime import materialize, ship_with_tasks, short_lived_shuffles
 from carelake.text.viterbi import best_paths
 
 log = logging.getLogger(__name__)
@@ -215,7 +215,8 @@ def _deal(sequences: DataFrame, stored: Sequence[str], shards: int) -> DataFrame
     cores = sequences.sparkSession.sparkContext.defaultParallelism
     tasks = min(shards, cores * -(-shards // (cores * _SHARDS_PER_TASK)))
     ordered = drawn.repartitionById(tasks, F.col("shard") % tasks).sortWithinPartitions("shard", "draw", "check")
-    return materialize(ordered.mapInArrow(_shard_rows, "examples binary"))
+    with short_lived_shuffles(sequences.sparkSession):
+        return materialize(ordered.mapInArrow(_shard_rows, "examples binary"))
 
 
 def _listed_features(examples: pa.RecordBatch, lengths: np.ndarray) -> np.ndarray:
@@ -246,7 +247,8 @@ def fit_sequences(
     for epoch in range(learner.epochs):
         shared = sequences.sparkSession.sparkContext.broadcast((model.weights, allowed))
         changes = dealt.mapInArrow(partial(learner.one_pass, shared, epoch, read), ranges)
-        mixed = changes.groupBy("first").applyInArrow(_added_up, ranges).toArrow()
+        with short_lived_shuffles(sequences.sparkSession):
+            mixed = changes.groupBy("first").applyInArrow(_added_up, ranges).toArrow()
         shared.destroy()
         final, mean = sums = np.zeros((2, weights.size), np.int64)
         for first, value in zip(mixed["first"].to_pylist(), mixed["changes"]):

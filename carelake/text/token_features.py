@@ -49,6 +49,7 @@ _OWN = [
 _SHAPES = {r"\p{Lu}+": "X", r"[\p{Ll}\p{Lo}\p{M}]+": "x", r"\p{N}": "0", "0{6,}": "00000", "^[^Xx0.,]$": "#"}
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _ATTRIBUTES = ("word", "kind", "prefix", "suffix", "gap")
+_KIND = _ATTRIBUTES.index("kind")
 # The greatest distance in a template.
 _REACH = 3
 # A token has a feature for each template, and then those that it borrows from three other uses of its word.
@@ -137,7 +138,7 @@ class Tokens:
         borrowed = np.column_stack([within.astype(np.int32), features[borrowers, _LOCAL:]])
         return {
             "features": pa.ListArray.from_arrays(cuts * features.shape[1], features.ravel()),
-            "attributes": _as_bytes(attributes.T[around], offsets),
+            "attributes": _as_bytes(_packed(attributes).take(around, axis=0), offsets),
             "borrowed": _as_bytes(borrowed, np.searchsorted(borrowers, cuts)),
         }
 
@@ -178,15 +179,30 @@ class Tokens:
 
 def excerpt_features(excerpts: pa.RecordBatch, lengths: np.ndarray) -> np.ndarray:
     """The features of `Tokens.excerpts` with these numbers of tokens, from their `attributes` and `borrowed`."""
-    attributes = _from_bytes(excerpts["attributes"], np.uint64, len(_ATTRIBUTES))
+    attributes = _unpacked(_from_bytes(excerpts["attributes"], np.uint32, len(_ATTRIBUTES) + 1))
     places = np.arange(lengths.sum()) + _REACH * np.repeat(2 * np.arange(len(lengths)) + 1, lengths)
-    columns = _local_features(np.ascontiguousarray(attributes.T), places)
+    columns = _local_features(attributes, places)
     borrowed = _from_bytes(excerpts["borrowed"], np.int32, 1 + _BORROWED)
     counts = pc.binary_length(excerpts["borrowed"]).to_numpy() // (borrowed.itemsize * (1 + _BORROWED))
     columns[_LOCAL:, np.repeat(np.cumsum(lengths) - lengths, counts) + borrowed[:, 0]] = borrowed[:, 1:].T
     return columns.T
 
 
+def _packed(attributes: np.ndarray) -> np.ndarray:
+    """A row of 32-bit numbers per place. The kind needs two; each other attribute is a checksum plus one, or blank."""
+    packed = np.empty((attributes.shape[1], len(_ATTRIBUTES) + 1), np.uint32)
+    packed[:, :-1], packed[:, -1] = (attributes - 1).T, attributes[_KIND] - 1 >> 32
+    return packed
+
+
+def _unpacked(packed: np.ndarray) -> np.ndarray:
+    attributes = packed[:, :-1].T.astype(np.uint64, order="C")
+    attributes[_KIND] |= packed[:, -1].astype(np.uint64) << 32
+    attributes += 1
+    attributes *= attributes[_KIND] != 0
+    return attributes
+
+
 def _as_bytes(rows: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The rows of a matrix between each two offsets, as one binary value."""
     bounds, values = offsets.astype(np.int64) * rows.shape[1] * rows.itemsize, rows.tobytes()

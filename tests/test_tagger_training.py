@@ -64,6 +64,24 @@ def test_partly_marked_texts_are_stored_as_compactly(spark):
     assert 0 < stored < 30 * 1000 * TOKENS_PER_TEXT
 
 
+def test_training_leaves_neither_its_texts_nor_its_shuffled_examples_on_disk(spark):
+    local = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[Path]:
+        shuffled = {path for folder in local for path in Path(folder).glob("*/shuffle_*.data")}
+        return shuffled | set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    texts, before = _marked_texts(spark, 2000, 3), files()
+    EntityTagger.train(texts, learner=Perceptron(epochs=2))
+    assert sum(path.stat().st_size for path in files() - before if path.exists()) < 8 * 2000 * TOKENS_PER_TEXT
+
+
+def test_an_excerpt_takes_24_bytes_for_each_token_and_neighbour():
+    tokens = Tokens.of(pa.array([["Halvo", " left", "."]]))
+    (attributes,) = tokens.excerpts(pa.array(["left"]), tokens.offsets)["attributes"].to_pylist()
+    assert len(attributes) == 24 * (3 + 6)
+
+
 def _weights_after_each_step(start: SequenceModel, shard: list, learner: Perceptron, epoch: int) -> np.ndarray:
     """One shard's pass, a sequence at a time."""
     model, chance = SequenceModel(start.weights.copy(), start.allowed), np.random.default_rng([learner.seed, epoch])
