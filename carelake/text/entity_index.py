@@ -24,7 +24,8 @@ def with_full_names(mentions: DataFrame, key: str, labels: Collection[str] = SHO
     the word and the same one of the `labels`. It takes that one's label. So a town is not mistaken for the university
     named after it. All other mentions, and those with a null `key`, stand for themselves, with white space evened out.
 
-    Longer mentions are dealt out once for each of their short forms, so there is one shuffle and no pairing.
+    Mentions are shuffled once, to their texts. Only there are longer ones copied for each of their short forms, and
+    none are paired.
     """
     words, is_long = F.col("_words"), F.size("_words") > 1
     capitalised = F.filter(words, lambda word: word.rlike(r"^\p{Lu}"))
@@ -33,16 +34,17 @@ def with_full_names(mentions: DataFrame, key: str, labels: Collection[str] = SHO
     offered = F.array_compact(F.array_append(by_word, F.when(initials.rlike(_ACRONYM), initials)))
     forms = F.when(is_long, offered).otherwise(F.transform(words, _short_form))
 
-    spelled = mentions.withColumn("_words", F.regexp_extract_all("entity", F.lit(r"[^\s\p{Z}]+"), 0))
-    dealt = spelled.select("*", F.posexplode_outer(forms).alias("_copy", "_form"))
     apart = F.when(named(key).isNull(), F.xxhash64("mention_no", "entity"))
-    so_far = Window.partitionBy(named(key), apart, "_form").orderBy("mention_no", "entity", "label")
+    by_text = mentions.withColumn("_apart", apart).repartition(named(key), "_apart")
+    spelled = by_text.withColumn("_words", F.regexp_extract_all("entity", F.lit(r"[^\s\p{Z}]+"), 0))
+    dealt = spelled.select("*", F.posexplode_outer(forms).alias("_copy", "_form"))
+    so_far = Window.partitionBy(named(key), "_apart", "_form").orderBy("mention_no", "entity", "label")
     own = F.struct(F.array_join(words, " ").alias("name"), "label")
     latest = F.last(F.when(is_long, own), True).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     resolved = dealt.withColumns({"_full": F.coalesce(latest, own), "_short": latest.isNotNull() & ~is_long})
     added = {"label": F.col("_full.label"), "name": F.col("_full.name"), "is_short": F.col("_short")}
     once_each = resolved.where(F.zeroifnull("_copy") == 0)
-    return once_each.withColumns(added).drop("_words", "_copy", "_form", "_full", "_short")
+    return once_each.withColumns(added).drop("_apart", "_words", "_copy", "_form", "_full", "_short")
 
 
 def index_entities(resolved: DataFrame, key: str) -> DataFrame:

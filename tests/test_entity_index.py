@@ -57,6 +57,12 @@ def test_a_short_mention_stands_for_the_latest_full_name_in_its_own_text(spark):
     assert index_entities(with_full_names(mentions.limit(0), "text.id"), "text.id").collect() == []
 
 
+def test_a_mention_is_shuffled_once_however_many_short_forms_it_has(spark):
+    mentions = small_table(spark, [(1, 1, "Halvo Quelt Savings Bank", "ORG"), (1, 2, "HQSB", "ORG")], MENTIONS)
+    after, before = final_plan(with_full_names(mentions, "text.id")).split("Exchange")
+    assert "Generate" in after and "Generate" not in before and "_words" not in before
+
+
 def test_the_index_of_the_articles_equals_looking_back_from_every_mention(spark):
     earlier, uses = defaultdict(list), defaultdict(list)
     for mention in sorted(queries.article_entities(spark, data_folder("sf0.01")).collect()):
