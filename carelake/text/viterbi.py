@@ -5,34 +5,79 @@ import numpy as np
 from carelake.runtime import ship_with_tasks
 
 
-def best_paths(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+def best_paths(
+    scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, owners: np.ndarray | None = None
+) -> np.ndarray:
     """The tag of each token on its sequence's best path, by the Viterbi recursion. Ties go to lower tags.
 
     `scores` has a row per token, the sequences laid end to end, and a column per tag. `transitions[a, b]` scores
-    tag b after tag a, and every sequence starts as if after tag 0. All sequences advance together, longest first.
-    `transitions` may also be a stack of such tables, one for each sequence.
+    tag b after tag a, and every sequence starts as if after tag 0. `transitions` may also be a stack of such tables,
+    one for each sequence unless `owners` says which each of them takes.
+
+    Most tokens are *plain*: if tag 0 or nothing follows, tag 0 is their best whatever precedes. Only the stretches
+    between them are decoded, each with the plain token before it, whose other tags get the most that any predecessor
+    could give them. If tag 0 wins there all the same, the best path goes through it; if not, the stretch is widened.
+    The paths are therefore exact, and the steps are as many as the longest stretch has tokens, not the longest text.
     """
-    order = np.argsort(-lengths, kind="stable")
+    tables = transitions.reshape(-1, *transitions.shape[-2:]).astype(np.float64, copy=False)
+    owners = np.repeat(np.arange(len(lengths)) * (transitions.ndim > 2) if owners is None else owners, lengths)
+    opens = np.zeros(len(scores) + 1, bool)
+    opens[0] = opens[np.cumsum(lengths)] = True
+    tags, pending = np.zeros(len(scores), np.int64), np.ones(len(scores), bool)
+    if not np.isfinite(tables[:, :, 0]).all():
+        plain, gains = ~pending, tables[:, 0]
+    else:
+        gains = (tables - tables[:, :, :1]).max(axis=1)
+        plain = _is_plain(scores, (gains + np.maximum(tables[:, :, 0] - tables[:, :1, 0], 0)).take(owners, axis=0))
+    while True:
+        leads = plain & np.append(~plain[1:], False) & ~opens[1:]
+        tokens = np.flatnonzero(~plain | leads)
+        firsts = np.flatnonzero(leads[tokens] | opens[tokens])
+        sizes = np.diff(firsts, append=len(tokens))
+        chosen = np.logical_or.reduceat(pending[tokens], firsts)
+        tokens, sizes = tokens[np.repeat(chosen, sizes)], sizes[chosen]
+        firsts, lasts = np.cumsum(sizes) - sizes, np.cumsum(sizes) - 1
+        totals, own = scores.take(tokens, axis=0).astype(np.float64, copy=False), owners[tokens[firsts]]
+        totals[firsts] += np.where(leads[tokens[firsts], None], gains[own], tables[own, 0])
+        totals[lasts] += np.where(opens[tokens[lasts] + 1, None], 0, tables[own, :, 0])
+        tags[tokens] = _decoded(totals, sizes, tables, own)
+        pending = plain & (tags != 0)
+        if not pending.any():
+            return tags
+        for first, size in zip(*(values[pending[tokens[firsts]]].tolist() for values in (tokens[firsts], sizes))):
+            plain[max(0, first - size) : first + 1] = False
+
+
+def _is_plain(scores: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """Whether tag 0 is possible and no worse than any other tag, even with that tag's `gains`."""
+    rivals = np.full(len(scores), np.finfo(np.float64).min)
+    for column in (scores + gains).T[1:]:
+        np.maximum(rivals, column, out=rivals)
+    return scores[:, 0] >= rivals
+
+
+def _decoded(scores: np.ndarray, lengths: np.ndarray, tables: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The best tags of stretches that may open with any tag, each by its owner's table. All advance together."""
+    order, tag_count = np.argsort(-lengths, kind="stable"), tables.shape[-1]
     unfinished = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
     firsts, steps = np.cumsum(unfinished) - unfinished, np.repeat(np.arange(len(unfinished)), unfinished)
     # With a row per tag and the tokens of a step side by side, each step works on whole stretches of memory.
     tokens = (np.cumsum(lengths) - lengths)[order][np.arange(len(steps)) - firsts[steps]] + steps
-    totals = np.ascontiguousarray(scores.take(tokens, axis=0).T, np.float64)
-    spans, tag_count = list(zip(firsts.tolist(), unfinished.tolist())), transitions.shape[-1]
-    tables = transitions[:, :, None] if transitions.ndim == 2 else transitions[order].transpose(1, 2, 0)
-    moves = np.broadcast_to(np.ascontiguousarray(tables, np.float64), (tag_count, tag_count, len(lengths)))
-    best = np.full((tag_count, len(lengths)), -np.inf)
-    best[0] = 0
-    for first, count in spans:
+    totals, moves = scores.take(tokens, axis=0).T.copy(), tables.transpose(1, 2, 0)
+    moves = moves if len(tables) == 1 else moves.take(owners[order], axis=2)
+    spans, best = list(zip(firsts.tolist(), unfinished.tolist())), totals
+    for first, count in spans[1:]:
         options, best = best[:, None, :count] + moves[:, :, :count], totals[:, first : first + count]
         best += np.maximum.reduce(options)
 
     # Only the tags on the best path need to know where they came from, so that is worked out on the way back.
-    tags, sequences, onward = np.empty(len(scores), np.int64), np.arange(len(lengths)), np.zeros((tag_count, 0))
+    totals, into, first_rows = totals.T.copy(), tables.swapaxes(1, 2).reshape(-1, tag_count), owners[order] * tag_count
+    chosen, tags, onward = np.empty(len(scores), np.int64), np.empty(len(scores), np.int64), into[:0]
     for first, count in reversed(spans):
-        totals[:, first : first + onward.shape[1]] += onward
-        tags[tokens[first : first + count]] = chosen = totals[:, first : first + count].argmax(axis=0)
-        onward = moves[:, chosen, sequences[:count]]
+        rows, continued = totals[first : first + count], totals[first : first + len(onward)]
+        continued += onward
+        onward = into.take(rows.argmax(1, chosen[first : first + count]) + first_rows[:count], axis=0)
+    tags[tokens] = chosen
     return tags
 
 
