@@ -20,6 +20,7 @@ _ALPHANUMERIC = r"[\p{L}\p{M}\p{N}]"
 _POSSESSIVE = f"['’][sS](?!{_ALPHANUMERIC})"
 _JOINER = rf"(?!{_POSSESSIVE})[-'’]|(?<=\p{{N}})[/.,:](?=\p{{N}})"
 _SPACE = r"\s\p{Z}"
+_SPACE_CHARACTERS = " \t\n\v\f\r\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
 # A template names attributes of the tokens at some distances. Each combination of their values is a feature.
 _CONTEXT = [
@@ -60,12 +61,34 @@ def pieces(text: Column) -> Column:
     """A text's tokens, each with the white space before it. Possessive endings and punctuation are tokens too."""
     token = f"{_ALPHANUMERIC}++(?:(?:{_JOINER}){_ALPHANUMERIC}++)*+|{_POSSESSIVE}|[^{_SPACE}]"
     readable = F.coalesce(F.make_valid_utf8(text), F.lit(""))
-    return F.regexp_extract_all(readable, F.lit(rf"\G[{_SPACE}]*+(?:{token})"), 0)
+    # The first choice matches nothing that the second doesn't, but takes most words and is much quicker.
+    return F.regexp_extract_all(readable, F.lit(rf"\G(?: [a-zA-Z]+(?=[ ,.])|[{_SPACE}]*+(?:{token}))"), 0)
+
+
+def _openings(strings: pa.Array, rest: np.ndarray) -> pa.Array:
+    """Each string without its last `rest` bytes."""
+    sizes = pc.binary_length(strings).to_numpy()
+    offsets = np.append(0, np.cumsum(sizes - rest))
+    places = np.arange(offsets[-1]) + np.repeat(np.cumsum(rest) - rest, sizes - rest)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), pa.scalar("", strings.type))
+    return _as_bytes(np.frombuffer(joined[0].as_buffer(), np.uint8)[places, None], offsets).cast(strings.type)
+
+
+def _shapes(spellings: pa.Array) -> pa.Array:
+    """By the `_SHAPES`. Plain words first give way to a short one of the same shape, which spares the patterns work."""
+    letters = pc.and_not(pc.ascii_is_alpha(spellings), pc.ascii_is_upper(spellings))
+    shapes = pc.if_else(pc.and_(letters, pc.ascii_is_lower(spellings)), "x", spellings)
+    shapes = pc.if_else(pc.and_(letters, pc.ascii_is_title(spellings)), "Xx", shapes)
+    for pattern, mark in _SHAPES.items():
+        distinct = shapes.dictionary_encode()
+        shapes = pc.replace_substring_regex(distinct.dictionary, pattern, mark).take(distinct.indices)
+    return shapes
 
 
 def _hashed(strings: pa.Array) -> np.ndarray:
     encoded = strings.cast(pa.large_binary()).dictionary_encode()
-    return np.fromiter(map(zlib.crc32, encoded.dictionary.to_pylist()), np.uint64)[encoded.indices.to_numpy()] + 1
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(zlib.crc32, distinct), np.uint64, len(distinct))[encoded.indices.to_numpy()] + 1
 
 
 def _mixed(hashes: np.ndarray, values: np.ndarray | int) -> np.ndarray:
@@ -86,7 +109,8 @@ class Tokens:
     def of(cls, texts: pa.Array) -> "Tokens":
         """From each text's `pieces`."""
         encoded = texts.flatten().dictionary_encode()
-        gaps, spellings = pc.extract_regex(encoded.dictionary, f"(?s)(?P<gap>[\\v{_SPACE}]*)(?P<token>.*)").flatten()
+        spellings = pc.utf8_ltrim(encoded.dictionary, _SPACE_CHARACTERS)
+        gaps = _openings(encoded.dictionary, pc.binary_length(spellings).to_numpy())
         return cls(spellings, gaps, encoded.indices.to_numpy(), texts.value_lengths().to_numpy())
 
     @property
@@ -144,14 +168,12 @@ class Tokens:
 
     def _attributes(self, common_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A row of hashes for each of the `_ATTRIBUTES`, and the place of each token in those rows."""
-        words, shapes = pc.utf8_lower(self.spellings), self.spellings
-        for pattern, mark in _SHAPES.items():
-            distinct = shapes.dictionary_encode()
-            shapes = pc.replace_substring_regex(distinct.dictionary, pattern, mark).take(distinct.indices)
-        is_common = pc.is_in(words, common_words).to_numpy(zero_copy_only=False)
+        words = pc.utf8_lower(self.spellings)
+        # The tokens' words are the fewer, so they make the hash table.
+        is_common = pc.is_in(words, common_words.filter(pc.is_in(common_words, words))).to_numpy(zero_copy_only=False)
         attributes = {
             "word": _hashed(words),
-            "kind": _mixed(_hashed(shapes), is_common),
+            "kind": _mixed(_hashed(_shapes(self.spellings)), is_common),
             "prefix": _hashed(pc.utf8_slice_codeunits(words, 0, 2)),
             "suffix": _hashed(pc.utf8_slice_codeunits(words, -3)),
             "gap": _hashed(pc.utf8_slice_codeunits(self.gaps, -1)),
