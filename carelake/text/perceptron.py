@@ -41,6 +41,8 @@ _SHARDS_PER_TASK = 256
 _WEIGHT_BYTES_AT_ONCE, _TOKENS_AT_ONCE = 2**27, 300_000
 # The tasks' changes are added up in ranges of this many weights.
 _CELLS_PER_RANGE = 2**18
+# NumPy fetches rows of 32 bytes much faster than longer ones.
+_TAGS_PER_BLOCK = 8
 
 # Gives stored examples, with these numbers of tokens, a row of features per token.
 FeatureReader = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
@@ -48,12 +50,16 @@ FeatureReader = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
 def _summed_weights(weights: np.ndarray, features: np.ndarray, first_rows: np.ndarray) -> np.ndarray:
     """Per token, the sum of the rows of `weights` that its features name, counted from its entry in `first_rows`."""
+    # Few tokens have any of the last features, so only those tokens go on. Where that begins affects only the time.
+    usual = len(np.trim_zeros(4 * np.count_nonzero(features[::37], axis=0) > len(features[::37]), "b"))
     scores = np.zeros((len(features), weights.shape[1]), weights.dtype)
-    for column in features.T:
-        if 4 * np.count_nonzero(column) > len(column):
-            scores += weights.take(column + first_rows, axis=0)
-        elif len(tokens := (column != 0).nonzero()[0]):
-            scores[tokens] = scores.take(tokens, axis=0) + weights.take(column[tokens] + first_rows[tokens], axis=0)
+    for column in features.T[:usual]:
+        scores += weights.take(column + first_rows, axis=0)
+    tokens = np.flatnonzero(np.bitwise_or.reduce(features.T[usual:]))
+    rest = scores.take(tokens, axis=0)
+    for column in features.T[usual:].take(tokens, axis=1) + first_rows[tokens]:
+        rest += weights.take(column, axis=0)
+    scores[tokens] = rest
     return scores
 
 
@@ -67,7 +73,9 @@ class SequenceModel:
 
     def token_scores(self, features: np.ndarray) -> np.ndarray:
         """Each token's summed weights for each tag. `features` has a row of feature numbers per token."""
-        return _summed_weights(self.weights, features, np.zeros(len(features), np.int64))
+        blocks = np.hsplit(self.weights, range(_TAGS_PER_BLOCK, len(self.allowed), _TAGS_PER_BLOCK))
+        first_rows = np.zeros(len(features), np.int64)
+        return np.hstack([_summed_weights(np.ascontiguousarray(block), features, first_rows) for block in blocks])
 
     def transitions(self) -> np.ndarray:
         """The score of each tag (column) after another (row)."""
@@ -78,6 +86,30 @@ class SequenceModel:
         return best_paths(self.token_scores(features), lengths, self.transitions())
 
 
+class _Chance:
+    """An epoch's random numbers. Every shard reads the same stream from its start, so a task draws it only once."""
+
+    def __init__(self, seed: Sequence[int], dropout: float):
+        self._seed, self._dropout, self._kept = seed, dropout, np.zeros((0, 0), bool)
+
+    def order(self, examples: int) -> tuple[np.ndarray, int]:
+        """A random order of this many examples, and how many numbers of the stream it uses up."""
+        chance, replay = np.random.default_rng(self._seed), np.random.default_rng(self._seed)
+        order, following, used = chance.permutation(examples), chance.random(), 0
+        while not len(found := np.flatnonzero(replay.random(examples) == following)):
+            used += examples
+        return order, used + found[0]
+
+    def kept(self, used: int, tokens: int, width: int) -> np.ndarray:
+        """A column per token that says which of its features escape the dropout, by the numbers after those `used`."""
+        first, shift = divmod(used, width)
+        if self._kept.shape[1] < first + tokens:
+            stream = np.random.default_rng(self._seed).random(((first + tokens) * 5 // 4 + 1) * width)
+            columns = (stream >= self._dropout).reshape(-1, width).T
+            self._kept = np.ascontiguousarray(np.vstack([columns[:, :-1], columns[:, 1:]]))
+        return self._kept[shift : shift + width, first : first + tokens]
+
+
 @dataclass(frozen=True)
 class Perceptron:
     """How to train. The right tags must win by `margin` per wrong token, or they count as a mistake.
@@ -103,22 +135,23 @@ class Perceptron:
         start = SequenceModel(*shared.value)
         together = max(1, min(_WEIGHT_BYTES_AT_ONCE // start.weights.nbytes, _TOKENS_AT_ONCE // self.shard_tokens))
         sums, copies = np.zeros((2, start.weights.size), np.int64), None
+        chance = _Chance([self.seed, epoch], self.dropout)
         for stored in batched((shard for batch in batches for shard in batch["examples"]), together):
             copies = np.tile(start.weights, (len(stored), 1, 1)) if copies is None else copies
-            shards = (self._steps(decompressed(shard), epoch, read) for shard in stored)
+            shards = (self._steps(decompressed(shard), chance, read) for shard in stored)
             cells, *changes = self._changes(start, copies, list(shards))
             for total, change in zip(sums, changes):
                 np.add.at(total, cells, change)
         for first in range(0, start.weights.size, _CELLS_PER_RANGE):
             yield _range_row(first, *sums[:, first : first + _CELLS_PER_RANGE])
 
-    def _steps(self, shard: pa.RecordBatch, epoch: int, read: FeatureReader) -> list[tuple]:
+    def _steps(self, shard: pa.RecordBatch, chance: _Chance, read: FeatureReader) -> list[tuple]:
         """For each step of a pass over a shard: a column of features per token, the tags and the sequences' lengths."""
-        chance = np.random.default_rng([self.seed, epoch])
-        shuffled = shard.take(chance.permutation(len(shard)))
+        order, used = chance.order(len(shard))
+        shuffled = shard.take(order)
         tags, lengths = shuffled["tags"].flatten().to_numpy(), shuffled["tags"].value_lengths().to_numpy()
         features = read(shuffled, lengths)
-        kept = features.T * np.ascontiguousarray((chance.random(features.shape) >= self.dropout).T)
+        kept = features.T * chance.kept(used, *features.shape)
         firsts = np.arange(self.sequences_per_step, len(lengths), self.sequences_per_step)
         cuts = np.cumsum(lengths)[firsts - 1]
         return list(zip(np.split(kept, cuts, axis=1), np.split(tags, cuts), np.split(lengths, firsts)))
@@ -158,13 +191,14 @@ class Perceptron:
         Gives the cells with their amounts, less the transitions on which both paths agree.
         """
         _, rows, tag_count = weights.shape
-        first_rows, transitions = np.repeat(owners * rows, lengths), weights[owners, -tag_count:]
-        decode = partial(best_paths, lengths=lengths, transitions=np.where(allowed, transitions, -np.inf))
-        scores, known = _summed_weights(weights.reshape(-1, tag_count), features, first_rows), right != UNKNOWN
-        ruled_out = (np.arange(tag_count) != right[:, None]) & known[:, None]
-        predicted = decode(scores + self.margin * ruled_out)
-        if not known.all():
-            right = decode(np.where(ruled_out, -np.inf, scores))
+        first_rows, transitions = np.repeat(owners * rows, lengths), np.where(allowed, weights[:, -tag_count:], -np.inf)
+        decode = partial(best_paths, lengths=lengths, transitions=transitions, owners=owners)
+        scores = _summed_weights(weights.reshape(-1, tag_count), features, first_rows)
+        # A row per right tag. The last is that of `UNKNOWN`, which rules nothing out.
+        ruled_out = np.vstack([~np.eye(tag_count, dtype=bool), np.zeros(tag_count, bool)])
+        predicted = decode(scores + (self.margin * ruled_out).take(right, axis=0))
+        if (right == UNKNOWN).any():
+            right = decode(scores + np.where(ruled_out, -np.inf, 0).take(right, axis=0))
 
         wrong, paths = np.flatnonzero(predicted != right), np.stack([right, predicted])
         preceding, mistaken = np.roll(paths, 1, axis=1), features[wrong]

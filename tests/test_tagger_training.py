@@ -100,6 +100,16 @@ def _weights_after_each_step(start: SequenceModel, shard: list, learner: Percept
     return np.array(history)
 
 
+def test_dropout_is_drawn_once_per_task_and_is_what_each_shard_would_draw():
+    shared, masks = perceptron._Chance([3, 1], 0.25), []
+    for examples, tokens in [(1, 1), (200, 1000), (1, 5), (2, 9), (57, 700), (199, 1000)]:
+        alone, (order, used) = np.random.default_rng([3, 1]), shared.order(examples)
+        masks.append(shared.kept(used, tokens, 7))
+        assert np.array_equal(order, alone.permutation(examples))
+        assert np.array_equal(masks[-1].T, alone.random((tokens, 7)) >= 0.25)
+    assert all(mask.base is masks[1].base for mask in masks[1:])
+
+
 def test_many_shards_share_a_task_and_learn_what_each_would_alone(spark, monkeypatch):
     chance, allowed, shards = np.random.default_rng(0), allowed_transitions(2), 32
     sizes = [1, 2, 4, 9] * 40
