@@ -49,3 +49,11 @@ def test_a_long_text_takes_as_many_steps_as_its_longest_name(stretches):
     transitions = np.where(allowed_transitions(1), 0, -np.inf)
     assert np.array_equal(best_paths(np.eye(3)[tags], np.array([len(tags)]), transitions), tags)
     assert stretches == [3] * 1000
+
+
+def test_known_tags_leave_only_the_open_words_of_a_partly_marked_text_to_decode(stretches):
+    scores = np.tile([0, -np.inf, -np.inf], (500, 1))
+    scores[100:102], scores[300] = [[0, 2, 0], [0, 0, 2]], [-np.inf, 0, -np.inf]
+    found = best_paths(scores, np.array([500]), np.where(allowed_transitions(1), 0, -np.inf))
+    assert {place: found[place] for place in np.flatnonzero(found)} == {100: 1, 101: 2, 300: 1}
+    assert stretches == [3, 2]
