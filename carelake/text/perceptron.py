@@ -137,7 +137,8 @@ class Perceptron:
         sums, copies = np.zeros((2, start.weights.size), np.int64), None
         chance = _Chance([self.seed, epoch], self.dropout)
         for stored in batched((shard for batch in batches for shard in batch["examples"]), together):
-            copies = np.tile(start.weights, (len(stored), 1, 1)) if copies is None else copies
+            # Unpickled weights have a type that only equals NumPy's own, which sends `np.add.at` down its slow path.
+            copies = np.tile(start.weights, (len(stored), 1, 1)).view(np.float32) if copies is None else copies
             shards = (self._steps(decompressed(shard), chance, read) for shard in stored)
             cells, *changes = self._changes(start, copies, list(shards))
             for total, change in zip(sums, changes):
@@ -192,13 +193,15 @@ class Perceptron:
         """
         _, rows, tag_count = weights.shape
         first_rows, transitions = np.repeat(owners * rows, lengths), np.where(allowed, weights[:, -tag_count:], -np.inf)
-        decode = partial(best_paths, lengths=lengths, transitions=transitions, owners=owners)
         scores = _summed_weights(weights.reshape(-1, tag_count), features, first_rows)
         # A row per right tag. The last is that of `UNKNOWN`, which rules nothing out.
         ruled_out = np.vstack([~np.eye(tag_count, dtype=bool), np.zeros(tag_count, bool)])
-        predicted = decode(scores + (self.margin * ruled_out).take(right, axis=0))
-        if (right == UNKNOWN).any():
-            right = decode(scores + np.where(ruled_out, -np.inf, 0).take(right, axis=0))
+        predicted = best_paths(scores + (self.margin * ruled_out).take(right, axis=0), lengths, transitions, owners)
+        if len(unknown := np.flatnonzero(right == UNKNOWN)):
+            is_open = np.bincount(np.searchsorted(np.cumsum(lengths), unknown, "right"), minlength=len(lengths)) > 0
+            tokens, right = np.flatnonzero(np.repeat(is_open, lengths)), right.copy()
+            possible = scores[tokens] + np.where(ruled_out, -np.inf, 0).take(right[tokens], axis=0)
+            right[tokens] = best_paths(possible, lengths[is_open], transitions, owners[is_open])
 
         wrong, paths = np.flatnonzero(predicted != right), np.stack([right, predicted])
         preceding, mistaken = np.roll(paths, 1, axis=1), features[wrong]

@@ -138,3 +138,21 @@ def test_many_shards_share_a_task_and_learn_what_each_would_alone(spark, monkeyp
     fitted = fit_sequences(sequences, 40, allowed, learner)
     np.testing.assert_allclose(fitted.weights, np.mean(means, axis=0), atol=1 / 2048)
     assert partitions[-1] == spark.sparkContext.defaultParallelism
+
+
+def test_only_partly_marked_sequences_are_decoded_a_second_time(monkeypatch):
+    chance, allowed, decoded = np.random.default_rng(0), allowed_transitions(2), []
+    start, features = chance.integers(-5, 5, (3, 45, 5)).astype(np.float32), chance.integers(1, 40, (9, 3))
+    tags, lengths = np.array([0, 1, 2, UNKNOWN, 3, 0, 0, 3, 4]), np.array([3, 2, 4])
+    alone, together = start.copy(), start.copy()
+    for owner, own in enumerate(np.split(np.arange(9), [3, 5])):
+        list(Perceptron()._correct(alone, allowed, np.array([owner]), features[own], tags[own], lengths[[owner]]))
+
+    def counted(scores, *others, **named):
+        decoded.append(len(scores))
+        return best_paths(scores, *others, **named)
+
+    monkeypatch.setattr(perceptron, "best_paths", counted)
+    list(Perceptron()._correct(together, allowed, np.arange(3), features, tags, lengths))
+    assert decoded == [9, 2] and tags[3] == UNKNOWN
+    assert np.array_equal(together, alone) and not np.array_equal(together, start)
